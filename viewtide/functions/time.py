@@ -23,6 +23,11 @@ def floor_to(value: Column, step: int) -> Column:
     return F.try_subtract(value, F.pmod(value, F.lit(step)))
 
 
+def clamp(value: Column, limit: int) -> Column:
+    """``value`` held between ``-limit`` and ``limit``; null stays null."""
+    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
+
+
 def epoch_seconds_of_wall_time(wall_time: Column) -> Column:
     """Whole epoch seconds of a timestamp without time zone that is meant as UTC."""
     since_epoch = wall_time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

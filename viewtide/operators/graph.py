@@ -14,6 +14,7 @@ from viewtide.storage.scratch import Materialized
 
 # A node's outgoing links are cut into shards of about this many.
 LINKS_PER_SHARD = 5_000
+_SHARD = ["node", "shard"]
 
 
 def page_rank(
@@ -21,42 +22,32 @@ def page_rank(
 ) -> DataFrame:
     """``node`` and ``score`` after a fixed number of steps over distinct links with a ``weight``.
 
-    A node without links hands its score to all nodes alike. The links are partitioned once, in
-    shards that spread a hub over many tasks, and only the scores move in each iteration.
+    A node without links hands its score to all nodes alike. So a score is what the node receives
+    over links plus an equal share of whatever is left of the total of 1. The links are partitioned
+    once, in shards that spread a hub over many tasks, and only scores move in each iteration.
     """
-    stored_links = Materialized(links).rows
-    outgoing = stored_links.groupBy(F.col("source").alias("node")).agg(
-        F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / LINKS_PER_SHARD).alias("shards")
-    )
-    dead_end = F.col("shards").isNull()
-    members = Materialized(nodes.join(outgoing, "node", "left"), dead_ends=F.count_if(dead_end))
+    members = Materialized(nodes)
     size = max(members.count, 1)
-    shards = _link_shards(stored_links, members.rows).persist()
+    shards = _link_shards(Materialized(links).rows).persist()
+    to_each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    inflow = F.sum(F.col("weight") * F.col("per_weight")).alias("received")
 
-    scores = members.rows.withColumn("score", F.lit(1 / size))
-    stranded, previous = members.totals["dead_ends"] / size, None
+    received = members.rows.withColumns({"shards": F.lit(1), "received": F.lit(0.0)}).limit(0)
+    score, step = F.lit(1 / size), None
     for _ in range(iterations):
-        received = (
-            scores.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-            .join(shards, ["node", "shard"])
-            .select(F.inline("links"), (F.col("score") / F.col("out_weight")).alias("per_weight"))
-            .select(
-                F.col("target").alias("node"),
-                (F.col("weight") * F.col("per_weight") * damping).alias("score"),
-            )
-        )
-        step = Materialized(
-            members.rows.withColumn("score", F.lit((1 - damping + damping * stranded) / size))
-            .unionByName(received, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*[F.sum(name).alias(name) for name in ("out_weight", "shards", "score")]),
-            stranded=F.sum(F.when(dead_end, F.col("score"))),
+        previous, step = step, Materialized(
+            shards.join(received.select("node", to_each_shard, "received"), _SHARD, "left")
+            .select(F.inline("links"), (damping * score / F.col("out_weight")).alias("per_weight"))
+            .groupBy("node", "shards")
+            .agg(inflow),
+            total=F.sum("received"),
         )
         if previous is not None:
             previous.discard()
-        scores, stranded, previous = step.rows, step.totals["stranded"] or 0.0, step
+        received = step.rows
+        score = F.coalesce("received", F.lit(0.0)) + (1 - (step.totals["total"] or 0)) / size
     shards.unpersist()
-    return scores.select("node", "score")
+    return members.rows.join(received, "node", "left").select("node", score.alias("score"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -79,13 +70,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _link_shards(links: DataFrame, members: DataFrame) -> DataFrame:
-    hubs = members.where(F.col("shards") > 1).select("node", "shards")
-    shard = F.pmod(F.xxhash64("target"), F.coalesce("shards", F.lit(1)))
+def _link_shards(links: DataFrame) -> DataFrame:
+    """One row per ``node`` and ``shard`` of its links; each link knows its target's ``shards``."""
+    hubs = Materialized(
+        links.groupBy(F.col("source").alias("node"))
+        .agg(F.ceil(F.count("*") / LINKS_PER_SHARD).alias("shards"), F.sum("weight").alias("total"))
+        .where(F.col("shards") > 1)
+    )
+    shards = F.coalesce("shards", F.lit(1))
+    by_target = lookup_join(links.withColumnRenamed("target", "node"), hubs, ["node"], "left")
+    link = F.struct("node", shards.alias("shards"), "weight").alias("link")
+    by_source = by_target.select(F.col("source").alias("node"), link)
     return (
-        lookup_join(links.withColumnRenamed("source", "node"), hubs, ["node"], "left")
-        .groupBy("node", shard.alias("shard"))
-        .agg(F.collect_list(F.struct("target", "weight")).alias("links"))
+        lookup_join(by_source, hubs, ["node"], "left")
+        .groupBy("node", F.pmod(F.xxhash64("link.node"), shards).alias("shard"))
+        .agg(
+            F.collect_list("link").alias("links"),
+            F.coalesce(F.max("total"), F.sum("link.weight")).alias("out_weight"),
+        )
+        .sortWithinPartitions(*_SHARD)
     )
 
 

@@ -45,20 +45,22 @@ class Chunks:
         cuts = list(dict.fromkeys(row[0] for row in sample[stride - 1 :: stride]))
         self._key = F.struct(*keys)
         self._cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_rows.schema))
-        self._search_steps = [2**power for power in range(len(cuts).bit_length(), -1, -1)]
+        self._search_steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
 
-    def number(self) -> Column:
-        """The row's chunk: how many cuts lie below its key, found by binary search."""
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``chunk``: how many cuts lie below the row's key.
 
-        def advance(below: Column, step: Column) -> Column:
-            passed = F.get(self._cuts, below + step - 1) < self._key
-            return F.when(passed, below + step).otherwise(below)
+        The binary search is one projection per step, which Spark compiles into the scan's loop.
+        """
+        searched = rows.withColumns({"chunk": F.lit(0), "cuts": self._cuts, "sort_key": self._key})
+        for step in self._search_steps:
+            advanced = f"chunk + if(get(cuts, chunk + {step - 1}) < sort_key, {step}, 0)"
+            searched = searched.withColumn("chunk", F.expr(advanced))
+        return searched.drop("cuts", "sort_key")
 
-        return F.aggregate(F.lit(self._search_steps), F.lit(0), advance)
-
-    def cut_before(self, number: Column) -> Column:
-        """The last key before chunk ``number``, as a struct; null for the first chunk."""
-        return F.get(self._cuts, number - 1)
+    def cut_before(self) -> Column:
+        """The last key before the row's chunk, as a struct; null in the first chunk."""
+        return F.get(self._cuts, F.col("chunk") - 1)
 
 
 def with_preceding_max(
@@ -87,9 +89,8 @@ def with_previous(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     chunks = Chunks(rows, keys)
     in_chunk = F.lag(F.struct(*keys)).over(Window.partitionBy("chunk").orderBy(*keys))
-    previous = F.coalesce(in_chunk, chunks.cut_before(F.col("chunk")))
-    chunked = rows.select(*keys).distinct().withColumn("chunk", chunks.number())
-    return chunked.select(*keys, previous.alias("previous"))
+    previous = F.coalesce(in_chunk, chunks.cut_before())
+    return chunks.assign(rows.select(*keys).distinct()).select(*keys, previous.alias("previous"))
 
 
 def _with_carry(
@@ -100,7 +101,7 @@ def _with_carry(
     merge: Callable[[str], Column],
 ) -> DataFrame:
     """Add ``chunk``, and as ``carry`` the merged summaries of the group's earlier chunks."""
-    chunked = rows.withColumn("chunk", Chunks(rows, [*group, *order]).number())
+    chunked = Chunks(rows, [*group, *order]).assign(rows)
     # This window sees one row per chunk of a group, however many rows the group has.
     earlier_chunks = Window.partitionBy(*group).orderBy("chunk").rowsBetween(*_PRECEDING)
     carries = (

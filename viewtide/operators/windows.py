@@ -12,7 +12,7 @@ held in stream state. The counters are plain sums, so a hot key is combined befo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +23,8 @@ from viewtide.functions.time import HOUR_S, MINUTE_S, floor_div
 # Wider rows would drop out of Spark's whole-stage code generation.
 _MAX_BLOCK_WIDTH = 24
 
-# Given a window's number, says what a row adds to that window.
-Measure = Callable[[Column], Column]
+# A *measure* is SQL for what a row adds to the window numbered {window}. This is the usual one.
+IN_SPAN = "if(first_window <= {window} AND {window} <= last_window, 1, 0)"
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,6 @@ class Windows:
 
 SLIDING_HOUR = Windows(HOUR_S, 5 * MINUTE_S)
 FIVE_MINUTES = Windows.tumbling(5 * MINUTE_S)
-FIVE_SECONDS = Windows.tumbling(5)
 
 
 def with_span(rows: DataFrame, windows: Windows, seconds: str = "ts_s") -> DataFrame:
@@ -79,29 +78,28 @@ def with_span(rows: DataFrame, windows: Windows, seconds: str = "ts_s") -> DataF
 
 
 def not_before(spans: DataFrame, window: Column) -> DataFrame:
-    """Take the windows before number ``window`` out of each span; null takes nothing out."""
-    return spans.withColumn("first_window", F.greatest("first_window", window))
+    """Take the windows before number ``window`` out of each span, and drop emptied spans.
 
-
-def in_span(window: Column) -> Column:
-    """The usual measure: a row adds one to each window of its span."""
-    return window.between(F.col("first_window"), F.col("last_window")).cast("long")
+    A null ``window`` takes nothing out.
+    """
+    narrowed = spans.withColumn("first_window", F.greatest("first_window", window))
+    return narrowed.where("first_window <= last_window")
 
 
 def window_counts(
     events: DataFrame, keys: Sequence[str], windows: Windows, name: str = "view_count"
 ) -> DataFrame:
     """The number of events per window and key: ``window_end_ms``, the keys and ``name``."""
-    return span_sums(with_span(events, windows), keys, windows, {name: in_span})
+    return span_sums(with_span(events, windows), keys, windows, {name: IN_SPAN})
 
 
 def span_sums(
-    spans: DataFrame, keys: Sequence[str], windows: Windows, measures: Mapping[str, Measure]
+    spans: DataFrame, keys: Sequence[str], windows: Windows, measures: Mapping[str, str]
 ) -> DataFrame:
     """Sum each measure per window and key, wherever the first measure is above zero."""
-    blocks = to_blocks(spans.where(F.col("first_window") <= F.col("last_window")), windows)
     sums = [block_sums(measure, windows).alias(name) for name, measure in measures.items()]
-    return to_windows(blocks.groupBy("block", *keys).agg(*sums), keys, windows, list(measures))
+    blocks = to_blocks(spans, windows).groupBy("block", *keys).agg(*sums)
+    return to_windows(blocks, keys, windows, list(measures))
 
 
 def window_distinct_counts(
@@ -114,13 +112,12 @@ def window_distinct_counts(
     per_member = (
         to_blocks(with_span(events, windows), windows)
         .groupBy("block", *keys, member)
-        .agg(block_sums(in_span, windows).alias("counters"))
+        .agg(block_sums(IN_SPAN, windows).alias("counters"))
     )
-    counters = [F.col("counters")[offset] for offset in range(windows.block_width)]
-    known = F.col(member).isNotNull()
+    is_present = f"if({member} IS NOT NULL AND counters[{{offset}}] > 0, 1, 0)"
     per_key = per_member.groupBy("block", *keys).agg(
-        F.array(*[F.sum(counter) for counter in counters]).alias("view_count"),
-        F.array(*[F.count_if(known & (counter > 0)) for counter in counters]).alias(name),
+        block_sums("counters[{offset}]", windows).alias("view_count"),
+        block_sums(is_present, windows).alias(name),
     )
     return to_windows(per_key, keys, windows, ["view_count", name])
 
@@ -132,10 +129,13 @@ def to_blocks(spans: DataFrame, windows: Windows) -> DataFrame:
     return spans.withColumn("block", F.explode(blocks))
 
 
-def block_sums(measure: Measure, windows: Windows) -> Column:
-    """The aggregate of a block: an array with the measure's sum for each of its windows."""
-    block = F.col("block")
-    return F.array(*[F.sum(measure(block + offset)) for offset in range(windows.block_width)])
+def block_sums(measure: str, windows: Windows) -> Column:
+    """The aggregate of a block: an array with the measure's sum for each of its windows.
+
+    Besides ``{window}``, the measure may use ``{offset}``, the window's place in the block.
+    """
+    terms = (measure.format(window=f"(block + {n})", offset=n) for n in range(windows.block_width))
+    return F.array(*[F.expr(f"sum({term})") for term in terms])
 
 
 def to_windows(

@@ -61,7 +61,7 @@ def load_clean_files(lines: DataFrame, output: str) -> DataFrame:
 def audit_time_order(lines: DataFrame) -> DataFrame:
     """Per file, the valid lines that are older than an earlier line, and by how much at most."""
     times = Materialized(parse_lines(lines).where("is_valid").select("file_name", "line_id", "ts_s"))
-    behind_s = F.col("newest_before_s") - F.col("ts_s")
+    behind_s = F.try_subtract("newest_before_s", "ts_s")
     return (
         with_preceding_max(times.rows, "ts_s", ["line_id"], "newest_before_s", group=["file_name"])
         .groupBy("file_name")
@@ -69,7 +69,7 @@ def audit_time_order(lines: DataFrame) -> DataFrame:
             F.count("*").alias("valid_lines"),
             F.min("ts_s").alias("min_ts_s"),
             F.max("ts_s").alias("max_ts_s"),
-            F.count_if(behind_s > 0).alias("out_of_order_lines"),
+            F.count_if(F.col("ts_s") < F.col("newest_before_s")).alias("out_of_order_lines"),
             F.greatest(F.max(behind_s), F.lit(0)).alias("max_behind_s"),
         )
     )

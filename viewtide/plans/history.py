@@ -11,9 +11,9 @@ from viewtide.functions.time import DAY_S, floor_div, floor_to
 from viewtide.operators.actions import item_views
 from viewtide.operators.ranking import leaderboard
 from viewtide.operators.windows import (
+    IN_SPAN,
     SLIDING_HOUR,
     Windows,
-    in_span,
     not_before,
     span_sums,
     with_span,
@@ -57,7 +57,7 @@ class RankingHistory:
         windows = self._windows
         first_after_arrival = windows.first(F.unix_seconds("arrival_time"))
         spans = not_before(with_span(item_views(feed), windows), first_after_arrival)
-        counts = span_sums(spans, ["item_id"], windows, {"view_count": in_span})
+        counts = span_sums(spans, ["item_id"], windows, {"view_count": IN_SPAN})
         self.table.replace(_with_day(leaderboard(counts, self._top)))
 
     def repair(self, feed: DataFrame) -> DataFrame:

@@ -19,9 +19,9 @@ from viewtide.operators.ordered import with_preceding_max
 from viewtide.operators.ranking import leaderboard
 from viewtide.operators.windows import (
     FIVE_MINUTES,
+    IN_SPAN,
     SLIDING_HOUR,
     Windows,
-    in_span,
     not_before,
     span_sums,
     with_span,
@@ -56,7 +56,7 @@ def rank_on_time_views(
 ) -> DataFrame:
     """Hot items where each view counts only in the windows still open when it arrived."""
     still_open = not_before(clocked_views(feed, windows), _first_open_window(windows, delay_s))
-    return leaderboard(span_sums(still_open, ["item_id"], windows, {"view_count": in_span}), top)
+    return leaderboard(span_sums(still_open, ["item_id"], windows, {"view_count": IN_SPAN}), top)
 
 
 def late_views(feed: DataFrame, windows: Windows = SLIDING_HOUR, delay_s: int = 0) -> DataFrame:
@@ -67,7 +67,7 @@ def late_views(feed: DataFrame, windows: Windows = SLIDING_HOUR, delay_s: int =
             "record_id",
             "item_id",
             "ts_s",
-            (F.col("clock_s") - F.col("ts_s")).alias("behind_s"),
+            F.try_subtract("clock_s", "ts_s").alias("behind_s"),
             _missed_windows(windows, delay_s).alias("missed_windows"),
         )
         .where(F.col("missed_windows") > 0)
@@ -76,12 +76,8 @@ def late_views(feed: DataFrame, windows: Windows = SLIDING_HOUR, delay_s: int =
 
 def window_losses(feed: DataFrame, windows: Windows = SLIDING_HOUR, delay_s: int = 0) -> DataFrame:
     """Per window, all of its views and how many of them came after it had closed."""
-    first_open = F.coalesce(_first_open_window(windows, delay_s), "first_window")
-    views = clocked_views(feed, windows).withColumn("first_open", first_open)
-    measures = {
-        "view_count": in_span,
-        "dropped_views": lambda window: in_span(window) * (window < F.col("first_open")).cast("int"),
-    }
+    views = clocked_views(feed, windows).withColumn("first_open", _first_open_window(windows, delay_s))
+    measures = {"view_count": IN_SPAN, "dropped_views": f"if({{window}} < first_open, {IN_SPAN}, 0)"}
     return span_sums(views, [], windows, measures)
 
 
@@ -143,7 +139,7 @@ def _stretch(slot: Column) -> Column:
 
 
 def _first_open_window(windows: Windows, delay_s: int) -> Column:
-    return windows.first(F.col("clock_s") - delay_s)
+    return windows.first(F.try_subtract("clock_s", F.lit(delay_s)))
 
 
 def _span_length() -> Column:

@@ -17,9 +17,9 @@ from viewtide.operators.joins import lookup_join
 from viewtide.operators.ranking import leaderboard, top_n
 from viewtide.operators.windows import (
     FIVE_MINUTES,
+    IN_SPAN,
     SLIDING_HOUR,
     Windows,
-    in_span,
     span_sums,
     window_counts,
     window_distinct_counts,
@@ -77,7 +77,7 @@ def rank_on_boards(events: DataFrame, boards: Mapping[Windows, int] = BOARDS) ->
     slots = item_views(events).groupBy("item_id", slot_start).count()
 
     def board(windows: Windows, top: int) -> DataFrame:
-        measures = {"view_count": lambda window: in_span(window) * F.col("count")}
+        measures = {"view_count": f"{IN_SPAN} * count"}
         counts = span_sums(with_span(slots, windows), ["item_id"], windows, measures)
         size = F.lit(windows.size_s).cast("long").alias("size_s")
         return leaderboard(counts, top).select(size, "*")
@@ -97,10 +97,9 @@ def rank_by_gain(events: DataFrame, windows: Windows = SLIDING_HOUR, top: int =
             "last_window": windows.last(F.col("ts_s") + windows.size_s),
         }
     )
-    first, last_own, last = map(F.col, ["first_window", "last_own_window", "last_window"])
     measures = {
-        "view_count": lambda window: window.between(first, last_own).cast("long"),
-        "previous_count": lambda window: window.between(last_own + 1, last).cast("long"),
+        "view_count": "if(first_window <= {window} AND {window} <= last_own_window, 1, 0)",
+        "previous_count": "if(last_own_window < {window} AND {window} <= last_window, 1, 0)",
     }
     counts = span_sums(spans, ["item_id"], windows, measures)
     gains = counts.withColumn("gain", F.col("view_count") - F.col("previous_count"))

@@ -9,10 +9,11 @@ from viewtide import sql
 from viewtide.catalog import query
 from viewtide.operators.actions import BUY, CART, FAVORITE, VIEW, actions, has, is_action
 from viewtide.operators.joins import lookup_join
-from viewtide.operators.ranking import leaderboard
+from viewtide.operators.ranking import top_n
 from viewtide.operators.windows import SLIDING_HOUR, Windows, window_counts
 from viewtide.plans.hot_items import rank_hot_items
 from viewtide.sources import tables
+from viewtide.storage.scratch import Materialized
 
 
 def rank_moves(rankings: DataFrame, windows: Windows = SLIDING_HOUR) -> DataFrame:
@@ -58,7 +59,8 @@ def streaks(rankings: DataFrame, windows: Windows = SLIDING_HOUR) -> DataFrame:
 
 def conversion(rankings: DataFrame, events: DataFrame, windows: Windows = SLIDING_HOUR) -> DataFrame:
     """Add each leader's carts, favorites and purchases in the same window, and its ``buy_rate``."""
-    follow_ups = (CART, FAVORITE, BUY)
+    follow_ups, place = (CART, FAVORITE, BUY), ["window_end_ms", "item_id"]
+    leaders = Materialized(rankings)
     rows = events.where(is_action(*follow_ups) & has("item_id"))
     counts = window_counts(rows, ["item_id", "behavior"], windows, "action_count")
     totals = [
@@ -66,7 +68,7 @@ def conversion(rankings: DataFrame, events: DataFrame, windows: Windows = SLIDIN
         for name in follow_ups
     ]
     return (
-        rankings.join(counts, ["window_end_ms", "item_id"], "left")
+        leaders.rows.join(lookup_join(counts, leaders, place, "left_semi"), place, "left")
         .groupBy(*rankings.columns)
         .agg(*totals)
         .withColumn("buy_rate", F.col("buy_count") / F.col("view_count"))
@@ -76,20 +78,39 @@ def conversion(rankings: DataFrame, events: DataFrame, windows: Windows = SLIDIN
 def also_viewed(rankings: DataFrame, events: DataFrame, top: int = 5) -> DataFrame:
     """For each item of ``rankings``, the ``top`` other items that share most viewers with it.
 
-    Only pairs with a leader are formed, and a leaderboard has few items per window however large
-    the log is. The items of a user who viewed everything stay spread over all tasks.
+    Only pairs with a leader are considered, and most of those are never counted. Each leader is
+    first compared with the few most viewed items, which sets a bar that its last place must reach.
+    An item with fewer viewers than that in all cannot qualify, so skipping it keeps the result
+    exact while sparing the long tail, which a crawler would pair with every leader.
     """
-    seen = actions(events, VIEW, "user_id", "item_id").select("user_id", "item_id")
+    seen = Materialized(actions(events, VIEW, "user_id", "item_id").drop("ts_s").distinct()).rows
     leaders = rankings.select("item_id").distinct()
-    leaders_seen = lookup_join(seen, leaders, ["item_id"], "left_semi").distinct()
-    others_seen = seen.distinct().withColumnRenamed("item_id", "other_item_id")
+    leaders_seen = lookup_join(seen, leaders, ["item_id"], "left_semi")
+    others_seen = seen.withColumnRenamed("item_id", "other_item_id")
+    audiences = Materialized(others_seen.groupBy("other_item_id").agg(F.count("*").alias("viewers")))
+
+    most_viewed = audiences.rows.orderBy(F.desc("viewers"), "other_item_id").limit(2 * top)
+    favorites_seen = others_seen.join(F.broadcast(most_viewed), "other_item_id", "left_semi")
+    bars = (
+        _most_shared(leaders_seen.join(favorites_seen, "user_id"), top)
+        .where(F.col("rank") == top)
+        .select("item_id", F.col("shared_viewers").alias("bar"))
+    )
+    pairs = lookup_join(
+        lookup_join(others_seen, audiences, ["other_item_id"]),
+        lookup_join(leaders_seen, bars, ["item_id"], "left").fillna(1, "bar"),
+        ["user_id"],
+    )
+    return _most_shared(pairs.where(F.col("viewers") >= F.col("bar")), top)
+
+
+def _most_shared(pairs: DataFrame, top: int) -> DataFrame:
     shared = (
-        lookup_join(others_seen, leaders_seen, ["user_id"])
-        .where(F.col("item_id") != F.col("other_item_id"))
+        pairs.where(F.col("item_id") != F.col("other_item_id"))
         .groupBy("item_id", "other_item_id")
         .agg(F.count("*").alias("shared_viewers"))
     )
-    return leaderboard(shared, top, "shared_viewers", "other_item_id", group=["item_id"])
+    return top_n(shared, ["item_id"], "shared_viewers", "other_item_id", top)
 
 
 _BOARD = sql.hot_items(sql.views())

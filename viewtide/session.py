@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Recording the Python line behind every column expression costs more than many small queries do.
+_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+_settings_lock = threading.RLock()
 
-def build_session(app_name: str) -> SparkSession:
-    """The session of a command-line run. Sizing and cluster settings come from spark-submit."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for running jobs. Sizing and cluster settings usually come from spark-submit."""
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -20,15 +26,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Apply session settings for the length of a ``with`` block, one thread at a time."""
+    with _settings_lock:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in reversed(before.items()):
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.functions.time import DAY_S
+from viewtide.functions.time import DAY_S, clamp
 from viewtide.operators.windows import Windows
 
 STREAM_TIME = "stream_time"
@@ -28,11 +28,13 @@ def watermarked(
 ) -> DataFrame:
     """Add ``stream_time`` with a watermark that trails the greatest ``seconds`` by ``delay_s``.
 
-    A row in the stream ``end_signal`` moves the watermark past everything; its other columns are
-    null. Spark pushes filters below a watermark, where they would hide rows from the clock. So do
-    not filter between here and the aggregation: set the key of a row that should not count to null.
+    A row in the stream ``end_signal`` moves the watermark past everything. Its other columns are
+    null, so the keys of the state must be nullable columns.
+
+    Spark pushes filters below a watermark, where they would hide rows from the clock. So do not
+    filter between here and the aggregation: set the key of a row that should not count to null.
     """
-    timed = rows.withColumn(STREAM_TIME, _shifted(_in_range(seconds)))
+    timed = rows.withColumn(STREAM_TIME, _shifted(clamp(seconds, _RANGE_S)))
     if end_signal is not None:
         end = end_signal.select(_shifted(F.lit(_END_OF_TIME_S)).alias(STREAM_TIME))
         timed = timed.unionByName(end, allowMissingColumns=True)
@@ -45,7 +47,7 @@ def released_at(timed: DataFrame, seconds: Column) -> DataFrame:
     State keyed by ``stream_time`` is then kept until the watermark reaches ``seconds``. This is
     what ``F.window`` does with a window's end, for deadlines that are not the end of a window.
     """
-    moment = _shifted(_in_range(seconds - 1) + 1)
+    moment = _shifted(clamp(seconds - 1, _RANGE_S) + 1)
     watermark_tag = timed.schema[STREAM_TIME].metadata
     return timed.withColumn(STREAM_TIME, moment).withMetadata(STREAM_TIME, watermark_tag)
 
@@ -68,9 +70,5 @@ def closed_counts(timed: DataFrame, key: str, windows: Windows, name: str) -> Da
     )
 
 
-def _in_range(seconds: Column) -> Column:
-    return F.least(F.greatest(seconds, F.lit(-_RANGE_S)), F.lit(_RANGE_S))
-
-
 def _shifted(seconds: Column) -> Column:
     return F.timestamp_seconds(seconds + _SHIFT_S)

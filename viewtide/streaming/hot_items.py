@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from viewtide import sql
 from viewtide.catalog import query
 from viewtide.functions.time import MINUTE_S, floor_div
-from viewtide.operators.actions import has, viewed_item
+from viewtide.operators.actions import has, viewed_item, views_and_ticks
 from viewtide.operators.windows import SLIDING_HOUR, Windows, with_span
 from viewtide.plans.hot_items import REPORT_COLUMNS_SQL, render_reports
 from viewtide.sources import tables
@@ -120,15 +120,13 @@ def closed_counts_job(
 ) -> StreamJob:
     """Append every item's view count for each window as event time closes it."""
     job = StreamJob(events.sparkSession, checkpoint)
-    rows = events.where(has()).withColumn("item_id", viewed_item())
-    timed = job.timed(rows, F.col("ts_s"), delay_s)
+    timed = job.timed(views_and_ticks(events), F.col("ts_s"), delay_s)
     return job.append(closed_counts(timed, "item_id", windows, "view_count"), output)
 
 
 def _on_event_time(events: DataFrame, windows: Windows) -> DataFrame:
     """A leaderboard source in which views count and every timed row moves the clock."""
-    rows = events.where(has()).withColumns({"item_id": viewed_item(), "clock_s": F.col("ts_s")})
-    return with_span(rows, windows)
+    return with_span(views_and_ticks(events), windows).withColumn("clock_s", F.col("ts_s"))
 
 
 _FEED_VIEWS = sql.views("behavior_feed")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
@@ -15,7 +16,10 @@ from viewtide.storage.table import Batch
 from viewtide.streaming.clock import watermarked
 
 # Spark's extra micro-batch without input, which only lets the newest watermark take effect.
-NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+NO_IDLE_BATCHES = {_IDLE_BATCHES: "false"}
+
+_log = logging.getLogger(__name__)
 
 
 class StreamJob:
@@ -31,9 +35,9 @@ class StreamJob:
     ) -> None:
         self.spark = spark
         self._checkpoint = Location(spark, checkpoint)
-        self._settings = dict(settings or {})
+        self._ended = self._checkpoint / "ended"
+        self._settings = {_IDLE_BATCHES: "true", **(settings or {})}
         self._writers: dict[str, DataStreamWriter] = {}
-        self._end_signal: Location | None = None
         self._closing_steps: list[Callable[[], None]] = []
         identity = self._checkpoint / "stream_id"
         if not identity.exists():
@@ -46,10 +50,16 @@ class StreamJob:
 
     def timed(self, rows: DataFrame, seconds: Column, delay_s: int = 0) -> DataFrame:
         """Watermark ``rows`` in such a way that ``finish`` can close all their windows."""
-        self._end_signal = self._checkpoint / "end_signal"
-        self._end_signal.make_folder()
-        signal = self.spark.readStream.text(self._end_signal.path)
-        return watermarked(rows, seconds, delay_s, signal)
+        signals = self._checkpoint / "end_signal"
+        signals.make_folder()
+
+        def signal_end() -> None:
+            if not (signals / "end").exists():
+                (signals / "end").write_note("end of input")
+            self.catch_up()
+
+        self.on_finish(signal_end)
+        return watermarked(rows, seconds, delay_s, self.spark.readStream.text(signals.path))
 
     def append(
         self, rows: DataFrame, output: str, name: str = "main", partition_by: Sequence[str] = ()
@@ -71,32 +81,42 @@ class StreamJob:
         return self
 
     def on_finish(self, step: Callable[[], None]) -> StreamJob:
+        """Add a step that publishes what is still open at the end. It may be run again."""
         self._closing_steps.append(step)
         return self
 
     def drain(self) -> None:
         """Process everything that has landed, then stop. Open windows stay in the checkpoint."""
-        self._run(self._settings, availableNow=True)
+        self._require_open()
+        self.catch_up()
 
     def follow(self, interval_s: float = 1) -> None:
         """Look for new input every ``interval_s`` seconds, until stopped."""
+        self._require_open()
         self._run(self._settings, processingTime=f"{int(interval_s * 1000)} milliseconds")
 
     def finish(self) -> None:
-        """Process everything that has landed and publish what is still open. This is final."""
-        self._run(self._settings | NO_IDLE_BATCHES, availableNow=True)
-        if self._end_signal is not None:
-            signal = self._end_signal / "end"
-            if not signal.exists():
-                signal.write_note("end of input")
-            self.drain()
+        """Process everything that has landed and publish what is still open.
+
+        This is final: calling it again only completes a finish that was interrupted.
+        """
+        if self._ended.exists():
+            _log.warning("%s has already ended; newer input is not counted", self._checkpoint.path)
+        else:
+            self._run(self._settings | NO_IDLE_BATCHES, availableNow=True)
+            self._ended.write_note("")
         for step in self._closing_steps:
             step()
-        (self._checkpoint / "finished").write_note("")
+
+    def catch_up(self) -> None:
+        """``drain`` for closing steps, which run after the input has been declared complete."""
+        self._run(self._settings, availableNow=True)
+
+    def _require_open(self) -> None:
+        if self._ended.exists():
+            raise RuntimeError(f"{self._checkpoint.path} has ended; start on a new checkpoint")
 
     def _run(self, settings: Mapping[str, str], **trigger: bool | str) -> None:
-        if (self._checkpoint / "finished").exists():
-            raise RuntimeError(f"the job at {self._checkpoint.path} has finished and takes no input")
         running = []
         try:
             with temporary_settings(self.spark, settings):

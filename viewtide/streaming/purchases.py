@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewtide import sql
 from viewtide.catalog import query
 from viewtide.functions.time import HOUR_S
-from viewtide.operators.actions import BUY, CART, VIEW, has, is_action
+from viewtide.operators.actions import BUY, CART, VIEW, has, is_action, keep_as_ticks
 from viewtide.operators.joins import lookup_join
 from viewtide.operators.purchases import PAIR, with_bought, with_recent_views
 from viewtide.sources import tables
@@ -81,8 +81,7 @@ def _closed_actions(
 ) -> DataFrame:
     """Each distinct action with its ``copies``, once event time is over ``hold_s`` past it."""
     keys = [*PAIR, "behavior", *extra_keys]
-    wanted = is_action(*behaviors) & has(*PAIR)
-    rows = events.where(has()).select("ts_s", *[F.when(wanted, F.col(k)).alias(k) for k in keys])
+    rows = keep_as_ticks(events, is_action(*behaviors) & has(*PAIR), *keys)
     return (
         released_at(job.timed(rows, F.col("ts_s"), delay_s), F.col("ts_s") + hold_s + 1)
         .groupBy(STREAM_TIME, "ts_s", *keys)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewtide import sql
 from viewtide.catalog import query
-from viewtide.operators.actions import has, viewed_item
+from viewtide.operators.actions import views_and_ticks
 from viewtide.operators.windows import FIVE_MINUTES, Windows
 from viewtide.sources import tables
 from viewtide.sources.replay import replay
@@ -46,8 +46,8 @@ def surge_alerts_job(
         )
 
     job = StreamJob(events.sparkSession, checkpoint)
-    rows = events.where(has()).withColumn("item_id", viewed_item())
-    counts = closed_counts(job.timed(rows, F.col("ts_s"), delay_s), "item_id", slots, "view_count")
+    timed = job.timed(views_and_ticks(events), F.col("ts_s"), delay_s)
+    counts = closed_counts(timed, "item_id", slots, "view_count")
     closed = counts.withColumnRenamed("window_end_ms", "slot_end_ms")
     return publish_with_look_back(job, closed, output, "slot_end_ms", baseline_ms, alerts)
 

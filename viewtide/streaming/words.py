@@ -65,7 +65,7 @@ def live_word_count_job(
 
     def outlast_open_window() -> None:
         time.sleep(size_s - time.time() % size_s)
-        job.drain()
+        job.catch_up()
 
     return job.on_finish(outlast_open_window)
 
