@@ -32,7 +32,7 @@ def test_strict_mode_checks_fields_and_rows_that_the_job_does_not_use(spark, tmp
 
 
 def test_lines_survive_being_written_and_read(spark):
-    texts = [*LINE_WORDS, *VALID_CSV, *INVALID_CSV]
+    texts = ["\ufeffmarked", *LINE_WORDS, "\ufeff", *VALID_CSV, *INVALID_CSV]
     read_back = read_lines(spark, unpack_lines(lines_of(spark, texts)))
     assert sorted(row.line_text for row in read_back.collect()) == sorted(texts)
 

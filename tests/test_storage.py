@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows
 from viewtide.session import temporary_settings
-from viewtide.storage.scratch import Materialized, scratch_folder
+from viewtide.storage.scratch import Materialized, scratch_folder, scratch_scope
 from viewtide.storage.table import Batch, Table, append_once, read_result, write_table
 
 
@@ -91,6 +91,13 @@ def test_materialized_rows_are_measured_while_written(counts):
     assert rows(stored.rows) == [(1, 1, 2), (1, 2, 3)]
 
 
+def test_a_scope_frees_only_the_scratch_folders_made_inside_it(spark):
+    outside = scratch_folder(spark, "outside")
+    with scratch_scope():
+        inside = scratch_folder(spark, "inside")
+    assert outside.exists() and not inside.exists()
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark, tmp_path):
     shared = {
         "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",

@@ -11,6 +11,7 @@ from viewtide.session import shuffle_partitions
 
 # The most entry scores that are broadcast: a few megabytes, and about a year of five-minute steps.
 MAX_ENTRY_SCORES = 100_000
+_BARS = [2**power for power in range(16, 0, -1)]
 
 
 def top_n(rows: DataFrame, group: Sequence[str], score: str, tie: str, n: int) -> DataFrame:
@@ -45,25 +46,21 @@ def leaderboard(
     """``top_n`` for counts in few, large groups, such as all items per window.
 
     Sorting the long tail is most of the cost of ranking, so the tail is filtered out first. A
-    histogram of the counts gives each group's entry score, the count in its ``n``-th place. The
-    entry scores of the largest groups are broadcast, and any other group is ranked unfiltered, so
-    the result is exact either way. ``counts`` is read twice and should come from a shuffle, a
-    cache or files.
+    group's entry score is the highest power of two that ``n`` of its rows reach. The entry scores of
+    the largest groups are broadcast, and any other group is ranked unfiltered, so the result is
+    exact either way. ``counts`` is read twice and should come from a shuffle, a cache or files.
     """
-    histogram = counts.where(F.col(score) > 1).groupBy(*group, score).count()
-    from_best = Window.partitionBy(*group).orderBy(F.desc(score))
+    reached = (f"WHEN count_if({score} >= {bar}) >= {n} THEN {bar}" for bar in _BARS)
     entry_scores = (
-        histogram.withColumn("as_good", F.sum("count").over(from_best))
-        .where(F.col("as_good") >= n)
+        counts.where(f"{score} >= {min(_BARS)}")
         .groupBy(*group)
-        .agg(F.max(score).alias("entry_score"), F.max("as_good").alias("group_size"))
-        .orderBy(F.desc("group_size"))
+        .agg(F.expr(f"CASE {' '.join(reached)} END AS entry_score"), F.count("*").alias("size"))
+        .orderBy(F.desc("size"))
         .limit(MAX_ENTRY_SCORES)
-        .drop("group_size")
     )
     contenders = (
         counts.join(F.broadcast(entry_scores), list(group), "left")
-        .where(F.col("entry_score").isNull() | (F.col(score) >= F.col("entry_score")))
-        .drop("entry_score")
+        .where(f"entry_score IS NULL OR {score} >= entry_score")
+        .select(*counts.columns)
     )
     return top_n(contenders, group, score, tie, n)

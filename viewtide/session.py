@@ -20,8 +20,17 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session gives a shuffle, which is how far hot groups are split."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks hot groups and stream state are spread over.
+
+    This is the session's setting, but on a single machine no more than it has cores.
+    """
+    configured, context = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext
+    return min(configured, context.defaultParallelism) if is_local(spark) else configured
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -13,6 +13,11 @@ from viewtide.storage.scratch import Materialized, scratch_folder
 LINE_END = "\n"
 # By default a file stream skips files that are a week older than the newest one it has seen.
 _NO_AGE_LIMIT = "36500d"
+_BYTE_ORDER_MARK = "\ufeff"
+# Spark's row ids count the rows of a partition in their lower 33 bits.
+_ROW_COUNTER_RANGE = 2**33
+
+ONE_FILE_PER_PARTITION = {"maxRecordsPerFile": "0"}
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,9 +31,8 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     The id is the byte offset of the split followed by a row counter. Counters depend on how a scan
     was split, so the numbered lines are stored to give every later scan the same ids.
     """
-    counter_range = 2**33
     split_start = F.col("_metadata.file_block_start").cast("decimal(20, 0)")
-    line_id = split_start * counter_range + F.monotonically_increasing_id() % counter_range
+    line_id = split_start * _ROW_COUNTER_RANGE + _row_in_partition()
     lines = _named(spark.read.text(folder, lineSep=LINE_END), line_id.alias("line_id"))
     return Materialized(lines).rows
 
@@ -46,8 +50,16 @@ def stream_parquet(
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Add the ``line_text`` column to ``folder`` as plain text files."""
-    lines.select("line_text").write.mode("append").text(folder, lineSep=LINE_END)
+    """Add the ``line_text`` column to ``folder`` as plain text, one file per partition.
+
+    Readers skip a byte order mark at the start of a file, so a first line that begins with one
+    gets a second.
+    """
+    line, starts_file = F.col("line_text"), _row_in_partition() == 0
+    needs_mark = starts_file & line.startswith(_BYTE_ORDER_MARK)
+    text = F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    writer = lines.select(text).write.mode("append").options(**ONE_FILE_PER_PARTITION)
+    writer.text(folder, lineSep=LINE_END)
 
 
 def unpack_lines(lines: DataFrame) -> str:
@@ -57,11 +69,15 @@ def unpack_lines(lines: DataFrame) -> str:
     return folder.path
 
 
+def _row_in_partition() -> Column:
+    return F.monotonically_increasing_id() % _ROW_COUNTER_RANGE
+
+
 def _file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     reader = spark.readStream.option("maxFileAge", _NO_AGE_LIMIT)
     return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
 
 
-def _named(text: DataFrame, *leading) -> DataFrame:
+def _named(text: DataFrame, *leading: Column) -> DataFrame:
     file_name = F.col("_metadata.file_name").alias("file_name")
     return text.select(*leading, file_name, F.col("value").alias("line_text"))

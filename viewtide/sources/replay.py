@@ -9,12 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.session import shuffle_partitions, temporary_settings
-from viewtide.sources.files import stream_lines, stream_parquet, write_lines
+from viewtide.session import shuffle_partitions
+from viewtide.sources.files import ONE_FILE_PER_PARTITION, stream_lines, stream_parquet, write_lines
 from viewtide.storage.scratch import scratch_folder
 
-_MAX_ROWS_PER_FILE = 500_000
-_ONE_FILE_PER_RANGE = {"spark.sql.files.maxRecordsPerFile": "0"}
+_MIN_ROWS_PER_FILE, _MAX_ROWS_PER_FILE = 5_000, 500_000
 
 
 class Replay:
@@ -29,8 +28,9 @@ class Replay:
         self, rows: DataFrame, order: Sequence[str], min_batches: int = 3, as_text: bool = False
     ) -> None:
         spark = rows.sparkSession
-        per_batch = shuffle_partitions(spark)
-        batches = max(min_batches, math.ceil(rows.count() / (per_batch * _MAX_ROWS_PER_FILE)))
+        size = rows.count()
+        per_batch = min(shuffle_partitions(spark), size // (min_batches * _MIN_ROWS_PER_FILE) + 1)
+        batches = max(min_batches, math.ceil(size / (per_batch * _MAX_ROWS_PER_FILE)))
         # The input partition breaks ties, so that rows with equal keys can fill several files.
         ranges = (
             rows.withColumn("origin", F.spark_partition_id())
@@ -40,13 +40,12 @@ class Replay:
         folder = scratch_folder(spark, "replay")
         self._waiting, self._landing = folder / "waiting", folder / "landing"
         self._landing.make_folder()
-        with temporary_settings(spark, _ONE_FILE_PER_RANGE):
-            if as_text:
-                write_lines(ranges, self._waiting.path)
-                self.stream = stream_lines(spark, self._landing.path, per_batch)
-            else:
-                ranges.write.parquet(self._waiting.path)
-                self.stream = stream_parquet(spark, self._landing.path, rows.schema, per_batch)
+        if as_text:
+            write_lines(ranges, self._waiting.path)
+            self.stream = stream_lines(spark, self._landing.path, per_batch)
+        else:
+            ranges.write.options(**ONE_FILE_PER_PARTITION).parquet(self._waiting.path)
+            self.stream = stream_parquet(spark, self._landing.path, rows.schema, per_batch)
         self._files = sorted(self._waiting.names("part-"), key=lambda name: int(name.split("-")[1]))
         self._first_second = int(time.time()) - len(self._files)
         self._delivered = 0

@@ -78,6 +78,7 @@ class FreshFolder(Location):
 
     def discard(self) -> None:
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
     def discard_on_exit(self) -> None:
         self._files.deleteOnExit(self._path)

@@ -3,20 +3,43 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from viewtide.session import is_local
 from viewtide.storage.folders import FreshFolder, Location
 
+_scope: ContextVar[list[FreshFolder]] = ContextVar("scratch_scope")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
-    """A new folder that every executor can reach. It lasts until the application ends."""
+    """A new folder that every executor can reach.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
     folder = FreshFolder(Location(spark, _shared_root(spark)), label)
     folder.discard_on_exit()
+    _scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside the block, so that an endless job does not pile them up."""
+    folders: list[FreshFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.discard()
+
+
 def scratch_paths(spark: SparkSession, *names: str) -> list[str]:
     """One unused path per name, all inside a new scratch folder."""
     folder = scratch_folder(spark, "job")
@@ -51,7 +74,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="viewtide-"))
     return context.getCheckpointDir()

@@ -9,9 +9,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from viewtide.session import temporary_settings
+from viewtide.session import shuffle_partitions, temporary_settings
 from viewtide.sources.replay import Replay
 from viewtide.storage.folders import Location
+from viewtide.storage.scratch import scratch_scope
 from viewtide.storage.table import Batch
 from viewtide.streaming.clock import watermarked
 
@@ -36,7 +37,11 @@ class StreamJob:
         self.spark = spark
         self._checkpoint = Location(spark, checkpoint)
         self._ended = self._checkpoint / "ended"
-        self._settings = {_IDLE_BATCHES: "true", **(settings or {})}
+        self._settings = {
+            _IDLE_BATCHES: "true",
+            "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
+            **(settings or {}),
+        }
         self._writers: dict[str, DataStreamWriter] = {}
         self._closing_steps: list[Callable[[], None]] = []
         identity = self._checkpoint / "stream_id"
@@ -75,7 +80,8 @@ class StreamJob:
         """Hand each micro-batch to ``sink``, which must cope with getting the last one again."""
 
         def handle(batch_rows: DataFrame, number: int) -> None:
-            sink(batch_rows, Batch(self.stream_id, number))
+            with scratch_scope():
+                sink(batch_rows, Batch(self.stream_id, number))
 
         self._writers["main"] = rows.writeStream.outputMode(mode).foreachBatch(handle)
         return self

@@ -19,7 +19,7 @@ from viewtide.operators.windows import FIVE_MINUTES, SLIDING_HOUR, Windows
 from viewtide.plans.hot_items import TOP
 from viewtide.sources import tables
 from viewtide.sources.replay import Replay, replay
-from viewtide.storage.scratch import Materialized, scratch_paths
+from viewtide.storage.scratch import scratch_paths
 from viewtide.storage.table import Batch, Table, read_result
 from viewtide.streaming.job import StreamJob, finish_with_restart
 
@@ -110,13 +110,12 @@ def current_leaderboard_job(
                 F.lit(batch.number).alias("changed_in"),
             )
         )
-        latest = Materialized(rows.groupBy("category_id").agg(F.max("first_window").alias("latest")))
+        latest = rows.groupBy("category_id").agg(F.max("first_window").alias("latest"))
         current = lookup_join(rows, latest, ["category_id"]).where("last_window >= latest")
         counts = current.groupBy(*keys).agg(
             F.sum("view_count").alias("view_count"), F.max("changed_in").alias("changed_in")
         )
         recent.replace(counts, batch)
-        latest.discard()
 
     def serve(batch: Batch) -> None:
         touched = (
