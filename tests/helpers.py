@@ -47,8 +47,8 @@ def rows(result: DataFrame) -> list[tuple]:
 
 
 def window_ends_ms(second: int, windows: Windows = SLIDING_HOUR) -> list[int]:
-    candidates = range(second + 1, second + windows.size_s + 1)
-    return [end * 1000 for end in candidates[-candidates.start % windows.slide_s :: windows.slide_s]]
+    first_end = (second // windows.slide_s + 1) * windows.slide_s
+    return [end * 1000 for end in range(first_end, second + windows.size_s + 1, windows.slide_s)]
 
 
 def count_views(actions: Iterable[tuple], windows: Windows = SLIDING_HOUR) -> Counter:

@@ -1,4 +1,4 @@
-"""Input tables with edge cases. All rows here, the corrupted text too, are made up for the tests."""
+"""Input tables with edge cases. All rows here, and the corrupted text, are made up for tests."""
 
 from __future__ import annotations
 
@@ -152,7 +152,7 @@ def _feed_rows(rng: random.Random) -> list[tuple]:
 
 def _csv_rows(rng: random.Random) -> list[tuple]:
     mixed = rng.sample([*VALID_CSV, *INVALID_CSV], len(VALID_CSV) + len(INVALID_CSV))
-    files = {"clean.csv": [*VALID_CSV] * 2, "mixed.csv": [*VALID_CSV, *mixed], "bad.csv": INVALID_CSV}
+    files = {"clean": [*VALID_CSV] * 2, "mixed": [*VALID_CSV, *mixed], "bad": INVALID_CSV}
     # The files' ids interleave and have gaps.
     return [
         (-(10**15) + position * 1_000 + number, name, line)

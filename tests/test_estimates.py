@@ -21,7 +21,10 @@ def data_dir(request):
 
 
 def assert_close_counts(estimated_and_true):
-    errors = [max(abs(guess - true) - 3, 0) and abs(guess / true - 1) for guess, true in estimated_and_true]
+    errors = [
+        0 if abs(estimate - true) <= 3 else abs(estimate / true - 1)
+        for estimate, true in estimated_and_true
+    ]
     assert max(errors) <= 0.15
     assert sum(error > 0.05 for error in errors) <= 0.05 * len(errors)
 

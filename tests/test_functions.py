@@ -31,7 +31,8 @@ def test_words_of_every_short_line(spark):
 
 
 def test_only_integer_literals_of_valid_json_objects_are_read(spark):
-    assert evaluate(spark, lambda text: integer_field(text, "k"), JSON_ITEMS, "string") == JSON_ITEMS
+    items = evaluate(spark, lambda text: integer_field(text, "k"), JSON_ITEMS, "string")
+    assert items == JSON_ITEMS
 
 
 def test_division_floors_over_the_whole_range(spark):

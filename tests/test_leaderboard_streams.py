@@ -109,7 +109,8 @@ def test_a_finished_job_takes_no_more_input(spark, landing, output, checkpoint,
 def test_the_slower_source_holds_windows_back(spark, landing, output, checkpoint, tmp_path):
     slower = Landing(spark, tmp_path / "slower")
     job = hot_items.merged_sources_job([landing.stream, slower.stream], output, checkpoint)
-    fast_views, slow_views = [view(1, 10), view(1, 50_000), view(1, 50_001)], [view(2, 20), view(2, 600)]
+    fast_views = [view(1, 10), view(1, 50_000), view(1, 50_001)]
+    slow_views = [view(2, 20), view(2, 600)]
     for each in fast_views:
         landing.drop(each)
     job.drain()
@@ -177,7 +178,8 @@ def test_the_disordered_feed_keeps_every_view_that_was_on_time(spark, odd_dir):
     on_time, clock = count_views([]), LONG_MIN
     for _, item, _, behavior, second in actions:
         if behavior == "pv" and item is not None:
-            on_time.update((end, item) for end in window_ends_ms(second) if clock < end / 1000 + 600)
+            still_open = [end for end in window_ends_ms(second) if clock < end // 1000 + 600]
+            on_time.update((end, item) for end in still_open)
         clock = max(clock, second)
     all_views = count_views(actions)
 

@@ -59,7 +59,7 @@ def test_live_counts_add_up_to_the_words_of_the_table(spark, odd_dir):
     assert all(1 <= window_count <= word_count for _, word_count, window_count in totals)
 
 
-def test_ingest_takes_each_file_once_and_partitions_by_utc_date(spark, output, checkpoint, tmp_path):
+def test_ingest_stores_each_file_once_by_utc_date(spark, output, checkpoint, tmp_path):
     files, quarantine = Landing(spark, tmp_path / "csv", schema=None), str(tmp_path / "quarantine")
     # The line "broken" is made up for the test.
     for lines in [("1,2,3,pv,86400", "broken"), ("1,2,3,pv,-1", f"1,2,3,pv,{LONG_MAX}")]:
@@ -158,7 +158,8 @@ def test_a_surge_is_judged_against_earlier_batches_even_after_a_crash(
 
 def test_a_purchase_waits_for_the_views_of_its_own_second(spark, output, checkpoint, tmp_path):
     feed = Landing(spark, tmp_path / "feed", FEED_SCHEMA)
-    feed.drop((1, 0, "a", *view(1, -1)), (2, 0, "a", *view(1, 0)), (3, 0, "a", *action("buy", 1, 3_600)))
+    purchase = (3, 0, "a", *action("buy", 1, 3_600))
+    feed.drop((1, 0, "a", *view(1, -1)), (2, 0, "a", *view(1, 0)), purchase)
     job = purchases.view_to_buy_job(feed.stream, output, checkpoint)
     job.drain()
     assert rows(read_result(spark, output)) == []

@@ -15,7 +15,17 @@ from viewtide.plans.leaderboards import hot_items_without_crawlers
 from viewtide.plans.leaders import hot_item_also_viewed
 from viewtide.session import temporary_settings
 
-PLAIN_SHUFFLES = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+PLAIN_SHUFFLES = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "12",
+}
+
+
+@pytest.fixture(autouse=True)
+def small_shares(monkeypatch):
+    """Let keys count as heavy at the size of these tests."""
+    monkeypatch.setattr(joins, "SHARE_ROWS", 10)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +44,8 @@ def lopsided(spark):
 def test_preceding_max(lopsided, group):
     before = Window.partitionBy(*group).orderBy("time", "id").rowsBetween(-3_000, -1)
     expected = lopsided.withColumn("top", F.max("value").over(before))
-    assert rows(with_preceding_max(lopsided, "value", ["time", "id"], "top", group)) == rows(expected)
+    found = with_preceding_max(lopsided, "value", ["time", "id"], "top", group)
+    assert rows(found) == rows(expected)
 
 
 @pytest.mark.parametrize("group", [[], ["name"]])
@@ -69,7 +80,7 @@ def test_salted_join_equals_a_plain_join(spark, how):
 def test_salted_join_spreads_identical_rows(spark):
     copies = spark.range(0, 4_800, 1, 48).select((F.col("id") < 0).cast("long").alias("key"))
     lookup = frame(spark, [(0, "a")], "key long, label string")
-    with temporary_settings(spark, PLAIN_SHUFFLES | {"spark.sql.shuffle.partitions": "12"}):
+    with temporary_settings(spark, PLAIN_SHUFFLES):
         joined = joins.salted_join(copies, lookup, ["key"], "inner")
         per_task = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(count for _, count in per_task) < 4_800 / 4
@@ -78,7 +89,7 @@ def test_salted_join_spreads_identical_rows(spark):
 @pytest.mark.parametrize(
     "function", [behavior_csv_strict_load, hot_items_without_crawlers, hot_item_also_viewed]
 )
-def test_results_hold_when_no_lookup_may_be_broadcast(spark, odd_dir, monkeypatch, function):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+def test_results_hold_when_lookups_are_too_big_to_broadcast(spark, odd_dir, monkeypatch, function):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
     expected = connect(odd_dir).sql(sql_of(function)).to_arrow_table()
     assert_same_rows(function(spark, odd_dir).toArrow(), expected)

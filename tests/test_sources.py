@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from viewtide.session import temporary_settings
 from viewtide.sources.behavior_csv import FIELDS, invalid_lines, parse_lines, valid_records
 from viewtide.sources.files import read_lines, read_numbered_lines, unpack_lines
 from viewtide.sources.replay import replay
+from viewtide.storage.folders import Location
 from viewtide.streaming.job import StreamJob
 
 
@@ -46,7 +49,12 @@ def test_line_ids_ascend_through_a_file_that_is_split(spark, tmp_path):
     assert [row.line_text for row in numbered.orderBy("line_id").collect()] == texts
 
 
-def test_a_replay_comes_in_ordered_batches_even_if_most_times_are_equal(spark, checkpoint):
+@pytest.mark.parametrize("can_set_dates", [True, False])
+def test_a_replay_comes_in_ordered_batches_even_if_most_times_are_equal(
+    spark, checkpoint, monkeypatch, can_set_dates
+):
+    if not can_set_dates:
+        monkeypatch.setattr(Location, "set_modified", lambda file, _: Path(file.path).touch())
     events = log(spark, [view(1, second) for second in [*range(-20, 20), *[7] * 200]])
     batches = []
 

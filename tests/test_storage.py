@@ -29,6 +29,7 @@ def test_a_rerun_replaces_the_rows_and_leaves_other_files_alone(spark, counts, o
     write_table(counts((2, 2, 2)), output)
     assert rows(read_result(spark, output)) == [(2, 2, 2)]
     assert bystander.read_text() == "kept"
+    assert rows(spark.read.parquet(*Table(spark, output).unused_folders())) == [(1, 1, 1)]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, counts, output):

@@ -11,7 +11,12 @@ from viewtide.sources.tables import CSV_LINES_SCHEMA, FEED_SCHEMA
 from viewtide.storage.table import read_result
 
 # The broken line is made up for the test.
-CSV_LINES = [(1, "a", "1,2,3,pv,5"), (2, "b", "1,2,3,pv,6"), (9, "b", "broken\r"), (5, "a", "1,2,3,,7")]
+CSV_LINES = [
+    (1, "a", "1,2,3,pv,5"),
+    (2, "b", "1,2,3,pv,6"),
+    (9, "b", "broken\r"),
+    (5, "a", "1,2,3,,7"),
+]
 
 
 def test_every_line_lands_in_the_table_or_the_quarantine(spark, output, tmp_path):

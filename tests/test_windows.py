@@ -67,12 +67,9 @@ def test_counts_equal_counting_one_by_one(spark, windows, views):
     viewers = Counter((end, item) for end, item, _ in seen)
     events = log(spark, views)
 
-    assert rows(window_counts(events, ["item_id"], windows)) == sorted(
-        (*key, count) for key, count in counts.items()
-    )
-    assert rows(window_distinct_counts(events, ["item_id"], "user_id", windows, "viewers")) == sorted(
-        (*key, count, viewers[key]) for key, count in counts.items()
-    )
+    expected = sorted((*key, count, viewers[key]) for key, count in counts.items())
+    assert rows(window_counts(events, ["item_id"], windows)) == [row[:3] for row in expected]
+    assert rows(window_distinct_counts(events, ["item_id"], "user_id", windows, "n")) == expected
 
 
 @pytest.mark.parametrize("size_s, slide_s", [(10, 0), (10, -1), (10, 11)])
@@ -82,7 +79,9 @@ def test_impossible_windows_are_refused(size_s, slide_s):
 
 
 class TestRanking:
-    COUNTS = Counter({(end, item): 1 + item * end % 7 for end in range(9) for item in range(5 * end)})
+    COUNTS = Counter(
+        {(end, item): 1 + item * end % 7 for end in range(9) for item in range(5 * end)}
+    )
 
     @pytest.fixture
     def counts(self, spark):

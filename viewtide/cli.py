@@ -37,17 +37,20 @@ _RANKING_JOBS = {
     "deduplicated": hot_items.deduplicated_job,
     "early-results": hot_items.early_results_job,
 }
-# The other jobs on such a stream.
-_FEED_JOBS = {
+# The other jobs that publish from such a stream as its event time passes.
+_WATERMARKED_JOBS = {
     "abandoned-carts": purchases.abandoned_carts_job,
-    "category-leaders": upserts.current_leaderboard_job,
-    "item-totals": upserts.item_totals_job,
     "sessions": sessions.sessions_job,
-    "slot-counts": upserts.slot_counts_job,
     "surge-alerts": surges.surge_alerts_job,
     "view-to-buy": purchases.view_to_buy_job,
     "window-counts": hot_items.closed_counts_job,
 }
+# The jobs that merge it into a table. No row is late for them, so they need no delay.
+_MERGING_JOBS = {
+    "category-leaders": upserts.current_leaderboard_job,
+    "item-totals": upserts.item_totals_job,
+    "slot-counts": upserts.slot_counts_job,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -99,7 +102,11 @@ def _rank_merged(spark: SparkSession, options: Options) -> None:
 def _watch_feed(spark: SparkSession, options: Options) -> None:
     """Stream Parquet files of actions into sessions, alerts, totals and the like."""
     feed = stream_parquet(spark, options.input, FEED_SCHEMA, options.max_files)
-    _run(_FEED_JOBS[options.job](feed, options.output, options.checkpoint), options)
+    common = feed, options.output, options.checkpoint
+    if options.job in _MERGING_JOBS:
+        _run(_MERGING_JOBS[options.job](*common), options)
+    else:
+        _run(_WATERMARKED_JOBS[options.job](*common, delay_s=options.delay), options)
 
 
 def _word_count(spark: SparkSession, options: Options) -> None:
@@ -183,7 +190,12 @@ def _ranking(options: Options) -> Ranking:
 
 
 def _run(job: StreamJob, options: Options) -> None:
-    {"follow": job.follow, "drain": job.drain, "finish": job.finish}[options.mode]()
+    if options.mode == "follow":
+        job.follow(options.interval)
+    elif options.mode == "drain":
+        job.drain()
+    else:
+        job.finish()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -210,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     streamed = argparse.ArgumentParser(add_help=False)
     streamed.add_argument("--checkpoint", required=True, help="shared folder for the job's state")
     streamed.add_argument("--max-files", type=int, help="most files to take in per micro-batch")
+    streamed.add_argument("--interval", type=duration, default=1, help="between micro-batches")
     streamed.add_argument(
         "--mode",
         choices=["follow", "drain", "finish"],
@@ -223,7 +236,8 @@ def _parser() -> argparse.ArgumentParser:
     def command(
         name: str, run: Callable[[SparkSession, Options], None], *parents: argparse.ArgumentParser
     ) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        purpose = run.__doc__
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         added.set_defaults(run=run)
         return added
 
@@ -237,11 +251,12 @@ def _parser() -> argparse.ArgumentParser:
     command("rank-merged", _rank_merged, paths, ranked, waiting, streamed).add_argument(
         "--other-input", nargs="+", required=True, help="the further folders to read"
     )
-    command("watch-feed", _watch_feed, paths, streamed).add_argument("job", choices=_FEED_JOBS)
-    command("word-count", _word_count, paths, tumbling)
-    command("word-count-stream", _word_count_stream, paths, tumbling, waiting, streamed).add_argument(
-        "--top", type=int, help="publish only this many of each window's most frequent words"
+    command("watch-feed", _watch_feed, paths, waiting, streamed).add_argument(
+        "job", choices=[*_WATERMARKED_JOBS, *_MERGING_JOBS]
     )
+    command("word-count", _word_count, paths, tumbling)
+    counting = command("word-count-stream", _word_count_stream, paths, tumbling, waiting, streamed)
+    counting.add_argument("--top", type=int, help="publish only each window's most frequent words")
     command("word-count-live", _word_count_live, paths, tumbling, streamed)
     load = command("load-csv", _load_csv, paths).add_mutually_exclusive_group(required=True)
     load.add_argument("--quarantine", help="folder in which to set invalid lines aside")

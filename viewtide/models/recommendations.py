@@ -33,8 +33,8 @@ def recommend(
 ) -> DataFrame:
     """Each user's ``top`` most likely items among those that only others viewed before the cutoff.
 
-    A user's scores are in proportion to the model's probabilities. Everyone's taste weighs as much as ``smoothing`` items
-    that the user has seen, so it leads for newcomers and fades for regulars.
+    A user's scores are in proportion to the model's probabilities. Everyone's taste weighs as much
+    as ``smoothing`` items that the user has seen: it leads for newcomers and fades for regulars.
     """
     views = events.where(is_action(VIEW) & has("user_id", "item_id") & (F.col("ts_s") < cutoff_s))
     seen = Materialized(views.select("user_id", "item_id").distinct())

@@ -25,7 +25,7 @@ def fit_linear(
     As a plain expression it scores rows inside generated code, with no model shipped to tasks.
     """
     values = [feature.cast("double") for feature in features]
-    vector = array_to_vector(F.array(*values))
-    model = estimator.fit(examples.select(vector.alias("features"), label.cast("double").alias("label")))
-    weighted = (value * float(weight) for value, weight in zip(values, model.coefficients, strict=True))
-    return sum(weighted, F.lit(model.intercept))
+    vectors = examples.select(array_to_vector(F.array(*values)), label.cast("double"))
+    model = estimator.fit(vectors.toDF("features", "label"))
+    terms = zip(values, model.coefficients, strict=True)
+    return sum((value * float(weight) for value, weight in terms), F.lit(model.intercept))

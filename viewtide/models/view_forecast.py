@@ -26,10 +26,12 @@ _EARLIER_HOURS = (1, 6, 24)
 def hourly_history(events: DataFrame) -> DataFrame:
     """One row per item and hour that follows an hour with views of it.
 
-    ``actual_views`` is the outcome. Every other column was known when the hour began.
+    ``actual_views`` is the outcome. Every other column was known when the hour began. The window
+    functions see one row per hour of an item, however often it was viewed.
     """
     into_hour = F.pmod("ts_s", F.lit(HOUR_S))
-    slot_bit = F.call_function("shiftleft", F.lit(1), floor_div(into_hour, 5 * MINUTE_S).cast("int"))
+    slot = floor_div(into_hour, 5 * MINUTE_S).cast("int")
+    slot_bit = F.call_function("shiftleft", F.lit(1), slot)
     next_hour = (floor_to(F.col("ts_s"), HOUR_S) + HOUR_S).alias("hour_start_s")
     hours = item_views(events).groupBy("item_id", next_hour).agg(
         F.count("*").alias("previous_views"),
@@ -59,7 +61,8 @@ def forecast_views(events: DataFrame, cutoff_s: int = CUTOFF_S) -> DataFrame:
     history = Materialized(hourly_history(events), examples=F.count_if(has_ended))
     predicted = F.col("previous_views").cast("double")
     if history.totals["examples"]:
-        ridge, examples = LinearRegression(solver="normal", regParam=1e-3), history.rows.where(has_ended)
+        ridge = LinearRegression(solver="normal", regParam=1e-3)
+        examples = history.rows.where(has_ended)
         log_views = fit_linear(ridge, examples, _features(), F.log1p("actual_views"))
         predicted = F.greatest(F.expm1(log_views), F.lit(0.0))
     return history.rows.where(hour >= cutoff_s).select(

@@ -95,7 +95,8 @@ def _link_shards(links: DataFrame) -> DataFrame:
 def _first_neighbors(links: DataFrame, seed: int) -> DataFrame:
     node, neighbor = F.col("source"), F.col("target")
     own_draw, neighbor_draw = (F.xxhash64(F.lit(seed), end) for end in (node, neighbor))
-    first = F.when(F.min(neighbor_draw) < own_draw, F.min_by(neighbor, neighbor_draw)).otherwise(node)
+    first_neighbor = F.min_by(neighbor, neighbor_draw)
+    first = F.when(F.min(neighbor_draw) < own_draw, first_neighbor).otherwise(node)
     return links.groupBy("source").agg(first).toDF("node", "component")
 
 

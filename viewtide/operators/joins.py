@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.session import shuffle_partitions
 from viewtide.storage.scratch import Materialized
 
 # Lookups have a few narrow columns, so this many rows make a broadcast of about 100 MB at most.
 BROADCAST_ROWS = 1_000_000
-_SHARES_PER_TASK = 4
+# A key with more rows than this is split into shares of about this size.
+SHARE_ROWS = 250_000
 
 
 def lookup_join(
@@ -32,19 +32,18 @@ def lookup_join(
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that deals the rows of each heavy key out over several tasks.
 
-    The rows are thought of as a few equal shares per task. A key that fills several shares is split
-    that many ways, and its lookup rows are copied to each. There are fewer heavy keys than shares,
-    which bounds their broadcast. The salt is the input partition rather than a hash of the row,
-    so that identical rows are spread as well.
+    The heaviest keys, as many as may be broadcast, are split in proportion to their rows, and their
+    lookup rows are copied to each share. All other keys are joined as they are. The salt is the
+    input partition rather than a hash of the row, so that identical rows are spread as well.
     """
-    shares = shuffle_partitions(rows.sparkSession) * _SHARES_PER_TASK
-    share_rows = rows.count() // shares + 1
     key = F.struct(*on)
     heavy = Materialized(
         rows.groupBy(*on)
         .count()
-        .where(F.col("count") > share_rows)
-        .select(key.alias("heavy_key"), F.ceil(F.col("count") / share_rows).alias("ways"))
+        .where(F.col("count") > SHARE_ROWS)
+        .orderBy(F.desc("count"))
+        .limit(BROADCAST_ROWS)
+        .select(key.alias("heavy_key"), F.ceil(F.col("count") / SHARE_ROWS).alias("ways"))
     ).rows
 
     def with_ways(frame: DataFrame) -> DataFrame:

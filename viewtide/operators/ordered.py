@@ -90,7 +90,8 @@ def with_previous(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     chunks = Chunks(rows, keys)
     in_chunk = F.lag(F.struct(*keys)).over(Window.partitionBy("chunk").orderBy(*keys))
     previous = F.coalesce(in_chunk, chunks.cut_before())
-    return chunks.assign(rows.select(*keys).distinct()).select(*keys, previous.alias("previous"))
+    chunked = _dealt(chunks.assign(rows.select(*keys).distinct()))
+    return chunked.select(*keys, previous.alias("previous"))
 
 
 def _with_carry(
@@ -110,4 +111,9 @@ def _with_carry(
         .select("chunk", *group, merge("summary").over(earlier_chunks).alias("carry"))
         .where(F.col("carry").isNotNull())
     )
-    return chunked.join(F.broadcast(carries), ["chunk", *group], "left")
+    return _dealt(chunked).join(F.broadcast(carries), ["chunk", *group], "left")
+
+
+def _dealt(chunked: DataFrame) -> DataFrame:
+    """Hand the chunks to the tasks in turn. Hashing them would give some tasks many more."""
+    return chunked.repartitionById(shuffle_partitions(chunked.sparkSession), F.col("chunk"))

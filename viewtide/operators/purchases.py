@@ -48,7 +48,7 @@ def with_recent_views(seconds: DataFrame, within_s: int, up_to_s: int = 0) -> Da
     in_time = Window.partitionBy(*PAIR).orderBy("ts_s")
     so_far = in_time.rangeBetween(Window.unboundedPreceding, up_to_s)
     too_old = in_time.rangeBetween(Window.unboundedPreceding, -within_s - 1)
-    total, expired = (F.coalesce(F.sum("views").over(frame), F.lit(0)) for frame in (so_far, too_old))
+    total, expired = (F.zeroifnull(F.sum("views").over(frame)) for frame in (so_far, too_old))
     since_view = F.col("ts_s") - F.max(F.when(F.col("views") > 0, F.col("ts_s"))).over(so_far)
     return seconds.withColumns(
         {

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.session import shuffle_partitions
 
 # The most entry scores that are broadcast: a few megabytes, and about a year of five-minute steps.
 MAX_ENTRY_SCORES = 100_000
+# The possible entry scores, highest first. Few rows of any group are above the highest.
 _BARS = [2**power for power in range(16, 0, -1)]
 
 
@@ -24,7 +25,7 @@ def top_n(rows: DataFrame, group: Sequence[str], score: str, tie: str, n: int) -
     if n < 1:
         raise ValueError("a ranking needs at least one place")
 
-    def best(frame: DataFrame, *partition) -> DataFrame:
+    def best(frame: DataFrame, *partition: Column | str) -> DataFrame:
         order = Window.partitionBy(*partition).orderBy(F.desc(score), tie)
         return frame.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
 
@@ -46,8 +47,8 @@ def leaderboard(
     """``top_n`` for counts in few, large groups, such as all items per window.
 
     Sorting the long tail is most of the cost of ranking, so the tail is filtered out first. A
-    group's entry score is the highest power of two that ``n`` of its rows reach. The entry scores of
-    the largest groups are broadcast, and any other group is ranked unfiltered, so the result is
+    group's entry score is the highest power of two that ``n`` of its rows reach. The entry scores
+    of the largest groups are broadcast, and any other group is ranked unfiltered, so the result is
     exact either way. ``counts`` is read twice and should come from a shuffle, a cache or files.
     """
     reached = (f"WHEN count_if({score} >= {bar}) >= {n} THEN {bar}" for bar in _BARS)

@@ -71,10 +71,10 @@ SLIDING_HOUR = Windows(HOUR_S, 5 * MINUTE_S)
 FIVE_MINUTES = Windows.tumbling(5 * MINUTE_S)
 
 
-def with_span(rows: DataFrame, windows: Windows, seconds: str = "ts_s") -> DataFrame:
-    """Add ``first_window`` and ``last_window``: all the windows that hold the row's time."""
-    time = F.col(seconds)
-    return rows.withColumns({"first_window": windows.first(time), "last_window": windows.last(time)})
+def with_span(rows: DataFrame, windows: Windows) -> DataFrame:
+    """Add ``first_window`` and ``last_window``: all the windows that hold the row's ``ts_s``."""
+    first, last = windows.first(F.col("ts_s")), windows.last(F.col("ts_s"))
+    return rows.withColumns({"first_window": first, "last_window": last})
 
 
 def not_before(spans: DataFrame, window: Column) -> DataFrame:

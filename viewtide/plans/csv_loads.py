@@ -44,6 +44,7 @@ def load_clean_files(lines: DataFrame, output: str) -> DataFrame:
     )
     clean_lines = lookup_join(lines, failures, ["file_name"], "left_anti")
     loaded = write_table(parse_lines(clean_lines).select("file_name", *FIELDS), output)
+    loaded_rows = loaded.groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
     up_to_first_invalid = F.when(F.col("line_id") <= F.col("first_invalid_id"), 1)
     return (
         lookup_join(lines.select("file_name", "line_id"), failures, ["file_name"], "left")
@@ -53,14 +54,15 @@ def load_clean_files(lines: DataFrame, output: str) -> DataFrame:
             F.max("invalid_lines").alias("invalid_lines"),
             F.sum(up_to_first_invalid).alias("first_invalid_line"),
         )
-        .join(loaded.groupBy("file_name").agg(F.count("*").alias("loaded_rows")), "file_name", "left")
+        .join(loaded_rows, "file_name", "left")
         .fillna(0, ["invalid_lines", "loaded_rows"])
     )
 
 
 def audit_time_order(lines: DataFrame) -> DataFrame:
     """Per file, the valid lines that are older than an earlier line, and by how much at most."""
-    times = Materialized(parse_lines(lines).where("is_valid").select("file_name", "line_id", "ts_s"))
+    valid = parse_lines(lines).where("is_valid")
+    times = Materialized(valid.select("file_name", "line_id", "ts_s"))
     behind_s = F.try_subtract("newest_before_s", "ts_s")
     return (
         with_preceding_max(times.rows, "ts_s", ["line_id"], "newest_before_s", group=["file_name"])

@@ -90,7 +90,8 @@ def store_viewer_summaries(events: DataFrame, path: str) -> DataFrame:
 
 def running_reach(summaries: DataFrame) -> DataFrame:
     """Each category's estimated viewers per day and up to that day, from the summaries alone."""
-    to_date = F.hll_union_agg("viewers").over(Window.partitionBy("category_id").orderBy("day_start_s"))
+    days_so_far = Window.partitionBy("category_id").orderBy("day_start_s")
+    to_date = F.hll_union_agg("viewers").over(days_so_far)
     return summaries.select(
         "category_id",
         "day_start_s",
@@ -111,7 +112,8 @@ def estimate_frequent_words(
         raise ValueError("the error must be positive and under half of the share")
     frequent, least_share = FrequentValues(error), share - error
     mergers = math.isqrt(shuffle_partitions(lines.sparkSession))
-    reported = frequent.most_frequent(frequent.merge("sketch"), math.ceil(1 / (least_share - error)))
+    most_that_can_qualify = math.ceil(1 / (least_share - error))
+    reported = frequent.most_frequent(frequent.merge("sketch"), most_that_can_qualify)
     return (
         lines.select(F.explode(line_words()).alias("word"))
         .where(F.col("word") != "")
@@ -153,7 +155,8 @@ def approx_window_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily summaries of each category's viewers and combine them into running reach."""
     (summary_table,) = scratch_paths(spark, "viewer_summaries")
-    return running_reach(store_viewer_summaries(tables.user_behavior(spark, data_dir), summary_table))
+    summaries = store_viewer_summaries(tables.user_behavior(spark, data_dir), summary_table)
+    return running_reach(summaries)
 
 
 @query

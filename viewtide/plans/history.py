@@ -27,7 +27,7 @@ _PLACE = ["window_end_ms", "rank"]
 
 
 class RankingHistory:
-    """A table of rankings, partitioned by ``day_start_s``: the UTC day of a window's last second."""
+    """Stored rankings, partitioned by ``day_start_s``: the UTC day of a window's last second."""
 
     def __init__(
         self, spark: SparkSession, path: str, windows: Windows = SLIDING_HOUR, top: int = TOP

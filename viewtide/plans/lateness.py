@@ -76,9 +76,10 @@ def late_views(feed: DataFrame, windows: Windows = SLIDING_HOUR, delay_s: int =
 
 def window_losses(feed: DataFrame, windows: Windows = SLIDING_HOUR, delay_s: int = 0) -> DataFrame:
     """Per window, all of its views and how many of them came after it had closed."""
-    views = clocked_views(feed, windows).withColumn("first_open", _first_open_window(windows, delay_s))
-    measures = {"view_count": IN_SPAN, "dropped_views": f"if({{window}} < first_open, {IN_SPAN}, 0)"}
-    return span_sums(views, [], windows, measures)
+    first_open = _first_open_window(windows, delay_s)
+    views = clocked_views(feed, windows).withColumn("first_open", first_open)
+    dropped = f"if({{window}} < first_open, {IN_SPAN}, 0)"
+    return span_sums(views, [], windows, {"view_count": IN_SPAN, "dropped_views": dropped})
 
 
 def delay_losses(
@@ -127,7 +128,7 @@ def collector_progress(feed: DataFrame, slots: Windows = FIVE_MINUTES) -> DataFr
         .select(
             slots.end_ms(slot).alias("slot_end_ms"),
             "collector",
-            F.when(slot == F.col("report_slot"), F.col("row_count")).otherwise(0).alias("row_count"),
+            F.expr("if(slot = report_slot, row_count, 0)").alias("row_count"),
             "watermark_s",
             F.min("watermark_s").over(Window.partitionBy(slot)).alias("overall_watermark_s"),
         )
@@ -226,4 +227,5 @@ COLLECTOR_WATERMARK_PROGRESS_SQL = f"""
         FROM (SELECT DISTINCT report_end_ms AS slot_end_ms FROM reports)
         JOIN reports ON report_end_ms <= slot_end_ms GROUP BY ALL
     )
-    SELECT *, min(watermark_s) OVER (PARTITION BY slot_end_ms) AS overall_watermark_s FROM progress"""
+    SELECT *, min(watermark_s) OVER (PARTITION BY slot_end_ms) AS overall_watermark_s
+    FROM progress"""

@@ -34,7 +34,9 @@ from viewtide.storage.table import write_table
 BOARDS = {Windows(5 * MINUTE_S, MINUTE_S): 3, SLIDING_HOUR: 10, Windows(DAY_S, HOUR_S): 100}
 
 
-def rank_categories(events: DataFrame, windows: Windows = SLIDING_HOUR, top: int = TOP) -> DataFrame:
+def rank_categories(
+    events: DataFrame, windows: Windows = SLIDING_HOUR, top: int = TOP
+) -> DataFrame:
     """Each window's most viewed categories, with the number of different items viewed in each."""
     views = events.where(is_action(VIEW) & has("category_id"))
     counts = window_distinct_counts(views, ["category_id"], "item_id", windows, "item_count")
@@ -59,7 +61,9 @@ def rank_per_behavior(
     return leaderboard(counts, top, "action_count", group=["window_end_ms", "behavior"])
 
 
-def rank_by_viewers(events: DataFrame, windows: Windows = SLIDING_HOUR, top: int = TOP) -> DataFrame:
+def rank_by_viewers(
+    events: DataFrame, windows: Windows = SLIDING_HOUR, top: int = TOP
+) -> DataFrame:
     """Each window's items with most distinct viewers, which reloading a page cannot inflate."""
     views = actions(events, VIEW, "item_id", "user_id")
     counts = window_distinct_counts(views, ["item_id"], "user_id", windows, "viewer_count")
@@ -106,7 +110,9 @@ def rank_by_gain(events: DataFrame, windows: Windows = SLIDING_HOUR, top: int =
     return leaderboard(gains.where(F.col("gain") > 0), top, "gain")
 
 
-def find_crawlers(events: DataFrame, slots: Windows = FIVE_MINUTES, max_views: int = 30) -> DataFrame:
+def find_crawlers(
+    events: DataFrame, slots: Windows = FIVE_MINUTES, max_views: int = 30
+) -> DataFrame:
     """Users with more than ``max_views`` views in some slot, with their highest slot count."""
     return (
         actions(events, VIEW, "user_id", "item_id")

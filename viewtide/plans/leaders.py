@@ -57,7 +57,9 @@ def streaks(rankings: DataFrame, windows: Windows = SLIDING_HOUR) -> DataFrame:
     )
 
 
-def conversion(rankings: DataFrame, events: DataFrame, windows: Windows = SLIDING_HOUR) -> DataFrame:
+def conversion(
+    rankings: DataFrame, events: DataFrame, windows: Windows = SLIDING_HOUR
+) -> DataFrame:
     """Add each leader's carts, favorites and purchases in the same window, and its ``buy_rate``."""
     follow_ups, place = (CART, FAVORITE, BUY), ["window_end_ms", "item_id"]
     leaders = Materialized(rankings)
@@ -87,12 +89,13 @@ def also_viewed(rankings: DataFrame, events: DataFrame, top: int = 5) -> DataFra
     leaders = rankings.select("item_id").distinct()
     leaders_seen = lookup_join(seen, leaders, ["item_id"], "left_semi")
     others_seen = seen.withColumnRenamed("item_id", "other_item_id")
-    audiences = Materialized(others_seen.groupBy("other_item_id").agg(F.count("*").alias("viewers")))
+    viewers = F.count("*").alias("viewers")
+    audiences = Materialized(others_seen.groupBy("other_item_id").agg(viewers))
 
     most_viewed = audiences.rows.orderBy(F.desc("viewers"), "other_item_id").limit(2 * top)
-    favorites_seen = others_seen.join(F.broadcast(most_viewed), "other_item_id", "left_semi")
+    most_viewed_seen = others_seen.join(F.broadcast(most_viewed), "other_item_id", "left_semi")
     bars = (
-        _most_shared(leaders_seen.join(favorites_seen, "user_id"), top)
+        _most_shared(leaders_seen.join(most_viewed_seen, "user_id"), top)
         .where(F.col("rank") == top)
         .select("item_id", F.col("shared_viewers").alias("bar"))
     )

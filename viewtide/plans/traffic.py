@@ -35,7 +35,8 @@ def window_summary(events: DataFrame, windows: Windows = SLIDING_HOUR, top: int
         .groupBy("window_end_ms", "view_count")
         .agg(F.count("*").alias("items"))
     )
-    items_above = F.sum(items).over(Window.partitionBy("window_end_ms").orderBy(views.desc())) - items
+    from_most_viewed = Window.partitionBy("window_end_ms").orderBy(views.desc())
+    items_above = F.sum(items).over(from_most_viewed) - items
     totals = (
         histogram.withColumn("hot_items", F.least(items, F.greatest(top - items_above, F.lit(0))))
         .groupBy("window_end_ms")
@@ -88,7 +89,7 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
     """Per category, how many user and item pairs were viewed, then wanted, then bought.
 
     Wanted means carted or favored at or after the first view, and bought means purchased at or
-    after the first time it was so wanted.
+    after the first time it was so wanted. A pair brings at most one wish per second to the join.
     """
     pair = ["category_id", "user_id", "item_id"]
     complete, time = events.where(has(*pair)), F.col("ts_s")
@@ -137,8 +138,8 @@ def category_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CATEGORY_TRAFFIC_ROLLUP_SQL = f"""
-    SELECT ['day_category', 'day', 'category', 'all'][grouping(day_start_s, category_id) + 1] AS grain,
-           day_start_s, category_id,
+    SELECT ['day_category', 'day', 'category', 'all'][grouping(day_start_s, category_id) + 1]
+           AS grain, day_start_s, category_id,
            count(*) FILTER (behavior = 'pv') AS view_count,
            count(*) FILTER (behavior = 'cart') AS cart_count,
            count(*) FILTER (behavior = 'fav') AS fav_count,

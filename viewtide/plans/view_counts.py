@@ -41,7 +41,8 @@ def peak_windows(events: DataFrame, windows: Windows = SLIDING_HOUR) -> DataFram
     """
     if windows.size_s % windows.slide_s:
         raise ValueError("the window must be a whole number of slides")
-    slots = item_views(events).groupBy("item_id", windows.first(F.col("ts_s")).alias("slot")).count()
+    slot = windows.first(F.col("ts_s")).alias("slot")
+    slots = item_views(events).groupBy("item_id", slot).count()
     item = Window.partitionBy("item_id")
     window = item.orderBy("slot").rangeBetween(1 - windows.overlap, 0)
     rises = slots.select(
@@ -136,7 +137,8 @@ def window_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WINDOW_RANK_SQL = f"""
-    SELECT *, row_number() OVER (PARTITION BY window_end_ms ORDER BY view_count DESC, item_id) AS rank
+    SELECT *,
+           row_number() OVER (PARTITION BY window_end_ms ORDER BY view_count DESC, item_id) AS rank
     {SLIDING_WINDOW_COUNT_SQL}"""
 
 
@@ -156,11 +158,11 @@ def item_peak_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return peak_windows(tables.user_behavior(spark, data_dir))
 
 
+_PEAKS = sql.top(f"({SLIDING_WINDOW_COUNT_SQL})", "view_count DESC, window_end_ms", "item_id", 1)
 ITEM_PEAK_WINDOW_SQL = f"""
     SELECT item_id, window_end_ms, peak.view_count AS peak_view_count,
            total.view_count AS total_views, peak.view_count / total.view_count AS peak_share
-    FROM {sql.top(f"({SLIDING_WINDOW_COUNT_SQL})", "view_count DESC, window_end_ms", "item_id", 1)} peak
-    JOIN ({KEYED_COUNT_SQL}) total USING (item_id)"""
+    FROM {_PEAKS} peak JOIN ({KEYED_COUNT_SQL}) total USING (item_id)"""
 
 
 @query

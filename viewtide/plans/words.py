@@ -73,14 +73,16 @@ def vocabulary(lines: DataFrame) -> DataFrame:
 
 
 def rank_by_growth(lines: DataFrame, size_s: int = MINUTE_S, top: int = 5) -> DataFrame:
-    """Each window's fastest-growing non-empty words: count over the previous count plus one."""
-    previous_window = (
-        Window.partitionBy("word").orderBy("window_end_ms").rangeBetween(*[-size_s * 1000] * 2)
-    )
+    """Each window's fastest-growing non-empty words: count over the previous count plus one.
+
+    Words are compared after counting, so even the commonest has only one row per window.
+    """
+    by_word, size_ms = Window.partitionBy("word").orderBy("window_end_ms"), size_s * 1000
+    previous_window = by_word.rangeBetween(-size_ms, -size_ms)
     growing = (
         word_counts(lines, size_s)
         .where(F.col("word") != "")
-        .withColumn("previous_count", F.coalesce(F.max("word_count").over(previous_window), F.lit(0)))
+        .withColumn("previous_count", F.zeroifnull(F.max("word_count").over(previous_window)))
         .withColumn("growth", F.col("word_count") / (F.col("previous_count") + 1))
         .where(F.col("growth") > 1)
     )

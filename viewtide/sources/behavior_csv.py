@@ -31,7 +31,7 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     An invalid line gets five nulls or, in strict mode, fails the job with its file and text.
     """
     line, pieces = F.col("line_text"), F.col("pieces")
-    values = {name: F.get(pieces, i).try_cast(kind) for i, (name, kind) in enumerate(FIELDS.items())}
+    values = {name: F.get(pieces, n).try_cast(FIELDS[name]) for n, name in enumerate(FIELDS)}
     valid = line.rlike(_LINE_SHAPE)
     for value in values.values():
         valid &= value.isNotNull()

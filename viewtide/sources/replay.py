@@ -46,20 +46,32 @@ class Replay:
         else:
             ranges.write.options(**ONE_FILE_PER_PARTITION).parquet(self._waiting.path)
             self.stream = stream_parquet(spark, self._landing.path, rows.schema, per_batch)
-        self._files = sorted(self._waiting.names("part-"), key=lambda name: int(name.split("-")[1]))
-        self._first_second = int(time.time()) - len(self._files)
+        names = sorted(self._waiting.names("part-"), key=lambda name: int(name.split("-")[1]))
+        self._batches = [names[n : n + per_batch] for n in range(0, len(names), per_batch)]
         self._delivered = 0
+        self._newest_ms = (int(time.time()) - len(self._batches)) * 1000
 
     def deliver(self, share: float = 1.0) -> None:
-        """Let the stream see the first ``share`` of the files."""
-        while self._delivered < math.ceil(share * len(self._files)):
-            name = self._files[self._delivered]
-            file = self._waiting / name
-            # A file stream takes files in the order of their modification times.
-            file.set_modified((self._first_second + self._delivered) * 1000)
-            file.move_to(self._landing / name)
+        """Let the stream see the first ``share`` of the batches."""
+        while self._delivered < math.ceil(share * len(self._batches)):
+            self._land(self._batches[self._delivered])
             self._delivered += 1
 
+    def _land(self, names: Sequence[str]) -> None:
+        """Move a batch's files in, dated after all others: a stream takes the oldest first."""
+        wanted_ms, dates_ms = self._newest_ms + 1000, set()
+        for name in names:
+            landed = self._landing / name
+            (self._waiting / name).move_to(landed)
+            landed.set_modified(wanted_ms)
+            dates_ms.add(landed.modified_ms())
+        if self._delivered and min(dates_ms) <= self._newest_ms:
+            raise OSError(f"cannot order the files in {self._landing.path} by modification time")
+        self._newest_ms = max(dates_ms)
+        if dates_ms != {wanted_ms}:
+            # An object store dates a moved file by its own clock, to the second.
+            time.sleep(1)
+
 
 def replay(
     rows: DataFrame, order: Sequence[str], min_batches: int = 3, as_text: bool = False

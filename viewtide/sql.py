@@ -19,12 +19,12 @@ def views(table: str = "user_behavior", needs: str = "item_id") -> str:
 
 def windowed(rows: str, size_s: int = 3600, slide_s: int = 300) -> str:
     """One copy of each row per window that holds its ``ts_s``, with ``window_end_ms``."""
-    steps = f"unnest(range({slide_s}, {size_s} + 1, {slide_s}))"
-    return f"(SELECT *, ({floor_to('ts_s', slide_s)} + {steps}) * 1000 AS window_end_ms FROM {rows})"
+    ends = f"{floor_to('ts_s', slide_s)} + unnest(range({slide_s}, {size_s} + 1, {slide_s}))"
+    return f"(SELECT *, ({ends}) * 1000 AS window_end_ms FROM {rows})"
 
 
-def item_counts(windowed_rows: str) -> str:
-    return f"(SELECT window_end_ms, item_id, count(*) AS view_count FROM {windowed_rows} GROUP BY ALL)"
+def item_counts(rows: str) -> str:
+    return f"(SELECT window_end_ms, item_id, count(*) AS view_count FROM {rows} GROUP BY ALL)"
 
 
 def top(
@@ -62,7 +62,7 @@ CSV_LINES = r"""(
            CAST(if(is_valid, f[5], NULL) AS BIGINT) AS ts_s
     FROM checked)"""
 
-CSV_RECORDS = f"(SELECT user_id, item_id, category_id, behavior, ts_s FROM {CSV_LINES} WHERE is_valid)"
+CSV_RECORDS = f"(SELECT * EXCLUDE (line_id, file_name, is_valid) FROM {CSV_LINES} WHERE is_valid)"
 
 LINE_WORDS = r"""(
     SELECT *, if(body = '' AND line_text <> '', [], regexp_split_to_array(body, '[ \t\n\x0B\f\r]'))

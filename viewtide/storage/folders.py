@@ -45,10 +45,12 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def modified_ms(self) -> int:
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def set_modified(self, epoch_ms: int) -> None:
+        """Object stores ignore this."""
         self._files.setTimes(self._path, epoch_ms, -1)
-        if self._files.getFileStatus(self._path).getModificationTime() != epoch_ms:
-            raise OSError(f"the file system of {self.path} cannot set modification times")
 
     def write_note(self, text: str) -> None:
         """Create a small text file that appears whole or not at all."""

@@ -29,7 +29,7 @@ def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free the scratch folders made inside the block, so that an endless job does not pile them up."""
+    """Free the scratch folders made inside the block, which an endless job would pile up."""
     folders: list[FreshFolder] = []
     token = _scope.set(folders)
     try:

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from viewtide.storage.folders import FreshFolder, Location
 from viewtide.storage.scratch import Materialized
 
+_DATA = "data"
 _PART = "part"
 _BATCH = "batch"
 _WHOLE_TABLE = "all"
@@ -123,6 +124,14 @@ class Table:
             changes, lambda stored, new: new.unionByName(stored.join(new, list(keys), "left_anti"))
         )
 
+    def unused_folders(self) -> list[str]:
+        """The data folders of replaced versions and failed runs, for whoever tidies up."""
+        unused = set(self._root.names(f"{_DATA}-")) - self._folders_in_use()
+        return sorted(f"{self._root.path}/{name}" for name in unused)
+
+    def _folders_in_use(self) -> set[str]:
+        return {path.split("/")[0] for path in self._current.folders.values()}
+
     def _load_current(self) -> _Version:
         number = self._versions.count("*.json")
         if number == 0:
@@ -132,7 +141,7 @@ class Table:
     def _commit(
         self, rows: DataFrame, kept: dict[str, str], batch: Batch | None, notes: dict[str, Any]
     ) -> None:
-        folder = FreshFolder(self._root, "data")
+        folder = FreshFolder(self._root, _DATA)
         written = self._write(rows, folder)
         if strays := written.keys() & kept.keys():
             raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
@@ -160,7 +169,7 @@ class Table:
 
     def _discard_own_replaced_folders(self) -> None:
         """Keep a long-running stream from piling up data. Earlier runs' folders are left alone."""
-        in_use = {path.split("/")[0] for path in self._current.folders.values()}
+        in_use = self._folders_in_use()
         for folder, last_used in list(self._written.items()):
             if folder.name in in_use:
                 self._written[folder] = self._current.number

@@ -158,7 +158,8 @@ def slot_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SLOT_COUNTS_UPSERT_SQL = f"""
-    SELECT ({sql.floor_to("ts_s", 300)} + 300) * 1000 AS slot_end_ms, item_id, count(*) AS view_count
+    SELECT ({sql.floor_to("ts_s", 300)} + 300) * 1000 AS slot_end_ms, item_id,
+           count(*) AS view_count
     FROM {sql.views("(FROM user_behavior UNION ALL BY NAME FROM behavior_feed)")} GROUP BY ALL"""
 
 
