@@ -106,6 +106,13 @@ def test_a_finished_job_takes_no_more_input(spark, landing, output, checkpoint,
         build(landing.stream, output, checkpoint).drain()
 
 
+def test_a_checkpoint_accepts_another_delay_but_not_other_windows(landing, output, checkpoint):
+    for delay_s in (0, 600):
+        hot_items.hot_items_job(landing.stream, output, checkpoint, Ranking(delay_s=delay_s))
+    with pytest.raises(ValueError, match="was started with"):
+        hot_items.hot_items_job(landing.stream, output, checkpoint, Ranking(Windows(7_200, 600)))
+
+
 def test_the_slower_source_holds_windows_back(spark, landing, output, checkpoint, tmp_path):
     slower = Landing(spark, tmp_path / "slower")
     job = hot_items.merged_sources_job([landing.stream, slower.stream], output, checkpoint)

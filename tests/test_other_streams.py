@@ -136,7 +136,7 @@ def test_a_visit_stays_open_for_exactly_its_gap(spark, landing, output, checkpoi
     assert rows(read_result(spark, output)) == [(1, 0, 1_800, 2, 1, 1), (2, 1_800, 1_800, 1, 1, 0)]
 
 
-def test_a_surge_is_judged_against_earlier_batches_even_after_a_crash(
+def test_a_surge_is_measured_against_earlier_batches_even_after_a_crash(
     spark, landing, output, checkpoint, monkeypatch
 ):
     landing.drop(*[view(1, 0)] * 15, *[view(2, 0)] * 16, action("fav", 1, 3_600))

@@ -1,6 +1,7 @@
 """The operators that split large groups give the results of their one-task forms."""
 
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import Window
@@ -57,9 +58,10 @@ def test_position(lopsided, group):
 
 def test_previous_key_crosses_chunks_and_ignores_copies(lopsided):
     keys = rows(lopsided.select("name", "id"))
-    found = with_previous(lopsided.union(lopsided), ["name", "id"]).collect()
+    found = with_previous(lopsided.union(lopsided), ["id"], ["name"]).collect()
     previous = {(name, key): before and tuple(before) for name, key, before in found}
-    assert previous == dict(zip(keys, [None, *keys[:-1]], strict=True))
+    in_same_group = {key: before for before, key in pairwise(keys) if before[0] == key[0]}
+    assert previous == dict.fromkeys(keys) | in_same_group
 
 
 def test_no_chunk_takes_much_of_a_hot_group(lopsided):

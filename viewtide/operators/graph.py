@@ -35,13 +35,13 @@ def page_rank(
     received = members.rows.withColumns({"shards": F.lit(1), "received": F.lit(0.0)}).limit(0)
     score, step = F.lit(1 / size), None
     for _ in range(iterations):
-        previous, step = step, Materialized(
+        inflows = (
             shards.join(received.select("node", to_each_shard, "received"), _SHARD, "left")
             .select(F.inline("links"), (damping * score / F.col("out_weight")).alias("per_weight"))
             .groupBy("node", "shards")
-            .agg(inflow),
-            total=F.sum("received"),
+            .agg(inflow)
         )
+        previous, step = step, Materialized(inflows, total=F.sum("received"))
         if previous is not None:
             previous.discard()
         received = step.rows
@@ -59,14 +59,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     merges = []
     remaining = Materialized(links.select("source", "target"))
-    components = remaining.rows.toDF("node", "component").limit(0)
-    while remaining.count:
+    while remaining.count or not merges:
         merge = Materialized(_first_neighbors(remaining.rows, seed=len(merges)))
-        merges.append(merge)
-        shrunk = _relabel(_relabel(remaining.rows, "source", merge), "target", merge)
-        remaining = Materialized(shrunk.where(F.col("source") != F.col("target")).distinct())
-    for number, merge in enumerate(reversed(merges)):
-        components = _relabel(merge.rows, "component", components) if number else merge.rows
+        merges.append(merge.rows)
+        relabeled = _relabel_and_turn(_relabel_and_turn(remaining.rows, merge), merge)
+        shrunk = Materialized(relabeled.where("source <> target").distinct())
+        remaining.discard()
+        remaining = shrunk
+    components = merges.pop()
+    while merges:
+        components = _follow(merges.pop(), components)
     return components
 
 
@@ -100,11 +102,13 @@ def _first_neighbors(links: DataFrame, seed: int) -> DataFrame:
     return links.groupBy("source").agg(first).toDF("node", "component")
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame | Materialized) -> DataFrame:
-    """Replace the nodes in ``column`` by their ``component`` in ``labels``, where they have one."""
-    packed = rows.select(F.struct(*rows.columns).alias("row"), F.col(column).alias("node"))
-    return (
-        lookup_join(packed, labels, ["node"], "left")
-        .select(F.col("row").withField(column, F.coalesce("component", "node")).alias("row"))
-        .select("row.*")
-    )
+def _relabel_and_turn(links: DataFrame, merge: Materialized) -> DataFrame:
+    """Reverse each link and give its old source the new label. Twice relabels both ends."""
+    labeled = lookup_join(links.withColumnRenamed("source", "node"), merge, ["node"])
+    return labeled.select("target", "component").toDF("source", "target")
+
+
+def _follow(merge: DataFrame, later: DataFrame) -> DataFrame:
+    """Carry the labels of one pass through the ``later`` passes, where they were merged further."""
+    followed = lookup_join(merge.toDF("member", "node"), later, ["node"], "left")
+    return followed.select("member", F.coalesce("component", "node")).toDF("node", "component")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -68,7 +68,7 @@ def with_preceding_max(
 ) -> DataFrame:
     """Add the greatest ``value`` of all earlier rows of the group; null if there is none."""
     chunked = _with_carry(rows, group, order, F.max(value), F.max)
-    earlier = Window.partitionBy("chunk", *group).orderBy(*order).rowsBetween(*_PRECEDING)
+    earlier = _within_chunk(group, order).rowsBetween(*_PRECEDING)
     greatest = F.greatest(F.max(value).over(earlier), "carry")
     return chunked.select(*rows.columns, greatest.alias(name))
 
@@ -78,22 +78,28 @@ def with_position(
 ) -> DataFrame:
     """Add each row's position in its group, counted from 1."""
     chunked = _with_carry(rows, group, order, F.count("*"), F.sum)
-    in_chunk = F.row_number().over(Window.partitionBy("chunk", *group).orderBy(*order))
+    in_chunk = F.row_number().over(_within_chunk(group, order))
     return chunked.select(*rows.columns, (in_chunk + F.coalesce("carry", F.lit(0))).alias(name))
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct ``keys`` of ``rows``, each with the key before it as the struct ``previous``.
+def with_previous(rows: DataFrame, order: Sequence[str], group: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``rows``, each with its group's preceding key as ``previous``.
 
     A cut is itself a key, so it is the one before the first key of the next chunk.
     """
+    keys = [*group, *order]
     chunks = Chunks(rows, keys)
-    in_chunk = F.lag(F.struct(*keys)).over(Window.partitionBy("chunk").orderBy(*keys))
-    previous = F.coalesce(in_chunk, chunks.cut_before())
+    in_chunk = F.lag(F.struct(*keys)).over(_within_chunk(group, order))
+    cut = chunks.cut_before()
+    previous = F.coalesce(in_chunk, F.when(cut.dropFields(*order) == F.struct(*group), cut))
     chunked = _dealt(chunks.assign(rows.select(*keys).distinct()))
     return chunked.select(*keys, previous.alias("previous"))
 
 
+def _within_chunk(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*group, "chunk").orderBy(*order)
+
+
 def _with_carry(
     rows: DataFrame,
     group: Sequence[str],

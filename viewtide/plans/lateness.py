@@ -1,6 +1,6 @@
 """What disorder in the feed costs a job that closes windows on event time.
 
-These jobs judge each row by the exact event time at its arrival, so unlike a live stream their
+These jobs hold each row to the exact event time at its arrival, so unlike a live stream their
 results do not depend on where micro-batches happen to end.
 """
 

@@ -23,7 +23,8 @@ from viewtide.storage.scratch import Materialized
 _DATA = "data"
 _PART = "part"
 _BATCH = "batch"
-_WHOLE_TABLE = "all"
+# A table without a partition expression is this one partition.
+_WHOLE_TABLE = 0
 # A replaced folder stays for this many further changes, for readers that are still scanning it.
 _READER_GRACE = 10
 
@@ -66,7 +67,7 @@ class Table:
 
     @property
     def partitions(self) -> list[int]:
-        return sorted(int(key) for key in self._current.folders if key != _WHOLE_TABLE)
+        return sorted(map(int, self._current.folders))
 
     def has_applied(self, batch: Batch) -> bool:
         return batch.number <= self._current.last_batches.get(batch.stream, -1)
@@ -110,7 +111,8 @@ class Table:
         """
         if batch is not None and self.has_applied(batch):
             return
-        new = Materialized(changes, touched=F.collect_set(self._partition))
+        partition = F.lit(_WHOLE_TABLE) if self._partition is None else self._partition
+        new = Materialized(changes, touched=F.collect_set(partition))
         touched = set(new.totals["touched"])
         if not self.exists:
             self.replace(new.rows, batch)
@@ -118,11 +120,13 @@ class Table:
             self.replace_partitions(combine(self.read(touched), new.rows), touched, batch)
         new.discard()
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``changes``, replacing the stored rows that have the same keys."""
-        self.merge(
-            changes, lambda stored, new: new.unionByName(stored.join(new, list(keys), "left_anti"))
-        )
+    def upsert(self, changes: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
+        """Insert ``changes``, replacing all stored rows that have the same keys."""
+
+        def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return new.unionByName(stored.join(new, list(keys), "left_anti"))
+
+        self.merge(changes, newest, batch)
 
     def unused_folders(self) -> list[str]:
         """The data folders of replaced versions and failed runs, for whoever tidies up."""
@@ -160,7 +164,7 @@ class Table:
     def _write(self, rows: DataFrame, folder: FreshFolder) -> dict[str, str]:
         if self._partition is None:
             rows.write.mode("append").parquet(folder.path)
-            return {_WHOLE_TABLE: folder.name}
+            return {str(_WHOLE_TABLE): folder.name}
         # Rebalancing gathers small partitions into few files and splits large ones over tasks.
         parted = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
         parted.write.mode("append").partitionBy(_PART).parquet(folder.path)

@@ -120,6 +120,7 @@ def closed_counts_job(
 ) -> StreamJob:
     """Append every item's view count for each window as event time closes it."""
     job = StreamJob(events.sparkSession, checkpoint)
+    job.pin(windows=windows)
     timed = job.timed(views_and_ticks(events), F.col("ts_s"), delay_s)
     return job.append(closed_counts(timed, "item_id", windows, "view_count"), output)
 

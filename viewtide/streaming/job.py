@@ -44,10 +44,13 @@ class StreamJob:
         }
         self._writers: dict[str, DataStreamWriter] = {}
         self._closing_steps: list[Callable[[], None]] = []
-        identity = self._checkpoint / "stream_id"
-        if not identity.exists():
-            identity.write_note(uuid.uuid4().hex[:12])
-        self.stream_id = identity.read_note()
+        self.stream_id = self._first_value("stream_id", uuid.uuid4().hex[:12])
+
+    def pin(self, **parameters: object) -> None:
+        """Refuse to resume with other values of the parameters that give the state its meaning."""
+        given = ", ".join(f"{name}={value}" for name, value in parameters.items())
+        if (first := self._first_value("parameters", given)) != given:
+            raise ValueError(f"{self._checkpoint.path} was started with {first}, not {given}")
 
     def state_path(self, name: str) -> str:
         """A place inside the checkpoint for a table that the job carries between batches."""
@@ -118,6 +121,13 @@ class StreamJob:
         """``drain`` for closing steps, which run after the input has been declared complete."""
         self._run(self._settings, availableNow=True)
 
+    def _first_value(self, name: str, value: str) -> str:
+        """The value that the first run on this checkpoint gave."""
+        note = self._checkpoint / name
+        if not note.exists():
+            note.write_note(value)
+        return note.read_note()
+
     def _require_open(self) -> None:
         if self._ended.exists():
             raise RuntimeError(f"{self._checkpoint.path} has ended; start on a new checkpoint")

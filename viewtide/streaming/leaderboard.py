@@ -83,6 +83,7 @@ def leaderboard_job(
         .drop(STREAM_TIME)
     )
     job = StreamJob(timed.sparkSession, checkpoint, NO_IDLE_BATCHES | _SLOWEST_SOURCE_DECIDES)
+    job.pin(windows=windows, top=ranking.top, sources=len(sources))
     publisher = _Publisher(job, output, ranking, len(sources), present)
     return job.each_batch(counters, publisher.update, "update").on_finish(publisher.close_all)
 
@@ -156,6 +157,7 @@ class _Publisher:
         if None not in clocks:
             closed_s = min(clocks) - self._ranking.delay_s
             closed_ms = max(closed_ms, (closed_s - closed_s % self._ranking.windows.slide_s) * 1000)
+        # A window has at most twice N contenders, so one shuffle serves the merge and the ranking.
         contenders = (
             self._leaders.plus(risers)
             .where(F.col("window_end_ms") > published_ms)
@@ -168,4 +170,4 @@ class _Publisher:
 
     def _publish(self, after_ms: int, through_ms: int, batch: Batch) -> None:
         due = self._leaders.read().where(F.col("window_end_ms").between(after_ms + 1, through_ms))
-        append_once(self._present(due), self._output, batch)
+        append_once(self._present(due.repartition("window_end_ms")), self._output, batch)

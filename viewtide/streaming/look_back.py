@@ -1,4 +1,4 @@
-"""Judging the rows that a watermark has just closed against those closed shortly before."""
+"""Relating the rows that a watermark has just closed to those closed shortly before."""
 
 from __future__ import annotations
 

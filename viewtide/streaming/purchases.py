@@ -45,6 +45,7 @@ def view_to_buy_job(
         return linked.select("record_id", *history.columns)
 
     job = StreamJob(feed.sparkSession, checkpoint)
+    job.pin(within_s=within_s)
     rows = feed.withColumn("record_id", F.when(is_action(BUY), F.col("record_id")))
     closed = _closed_actions(job, rows, (VIEW, BUY), ["record_id"], F.lit(0), delay_s)
     return publish_with_look_back(job, closed, output, "ts_s", within_s, link)
@@ -60,12 +61,13 @@ def abandoned_carts_job(
 
     def abandoned(recent: DataFrame) -> DataFrame:
         due = recent.where(F.col("is_new") & is_action(CART)).select(*_SECOND)
-        judged = with_bought(due, recent.where(is_action(BUY)), within_s)
-        return judged.where(~F.col("bought")).select(
+        decided = with_bought(due, recent.where(is_action(BUY)), within_s)
+        return decided.where(~F.col("bought")).select(
             *PAIR, F.col("ts_s").alias("cart_s"), (F.col("ts_s") + within_s).alias("deadline_s")
         )
 
     job = StreamJob(events.sparkSession, checkpoint)
+    job.pin(within_s=within_s)
     hold_s = F.when(is_action(CART), within_s).otherwise(0)
     closed = _closed_actions(job, events, (CART, BUY), [], hold_s, delay_s)
     return publish_with_look_back(job, closed, output, "ts_s", within_s, abandoned)

@@ -26,6 +26,7 @@ def sessions_job(
 ) -> StreamJob:
     """Append each visit's activity once its user has been idle for more than ``gap_s`` seconds."""
     job = StreamJob(events.sparkSession, checkpoint, _MERGE_BEFORE_SHUFFLE)
+    job.pin(gap_s=gap_s)
     # The extra millisecond keeps a visit open for an action that comes exactly one gap later.
     visit = F.session_window(STREAM_TIME, f"{gap_s * 1000 + 1} milliseconds")
     sessions = (

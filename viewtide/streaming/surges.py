@@ -31,7 +31,7 @@ def surge_alerts_job(
     """Append an alert as a slot closes in which an item has surged.
 
     That takes ``min_views`` views, and ``factor`` times the item's mean over the ``baseline_slots``
-    slots before.
+    slots before. Views are counted in the stream's state, so an item has one row per slot.
     """
     baseline_ms = baseline_slots * slots.slide_s * 1000
     before = Window.partitionBy("item_id").orderBy("slot_end_ms").rangeBetween(-baseline_ms, -1)
@@ -39,13 +39,14 @@ def surge_alerts_job(
 
     def alerts(recent: DataFrame) -> DataFrame:
         return (
-            recent.withColumn("baseline_count", F.coalesce(F.sum(views).over(before), F.lit(0)))
+            recent.withColumn("baseline_count", F.zeroifnull(F.sum(views).over(before)))
             .where(F.col("is_new") & (views >= min_views))
             .where(views * baseline_slots >= baseline * factor)
             .drop("is_new")
         )
 
     job = StreamJob(events.sparkSession, checkpoint)
+    job.pin(slots=slots, baseline_slots=baseline_slots)
     timed = job.timed(views_and_ticks(events), F.col("ts_s"), delay_s)
     counts = closed_counts(timed, "item_id", slots, "view_count")
     closed = counts.withColumnRenamed("window_end_ms", "slot_end_ms")

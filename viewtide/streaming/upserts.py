@@ -15,7 +15,7 @@ from viewtide.functions.time import HOUR_S, floor_div
 from viewtide.operators.actions import VIEW, actions, item_views
 from viewtide.operators.joins import lookup_join
 from viewtide.operators.ranking import top_n
-from viewtide.operators.windows import FIVE_MINUTES, SLIDING_HOUR, Windows
+from viewtide.operators.windows import FIVE_MINUTES, SLIDING_HOUR, Windows, with_span
 from viewtide.plans.hot_items import TOP
 from viewtide.sources import tables
 from viewtide.sources.replay import Replay, replay
@@ -23,8 +23,6 @@ from viewtide.storage.scratch import scratch_paths
 from viewtide.storage.table import Batch, Table, read_result
 from viewtide.streaming.job import StreamJob, finish_with_restart
 
-_ITEM_BUCKETS = 16
-
 
 class SlotCounts:
     """A table of views per item and slot, partitioned by hour.
@@ -61,10 +59,16 @@ def slot_counts_job(events: DataFrame, output: str, checkpoint: str) -> StreamJo
     return StreamJob(spark, checkpoint).each_batch(events, SlotCounts(spark, output).add)
 
 
-def item_totals_job(events: DataFrame, output: str, checkpoint: str) -> StreamJob:
-    """Keep a table of each item's view total and its first and last view current."""
-    spark = events.sparkSession
-    table = Table(spark, output, partition=F.pmod(F.xxhash64("item_id"), F.lit(_ITEM_BUCKETS)))
+def item_totals_job(
+    events: DataFrame, output: str, checkpoint: str, buckets: int = 16
+) -> StreamJob:
+    """Keep a table of each item's view total and its first and last view current.
+
+    Items are hashed into ``buckets`` partitions, and a batch rewrites those that it changes.
+    """
+    job = StreamJob(events.sparkSession, checkpoint)
+    job.pin(buckets=buckets)
+    table = Table(job.spark, output, partition=F.pmod(F.xxhash64("item_id"), F.lit(buckets)))
 
     def totals(rows: DataFrame, count: Column, first: str, last: str) -> DataFrame:
         return rows.groupBy("item_id").agg(
@@ -79,7 +83,7 @@ def item_totals_job(events: DataFrame, output: str, checkpoint: str) -> StreamJo
     def upsert(views: DataFrame, batch: Batch) -> None:
         table.merge(totals(views, F.lit(1), "ts_s", "ts_s"), add_up, batch)
 
-    return StreamJob(spark, checkpoint).each_batch(actions(events, VIEW, "item_id"), upsert)
+    return job.each_batch(actions(events, VIEW, "item_id"), upsert)
 
 
 def current_leaderboard_job(
@@ -89,64 +93,52 @@ def current_leaderboard_job(
     windows: Windows = SLIDING_HOUR,
     top: int = TOP,
 ) -> StreamJob:
-    """Keep a serving table with each category's top items in the window of its latest view.
-
-    A category's window only moves forward, so the counts that it has left behind are let go and
-    the carried state stays one window deep. The categories that a batch touches get their serving
-    rows replaced, which also deletes the ranks that they no longer fill.
-    """
+    """Keep a serving table with each category's top items in the window of its latest view."""
     job = StreamJob(events.sparkSession, checkpoint)
+    job.pin(windows=windows, top=top)
     recent, serving = Table(job.spark, job.state_path("recent")), Table(job.spark, output)
-    keys = ["category_id", "item_id", "first_window", "last_window"]
-
-    def carry_forward(views: DataFrame, batch: Batch) -> None:
-        rows = recent.plus(
-            views.select(
-                "category_id",
-                "item_id",
-                windows.first(F.col("ts_s")).alias("first_window"),
-                windows.last(F.col("ts_s")).alias("last_window"),
-                F.lit(1).alias("view_count"),
-                F.lit(batch.number).alias("changed_in"),
-            )
-        )
-        latest = rows.groupBy("category_id").agg(F.max("first_window").alias("latest"))
-        current = lookup_join(rows, latest, ["category_id"]).where("last_window >= latest")
-        counts = current.groupBy(*keys).agg(
-            F.sum("view_count").alias("view_count"), F.max("changed_in").alias("changed_in")
-        )
-        recent.replace(counts, batch)
-
-    def serve(batch: Batch) -> None:
-        touched = (
-            recent.read()
-            .groupBy("category_id")
-            .agg(
-                windows.end_ms(F.max("first_window")).alias("window_end_ms"),
-                F.max("changed_in").alias("changed_in"),
-            )
-            .where(F.col("changed_in") == batch.number)
-        )
-        by_item = recent.read().groupBy("category_id", "item_id")
-        counts = by_item.agg(F.sum("view_count").alias("view_count"))
-        boards = (
-            top_n(counts, ["category_id"], "view_count", "item_id", top)
-            .join(touched, "category_id")
-            .select("category_id", "rank", "window_end_ms", "item_id", "view_count")
-        )
-        if serving.exists:
-            boards = boards.unionByName(serving.read().join(touched, "category_id", "left_anti"))
-        serving.replace(boards, batch)
 
     def update(views: DataFrame, batch: Batch) -> None:
         if not recent.has_applied(batch):
-            carry_forward(views, batch)
+            counted = {"view_count": F.lit(1), "changed_in": F.lit(batch.number)}
+            new = with_span(views, windows).drop("ts_s").withColumns(counted)
+            recent.replace(_in_current_windows(recent.plus(new)), batch)
         if not serving.has_applied(batch):
-            serve(batch)
+            boards = _changed_boards(recent.read(), batch.number, windows, top)
+            # Replacing all rows of a category also deletes the ranks that it no longer fills.
+            serving.upsert(boards, ["category_id"], batch)
 
     return job.each_batch(actions(events, VIEW, "category_id", "item_id"), update)
 
 
+def _in_current_windows(counts: DataFrame) -> DataFrame:
+    """Add up the counts in each category's latest window, which can only move forward."""
+    latest = counts.groupBy("category_id").agg(F.max("first_window").alias("latest"))
+    return (
+        lookup_join(counts, latest, ["category_id"])
+        .where("last_window >= latest")
+        .groupBy("category_id", "item_id", "first_window", "last_window")
+        .agg(F.sum("view_count").alias("view_count"), F.max("changed_in").alias("changed_in"))
+    )
+
+
+def _changed_boards(current: DataFrame, batch_number: int, windows: Windows, top: int) -> DataFrame:
+    changed = (
+        current.groupBy("category_id")
+        .agg(
+            windows.end_ms(F.max("first_window")).alias("window_end_ms"),
+            F.max("changed_in").alias("changed_in"),
+        )
+        .where(F.col("changed_in") == batch_number)
+    )
+    counts = current.groupBy("category_id", "item_id").agg(F.sum("view_count").alias("view_count"))
+    return (
+        top_n(counts, ["category_id"], "view_count", "item_id", top)
+        .join(changed, "category_id")
+        .select("category_id", "rank", "window_end_ms", "item_id", "view_count")
+    )
+
+
 @query
 def slot_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's five-minute view counts, then merge the feed in batch by batch."""

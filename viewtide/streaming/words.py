@@ -62,6 +62,7 @@ def live_word_count_job(
     timed = watermarked(words, F.unix_seconds(F.current_timestamp()))
     counts = closed_counts(timed, "word", Windows.tumbling(size_s), "word_count")
     job = StreamJob(spark, checkpoint).append(with_rendered(counts), output)
+    job.pin(size_s=size_s)
 
     def outlast_open_window() -> None:
         time.sleep(size_s - time.time() % size_s)
@@ -71,6 +72,7 @@ def live_word_count_job(
 
 
 def _closed_word_counts(job: StreamJob, lines: DataFrame, size_s: int, delay_s: int) -> DataFrame:
+    job.pin(size_s=size_s)
     words = lines.select("arrival_time", F.explode_outer(line_words()).alias("word"))
     timed = job.timed(words, F.unix_seconds("arrival_time"), delay_s)
     return closed_counts(timed, "word", Windows.tumbling(size_s), "word_count")
