@@ -95,6 +95,17 @@ def test_a_crash_while_publishing_loses_and_repeats_nothing(
     assert rows(read_result(spark, output)) == rank_counts(count_views(views))
 
 
+def test_a_batch_that_is_recomputed_after_losing_its_cache_counts_once(
+    spark, landing, output, checkpoint, monkeypatch
+):
+    monkeypatch.setattr(type(landing.stream), "persist", lambda frame: frame)
+    views = [view(1, 10), view(1, 400), view(2, 700)]
+    for each in views:
+        landing.drop(each)
+    hot_items.deduplicated_job(landing.stream, output, checkpoint).finish()
+    assert rows(read_result(spark, output)) == rank_counts(count_views(views))
+
+
 @pytest.mark.parametrize("build", [hot_items.hot_items_job, hot_items.closed_counts_job])
 def test_a_finished_job_takes_no_more_input(spark, landing, output, checkpoint, build):
     landing.drop(view(1, 10))

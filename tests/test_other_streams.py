@@ -65,7 +65,7 @@ def test_ingest_stores_each_file_once_by_utc_date(spark, output, checkpoint, tmp
     for lines in [("1,2,3,pv,86400", "broken"), ("1,2,3,pv,-1", f"1,2,3,pv,{LONG_MAX}")]:
         files.drop(*lines)
         ingest.ingest_job(files.stream, output, checkpoint, quarantine).drain()
-    stored = ingest.read_ingested(spark, output)
+    stored = read_result(spark, output)
     assert rows(stored.selectExpr("ts_s", "unix_seconds(event_time)", "string(event_date)")) == [
         (-1, -1, "1969-12-31"),
         (86_400, 86_400, "1970-01-02"),

@@ -17,7 +17,7 @@ from viewtide.operators.windows import SLIDING_HOUR, Windows, window_counts
 from viewtide.sources import tables
 from viewtide.sources.behavior_csv import invalid_lines, valid_records
 from viewtide.sources.files import read_lines, unpack_lines
-from viewtide.storage.scratch import scratch_paths
+from viewtide.storage.scratch import scratch_paths, scratch_scope
 from viewtide.storage.table import write_table
 
 TOP = 3
@@ -85,8 +85,9 @@ def json_events_as_behavior(
 def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the behavior CSV files and write each sliding hour's three most viewed items."""
     output, quarantine = scratch_paths(spark, "rankings", "quarantine")
-    csv_folder = unpack_lines(tables.behavior_csv(spark, data_dir))
-    return write_hot_items(spark, csv_folder, output, quarantine)
+    with scratch_scope():
+        csv_folder = unpack_lines(tables.behavior_csv(spark, data_dir))
+        return write_hot_items(spark, csv_folder, output, quarantine)
 
 
 HOT_ITEMS_SQL = f"FROM {sql.hot_items(sql.views(sql.CSV_RECORDS))}"

@@ -21,8 +21,9 @@ FIELDS = {
     "behavior": "string",
     "ts_s": "bigint",
 }
-_FIELD_SHAPES = ("[^,]*+" if kind == "string" else "-?[0-9]++" for kind in FIELDS.values())
-_LINE_SHAPE = rf"\A{','.join(_FIELD_SHAPES)}\r?\z"
+# What a valid line looks like, and the usual case in which no number is long enough to overflow.
+_LINE_SHAPE = r"\A-?[0-9]++,-?[0-9]++,-?[0-9]++,[^,]*+,-?[0-9]++\r?\z"
+_SURELY_VALID = r"\A[0-9]{1,18}+,[0-9]{1,18}+,[0-9]{1,9}+,[^,]*+,[0-9]{1,18}+\r?\z"
 
 
 def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -55,4 +56,5 @@ def valid_records(lines: DataFrame, strict: bool = False) -> DataFrame:
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
     """The rows whose line is not valid, unchanged."""
-    return parse_lines(lines).where(~F.col("is_valid")).select(*lines.columns)
+    doubtful = lines.where(~F.col("line_text").rlike(_SURELY_VALID))
+    return parse_lines(doubtful).where(~F.col("is_valid")).select(*lines.columns)

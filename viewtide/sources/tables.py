@@ -11,6 +11,8 @@ TEXT_LINES_SCHEMA = "line_id bigint, arrival_time timestamp, line_text string"
 
 # The order in which the rows of the feed were received.
 ARRIVAL_ORDER = ("arrival_time", "record_id")
+# The order in which the actions happened.
+EVENT_ORDER = ("ts_s",)
 
 
 def user_behavior(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -203,7 +203,10 @@ def append_once(rows: DataFrame, output: str, batch: Batch) -> None:
         draft.discard()
 
 
-def read_result(spark: SparkSession, path: str) -> DataFrame:
-    """Read what any job wrote: a result table, or the plain Parquet folder of a stream."""
+def read_result(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read what any job wrote: a result table, or the plain Parquet folder of a stream.
+
+    ``schema`` is needed only for a plain folder that holds no file yet.
+    """
     table = Table(spark, path)
-    return table.read() if table.exists else spark.read.parquet(path).drop(_BATCH)
+    return table.read() if table.exists else spark.read.load(path, "parquet", schema).drop(_BATCH)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,13 @@ from viewtide.operators.windows import SLIDING_HOUR, Windows, with_span
 from viewtide.plans.hot_items import REPORT_COLUMNS_SQL, render_reports
 from viewtide.sources import tables
 from viewtide.sources.behavior_csv import FIELDS, invalid_lines, parse_lines, valid_records
-from viewtide.sources.replay import Replay, replay
+from viewtide.sources.replay import replay
 from viewtide.storage.scratch import scratch_paths
 from viewtide.storage.table import read_result
 from viewtide.streaming.clock import closed_counts
-from viewtide.streaming.job import StreamJob, finish_with_restart
+from viewtide.streaming.job import StreamJob
 from viewtide.streaming.leaderboard import Ranking, leaderboard_job
+from viewtide.streaming.reprocess import reprocess
 
 HOURLY_TOP = Ranking()
 
@@ -137,11 +139,10 @@ _FEED_CLOCK_MS = "(SELECT max(ts_s) * 1000 FROM behavior_feed)"
 @query
 def hot_items_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream behavior CSV files and publish a text report of each sliding hour's top three."""
-    output, checkpoint, quarantine = scratch_paths(spark, "reports", "checkpoint", "quarantine")
-    timed_lines = parse_lines(tables.behavior_csv(spark, data_dir)).select("ts_s", "line_text")
-    lines = replay(timed_lines, ["ts_s"], as_text=True)
-    report_job(lines, output, checkpoint, quarantine).finish()
-    return read_result(spark, output)
+    (quarantine,) = scratch_paths(spark, "quarantine")
+    lines = parse_lines(tables.behavior_csv(spark, data_dir)).select("ts_s", "line_text")
+    build_job = partial(report_job, quarantine=quarantine)
+    return reprocess(lines, tables.EVENT_ORDER, build_job, as_text=True)
 
 
 HOT_ITEMS_REPORT_STREAM_SQL = f"""
@@ -152,10 +153,7 @@ HOT_ITEMS_REPORT_STREAM_SQL = f"""
 @query
 def stream_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed in event-time order to its end and publish each sliding hour's top three."""
-    output, checkpoint = scratch_paths(spark, "rankings", "checkpoint")
-    events = replay(tables.behavior_feed(spark, data_dir), ["ts_s"])
-    hot_items_job(events, output, checkpoint).finish()
-    return read_result(spark, output)
+    return reprocess(tables.behavior_feed(spark, data_dir), tables.EVENT_ORDER, hot_items_job)
 
 
 STREAM_TOP_N_SQL = f"FROM {sql.hot_items(_FEED_VIEWS)}"
@@ -164,10 +162,8 @@ STREAM_TOP_N_SQL = f"FROM {sql.hot_items(_FEED_VIEWS)}"
 @query
 def ascending_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rankings that event time alone has closed on an ordered feed that is still running."""
-    output, checkpoint = scratch_paths(spark, "rankings", "checkpoint")
-    events = replay(tables.behavior_feed(spark, data_dir), ["ts_s"])
-    hot_items_job(events, output, checkpoint).drain()
-    return read_result(spark, output)
+    feed = tables.behavior_feed(spark, data_dir)
+    return reprocess(feed, tables.EVENT_ORDER, hot_items_job, leave_open=True)
 
 
 ASCENDING_WATERMARK_SQL = f"{STREAM_TOP_N_SQL} WHERE window_end_ms <= {_FEED_CLOCK_MS}"
@@ -191,10 +187,8 @@ END_OF_INPUT_FLUSH_SQL = f"SELECT *, window_end_ms > {_FEED_CLOCK_MS} AS flushed
 @query
 def hot_items_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive through a stop and a restart; no view is lost or counted twice."""
-    output, checkpoint = scratch_paths(spark, "rankings", "checkpoint")
-    source = Replay(tables.user_behavior(spark, data_dir), ["ts_s"])
-    finish_with_restart(source, lambda events: hot_items_job(events, output, checkpoint))
-    return read_result(spark, output)
+    events = tables.user_behavior(spark, data_dir)
+    return reprocess(events, tables.EVENT_ORDER, hot_items_job, restart=True)
 
 
 HOT_ITEMS_RESUME_SQL = f"FROM {sql.hot_items(sql.views())}"
@@ -206,19 +200,14 @@ def hot_items_out_of_order_stream(spark: SparkSession, data_dir: str) -> DataFra
 
     A view that is later still may count or not, depending on where the micro-batch ends.
     """
-    output, checkpoint = scratch_paths(spark, "rankings", "checkpoint")
-    feed = replay(tables.behavior_feed(spark, data_dir), tables.ARRIVAL_ORDER)
-    hot_items_job(feed, output, checkpoint, Ranking(delay_s=10 * MINUTE_S)).finish()
-    return read_result(spark, output)
+    patient_job = partial(hot_items_job, ranking=Ranking(delay_s=10 * MINUTE_S))
+    return reprocess(tables.behavior_feed(spark, data_dir), tables.ARRIVAL_ORDER, patient_job)
 
 
 @query
 def hot_items_deduplicated_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot items on the feed, counting a redelivered event only once."""
-    output, checkpoint = scratch_paths(spark, "rankings", "checkpoint")
-    events = replay(tables.behavior_feed(spark, data_dir), ["ts_s"])
-    deduplicated_job(events, output, checkpoint).finish()
-    return read_result(spark, output)
+    return reprocess(tables.behavior_feed(spark, data_dir), tables.EVENT_ORDER, deduplicated_job)
 
 
 _FEED_EVENTS = f"(SELECT DISTINCT {', '.join(FIELDS)} FROM behavior_feed)"
@@ -228,10 +217,7 @@ HOT_ITEMS_DEDUPLICATED_STREAM_SQL = f"FROM {sql.hot_items(sql.views(_FEED_EVENTS
 @query
 def hot_items_arrival_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot items on the feed's arrival clock instead of its event time."""
-    output, checkpoint = scratch_paths(spark, "rankings", "checkpoint")
-    feed = replay(tables.behavior_feed(spark, data_dir), tables.ARRIVAL_ORDER)
-    arrival_time_job(feed, output, checkpoint).finish()
-    return read_result(spark, output)
+    return reprocess(tables.behavior_feed(spark, data_dir), tables.ARRIVAL_ORDER, arrival_time_job)
 
 
 _RETIMED_FEED = f"(SELECT item_id, behavior, {sql.ARRIVAL_S} AS ts_s FROM behavior_feed)"
@@ -242,8 +228,8 @@ HOT_ITEMS_ARRIVAL_TIME_STREAM_SQL = f"FROM {sql.hot_items(sql.views(_RETIMED_FEE
 def hot_items_merged_sources_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot items over the replayed archive and the faster-moving feed together."""
     output, checkpoint = scratch_paths(spark, "rankings", "checkpoint")
-    archive = replay(tables.user_behavior(spark, data_dir), ["ts_s"])
-    feed = replay(tables.behavior_feed(spark, data_dir), ["ts_s"], min_batches=2)
+    archive = replay(tables.user_behavior(spark, data_dir), tables.EVENT_ORDER)
+    feed = replay(tables.behavior_feed(spark, data_dir), tables.EVENT_ORDER, min_batches=2)
     merged_sources_job([archive, feed], output, checkpoint).finish()
     return read_result(spark, output)
 
@@ -255,10 +241,7 @@ HOT_ITEMS_MERGED_SOURCES_STREAM_SQL = f"FROM {sql.hot_items(sql.views(_BOTH_LOGS
 @query
 def hot_items_early_results_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provisional rankings of the feed, every minute up to the end of each sliding hour."""
-    output, checkpoint = scratch_paths(spark, "snapshots", "checkpoint")
-    feed = replay(tables.behavior_feed(spark, data_dir), tables.ARRIVAL_ORDER)
-    early_results_job(feed, output, checkpoint).finish()
-    return read_result(spark, output)
+    return reprocess(tables.behavior_feed(spark, data_dir), tables.ARRIVAL_ORDER, early_results_job)
 
 
 _SNAPSHOT_COUNTS = f"""(
@@ -274,10 +257,8 @@ HOT_ITEMS_EARLY_RESULTS_STREAM_SQL = (
 @query
 def closed_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-item view counts of the windows that event time has closed on the running feed."""
-    output, checkpoint = scratch_paths(spark, "counts", "checkpoint")
-    events = replay(tables.behavior_feed(spark, data_dir), ["ts_s"])
-    closed_counts_job(events, output, checkpoint).drain()
-    return read_result(spark, output)
+    feed = tables.behavior_feed(spark, data_dir)
+    return reprocess(feed, tables.EVENT_ORDER, closed_counts_job, leave_open=True)
 
 
 _FEED_COUNTS = sql.item_counts(sql.windowed(_FEED_VIEWS))
@@ -287,10 +268,8 @@ CLOSED_WINDOW_COUNTS_STREAM_SQL = f"FROM {_FEED_COUNTS} WHERE window_end_ms <= {
 @query
 def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's count in every window of the feed, streamed through a stop and a restart."""
-    output, checkpoint = scratch_paths(spark, "counts", "checkpoint")
-    source = Replay(tables.behavior_feed(spark, data_dir), ["ts_s"])
-    finish_with_restart(source, lambda events: closed_counts_job(events, output, checkpoint))
-    return read_result(spark, output)
+    feed = tables.behavior_feed(spark, data_dir)
+    return reprocess(feed, tables.EVENT_ORDER, closed_counts_job, restart=True)
 
 
 CHECKPOINT_RESUME_SQL = f"FROM {_FEED_COUNTS}"

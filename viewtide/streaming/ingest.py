@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +14,11 @@ from viewtide.functions.time import HOUR_S, event_time, floor_to, utc_date
 from viewtide.operators.actions import item_views
 from viewtide.sources import tables
 from viewtide.sources.behavior_csv import invalid_lines, valid_records
-from viewtide.sources.replay import Replay, replay
 from viewtide.storage.scratch import scratch_paths
-from viewtide.storage.table import read_result
-from viewtide.streaming.job import StreamJob, finish_with_restart
+from viewtide.streaming.job import StreamJob
+from viewtide.streaming.reprocess import reprocess
 
-_INGESTED_SCHEMA = f"{tables.BEHAVIOR_SCHEMA}, event_time timestamp, event_date date"
+INGESTED_SCHEMA = f"{tables.BEHAVIOR_SCHEMA}, event_time timestamp, event_date date"
 _FILE_ORDER = ("file_name", "line_id")
 
 
@@ -36,9 +38,11 @@ def ingest_job(lines: DataFrame, output: str, checkpoint: str, quarantine: str)
     )
 
 
-def read_ingested(spark: SparkSession, output: str) -> DataFrame:
-    """The table that ``ingest_job`` fills."""
-    return spark.read.schema(_INGESTED_SCHEMA).parquet(output)
+def append_job(
+    stream: DataFrame, output: str, checkpoint: str, step: Callable[[DataFrame], DataFrame]
+) -> StreamJob:
+    """Append the rows of ``step(stream)`` to ``output`` as they come."""
+    return StreamJob(stream.sparkSession, checkpoint).append(step(stream), output)
 
 
 def hourly_totals(records: DataFrame) -> DataFrame:
@@ -51,21 +55,19 @@ def hourly_totals(records: DataFrame) -> DataFrame:
     )
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """Drain a stream into a scratch folder and read that back."""
-    spark = rows.sparkSession
-    output, checkpoint = scratch_paths(spark, "rows", "checkpoint")
-    StreamJob(spark, checkpoint).append(rows, output).drain()
-    return read_result(spark, output)
-
-
 @query
 def behavior_csv_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a date-partitioned table from landing CSV files, across a restart, and total it."""
-    output, checkpoint, quarantine = scratch_paths(spark, "behavior", "checkpoint", "quarantine")
-    source = Replay(tables.behavior_csv(spark, data_dir), _FILE_ORDER, as_text=True)
-    finish_with_restart(source, lambda lines: ingest_job(lines, output, checkpoint, quarantine))
-    return hourly_totals(read_ingested(spark, output))
+    (quarantine,) = scratch_paths(spark, "quarantine")
+    stored = reprocess(
+        tables.behavior_csv(spark, data_dir),
+        _FILE_ORDER,
+        partial(ingest_job, quarantine=quarantine),
+        as_text=True,
+        restart=True,
+        schema=INGESTED_SCHEMA,
+    )
+    return hourly_totals(stored)
 
 
 BEHAVIOR_CSV_INGEST_STREAM_SQL = f"""
@@ -77,8 +79,8 @@ BEHAVIOR_CSV_INGEST_STREAM_SQL = f"""
 @query
 def csv_behavior_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a folder of behavior CSV files as a stream of typed records."""
-    lines = replay(tables.behavior_csv(spark, data_dir), _FILE_ORDER, as_text=True)
-    return _stored(valid_records(lines))
+    build_job = partial(append_job, step=valid_records)
+    return reprocess(tables.behavior_csv(spark, data_dir), _FILE_ORDER, build_job, as_text=True)
 
 
 CSV_BEHAVIOR_STREAM_SQL = f"FROM {sql.CSV_RECORDS}"
@@ -87,8 +89,8 @@ CSV_BEHAVIOR_STREAM_SQL = f"FROM {sql.CSV_RECORDS}"
 @query
 def text_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a folder of text files as a stream, one row per LF-delimited line."""
-    lines = replay(tables.text_lines(spark, data_dir), ["line_id"], as_text=True)
-    return _stored(lines.select("line_text"))
+    build_job = partial(append_job, step=lambda lines: lines.select("line_text"))
+    return reprocess(tables.text_lines(spark, data_dir), ["line_id"], build_job, as_text=True)
 
 
 TEXT_LINE_STREAM_SQL = "SELECT line_text FROM text_lines"
@@ -97,7 +99,8 @@ TEXT_LINE_STREAM_SQL = "SELECT line_text FROM text_lines"
 @query
 def result_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's page views to a result folder as they arrive, each exactly once."""
-    return _stored(item_views(replay(tables.behavior_feed(spark, data_dir), tables.ARRIVAL_ORDER)))
+    build_job = partial(append_job, step=item_views)
+    return reprocess(tables.behavior_feed(spark, data_dir), tables.ARRIVAL_ORDER, build_job)
 
 
 RESULT_SINK_SQL = f"FROM {sql.views('behavior_feed')}"

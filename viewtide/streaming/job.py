@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from viewtide.session import shuffle_partitions, temporary_settings
-from viewtide.sources.replay import Replay
 from viewtide.storage.folders import Location
 from viewtide.storage.scratch import scratch_scope
 from viewtide.storage.table import Batch
@@ -145,11 +144,3 @@ class StreamJob:
         finally:
             for query in running:
                 query.stop()
-
-
-def finish_with_restart(source: Replay, build_job: Callable[[DataFrame], StreamJob]) -> None:
-    """Run a job over part of a replay, stop it, and resume it from its checkpoint for the rest."""
-    source.deliver(2 / 3)
-    build_job(source.stream).drain()
-    source.deliver()
-    build_job(source.stream).finish()

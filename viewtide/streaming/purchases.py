@@ -12,12 +12,10 @@ from viewtide.operators.actions import BUY, CART, VIEW, has, is_action, keep_as_
 from viewtide.operators.joins import lookup_join
 from viewtide.operators.purchases import PAIR, with_bought, with_recent_views
 from viewtide.sources import tables
-from viewtide.sources.replay import replay
-from viewtide.storage.scratch import scratch_paths
-from viewtide.storage.table import read_result
 from viewtide.streaming.clock import STREAM_TIME, released_at
 from viewtide.streaming.job import StreamJob
 from viewtide.streaming.look_back import publish_with_look_back
+from viewtide.streaming.reprocess import reprocess
 
 _SECOND = [*PAIR, "ts_s"]
 
@@ -96,10 +94,7 @@ def _closed_actions(
 @query
 def view_to_buy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each purchase in the feed to the buyer's views of that item in the hour before."""
-    output, checkpoint = scratch_paths(spark, "purchases", "checkpoint")
-    feed = replay(tables.behavior_feed(spark, data_dir), ["ts_s"])
-    view_to_buy_job(feed, output, checkpoint).finish()
-    return read_result(spark, output)
+    return reprocess(tables.behavior_feed(spark, data_dir), tables.EVENT_ORDER, view_to_buy_job)
 
 
 VIEW_TO_BUY_STREAM_SQL = f"""
@@ -116,10 +111,8 @@ VIEW_TO_BUY_STREAM_SQL = f"""
 @query
 def abandoned_carts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the feed's carts that were not bought within an hour, as soon as it has passed."""
-    output, checkpoint = scratch_paths(spark, "abandoned_carts", "checkpoint")
-    feed = replay(tables.behavior_feed(spark, data_dir), ["ts_s"])
-    abandoned_carts_job(feed, output, checkpoint).drain()
-    return read_result(spark, output)
+    feed = tables.behavior_feed(spark, data_dir)
+    return reprocess(feed, tables.EVENT_ORDER, abandoned_carts_job, leave_open=True)
 
 
 ABANDONED_CARTS_STREAM_SQL = """

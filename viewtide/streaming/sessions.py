@@ -9,11 +9,9 @@ from viewtide.catalog import query
 from viewtide.functions.time import MINUTE_S
 from viewtide.operators.actions import BUY, VIEW, has, is_action
 from viewtide.sources import tables
-from viewtide.sources.replay import replay
-from viewtide.storage.scratch import scratch_paths
-from viewtide.storage.table import read_result
 from viewtide.streaming.clock import STREAM_TIME
 from viewtide.streaming.job import StreamJob
+from viewtide.streaming.reprocess import reprocess
 
 # Each task merges its own rows into sessions first, so a hyperactive user shuffles only a few rows.
 _MERGE_BEFORE_SHUFFLE = {
@@ -46,10 +44,7 @@ def sessions_job(
 @query
 def user_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the archive's stream into user visits and publish each visit when it ends."""
-    output, checkpoint = scratch_paths(spark, "sessions", "checkpoint")
-    events = replay(tables.user_behavior(spark, data_dir), ["ts_s"])
-    sessions_job(events, output, checkpoint).finish()
-    return read_result(spark, output)
+    return reprocess(tables.user_behavior(spark, data_dir), tables.EVENT_ORDER, sessions_job)
 
 
 USER_SESSIONS_STREAM_SQL = """

@@ -10,12 +10,10 @@ from viewtide.catalog import query
 from viewtide.operators.actions import views_and_ticks
 from viewtide.operators.windows import FIVE_MINUTES, Windows
 from viewtide.sources import tables
-from viewtide.sources.replay import replay
-from viewtide.storage.scratch import scratch_paths
-from viewtide.storage.table import read_result
 from viewtide.streaming.clock import closed_counts
 from viewtide.streaming.job import StreamJob
 from viewtide.streaming.look_back import publish_with_look_back
+from viewtide.streaming.reprocess import reprocess
 
 
 def surge_alerts_job(
@@ -56,10 +54,7 @@ def surge_alerts_job(
 @query
 def view_surge_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when an item's views in five minutes jump far above its rate in the hour before."""
-    output, checkpoint = scratch_paths(spark, "alerts", "checkpoint")
-    events = replay(tables.user_behavior(spark, data_dir), ["ts_s"])
-    surge_alerts_job(events, output, checkpoint).finish()
-    return read_result(spark, output)
+    return reprocess(tables.user_behavior(spark, data_dir), tables.EVENT_ORDER, surge_alerts_job)
 
 
 VIEW_SURGE_ALERTS_STREAM_SQL = f"""

@@ -18,10 +18,9 @@ from viewtide.operators.ranking import top_n
 from viewtide.operators.windows import FIVE_MINUTES, SLIDING_HOUR, Windows, with_span
 from viewtide.plans.hot_items import TOP
 from viewtide.sources import tables
-from viewtide.sources.replay import Replay, replay
-from viewtide.storage.scratch import scratch_paths
-from viewtide.storage.table import Batch, Table, read_result
-from viewtide.streaming.job import StreamJob, finish_with_restart
+from viewtide.storage.table import Batch, Table
+from viewtide.streaming.job import StreamJob
+from viewtide.streaming.reprocess import reprocess
 
 
 class SlotCounts:
@@ -142,11 +141,12 @@ def _changed_boards(current: DataFrame, batch_number: int, windows: Windows, top
 @query
 def slot_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's five-minute view counts, then merge the feed in batch by batch."""
-    output, checkpoint = scratch_paths(spark, "slot_counts", "checkpoint")
-    SlotCounts(spark, output).start_from(tables.user_behavior(spark, data_dir))
-    feed = replay(tables.behavior_feed(spark, data_dir), tables.ARRIVAL_ORDER)
-    slot_counts_job(feed, output, checkpoint).finish()
-    return read_result(spark, output)
+
+    def seeded_job(feed: DataFrame, output: str, checkpoint: str) -> StreamJob:
+        SlotCounts(spark, output).start_from(tables.user_behavior(spark, data_dir))
+        return slot_counts_job(feed, output, checkpoint)
+
+    return reprocess(tables.behavior_feed(spark, data_dir), tables.ARRIVAL_ORDER, seeded_job)
 
 
 SLOT_COUNTS_UPSERT_SQL = f"""
@@ -158,10 +158,8 @@ SLOT_COUNTS_UPSERT_SQL = f"""
 @query
 def item_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each item's running view total current from the feed, across a restart."""
-    output, checkpoint = scratch_paths(spark, "item_totals", "checkpoint")
-    source = Replay(tables.behavior_feed(spark, data_dir), tables.ARRIVAL_ORDER)
-    finish_with_restart(source, lambda feed: item_totals_job(feed, output, checkpoint))
-    return read_result(spark, output)
+    feed = tables.behavior_feed(spark, data_dir)
+    return reprocess(feed, tables.ARRIVAL_ORDER, item_totals_job, restart=True)
 
 
 ITEM_TOTALS_STREAM_SQL = f"""
@@ -172,10 +170,8 @@ ITEM_TOTALS_STREAM_SQL = f"""
 @query
 def current_leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each category's most recent top three current from the feed, across a restart."""
-    output, checkpoint = scratch_paths(spark, "leaderboard", "checkpoint")
-    source = Replay(tables.behavior_feed(spark, data_dir), tables.ARRIVAL_ORDER)
-    finish_with_restart(source, lambda feed: current_leaderboard_job(feed, output, checkpoint))
-    return read_result(spark, output)
+    feed = tables.behavior_feed(spark, data_dir)
+    return reprocess(feed, tables.ARRIVAL_ORDER, current_leaderboard_job, restart=True)
 
 
 _CURRENT_COUNTS = f"""(

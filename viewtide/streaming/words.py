@@ -13,11 +13,10 @@ from viewtide.operators.ranking import top_n
 from viewtide.operators.windows import Windows
 from viewtide.plans.words import FORMAT_WORD_COUNT_SQL, WORD_WINDOW_S, line_words, with_rendered
 from viewtide.sources import tables
-from viewtide.sources.replay import Replay, replay
-from viewtide.storage.scratch import scratch_paths
-from viewtide.storage.table import Batch, append_once, read_result
+from viewtide.storage.table import Batch, append_once
 from viewtide.streaming.clock import closed_counts, watermarked
-from viewtide.streaming.job import StreamJob, finish_with_restart
+from viewtide.streaming.job import StreamJob
+from viewtide.streaming.reprocess import reprocess
 
 
 def word_count_job(
@@ -81,10 +80,8 @@ def _closed_word_counts(job: StreamJob, lines: DataFrame, size_s: int, delay_s:
 @query
 def windowed_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the text lines, through a restart, and publish word counts for every five seconds."""
-    output, checkpoint = scratch_paths(spark, "word_counts", "checkpoint")
-    source = Replay(tables.text_lines(spark, data_dir), ["arrival_time"])
-    finish_with_restart(source, lambda lines: word_count_job(lines, output, checkpoint))
-    return read_result(spark, output)
+    lines = tables.text_lines(spark, data_dir)
+    return reprocess(lines, ["arrival_time"], word_count_job, restart=True)
 
 
 WINDOWED_WORD_COUNT_STREAM_SQL = FORMAT_WORD_COUNT_SQL
@@ -93,10 +90,7 @@ WINDOWED_WORD_COUNT_STREAM_SQL = FORMAT_WORD_COUNT_SQL
 @query
 def top_words_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most frequent words of every five seconds of the text stream."""
-    output, checkpoint = scratch_paths(spark, "top_words", "checkpoint")
-    lines = replay(tables.text_lines(spark, data_dir), ["arrival_time"])
-    top_words_job(lines, output, checkpoint).finish()
-    return read_result(spark, output)
+    return reprocess(tables.text_lines(spark, data_dir), ["arrival_time"], top_words_job)
 
 
 _NON_EMPTY_COUNTS = f"(FROM {sql.word_counts()} WHERE word <> '')"
@@ -109,11 +103,8 @@ def windowed_word_count_live(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``window_count``, the number of windows that hold a word, depends on timing.
     """
-    output, checkpoint = scratch_paths(spark, "word_counts", "checkpoint")
-    lines = replay(tables.text_lines(spark, data_dir), ["line_id"], as_text=True)
-    live_word_count_job(lines, output, checkpoint).finish()
-    return (
-        read_result(spark, output)
-        .groupBy("word")
-        .agg(F.sum("word_count").alias("word_count"), F.count("*").alias("window_count"))
+    lines = tables.text_lines(spark, data_dir)
+    published = reprocess(lines, ["line_id"], live_word_count_job, as_text=True)
+    return published.groupBy("word").agg(
+        F.sum("word_count").alias("word_count"), F.count("*").alias("window_count")
     )
