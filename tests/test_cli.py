@@ -31,7 +31,9 @@ def csv_files(spark, tmp_path):
 
 @pytest.fixture
 def actions(spark, tmp_path):
-    Landing(spark, tmp_path / "input").drop(view(7, 10), view(8, 90_000))
+    files = Landing(spark, tmp_path / "input")
+    files.drop(view(7, 10), view(8, 90_000))
+    return files
 
 
 @pytest.fixture
@@ -82,6 +84,29 @@ def test_backfill_of_a_range_of_days_and_of_all(run, actions):
     assert run("backfill --window 1h --slide 1h").count() == 2
 
 
+def test_repair_after_a_late_view(spark, run, actions, tmp_path):
+    run("backfill --window 1h --slide 1h")
+    actions.drop(view(7, 20))
+    repaired = run("repair --window 1h --slide 1h --report {side}")
+    assert rows(repaired.select("item_id", "view_count")) == [(7, 2), (8, 1)]
+    assert [row[-1] for row in side_table(spark, tmp_path)] == ["updated", "kept"]
+
+
+def test_rank_people(spark, run, actions, tmp_path):
+    actions.drop(*[view(9, 10, user=2)] * 31)
+    assert rows(run("rank-people --crawlers {side}").select("item_id").distinct()) == [(7,), (8,)]
+    assert side_table(spark, tmp_path) == [(2, 31)]
+
+
+def test_reach(run, actions):
+    assert rows(run("reach --summaries {side}")) == [(1, 0, 1, 1, 1), (1, 86_400, 1, 1, 1)]
+
+
+def test_slot_counts_are_seeded_and_then_merged_into(run, actions):
+    run("seed-slot-counts")
+    assert rows(run("watch-feed slot-counts {stream}")) == [(300_000, 7, 2), (90_300_000, 8, 2)]
+
+
 def test_rank_feed(run, actions):
     ranked = run("rank-feed --window 1d --slide 1d --delay 10m {stream}")
     assert rows(ranked) == [(86_400_000, 1, 7, 1), (172_800_000, 1, 8, 1)]
@@ -97,6 +122,11 @@ def test_watch_feed(run, actions):
     assert rows(run("watch-feed item-totals {stream}")) == [(7, 1, 10, 10), (8, 1, 90_000, 90_000)]
 
 
+def test_watch_feed_with_a_delay(run, actions):
+    visits = run("watch-feed sessions --delay 1m {stream}")
+    assert rows(visits.select("start_s")) == [(10,), (90_000,)]
+
+
 @pytest.mark.parametrize(
     "command, expected",
     [

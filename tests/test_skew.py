@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, connect, sql_of
 from tests.helpers import frame, rows
-from viewtide.operators import joins
+from viewtide.operators import joins, ordered
 from viewtide.operators.ordered import Chunks, with_position, with_preceding_max, with_previous
 from viewtide.plans.csv_loads import behavior_csv_strict_load
 from viewtide.plans.leaderboards import hot_items_without_crawlers
@@ -24,8 +24,9 @@ PLAIN_SHUFFLES = {
 
 
 @pytest.fixture(autouse=True)
-def small_shares(monkeypatch):
-    """Let keys count as heavy at the size of these tests."""
+def split_finely(monkeypatch):
+    """Split these small inputs as a cluster would split large ones."""
+    monkeypatch.setattr(ordered, "shuffle_partitions", lambda spark: 21)
     monkeypatch.setattr(joins, "SHARE_ROWS", 10)
 
 
@@ -66,7 +67,7 @@ def test_previous_key_crosses_chunks_and_ignores_copies(lopsided):
 
 def test_no_chunk_takes_much_of_a_hot_group(lopsided):
     sizes = Chunks(lopsided, ["name", "time", "id"]).assign(lopsided).groupBy("chunk").count()
-    assert max(size for _, size in sizes.collect()) < 3_000 / 6
+    assert max(size for _, size in sizes.collect()) < 3_000 / 10
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

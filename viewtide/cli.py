@@ -7,15 +7,17 @@ import re
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from viewtide.catalog import named_queries
 from viewtide.functions.time import DAY_S, HOUR_S, MINUTE_S
 from viewtide.operators.actions import VIEW
 from viewtide.operators.windows import SLIDING_HOUR, Windows
 from viewtide.plans.csv_loads import audit_time_order, load_clean_files, load_with_quarantine
+from viewtide.plans.estimates import running_reach, store_viewer_summaries
 from viewtide.plans.history import RankingHistory
 from viewtide.plans.hot_items import TOP, write_hot_items
+from viewtide.plans.leaderboards import rank_without_crawlers
 from viewtide.plans.words import WORD_WINDOW_S, word_counts
 from viewtide.session import build_session
 from viewtide.sources.files import read_lines, read_numbered_lines, stream_lines, stream_parquet
@@ -26,8 +28,11 @@ from viewtide.streaming.ingest import ingest_job
 from viewtide.streaming.job import StreamJob
 from viewtide.streaming.leaderboard import Ranking
 
+Command = argparse.ArgumentParser
 Options = argparse.Namespace
+Runner = Callable[[SparkSession, Options], None]
 
+_QUARANTINE_HELP = "folder in which to set invalid lines aside"
 _SECONDS_PER_UNIT = {"": 1, "s": 1, "m": MINUTE_S, "h": HOUR_S, "d": DAY_S}
 
 # The ways to rank a stream of typed actions.
@@ -161,6 +166,30 @@ def _backfill(spark: SparkSession, options: Options) -> None:
         history.rebuild(events, *options.days)
 
 
+def _repair(spark: SparkSession, options: Options) -> None:
+    """Correct a stored ranking history from a table of all actions, late ones included."""
+    history = RankingHistory(spark, options.output, _windows(options), options.top)
+    write_table(history.repair(read_result(spark, options.input)), options.report)
+
+
+def _rank_people(spark: SparkSession, options: Options) -> None:
+    """Rank a table of actions without the views of crawlers, and list the crawlers."""
+    events = read_result(spark, options.input)
+    rankings = rank_without_crawlers(events, options.crawlers, _windows(options), options.top)
+    write_table(rankings, options.output)
+
+
+def _reach(spark: SparkSession, options: Options) -> None:
+    """Add whole days of actions to stored viewer summaries and report each category's reach."""
+    summaries = store_viewer_summaries(read_result(spark, options.input), options.summaries)
+    write_table(running_reach(summaries), options.output)
+
+
+def _seed_slot_counts(spark: SparkSession, options: Options) -> None:
+    """Start the table that "watch-feed slot-counts" keeps current from a table of actions."""
+    upserts.SlotCounts(spark, options.output).start_from(read_result(spark, options.input))
+
+
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a named query on a folder of the standard tables and replace a result table."""
     write_table(named_queries()[options.name](spark, options.input), options.output)
@@ -169,16 +198,13 @@ def _query(spark: SparkSession, options: Options) -> None:
 def _show(spark: SparkSession, options: Options) -> None:
     """Print the first rows of a result, or their text form where there is one."""
     result = read_result(spark, options.path)
-    _print(result.orderBy(*result.columns).limit(options.rows), options.rows)
-
-
-def _print(rows: DataFrame, count: int) -> None:
+    rows = result.orderBy(*result.columns).limit(options.rows)
     text_columns = [name for name in ("report", "rendered") if name in rows.columns]
     if text_columns:
         for (text,) in rows.select(*text_columns).collect():
             print(text)
     else:
-        rows.show(count, truncate=False)
+        rows.show(options.rows, truncate=False)
 
 
 def _windows(options: Options) -> Windows:
@@ -198,78 +224,88 @@ def _run(job: StreamJob, options: Options) -> None:
         job.finish()
 
 
-def _parser() -> argparse.ArgumentParser:
-    paths = argparse.ArgumentParser(add_help=False)
-    paths.add_argument("--input", required=True, help="folder to read")
-    paths.add_argument("--output", required=True, help="folder of the result")
+def _paths(command: Command) -> None:
+    command.add_argument("--input", required=True, help="folder to read")
+    command.add_argument("--output", required=True, help="folder of the result")
+
 
-    ranked = argparse.ArgumentParser(add_help=False)
-    ranked.add_argument("--window", type=duration, default=SLIDING_HOUR.size_s, help="default 1h")
-    ranked.add_argument("--slide", type=duration, default=SLIDING_HOUR.slide_s, help="default 5m")
-    ranked.add_argument("--top", type=int, default=TOP, help="places per window, default 3")
+def _ranked(command: Command) -> None:
+    command.add_argument("--window", type=duration, default=SLIDING_HOUR.size_s, help="default 1h")
+    command.add_argument("--slide", type=duration, default=SLIDING_HOUR.slide_s, help="default 5m")
+    command.add_argument("--top", type=int, default=TOP, help="places per window, default 3")
 
-    tumbling = argparse.ArgumentParser(add_help=False)
-    tumbling.add_argument("--window", type=duration, default=WORD_WINDOW_S, help="default 5s")
 
-    waiting = argparse.ArgumentParser(add_help=False)
-    waiting.add_argument("--delay", type=duration, default=0, help="wait for late rows, default 0")
+def _tumbling(command: Command) -> None:
+    command.add_argument("--window", type=duration, default=WORD_WINDOW_S, help="default 5s")
 
-    checked = argparse.ArgumentParser(add_help=False)
-    on_invalid = checked.add_mutually_exclusive_group(required=True)
-    on_invalid.add_argument("--quarantine", help="folder in which to set invalid lines aside")
+
+def _waiting(command: Command) -> None:
+    command.add_argument("--delay", type=duration, default=0, help="wait for late rows, default 0")
+
+
+def _checked(command: Command) -> None:
+    on_invalid = command.add_mutually_exclusive_group(required=True)
+    on_invalid.add_argument("--quarantine", help=_QUARANTINE_HELP)
     on_invalid.add_argument("--strict", action="store_true", help="fail on an invalid line")
 
-    streamed = argparse.ArgumentParser(add_help=False)
-    streamed.add_argument("--checkpoint", required=True, help="shared folder for the job's state")
-    streamed.add_argument("--max-files", type=int, help="most files to take in per micro-batch")
-    streamed.add_argument("--interval", type=duration, default=1, help="between micro-batches")
-    streamed.add_argument(
+
+def _streamed(command: Command) -> None:
+    command.add_argument("--checkpoint", required=True, help="shared folder for the job's state")
+    command.add_argument("--max-files", type=int, help="most files to take in per micro-batch")
+    command.add_argument("--interval", type=duration, default=1, help="between micro-batches")
+    command.add_argument(
         "--mode",
         choices=["follow", "drain", "finish"],
         default="follow",
         help="keep running (default), stop when idle, or close all windows and end for good",
     )
 
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="viewtide")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
 
-    def command(
-        name: str, run: Callable[[SparkSession, Options], None], *parents: argparse.ArgumentParser
-    ) -> argparse.ArgumentParser:
-        purpose = run.__doc__
-        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
-        added.set_defaults(run=run)
-        return added
-
-    command("hot-items", _hot_items, paths, ranked, checked).add_argument(
-        "--behavior", default=VIEW, help="the behavior to count, default pv"
-    )
-    command("hot-items-report", _hot_items_report, paths, ranked, checked, waiting, streamed)
-    command("rank-feed", _rank_feed, paths, ranked, waiting, streamed).add_argument(
-        "--by", choices=_RANKING_JOBS, default="event-time"
-    )
-    command("rank-merged", _rank_merged, paths, ranked, waiting, streamed).add_argument(
-        "--other-input", nargs="+", required=True, help="the further folders to read"
-    )
-    command("watch-feed", _watch_feed, paths, waiting, streamed).add_argument(
-        "job", choices=[*_WATERMARKED_JOBS, *_MERGING_JOBS]
-    )
-    command("word-count", _word_count, paths, tumbling)
-    counting = command("word-count-stream", _word_count_stream, paths, tumbling, waiting, streamed)
-    counting.add_argument("--top", type=int, help="publish only each window's most frequent words")
-    command("word-count-live", _word_count_live, paths, tumbling, streamed)
-    load = command("load-csv", _load_csv, paths).add_mutually_exclusive_group(required=True)
-    load.add_argument("--quarantine", help="folder in which to set invalid lines aside")
-    load.add_argument("--strict-report", help="skip files with an invalid line and report here")
-    command("ingest-csv", _ingest_csv, paths, streamed).add_argument(
-        "--quarantine", required=True, help="folder in which to set invalid lines aside"
-    )
-    command("audit-csv", _audit_csv, paths)
-    command("backfill", _backfill, paths, ranked).add_argument(
-        "--days", nargs=2, type=day, metavar=("FIRST", "LAST"), help="UTC dates, both included"
-    )
-    command("query", _query, paths).add_argument("name", choices=named_queries(), metavar="NAME")
-    show = command("show", _show)
-    show.add_argument("path")
-    show.add_argument("--rows", type=int, default=20)
+    def add(name: str, run: Runner, *option_groups: Callable[[Command], None]) -> Command:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(command)
+        return command
+
+    command = add("hot-items", _hot_items, _paths, _ranked, _checked)
+    command.add_argument("--behavior", default=VIEW, help="the behavior to count, default pv")
+    add("hot-items-report", _hot_items_report, _paths, _ranked, _checked, _waiting, _streamed)
+    command = add("rank-feed", _rank_feed, _paths, _ranked, _waiting, _streamed)
+    command.add_argument("--by", choices=_RANKING_JOBS, default="event-time")
+    command = add("rank-merged", _rank_merged, _paths, _ranked, _waiting, _streamed)
+    command.add_argument("--other-input", nargs="+", required=True, help="further folders to read")
+    command = add("rank-people", _rank_people, _paths, _ranked)
+    command.add_argument("--crawlers", required=True, help="folder of the list of crawlers")
+    command = add("backfill", _backfill, _paths, _ranked)
+    command.add_argument("--days", nargs=2, type=day, metavar=("FIRST", "LAST"), help="UTC dates")
+    command = add("repair", _repair, _paths, _ranked)
+    command.add_argument("--report", required=True, help="folder of the list of changes")
+
+    command = add("watch-feed", _watch_feed, _paths, _waiting, _streamed)
+    command.add_argument("job", choices=[*_WATERMARKED_JOBS, *_MERGING_JOBS])
+    add("seed-slot-counts", _seed_slot_counts, _paths)
+    command = add("reach", _reach, _paths)
+    command.add_argument("--summaries", required=True, help="folder of the daily summaries")
+
+    add("word-count", _word_count, _paths, _tumbling)
+    command = add("word-count-stream", _word_count_stream, _paths, _tumbling, _waiting, _streamed)
+    command.add_argument("--top", type=int, help="publish only each window's most frequent words")
+    add("word-count-live", _word_count_live, _paths, _tumbling, _streamed)
+
+    on_invalid = add("load-csv", _load_csv, _paths).add_mutually_exclusive_group(required=True)
+    on_invalid.add_argument("--quarantine", help=_QUARANTINE_HELP)
+    on_invalid.add_argument("--strict-report", help="skip files with an invalid line; report here")
+    command = add("ingest-csv", _ingest_csv, _paths, _streamed)
+    command.add_argument("--quarantine", required=True, help=_QUARANTINE_HELP)
+    add("audit-csv", _audit_csv, _paths)
+
+    add("query", _query, _paths).add_argument("name", choices=named_queries(), metavar="NAME")
+    command = add("show", _show)
+    command.add_argument("path")
+    command.add_argument("--rows", type=int, default=20)
     return parser

@@ -19,19 +19,18 @@ from pyspark.sql.types import ArrayType
 
 from viewtide.session import shuffle_partitions
 
-_CHUNKS_PER_TASK = 4
-_SAMPLES_PER_CHUNK = 16
+_SAMPLES_PER_CHUNK = 50
 _PRECEDING = (Window.unboundedPreceding, -1)
 
 
 class Chunks:
-    """Cuts through the order of ``keys``, sampled from ``rows``.
+    """Cuts through the order of ``keys``, sampled from ``rows`` to give each task one chunk.
 
     Chunk ``i`` holds the keys above cut ``i - 1``, up to and including cut ``i``.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        wanted = shuffle_partitions(rows.sparkSession) * _CHUNKS_PER_TASK
+        wanted = shuffle_partitions(rows.sparkSession)
         sample_size = wanted * _SAMPLES_PER_CHUNK
         key_rows = rows.select(*keys)
         sample = (
@@ -41,26 +40,31 @@ class Chunks:
             .select(F.to_json(F.struct(*keys)))
             .collect()
         )
-        stride = max(1, len(sample) // wanted)
-        cuts = list(dict.fromkeys(row[0] for row in sample[stride - 1 :: stride]))
+        evenly_spaced = (sample[n * len(sample) // wanted][0] for n in range(1, wanted) if sample)
+        self._cuts = list(dict.fromkeys(evenly_spaced))
         self._key = F.struct(*keys)
-        self._cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_rows.schema))
-        self._search_steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
+        self._key_type = key_rows.schema
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``chunk``: how many cuts lie below the row's key.
 
-        The binary search is one projection per step, which Spark compiles into the scan's loop.
+        A binary search finds one bit of the number per projection, and each projection holds only
+        the cuts of its own level. Spark compiles them all into the scan's loop.
         """
-        searched = rows.withColumns({"chunk": F.lit(0), "cuts": self._cuts, "sort_key": self._key})
-        for step in self._search_steps:
-            advanced = f"chunk + if(get(cuts, chunk + {step - 1}) < sort_key, {step}, 0)"
-            searched = searched.withColumn("chunk", F.expr(advanced))
-        return searched.drop("cuts", "sort_key")
+        chunk = F.col("chunk")
+        searched = rows.withColumns({"chunk": F.lit(0), "sort_key": self._key})
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            level = self._array(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            is_above = F.when(F.get(level, chunk) < F.col("sort_key"), 1).otherwise(0)
+            searched = searched.withColumn("chunk", chunk * 2 + is_above)
+        return searched.drop("sort_key")
 
     def cut_before(self) -> Column:
         """The last key before the row's chunk, as a struct; null in the first chunk."""
-        return F.get(self._cuts, F.col("chunk") - 1)
+        return F.get(self._array(self._cuts), F.col("chunk") - 1)
+
+    def _array(self, cuts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self._key_type))
 
 
 def with_preceding_max(
@@ -109,7 +113,8 @@ def _with_carry(
 ) -> DataFrame:
     """Add ``chunk``, and as ``carry`` the merged summaries of the group's earlier chunks."""
     chunked = Chunks(rows, [*group, *order]).assign(rows)
-    # This window sees one row per chunk of a group, however many rows the group has.
+    # This window sees one row per chunk of a group, however many rows the group has. Without a
+    # group Spark warns of a single partition, which holds only those few summaries.
     earlier_chunks = Window.partitionBy(*group).orderBy("chunk").rowsBetween(*_PRECEDING)
     carries = (
         chunked.groupBy("chunk", *group)
@@ -121,5 +126,5 @@ def _with_carry(
 
 
 def _dealt(chunked: DataFrame) -> DataFrame:
-    """Hand the chunks to the tasks in turn. Hashing them would give some tasks many more."""
+    """Give each chunk its own task. Hashing would hand some tasks several and others none."""
     return chunked.repartitionById(shuffle_partitions(chunked.sparkSession), F.col("chunk"))
