@@ -39,7 +39,7 @@ def test_any_row_at_a_windows_end_closes_it(spark, landing, output, checkpoint):
 def test_late_views_count_in_the_windows_that_are_still_open(
     spark, landing, output, checkpoint, monkeypatch, prune_from
 ):
-    monkeypatch.setattr(leaderboard, "_PRUNE_FROM_ROWS", prune_from)
+    monkeypatch.setattr("viewtide.operators.ranking.PRUNE_FROM_BYTES", prune_from)
     ranking, rng = Ranking(Windows(70, 20), top=2, delay_s=15), random.Random(5)
     expected, clock = count_views([]), LONG_MIN
     for start in range(-200, 100, 60):

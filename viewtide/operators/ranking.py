@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtide.session import shuffle_partitions
+from viewtide.session import shuffle_partitions, source_bytes
 
+# On smaller sources, sorting all counts is quicker than the extra pass that filters out the tail.
+PRUNE_FROM_BYTES = 6 * 2**20
 # The most entry scores that are broadcast: a few megabytes, and about a year of five-minute steps.
 MAX_ENTRY_SCORES = 100_000
 # The possible entry scores, highest first. Few rows of any group are above the highest.
@@ -51,7 +53,9 @@ def leaderboard(
     of the largest groups are broadcast, and any other group is ranked unfiltered, so the result is
     exact either way. ``counts`` is read twice and should come from a shuffle, a cache or files.
     """
-    reached = (f"WHEN count_if({score} >= {bar}) >= {n} THEN {bar}" for bar in _BARS)
+    if source_bytes(counts) < PRUNE_FROM_BYTES:
+        return top_n(counts, group, score, tie, n)
+    reached = (f"WHEN sum(if({score} >= {bar}, 1, 0)) >= {n} THEN {bar}" for bar in _BARS)
     entry_scores = (
         counts.where(f"{score} >= {min(_BARS)}")
         .groupBy(*group)

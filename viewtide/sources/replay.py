@@ -13,13 +13,17 @@ from viewtide.session import shuffle_partitions
 from viewtide.sources.files import ONE_FILE_PER_PARTITION, stream_lines, stream_parquet, write_lines
 from viewtide.storage.scratch import scratch_folder
 
-_MIN_ROWS_PER_FILE, _MAX_ROWS_PER_FILE = 5_000, 500_000
+_MIN_ROWS_PER_FILE = 5_000
+# A micro-batch brings each task at most about this many rows, which bounds the state it builds.
+_BATCH_ROWS_PER_TASK = 500_000
+# Beyond this many files, they grow in size instead, which keeps the shuffle and listings in bounds.
+_MAX_FILES = 100_000
 
 
 class Replay:
     """``rows`` laid out as files that ``stream`` reads in ascending ``order``.
 
-    Each file holds one range of the order, and a micro-batch takes one file per task. A larger
+    Each file holds one range of the order, and a micro-batch takes the next few files. A larger
     table makes more batches, not larger ones. With ``as_text`` the files are plain text made of
     the ``line_text`` column. The stream sees nothing until ``deliver`` is called.
     """
@@ -28,9 +32,9 @@ class Replay:
         self, rows: DataFrame, order: Sequence[str], min_batches: int = 3, as_text: bool = False
     ) -> None:
         spark = rows.sparkSession
-        size = rows.count()
-        per_batch = min(shuffle_partitions(spark), size // (min_batches * _MIN_ROWS_PER_FILE) + 1)
-        batches = max(min_batches, math.ceil(size / (per_batch * _MAX_ROWS_PER_FILE)))
+        size, tasks = rows.count(), shuffle_partitions(spark)
+        batches = max(min_batches, math.ceil(size / (tasks * _BATCH_ROWS_PER_TASK)))
+        per_batch = min(tasks, min(size // _MIN_ROWS_PER_FILE, _MAX_FILES) // batches + 1)
         # The input partition breaks ties, so that rows with equal keys can fill several files.
         ranges = (
             rows.withColumn("origin", F.spark_partition_id())

@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.ranking import leaderboard, top_n
@@ -30,14 +30,11 @@ from viewtide.operators.windows import (
     to_windows,
 )
 from viewtide.plans.hot_items import TOP
-from viewtide.session import shuffle_partitions
 from viewtide.storage.table import Batch, Table, append_once
 from viewtide.streaming.clock import STREAM_TIME, released_at, watermarked
 from viewtide.streaming.job import NO_IDLE_BATCHES, StreamJob
 
 _BEFORE_ALL_MS, _AFTER_ALL_MS = -(2**63), 2**63 - 1
-# Below this many changed rows per task, sorting them all is quicker than filtering out the tail.
-_PRUNE_FROM_ROWS = 30_000
 _SLOWEST_SOURCE_DECIDES = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
 
 
@@ -124,9 +121,9 @@ class _Publisher:
         changed.persist()
         try:
             # Reading the clocks also runs a retried batch, which Spark needs to save its state.
-            size, *clocks = changed.agg(F.count("*"), *self._clocks()).first()
+            clocks = list(changed.agg(*self._clocks()).first())
             if not self._leaders.has_applied(batch):
-                self._save_leaders(self._risers(changed, size), clocks, batch)
+                self._save_leaders(changed, clocks, batch)
         finally:
             changed.unpersist()
         notes = self._leaders.notes
@@ -142,21 +139,15 @@ class _Publisher:
         before = self._leaders.notes.get("clocks", [None] * self._source_count)
         return [F.greatest(F.max(F.col("clocks")[n]), F.lit(old)) for n, old in enumerate(before)]
 
-    def _risers(self, changed: DataFrame, size: int) -> DataFrame:
-        viewed = changed.where("item_id IS NOT NULL")
-        counts = to_windows(viewed, ["item_id"], self._ranking.windows, ["view_count"])
-        if size >= _PRUNE_FROM_ROWS * shuffle_partitions(changed.sparkSession):
-            return leaderboard(counts, self._ranking.top)
-        return self._best(counts)
-
-    def _best(self, counts: DataFrame) -> DataFrame:
-        return top_n(counts, ["window_end_ms"], "view_count", "item_id", self._ranking.top)
-
-    def _save_leaders(self, risers: DataFrame, clocks: list[int | None], batch: Batch) -> None:
+    def _save_leaders(self, changed: DataFrame, clocks: list[int | None], batch: Batch) -> None:
+        """Store the unpublished windows' leaders, and up to which end the windows have closed."""
+        windows, top = self._ranking.windows, self._ranking.top
         published_ms = closed_ms = self._leaders.notes.get("closed_ms", _BEFORE_ALL_MS)
         if None not in clocks:
             closed_s = min(clocks) - self._ranking.delay_s
-            closed_ms = max(closed_ms, (closed_s - closed_s % self._ranking.windows.slide_s) * 1000)
+            closed_ms = max(closed_ms, (closed_s - closed_s % windows.slide_s) * 1000)
+        viewed = changed.where("item_id IS NOT NULL")
+        risers = leaderboard(to_windows(viewed, ["item_id"], windows, ["view_count"]), top)
         # A window has at most twice N contenders, so one shuffle serves the merge and the ranking.
         contenders = (
             self._leaders.plus(risers)
@@ -165,8 +156,9 @@ class _Publisher:
             .groupBy("window_end_ms", "item_id")
             .agg(F.max("view_count").alias("view_count"))
         )
+        leaders = top_n(contenders, ["window_end_ms"], "view_count", "item_id", top)
         notes = {"clocks": clocks, "published_ms": published_ms, "closed_ms": closed_ms}
-        self._leaders.replace(self._best(contenders), batch, **notes)
+        self._leaders.replace(leaders, batch, **notes)
 
     def _publish(self, after_ms: int, through_ms: int, batch: Batch) -> None:
         due = self._leaders.read().where(F.col("window_end_ms").between(after_ms + 1, through_ms))
