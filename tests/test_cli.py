@@ -45,6 +45,10 @@ def side_table(spark, tmp_path):
     return rows(read_result(spark, str(tmp_path / "side")))
 
 
+def by_file_name(report):
+    return [(Path(path).name, *values) for path, *values in report]
+
+
 def test_hot_items_can_be_rerun_with_other_options(spark, run, csv_files, tmp_path, output):
     command = "hot-items --quarantine {side} --window 2m --slide 60 --top 1"
     assert rows(run(command)) == [(60_000, 1, 8, 2), (120_000, 1, 8, 2)]
@@ -71,11 +75,21 @@ def test_loading_with_a_quarantine(spark, run, csv_files, tmp_path, command):
 
 def test_strict_load(spark, run, csv_files, tmp_path):
     assert run("load-csv --strict-report {side}").count() == 3
-    assert side_table(spark, tmp_path) == [("file-1", 3, 0, None, 3), ("file-2", 2, 1, 2, 0)]
+    report = by_file_name(side_table(spark, tmp_path))
+    assert report == [("file-1", 3, 0, None, 3), ("file-2", 2, 1, 2, 0)]
+
+
+def test_a_bad_file_does_not_fail_its_namesake_in_another_subfolder(spark, run, tmp_path):
+    Path(tmp_path, "input").mkdir()
+    # The second line is corrupted on purpose.
+    for day, line in enumerate(["1,7,1,pv,10", "1,7,1,pv"]):
+        Landing(spark, tmp_path / "input" / f"day={day}", schema=None).drop(line)
+    assert rows(run("load-csv --strict-report {side}").select("ts_s")) == [(10,)]
 
 
 def test_audit(run, csv_files):
-    assert rows(run("audit-csv")) == [("file-1", 3, 10, 30, 1, 10), ("file-2", 1, 70, 70, 0, 0)]
+    report = by_file_name(rows(run("audit-csv")))
+    assert report == [("file-1", 3, 10, 30, 1, 10), ("file-2", 1, 70, 70, 0, 0)]
 
 
 def test_backfill_of_a_range_of_days_and_of_all(run, actions):

@@ -29,12 +29,14 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``read_lines`` with a ``line_id`` that ascends within each file, even a split one.
 
     The id is the byte offset of the split followed by a row counter. Counters depend on how a scan
-    was split, so the numbered lines are stored to give every later scan the same ids.
+    was split, so the numbered lines are stored to give every later scan the same ids. ``file_name``
+    is the whole path here, so that files of the same name in different subfolders stay apart.
     """
     split_start = F.col("_metadata.file_block_start").cast("decimal(20, 0)")
     line_id = split_start * _ROW_COUNTER_RANGE + _row_in_partition()
-    lines = _named(spark.read.text(folder, lineSep=LINE_END), line_id.alias("line_id"))
-    return Materialized(lines).rows
+    text = spark.read.text(folder, lineSep=LINE_END)
+    lines = text.select(line_id, "_metadata.file_path", "value")
+    return Materialized(lines.toDF("line_id", "file_name", "line_text")).rows
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -78,6 +80,5 @@ def _file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader
     return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
 
 
-def _named(text: DataFrame, *leading: Column) -> DataFrame:
-    file_name = F.col("_metadata.file_name").alias("file_name")
-    return text.select(*leading, file_name, F.col("value").alias("line_text"))
+def _named(text: DataFrame) -> DataFrame:
+    return text.select("_metadata.file_name", F.col("value").alias("line_text"))
