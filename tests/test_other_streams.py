@@ -100,7 +100,7 @@ class TestUpserts:
         write_note = Location.write_note
 
         def crash_at_second_commit(location, text):
-            is_second_commit = location.path == f"{output}/_versions/2.json"
+            is_second_commit = location.path == f"{output}/_versions/version-2"
             if after_commit or not is_second_commit:
                 write_note(location, text)
             if is_second_commit:

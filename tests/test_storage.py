@@ -76,6 +76,7 @@ def test_a_writer_clears_out_only_its_own_old_versions(spark, counts, output):
     for n in range(14):
         table.replace(counts((n, n, n)))
     assert len(list(Path(output).glob("data-*"))) < 15
+    assert len(list(Path(output).glob("_versions/version-*"))) < 15
     assert rows(earlier_run) == [(0, 0, 0)]
     assert rows(read_result(spark, output)) == [(13, 13, 13)]
 

@@ -29,12 +29,10 @@ class Location:
         if not self._files.mkdirs(self._path):
             raise OSError(f"cannot create {self.path}")
 
-    def count(self, pattern: str) -> int:
-        """How many names in this folder match a glob; 0 if the folder does not exist."""
-        return len(self._files.globStatus((self / pattern)._path)) if self.exists() else 0
-
     def names(self, prefix: str) -> list[str]:
-        """The names in this folder that start with ``prefix``."""
+        """The names in this folder that start with ``prefix``; none if it does not exist."""
+        if not self.exists():
+            return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return [name for name in names if name.startswith(prefix)]
 
@@ -52,7 +50,7 @@ class Location:
         """Object stores ignore this."""
         self._files.setTimes(self._path, epoch_ms, -1)
 
-    def write_note(self, text: str) -> None:
+    def write_note(self, text: str) -> Created:
         """Create a small text file that appears whole or not at all."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft._path, False)
@@ -61,6 +59,7 @@ class Location:
         finally:
             stream.close()
         draft.move_to(self)
+        return Created(self.spark, self.path)
 
     def read_note(self) -> str:
         stream = self._files.open(self._path)
@@ -70,13 +69,8 @@ class Location:
             stream.close()
 
 
-class FreshFolder(Location):
-    """A folder that this object creates under a new name. It is the only kind ever removed."""
-
-    def __init__(self, parent: Location, label: str) -> None:
-        self.name = f"{label}-{uuid.uuid4().hex}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}")
-        self.make_folder()
+class Created(Location):
+    """A note or folder that this process made. Nothing else is ever removed."""
 
     def discard(self) -> None:
         self._files.delete(self._path, True)
@@ -84,3 +78,12 @@ class FreshFolder(Location):
 
     def discard_on_exit(self) -> None:
         self._files.deleteOnExit(self._path)
+
+
+class FreshFolder(Created):
+    """Creates a folder under a name that has never been used."""
+
+    def __init__(self, parent: Location, label: str) -> None:
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+        self.make_folder()

@@ -9,6 +9,7 @@ dies halfway leaves the table as it was. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
@@ -17,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewtide.storage.folders import FreshFolder, Location
+from viewtide.storage.folders import Created, FreshFolder, Location
 from viewtide.storage.scratch import Materialized
 
+_NOTE = "version-"
 _DATA = "data"
 _PART = "part"
 _BATCH = "batch"
@@ -55,6 +57,7 @@ class Table:
         self._versions = self._root / "_versions"
         self._current = self._load_current()
         self._written: dict[FreshFolder, int] = {}
+        self._written_notes: deque[Created] = deque()
 
     @property
     def exists(self) -> bool:
@@ -137,10 +140,10 @@ class Table:
         return {path.split("/")[0] for path in self._current.folders.values()}
 
     def _load_current(self) -> _Version:
-        number = self._versions.count("*.json")
-        if number == 0:
+        numbers = [int(name.removeprefix(_NOTE)) for name in self._versions.names(_NOTE)]
+        if not numbers:
             return _Version()
-        return _Version(**json.loads((self._versions / f"{number}.json").read_note()))
+        return _Version(**json.loads((self._versions / f"{_NOTE}{max(numbers)}").read_note()))
 
     def _commit(
         self, rows: DataFrame, kept: dict[str, str], batch: Batch | None, notes: dict[str, Any]
@@ -156,10 +159,11 @@ class Table:
             last_batches=self._current.last_batches | dict([batch] if batch else []),
             notes=notes,
         )
-        (self._versions / f"{version.number}.json").write_note(json.dumps(asdict(version)))
+        note = self._versions / f"{_NOTE}{version.number}"
+        self._written_notes.append(note.write_note(json.dumps(asdict(version))))
         self._current = version
         self._written[folder] = version.number
-        self._discard_own_replaced_folders()
+        self._discard_own_old_versions()
 
     def _write(self, rows: DataFrame, folder: FreshFolder) -> dict[str, str]:
         if self._partition is None:
@@ -171,8 +175,10 @@ class Table:
         prefix = f"{_PART}="
         return {name.removeprefix(prefix): f"{folder.name}/{name}" for name in folder.names(prefix)}
 
-    def _discard_own_replaced_folders(self) -> None:
-        """Keep a long-running stream from piling up data. Earlier runs' folders are left alone."""
+    def _discard_own_old_versions(self) -> None:
+        """Keep a long-running stream from piling up data. Earlier runs' files are left alone."""
+        if len(self._written_notes) > _READER_GRACE:
+            self._written_notes.popleft().discard()
         in_use = self._folders_in_use()
         for folder, last_used in list(self._written.items()):
             if folder.name in in_use:
