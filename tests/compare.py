@@ -11,14 +11,14 @@ import pyarrow as pa
 
 from viewtide.catalog import Query
 
-TABLES = ("user_behavior", "behavior_feed", "behavior_csv", "text_lines", "events")
+TABLES = "user_behavior behavior_feed behavior_csv csv_corrections text_lines events".split()
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+def connect(data_dir: str, tables: list[str] = TABLES) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each input table."""
     database = duckdb.connect()
     database.sql("SET TimeZone = 'UTC'")
-    for table in TABLES:
+    for table in tables:
         path = Path(data_dir, f"{table}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         database.sql(f"CREATE VIEW {table} AS FROM '{files}'")

@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from viewtide.operators import ranking
 from viewtide.session import build_session
 
 
@@ -27,12 +26,6 @@ def spark():
     return session
 
 
-@pytest.fixture(autouse=True)
-def rank_as_on_large_inputs(monkeypatch):
-    """Test the plan that a cluster runs. It ends in the simpler one that small inputs get."""
-    monkeypatch.setattr(ranking, "PRUNE_FROM_BYTES", 0)
-
-
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""

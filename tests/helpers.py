@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,6 +47,18 @@ def rows(result: DataFrame) -> list[tuple]:
     return sorted(map(tuple, result.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def counted_lines(lines: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many have been read."""
+    reads = lines.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return lines.mapInArrow(count, lines.schema), reads
+
+
 def window_ends_ms(second: int, windows: Windows = SLIDING_HOUR) -> list[int]:
     first_end = (second // windows.slide_s + 1) * windows.slide_s
     return [end * 1000 for end in range(first_end, second + windows.size_s + 1, windows.slide_s)]

@@ -112,6 +112,7 @@ def write_odd_tables(sample: Path, folder: Path) -> str:
         "text_lines": _text_rows(rng),
         "events": _event_rows(),
     }
+    extra["csv_corrections"] = _correction_rows(extra["behavior_csv"])
     for name in TABLES:
         table = pq.read_table(sample / f"{name}.parquet")
         records = [dict(zip(table.column_names, row, strict=True)) for row in extra[name]]
@@ -161,6 +162,13 @@ def _csv_rows(rng: random.Random) -> list[tuple]:
     ]
 
 
+def _correction_rows(lines: list[tuple]) -> list[tuple]:
+    """Three submissions for some of the lines: a malformed one, then two that conflict."""
+    texts = ["1,2,3,pv", f"1,77,3,pv,{MIDNIGHT_S + 864_000 - 1}\r", "1,78,3,pv,-90000"]
+    submitted = [(line_id, text) for line_id, _, _ in lines[::7] for text in texts]
+    return [(number - 10**6, *row) for number, row in enumerate(submitted)]
+
+
 def _text_rows(rng: random.Random) -> list[tuple]:
     instants_us = [-5_000_001, -1, 0, 4_999_999, 5_000_000, 59_999_999, 60_000_000, 180_000_000]
     return [(-n, rng.choice(instants_us), line) for n, line in enumerate([*LINE_WORDS] * 6)]

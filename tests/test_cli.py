@@ -4,8 +4,13 @@ import pytest
 
 from tests.helpers import Landing, rows, view
 from viewtide import cli
-from viewtide.sources.tables import TEXT_LINES_SCHEMA
-from viewtide.storage.table import read_result
+from viewtide.sources.tables import (
+    CORRECTIONS_SCHEMA,
+    CSV_LINES_SCHEMA,
+    FEED_SCHEMA,
+    TEXT_LINES_SCHEMA,
+)
+from viewtide.storage.results import read_result
 
 
 @pytest.fixture
@@ -57,7 +62,14 @@ def test_hot_items_can_be_rerun_with_other_options(spark, run, csv_files, tmp_pa
     assert side_table(spark, tmp_path) == [("file-2", "1,9,1,buy")]
     with pytest.raises(Exception, match="malformed line in file-2"):
         run("hot-items --strict")
-    assert rows(read_result(spark, output)) == purchases
+    assert rows(spark.read.parquet(output)) == purchases
+
+
+def test_a_nanosecond_clock_is_quarantined(spark, run, tmp_path):
+    line = "1,7,1,pv,1742000000000000000"
+    Landing(spark, tmp_path / "input", schema=None).drop("1,7,1,pv,10", line)
+    assert run("hot-items --quarantine {side}").count() == 12
+    assert side_table(spark, tmp_path) == [("file-1", line)]
 
 
 def test_reports_are_streamed_and_shown(run, csv_files, output, capsys):
@@ -121,9 +133,35 @@ def test_slot_counts_are_seeded_and_then_merged_into(run, actions):
     assert rows(run("watch-feed slot-counts {stream}")) == [(300_000, 7, 2), (90_300_000, 8, 2)]
 
 
-def test_rank_feed(run, actions):
+def test_rank_feed(run, actions, checkpoint):
     ranked = run("rank-feed --window 1d --slide 1d --delay 10m {stream}")
     assert rows(ranked) == [(86_400_000, 1, 7, 1), (172_800_000, 1, 8, 1)]
+    assert "RocksDB" in Path(checkpoint, "main/offsets/0").read_text()
+
+
+def test_rank_collectors(spark, run, tmp_path):
+    Landing(spark, tmp_path / "input", FEED_SCHEMA).drop((1, 0, "a", *view(7, 10)))
+    ranked = run("rank-collectors --window 1h --slide 1h --idle 1m {stream}")
+    assert rows(ranked) == [(3_600_000, 1, 7, 1, None)]
+
+
+def test_archive_commands(spark, run, actions, tmp_path):
+    assert run("clean-archive --quarantine {side}-rows --report {side}").count() == 2
+    assert side_table(spark, tmp_path) == [(0, "clean", 1, 1.0), (86_400, "clean", 1, 1.0)]
+    assert rows(run("category-history")) == [(7, 1, 1, 10, None), (8, 1, 1, 90_000, None)]
+    folders = {name: str(tmp_path / name) for name in ("input", "csv", "unfit")}
+    command = "export-csv --input {input} --output {csv} --quarantine {unfit}"
+    cli.main(command.format(**folders).split())
+    assert [path.read_text() for path in tmp_path.glob("csv/*=0/part-*")] == ["1,7,1,pv,10\n"]
+
+
+def test_a_log_is_loaded_and_corrected(spark, output, tmp_path):
+    # The line is corrupted on purpose.
+    Landing(spark, tmp_path / "load-log", CSV_LINES_SCHEMA).drop((1, "a", "1;7;1;pv;10"))
+    Landing(spark, tmp_path / "reload-log", CORRECTIONS_SCHEMA).drop((1, 1, "1,7,1,pv,10"))
+    for command in ("load-log", "reload-log"):
+        cli.main([command, "--input", str(tmp_path / command), "--output", output])
+    assert spark.read.parquet(f"{output}/history").count() == 12
 
 
 def test_rank_merged(spark, run, actions, tmp_path):

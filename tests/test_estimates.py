@@ -93,6 +93,16 @@ def test_reach_grows_from_stored_summaries_without_the_old_log(spark, output):
     assert rows(estimates.running_reach(summaries)) == [(1, 0, 2, 2, 2), (1, DAY_S, 3, 2, 3)]
 
 
+def test_a_stray_row_adds_to_a_stored_day_and_a_repeated_load_changes_nothing(spark, output):
+    first_day = [view(1, 0, user, category) for user in range(20) for category in (1, 2)]
+    estimates.store_viewer_summaries(log(spark, first_day), output)
+    next_day = log(spark, [view(1, DAY_S, user=0), view(1, DAY_S - 1, user=77)])
+    expected = [(1, 0, 21, 21, 21), (1, DAY_S, 1, 1, 21), (2, 0, 20, 20, 20)]
+    for _ in range(2):
+        summaries = estimates.store_viewer_summaries(next_day, output)
+        assert rows(estimates.running_reach(summaries)) == expected
+
+
 def assert_frequent_words_within_bounds(estimated, true_counts):
     total = true_counts.total()
     reported = {word: count for word, count, _ in estimated}

@@ -7,7 +7,7 @@ from tests.helpers import frame
 from tests.odd_tables import JSON_ITEMS, LINE_WORDS, LONG_MAX, LONG_MIN
 from viewtide.functions.json_fields import integer_field
 from viewtide.functions.text import split_words
-from viewtide.functions.time import clamp, event_time, floor_div, floor_to, utc_date, utc_text
+from viewtide.functions.time import event_time, floor_div, floor_to, utc_date, utc_text
 
 
 def evaluate(spark, function, values, kind):
@@ -43,11 +43,6 @@ def test_division_floors_over_the_whole_range(spark):
     assert multiples == {value: value // 300 * 300 for value in values} | {LONG_MIN: None}
 
 
-def test_clamp_keeps_null(spark):
-    clamped = evaluate(spark, lambda value: clamp(value, 5), [-6, 5, 6, None], "bigint")
-    assert clamped == {-6: -5, 5: 5, 6: 5, None: None}
-
-
 def test_times_are_shown_in_utc(spark):
     shown = {-1: "1969-12-31 23:59:59.0", 1_741_487_400: "2025-03-09 02:30:00.0"}
     assert evaluate(spark, utc_text, shown, "bigint") == shown

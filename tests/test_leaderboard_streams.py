@@ -5,12 +5,23 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import Landing, action, count_views, rank_counts, rows, view, window_ends_ms
+from tests.helpers import (
+    Landing,
+    action,
+    count_views,
+    counted_lines,
+    rank_counts,
+    rows,
+    view,
+    window_ends_ms,
+)
 from tests.odd_tables import LONG_MAX, LONG_MIN
 from viewtide.operators.windows import Windows
 from viewtide.sources import tables
-from viewtide.storage.table import Table, read_result
+from viewtide.storage.results import read_result
+from viewtide.storage.table import Table
 from viewtide.streaming import hot_items, leaderboard
+from viewtide.streaming.idle_sources import idle_sources_job
 from viewtide.streaming.leaderboard import Ranking
 
 
@@ -35,11 +46,7 @@ def test_any_row_at_a_windows_end_closes_it(spark, landing, output, checkpoint):
     assert published_ends(spark, output) == list(range(300, 3_601, 300))
 
 
-@pytest.mark.parametrize("prune_from", [0, 10**9])
-def test_late_views_count_in_the_windows_that_are_still_open(
-    spark, landing, output, checkpoint, monkeypatch, prune_from
-):
-    monkeypatch.setattr("viewtide.operators.ranking.PRUNE_FROM_BYTES", prune_from)
+def test_late_views_count_in_the_windows_that_are_still_open(spark, landing, output, checkpoint):
     ranking, rng = Ranking(Windows(70, 20), top=2, delay_s=15), random.Random(5)
     expected, clock = count_views([]), LONG_MIN
     for start in range(-200, 100, 60):
@@ -53,6 +60,45 @@ def test_late_views_count_in_the_windows_that_are_still_open(
     assert rows(read_result(spark, output)) == rank_counts(expected, ranking.top)
 
 
+def test_each_missed_view_is_set_aside_once_across_a_crash(
+    spark, landing, output, checkpoint, tmp_path, monkeypatch
+):
+    ranking = Ranking(missed=str(tmp_path / "missed"))
+    landing.drop(view(1, 9_000))
+    hot_items.hot_items_job(landing.stream, output, checkpoint, ranking).drain()
+    assert rows(read_result(spark, ranking.missed)) == []
+
+    landing.drop(view(2, 9_000), view(3, 8_999), view(3, 8_999), view(4, 0), action("buy", 5, 0))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "replace", None)
+        hot_items.hot_items_job(landing.stream, output, checkpoint, ranking).drain()
+    landing.drop(view(6, LONG_MAX))
+    hot_items.hot_items_job(landing.stream, output, checkpoint, ranking).finish()
+    missed = read_result(spark, ranking.missed).select("item_id", "missed_windows")
+    assert rows(missed) == [(3, 1), (3, 1), (4, 12), (6, 12)]
+
+
+def test_a_silent_collector_holds_windows_back_only_until_it_is_idle(
+    spark, output, checkpoint, tmp_path
+):
+    feed = Landing(spark, tmp_path / "feed", tables.FEED_SCHEMA)
+
+    def run(*arrivals):
+        feed.drop(*[(0, at * 10**6, name, *view(*viewed)) for at, name, *viewed in arrivals])
+        job = idle_sources_job(feed.stream, output, checkpoint, Windows.tumbling(100), idle_s=120)
+        job.drain()
+        return job
+
+    run((0, "slow", 1, 0), (1, "fast", 2, 150), (179, "fast", None, 150))
+    assert rows(read_result(spark, output)) == []
+    run((180, "fast", None, 150))
+    first = (100_000, 1, 1, 1, 180_000)
+    assert rows(read_result(spark, output)) == [first]
+    run((190, "slow", 1, 50), (191, "fast", None, 900), (300, "fast", 2, 160)).finish()
+    assert rows(read_result(spark, output)) == [first, (200_000, 1, 2, 2, None)]
+    assert rows(read_result(spark, f"{checkpoint}/missed_views").select("ts_s")) == [(50,)]
+
+
 def test_the_state_of_closed_windows_is_released(spark, landing, output, checkpoint):
     for item, second in [(1, 10), (2, 90_000), (3, 90_001)]:
         landing.drop(view(item, second))
@@ -82,9 +128,9 @@ def test_a_crash_while_publishing_loses_and_repeats_nothing(
         landing.drop(*batch)
     append_once = leaderboard.append_once
 
-    def crash_in_second_batch(rankings, path, batch):
+    def crash_in_second_batch(rankings, path, batch, seconds):
         if batch.number != 1 or after_writing:
-            append_once(rankings, path, batch)
+            append_once(rankings, path, batch, seconds)
         if batch.number == 1:
             raise OSError("machine lost")
 
@@ -185,6 +231,13 @@ class TestReports:
         assert published_ends(spark, output) == [300, 600]
         assert rows(read_result(spark, quarantine)) == [("file-1", "x,2,3,pv,9000")]
 
+    def test_rankings_quarantine_and_missed_views_share_one_read(
+        self, spark, files, output, checkpoint, tmp_path
+    ):
+        lines, reads = counted_lines(files.stream)
+        hot_items.report_job(lines, output, checkpoint, str(tmp_path / "quarantine")).finish()
+        assert reads.value == 3
+
     def test_strict_mode_fails(self, files, output, checkpoint):
         with pytest.raises(StreamingQueryException, match="malformed line in file-1"):
             hot_items.report_job(files.stream, output, checkpoint).drain()

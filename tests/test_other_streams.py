@@ -12,7 +12,8 @@ from tests.odd_tables import LONG_MAX
 from viewtide.plans.words import keyed_sum
 from viewtide.sources.tables import FEED_SCHEMA, TEXT_LINES_SCHEMA
 from viewtide.storage.folders import Location
-from viewtide.storage.table import Batch, read_result
+from viewtide.storage.results import read_result
+from viewtide.storage.table import Batch
 from viewtide.streaming import ingest, look_back, purchases, sessions, surges, upserts, words
 
 
@@ -75,6 +76,12 @@ def test_ingest_stores_each_file_once_by_utc_date(spark, output, checkpoint, tmp
     assert rows(read_result(spark, quarantine)) == [("file-1", "broken")]
 
 
+def seeded_slot_counts_job(events, output, checkpoint):
+    spark = events.sparkSession
+    upserts.SlotCounts(spark, output).start_from(log(spark, [view(1, 30)]))
+    return upserts.slot_counts_job(events, output, checkpoint)
+
+
 class TestUpserts:
     def test_a_repeated_batch_changes_no_slot_count(self, spark, output):
         counts = upserts.SlotCounts(spark, output)
@@ -88,6 +95,7 @@ class TestUpserts:
         "build, expected",
         [
             (upserts.slot_counts_job, (300_000, 1, 2)),
+            (seeded_slot_counts_job, (300_000, 1, 3)),
             (upserts.item_totals_job, (1, 2, 10, 20)),
             (upserts.current_leaderboard_job, (1, 1, 300_000, 1, 2)),
         ],
@@ -143,10 +151,10 @@ def test_a_surge_is_measured_against_earlier_batches_even_after_a_crash(
     landing.drop(*[view(1, 3_600), view(2, 3_600)] * 5, action("fav", 1, 3_900))
     append_once = look_back.append_once
 
-    def crash_in_second_batch(alerts, path, batch):
+    def crash_in_second_batch(alerts, path, batch, seconds):
         if batch.number == 1:
             raise OSError("machine lost")
-        append_once(alerts, path, batch)
+        append_once(alerts, path, batch, seconds)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(look_back, "append_once", crash_in_second_batch)
@@ -176,3 +184,11 @@ def test_a_cart_is_undecided_until_its_deadline_has_passed(spark, landing, outpu
     landing.drop(action("buy", 1, 3_600), view(None, 3_601))
     purchases.abandoned_carts_job(landing.stream, output, checkpoint).drain()
     assert rows(read_result(spark, output)) == [(1, 2, 0, 3_600)]
+
+
+def test_a_late_purchase_still_settles_an_undecided_cart(spark, landing, output, checkpoint):
+    landing.drop(action("cart", 1, 0), action("cart", 2, 0), view(9, 100))
+    for row in (view(9, 101), action("buy", 1, 90), view(9, 4_000)):
+        landing.drop(row)
+    purchases.abandoned_carts_job(landing.stream, output, checkpoint).drain()
+    assert rows(read_result(spark, output)) == [(1, 2, 0, 3_600)]

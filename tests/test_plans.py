@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from viewtide.operators import ranking
 from viewtide.plans.hot_items import window_top_n
 from viewtide.plans.leaderboards import hot_items_multi_window, trending_items
 from viewtide.plans.words import tumbling_window_sum, word_totals
@@ -28,12 +27,8 @@ def test_hot_items_filter_and_prune_at_the_scan_and_rank_before_the_shuffle(fina
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-@pytest.mark.parametrize("from_bytes, is_pruned", [(1_000, True), (1_000_000, False)])
-def test_the_tail_is_filtered_out_from_a_source_size_on(
-    final_plan, monkeypatch, from_bytes, is_pruned
-):
-    monkeypatch.setattr(ranking, "PRUNE_FROM_BYTES", from_bytes)
-    assert ("entry_score" in final_plan(window_top_n)) == is_pruned
+def test_the_tail_is_filtered_out_at_any_size(final_plan):
+    assert "entry_score" in final_plan(window_top_n)
 
 
 @pytest.mark.parametrize("function", [window_top_n, trending_items, hot_items_multi_window])

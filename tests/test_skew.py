@@ -28,6 +28,7 @@ def split_finely(monkeypatch):
     """Split these small inputs as a cluster would split large ones."""
     monkeypatch.setattr(ordered, "shuffle_partitions", lambda spark: 21)
     monkeypatch.setattr(joins, "SHARE_ROWS", 10)
+    monkeypatch.setattr(joins, "SHARE_PAIRS", 100)
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +90,14 @@ def test_salted_join_spreads_identical_rows(spark):
     assert max(count for _, count in per_task) < 4_800 / 4
 
 
+def test_the_pairs_of_a_user_who_viewed_everything_are_spread_over_tasks(spark):
+    seen = frame(spark, [(1, item) for item in range(200)] + [(2, 0)], "user long, item long")
+    leaders = seen.where("item < 20").toDF("user", "leader")
+    pairs = joins.pair_join(seen, leaders, "user", "item")
+    assert rows(pairs) == rows(seen.join(leaders, "user"))
+    assert max(size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()) < 2_000
+
+
 @pytest.mark.parametrize(
     "function", [behavior_csv_strict_load, hot_items_without_crawlers, hot_item_also_viewed]
 )

@@ -1,12 +1,16 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows
 from viewtide.session import temporary_settings
+from viewtide.storage.folders import Location
+from viewtide.storage.increments import Increments, RecentRows
+from viewtide.storage.results import ResultFolder, append_once, read_result, write_table
 from viewtide.storage.scratch import Materialized, scratch_folder, scratch_scope
-from viewtide.storage.table import Batch, Table, append_once, read_result, write_table
+from viewtide.storage.table import Batch, Table
 
 
 @pytest.fixture
@@ -14,22 +18,19 @@ def counts(spark):
     return lambda *values: frame(spark, values, "day long, item long, n long")
 
 
-def by_day(spark, path):
-    return Table(spark, path, partition=F.col("day"))
-
-
-def add_up(stored, new):
-    return stored.union(new).groupBy("day", "item").agg(F.sum("n").alias("n"))
-
-
-def test_a_rerun_replaces_the_rows_and_leaves_other_files_alone(spark, counts, output):
+def test_a_rerun_replaces_the_rows_for_any_reader_and_leaves_other_files(spark, counts, output):
     write_table(counts((1, 1, 1)), output)
+    write_table(counts((2, 2, 2)), output)
+    assert rows(spark.read.parquet(output)) == [(2, 2, 2)]
+    assert pq.read_table(output).to_pylist() == [{"day": 2, "item": 2, "n": 2}]
+
     bystander = Path(output, "notes.txt")
     bystander.write_text("kept")
-    write_table(counts((2, 2, 2)), output)
-    assert rows(read_result(spark, output)) == [(2, 2, 2)]
+    write_table(counts((3, 3, 3)), output)
+    assert rows(read_result(spark, output)) == [(3, 3, 3)]
     assert bystander.read_text() == "kept"
-    assert rows(spark.read.parquet(*Table(spark, output).unused_folders())) == [(1, 1, 1)]
+    replaced = map(str, Path(output).glob("_replaced-*/*.parquet"))
+    assert rows(spark.read.parquet(*replaced)) == [(1, 1, 1), (2, 2, 2)]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, counts, output):
@@ -37,54 +38,86 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, counts, output):
     failing = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("lost")).otherwise(1))
     with pytest.raises(Exception, match="lost"):
         write_table(failing.toDF("n"), output)
-    assert rows(read_result(spark, output)) == [(1, 1, 1)]
+    assert rows(spark.read.parquet(output)) == [(1, 1, 1)]
+
 
+@pytest.mark.parametrize("moves", range(3, 8))
+def test_a_crash_between_moves_is_noticed_and_completed(spark, counts, output, monkeypatch, moves):
+    ResultFolder(spark, output, "day").replace(counts((1, 1, 1), (2, 1, 1)))
+    move_to, allowed = Location.move_to, iter(range(moves))
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, counts, output):
-    table = by_day(spark, output)
-    table.replace(counts((-1, 1, 1), (2, 1, 1)))
-    untouched = table.read([-1]).inputFiles()
-    table.merge(counts((2, 1, 5), (3, 1, 7)), add_up)
-    assert rows(table.read()) == [(-1, 1, 1), (2, 1, 6), (3, 1, 7)]
-    assert table.read([-1]).inputFiles() == untouched
+    def move_or_crash(source, target):
+        if next(allowed, None) is None:
+            raise OSError("machine lost")
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="machine lost"):
+        patch.setattr(Location, "move_to", move_or_crash)
+        ResultFolder(spark, output, "day").replace(counts((2, 5, 5), (3, 5, 5)))
+    with pytest.raises(OSError, match="being replaced"):
+        read_result(spark, output)
+    assert rows(ResultFolder(spark, output, "day").read()) == [(2, 5, 5), (3, 5, 5)]
+
+
+def test_rows_may_not_stray_into_a_partition_that_is_kept(spark, counts, output):
+    folder = ResultFolder(spark, output, "day")
+    folder.replace(counts((1, 1, 1), (2, 1, 1)))
+    with pytest.raises(ValueError):
+        folder.replace(counts((2, 5, 5)), [1])
+    assert rows(read_result(spark, output)) == [(1, 1, 1), (2, 1, 1)]
+
+
+def test_a_merge_adds_and_inserts_without_rewriting_stored_rows(spark, counts, output):
+    sums = Increments(spark, output, ["day", "item"], {"n": "sum"})
+    sums.add(counts((-1, 1, 1), (2, 1, 1)), Batch("a", 0))
+    untouched = set(sums.read().inputFiles())
+    sums.add(counts((2, 1, 5), (3, 1, 7)), Batch("a", 1))
+    assert rows(read_result(spark, output)) == [(-1, 1, 1), (2, 1, 6), (3, 1, 7)]
+    assert untouched < set(sums.read().inputFiles())
 
 
 def test_a_batch_is_merged_once_per_stream(spark, counts, output):
     for batch in [Batch("a", 0), Batch("a", 1), Batch("a", 1), Batch("b", 0), Batch("a", 0)]:
-        by_day(spark, output).merge(counts((1, 1, 1)), add_up, batch)
+        Increments(spark, output, ["day", "item"], {"n": "sum"}).add(counts((1, 1, 1)), batch)
     assert rows(read_result(spark, output)) == [(1, 1, 3)]
 
 
 def test_upsert_replaces_and_inserts(spark, counts, output):
-    table = by_day(spark, output)
-    table.replace(counts((1, 1, 1), (1, 2, 1)))
-    table.upsert(counts((1, 2, 9), (1, 3, 9)), ["day", "item"])
-    assert rows(table.read()) == [(1, 1, 1), (1, 2, 9), (1, 3, 9)]
+    latest = Increments(spark, output, ["day", "item"])
+    latest.add(counts((1, 1, 1), (1, 2, 1)), Batch("a", 0))
+    latest.add(counts((1, 2, 9), (1, 3, 9)), Batch("a", 1))
+    assert rows(read_result(spark, output)) == [(1, 1, 1), (1, 2, 9), (1, 3, 9)]
 
 
-def test_rows_may_not_stray_into_a_partition_that_is_kept(spark, counts, output):
-    table = by_day(spark, output)
-    table.replace(counts((1, 1, 1), (2, 1, 1)))
-    with pytest.raises(ValueError):
-        table.replace_partitions(counts((2, 5, 5)), [1])
-    assert rows(read_result(spark, output)) == [(1, 1, 1), (2, 1, 1)]
+def test_recent_rows_expire_and_stay_in_few_parts(spark, counts, output):
+    recent = RecentRows(spark, output, "day")
+    for day in range(18):
+        recent.add(counts((day, 1, 1)), Batch("a", day), newest=day, expired=day - 5)
+    assert [day for day, _, _ in rows(recent.table.read())] == list(range(12, 18))
+    assert len(recent.table.parts) == 2
 
 
 def test_a_writer_clears_out_only_its_own_old_versions(spark, counts, output):
-    earlier_run = write_table(counts((0, 0, 0)), output)
+    Table(spark, output).replace(counts((0, 0, 0)), Batch("earlier", 0))
     table = Table(spark, output)
+    earlier_run = table.read()
     for n in range(14):
-        table.replace(counts((n, n, n)))
+        table.replace(counts((n, n, n)), Batch("a", n))
     assert len(list(Path(output).glob("data-*"))) < 15
     assert len(list(Path(output).glob("_versions/version-*"))) < 15
     assert rows(earlier_run) == [(0, 0, 0)]
-    assert rows(read_result(spark, output)) == [(13, 13, 13)]
+    assert rows(Table(spark, output).read()) == [(13, 13, 13)]
+    assert (13, 13, 13) not in rows(spark.read.parquet(*table.unused_folders()))
 
 
-def test_a_batch_is_appended_once(spark, counts, output):
+def test_a_batch_is_appended_once_under_its_days(spark, counts, output):
     for number in (0, 1, 1):
-        append_once(counts((number, 1, 1)), output, Batch("a", number))
-    assert rows(read_result(spark, output)) == [(0, 1, 1), (1, 1, 1)]
+        both_days = counts((0, number, 1), (1, number, 1))
+        append_once(both_days, output, Batch("a", number), F.col("day") * 86_400)
+    append_once(counts(), output, Batch("a", 2))
+    assert rows(read_result(spark, output)) == [(0, 0, 1), (0, 1, 1), (1, 0, 1), (1, 1, 1)]
+    assert spark.read.parquet(output).where("event_date = '1970-01-02'").count() == 2
+    assert len(list(Path(output).glob("event_date=*/batch=*"))) == 4
 
 
 def test_materialized_rows_are_measured_while_written(counts):

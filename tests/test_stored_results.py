@@ -2,13 +2,16 @@
 
 import pytest
 
-from tests.helpers import count_views, frame, log, rank_counts, rows, view
+from tests.helpers import action, count_views, counted_lines, frame, log, rank_counts, rows, view
 from viewtide.functions.time import DAY_S
+from viewtide.plans import archive
 from viewtide.plans.csv_loads import load_clean_files, load_with_quarantine
 from viewtide.plans.history import RankingHistory
+from viewtide.plans.hot_items import write_hot_items
 from viewtide.plans.leaderboards import rank_without_crawlers
-from viewtide.sources.tables import CSV_LINES_SCHEMA, FEED_SCHEMA
-from viewtide.storage.table import read_result
+from viewtide.plans.reload import CorrectableLog
+from viewtide.sources.tables import CORRECTIONS_SCHEMA, CSV_LINES_SCHEMA, FEED_SCHEMA
+from viewtide.storage.results import read_result
 
 # The broken line is made up for the test.
 CSV_LINES = [
@@ -19,9 +22,16 @@ CSV_LINES = [
 ]
 
 
+def files_outside(folder, *days):
+    names = folder.read().inputFiles()
+    return {name for name in names if not any(f"/day_start_s={day}/" in name for day in days)}
+
+
 def test_every_line_lands_in_the_table_or_the_quarantine(spark, output, tmp_path):
     quarantine = str(tmp_path / "quarantine")
-    load_with_quarantine(frame(spark, CSV_LINES, CSV_LINES_SCHEMA), output, quarantine)
+    lines, reads = counted_lines(frame(spark, CSV_LINES, CSV_LINES_SCHEMA))
+    load_with_quarantine(lines, output, quarantine)
+    assert reads.value == len(CSV_LINES)
     assert rows(read_result(spark, output).select("line_id", "ts_s")) == [(1, 5), (2, 6), (5, 7)]
     assert rows(read_result(spark, quarantine)) == [(9, "b", "broken\r")]
 
@@ -46,11 +56,11 @@ class TestRankingHistory:
     def test_a_rebuilt_day_sees_the_evening_before_and_touches_no_other(self, spark, output):
         history = RankingHistory(spark, output)
         history.build(log(spark, self.VIEWS))
-        other_days = history.table.read([0, 2 * DAY_S]).inputFiles()
+        other_days = files_outside(history.table, DAY_S)
         corrected = [*self.VIEWS, view(4, DAY_S + 5)]
         history.rebuild(log(spark, [*corrected, view(5, 100)]), DAY_S, DAY_S)
         assert rows(history.table.read().drop("day_start_s")) == rank_counts(count_views(corrected))
-        assert history.table.read([0, 2 * DAY_S]).inputFiles() == other_days
+        assert files_outside(history.table, DAY_S) == other_days
 
     def test_a_day_without_views_is_emptied(self, spark, output):
         history = RankingHistory(spark, output)
@@ -78,3 +88,65 @@ class TestRankingHistory:
         assert rows(repaired.drop("day_start_s")) == rank_counts(all_views)
         assert {row.outcome for row in history.repair(feed).collect()} == {"kept"}
         assert read_result(spark, output).inputFiles() == repaired.inputFiles()
+
+
+def test_every_archive_row_is_clean_or_quarantined(spark, output, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "REPEATS_PER_SHARE", 3)
+    quarantine, faulty = str(tmp_path / "quarantine"), [view(None, 5), action("PV", 1, 5)]
+    events = log(spark, [view(1, 5)] * 8 + [view(2, 5)] + faulty * 3)
+    archive.clean_archive(events, output, quarantine)
+    assert rows(read_result(spark, output)) == [view(1, 5), view(2, 5)]
+    assert rows(read_result(spark, quarantine)) == [
+        *[(*faulty[0], "missing_field")] * 3,
+        *[(*faulty[1], "unknown_behavior")] * 3,
+        *[(*view(1, 5), "repeat")] * 7,
+    ]
+
+
+def test_the_main_job_can_read_an_export(spark, output, tmp_path):
+    export, quarantine = str(tmp_path / "export"), str(tmp_path / "quarantine")
+    views = [view(item % 4, item * 9_000 - DAY_S) for item in range(30)]
+    unfit = [view(None, 5), action("a\nb", 1, 5), action("a,b", 1, 5)]
+    for _ in range(2):
+        archive.export_for_replay(log(spark, views + unfit), export, quarantine)
+    assert rows(write_hot_items(spark, export, output)) == rank_counts(count_views(views))
+    assert rows(read_result(spark, quarantine)) == unfit
+
+
+class TestReload:
+    # The broken lines are made up for the test.
+    LINES = [f"1,1,1,pv,{DAY_S - 9}", f"1,2,1,pv,{5 * DAY_S}", "broken", "broken too", "hopeless"]
+    FIXES = [
+        (1, 2, "broken again"),
+        (2, 2, f"1,3,1,pv,{DAY_S}"),
+        (3, 2, "1,4,1,pv,0"),
+        (4, 3, "1,5,1,buy,0"),
+        (5, 0, "1,6,1,pv,0"),
+    ]
+
+    @pytest.mark.parametrize("crashing", [None, "history", "quarantine"])
+    def test_only_what_the_corrections_touch_changes_and_only_once(
+        self, spark, output, monkeypatch, crashing
+    ):
+        stored = CorrectableLog(spark, output)
+        history = stored.history.table
+        folders = {"records": stored.records, "history": history, "quarantine": stored.quarantine}
+        lines = [(number, "a", line) for number, line in enumerate(self.LINES)]
+        stored.load(frame(spark, lines, CSV_LINES_SCHEMA))
+        corrections = frame(spark, self.FIXES, CORRECTIONS_SCHEMA)
+        other_days = files_outside(history, DAY_S)
+        if crashing:
+            with monkeypatch.context() as patch, pytest.raises(TypeError):
+                patch.setattr(folders[crashing], "replace", None)
+                stored.reload(corrections)
+
+        assert stored.reload(corrections) == [DAY_S]
+        records = [view(1, DAY_S - 9), view(2, 5 * DAY_S), view(3, DAY_S), action("buy", 5, 0)]
+        assert rows(stored.records.read().drop("line_id", "day_start_s")) == records
+        assert rows(stored.quarantine.read()) == [(4, "a", "hopeless")]
+        assert rows(history.read().drop("day_start_s")) == rank_counts(count_views(records))
+        assert files_outside(history, DAY_S) == other_days
+
+        files = list(map(files_outside, folders.values()))
+        assert stored.reload(corrections) == []
+        assert list(map(files_outside, folders.values())) == files

@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 from tests.helpers import action, count_views, frame, log, rank_counts, rows, view, window_ends_ms
 from tests.odd_tables import LONG_MAX, LONG_MIN
 from viewtide.operators import ranking
-from viewtide.operators.windows import Windows, window_counts, window_distinct_counts
+from viewtide.operators.windows import SLIDING_HOUR, Windows, window_counts, window_distinct_counts
 from viewtide.plans.hot_items import rank_hot_items, render_reports
+from viewtide.plans.view_counts import window_sort
 from viewtide.session import temporary_settings
 
 TIES_AND_EDGES = [
@@ -54,8 +55,22 @@ def test_another_behavior_can_be_ranked(spark):
 
 def test_far_off_clocks_count_as_long_as_their_windows_can_be_named(spark):
     nameable = [view(1, 1_741_963_305_880_017), view(2, -1_741_963_305_880_017)]
-    events = log(spark, [*nameable, view(3, LONG_MAX), view(4, LONG_MIN)])
-    assert rows(rank_hot_items(events)) == rank_counts(count_views(nameable))
+    nameable += [view(3, SLIDING_HOUR.farthest_s), view(4, -SLIDING_HOUR.farthest_s)]
+    assert rows(rank_hot_items(log(spark, nameable))) == rank_counts(count_views(nameable))
+
+
+@pytest.mark.parametrize("second", [LONG_MAX, LONG_MIN, 1_742_000_000_000_000_000])
+def test_a_view_whose_windows_cannot_be_named_is_reported(spark, second):
+    with pytest.raises(Exception, match=f"the windows of ts_s {second} end beyond"):
+        rank_hot_items(log(spark, [view(1, 0), view(3, second)])).collect()
+
+
+def test_exported_counts_come_by_window_and_with_the_most_viewed_first(spark, tmp_path):
+    views = [view(item, item % 3 * 300) for item in range(40, 0, -1) for _ in range(1 + item % 4)]
+    log(spark, views).repartition(5).write.parquet(str(tmp_path / "user_behavior.parquet"))
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        exported = list(map(tuple, window_sort(spark, str(tmp_path)).collect()))
+    assert exported == [(end, *rest) for end, _, *rest in rank_counts(count_views(views), 40)]
 
 
 @settings(max_examples=12, deadline=None, derandomize=True)

@@ -13,17 +13,20 @@ from viewtide.catalog import named_queries
 from viewtide.functions.time import DAY_S, HOUR_S, MINUTE_S
 from viewtide.operators.actions import VIEW
 from viewtide.operators.windows import SLIDING_HOUR, Windows
+from viewtide.plans.archive import category_periods, clean_archive, export_for_replay
 from viewtide.plans.csv_loads import audit_time_order, load_clean_files, load_with_quarantine
 from viewtide.plans.estimates import running_reach, store_viewer_summaries
 from viewtide.plans.history import RankingHistory
 from viewtide.plans.hot_items import TOP, write_hot_items
 from viewtide.plans.leaderboards import rank_without_crawlers
+from viewtide.plans.reload import CorrectableLog
 from viewtide.plans.words import WORD_WINDOW_S, word_counts
-from viewtide.session import build_session
+from viewtide.session import build_session, temporary_settings
 from viewtide.sources.files import read_lines, read_numbered_lines, stream_lines, stream_parquet
 from viewtide.sources.tables import FEED_SCHEMA, TEXT_LINES_SCHEMA
-from viewtide.storage.table import read_result, write_table
+from viewtide.storage.results import read_result, write_table
 from viewtide.streaming import hot_items, purchases, sessions, surges, upserts, words
+from viewtide.streaming.idle_sources import IDLE_S, idle_sources_job
 from viewtide.streaming.ingest import ingest_job
 from viewtide.streaming.job import StreamJob
 from viewtide.streaming.leaderboard import Ranking
@@ -34,6 +37,18 @@ Runner = Callable[[SparkSession, Options], None]
 
 _QUARANTINE_HELP = "folder in which to set invalid lines aside"
 _SECONDS_PER_UNIT = {"": 1, "s": 1, "m": MINUTE_S, "h": HOUR_S, "d": DAY_S}
+# A first start or a restart works off its backlog in micro-batches of this many files.
+_MAX_FILES = 1_000
+_STATE = "spark.sql.streaming.stateStore"
+_PROVIDERS = "org.apache.spark.sql.execution.streaming.state"
+# RocksDB keeps state off the heap, and with a changelog it checkpoints only what a batch changed.
+_STATE_STORES = {
+    "rocksdb": {
+        f"{_STATE}.providerClass": f"{_PROVIDERS}.RocksDBStateStoreProvider",
+        f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    },
+    "session": {},
+}
 
 # The ways to rank a stream of typed actions.
 _RANKING_JOBS = {
@@ -104,6 +119,13 @@ def _rank_merged(spark: SparkSession, options: Options) -> None:
     _run(job, options)
 
 
+def _rank_collectors(spark: SparkSession, options: Options) -> None:
+    """Rank a feed of several collectors, without waiting for one that has fallen silent."""
+    feed = stream_parquet(spark, options.input, FEED_SCHEMA, options.max_files)
+    settings = _windows(options), options.top, options.idle, options.missed
+    _run(idle_sources_job(feed, options.output, options.checkpoint, *settings), options)
+
+
 def _watch_feed(spark: SparkSession, options: Options) -> None:
     """Stream Parquet files of actions into sessions, alerts, totals and the like."""
     feed = stream_parquet(spark, options.input, FEED_SCHEMA, options.max_files)
@@ -156,6 +178,34 @@ def _audit_csv(spark: SparkSession, options: Options) -> None:
     write_table(audit_time_order(read_numbered_lines(spark, options.input)), options.output)
 
 
+def _load_log(spark: SparkSession, options: Options) -> None:
+    """Turn a table of numbered CSV lines into records, a quarantine and a ranking history."""
+    log = CorrectableLog(spark, options.output, _windows(options), options.top)
+    log.load(read_result(spark, options.input))
+
+
+def _reload_log(spark: SparkSession, options: Options) -> None:
+    """Apply a table of corrections to what "load-log" stored, and print the rebuilt days."""
+    log = CorrectableLog(spark, options.output, _windows(options), options.top)
+    print("rebuilt day_start_s:", *log.reload(read_result(spark, options.input)))
+
+
+def _clean_archive(spark: SparkSession, options: Options) -> None:
+    """Store a table of actions without faults and repeats, and report each day's faults."""
+    report = clean_archive(read_result(spark, options.input), options.output, options.quarantine)
+    write_table(report, options.report)
+
+
+def _export_csv(spark: SparkSession, options: Options) -> None:
+    """Write a table of actions as time-ordered behavior CSV, with a folder per day."""
+    export_for_replay(read_result(spark, options.input), options.output, options.quarantine)
+
+
+def _category_history(spark: SparkSession, options: Options) -> None:
+    """Derive from a table of actions which category each item was in and when."""
+    write_table(category_periods(read_result(spark, options.input)), options.output)
+
+
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Build the ranking history from a table of actions, or rebuild a range of its days."""
     history = RankingHistory(spark, options.output, _windows(options), options.top)
@@ -180,13 +230,14 @@ def _rank_people(spark: SparkSession, options: Options) -> None:
 
 
 def _reach(spark: SparkSession, options: Options) -> None:
-    """Add whole days of actions to stored viewer summaries and report each category's reach."""
-    summaries = store_viewer_summaries(read_result(spark, options.input), options.summaries)
+    """Add new actions to stored viewer summaries and report each category's reach."""
+    events = read_result(spark, options.input)
+    summaries = store_viewer_summaries(events, options.summaries, options.load_id)
     write_table(running_reach(summaries), options.output)
 
 
 def _seed_slot_counts(spark: SparkSession, options: Options) -> None:
-    """Start the table that "watch-feed slot-counts" keeps current from a table of actions."""
+    """Add a table of past actions, once, to what "watch-feed slot-counts" keeps current."""
     upserts.SlotCounts(spark, options.output).start_from(read_result(spark, options.input))
 
 
@@ -212,16 +263,17 @@ def _windows(options: Options) -> Windows:
 
 
 def _ranking(options: Options) -> Ranking:
-    return Ranking(_windows(options), options.top, options.delay)
+    return Ranking(_windows(options), options.top, options.delay, options.missed)
 
 
 def _run(job: StreamJob, options: Options) -> None:
-    if options.mode == "follow":
-        job.follow(options.interval)
-    elif options.mode == "drain":
-        job.drain()
-    else:
-        job.finish()
+    with temporary_settings(job.spark, _STATE_STORES[options.state_store]):
+        if options.mode == "follow":
+            job.follow(options.interval)
+        elif options.mode == "drain":
+            job.drain()
+        else:
+            job.finish()
 
 
 def _paths(command: Command) -> None:
@@ -251,7 +303,15 @@ def _checked(command: Command) -> None:
 
 def _streamed(command: Command) -> None:
     command.add_argument("--checkpoint", required=True, help="shared folder for the job's state")
-    command.add_argument("--max-files", type=int, help="most files to take in per micro-batch")
+    command.add_argument(
+        "--max-files", type=int, default=_MAX_FILES, help="per micro-batch, default %(default)s"
+    )
+    command.add_argument(
+        "--state-store",
+        choices=_STATE_STORES,
+        default="rocksdb",
+        help="keep state in RocksDB (default), or where the session's settings say",
+    )
     command.add_argument("--interval", type=duration, default=1, help="between micro-batches")
     command.add_argument(
         "--mode",
@@ -261,6 +321,12 @@ def _streamed(command: Command) -> None:
     )
 
 
+def _ranked_live(command: Command) -> None:
+    _ranked(command)
+    _streamed(command)
+    command.add_argument("--missed", help="folder for late views, default inside the checkpoint")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="viewtide")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
@@ -274,11 +340,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("hot-items", _hot_items, _paths, _ranked, _checked)
     command.add_argument("--behavior", default=VIEW, help="the behavior to count, default pv")
-    add("hot-items-report", _hot_items_report, _paths, _ranked, _checked, _waiting, _streamed)
-    command = add("rank-feed", _rank_feed, _paths, _ranked, _waiting, _streamed)
+    add("hot-items-report", _hot_items_report, _paths, _ranked_live, _checked, _waiting)
+    command = add("rank-feed", _rank_feed, _paths, _ranked_live, _waiting)
     command.add_argument("--by", choices=_RANKING_JOBS, default="event-time")
-    command = add("rank-merged", _rank_merged, _paths, _ranked, _waiting, _streamed)
+    command = add("rank-merged", _rank_merged, _paths, _ranked_live, _waiting)
     command.add_argument("--other-input", nargs="+", required=True, help="further folders to read")
+    command = add("rank-collectors", _rank_collectors, _paths, _ranked_live)
+    command.add_argument("--idle", type=duration, default=IDLE_S, help="default 10m")
     command = add("rank-people", _rank_people, _paths, _ranked)
     command.add_argument("--crawlers", required=True, help="folder of the list of crawlers")
     command = add("backfill", _backfill, _paths, _ranked)
@@ -291,6 +359,7 @@ def _parser() -> argparse.ArgumentParser:
     add("seed-slot-counts", _seed_slot_counts, _paths)
     command = add("reach", _reach, _paths)
     command.add_argument("--summaries", required=True, help="folder of the daily summaries")
+    command.add_argument("--load-id", help="names this load; by default a checksum of its views")
 
     add("word-count", _word_count, _paths, _tumbling)
     command = add("word-count-stream", _word_count_stream, _paths, _tumbling, _waiting, _streamed)
@@ -303,6 +372,15 @@ def _parser() -> argparse.ArgumentParser:
     command = add("ingest-csv", _ingest_csv, _paths, _streamed)
     command.add_argument("--quarantine", required=True, help=_QUARANTINE_HELP)
     add("audit-csv", _audit_csv, _paths)
+    add("load-log", _load_log, _paths, _ranked)
+    add("reload-log", _reload_log, _paths, _ranked)
+
+    command = add("clean-archive", _clean_archive, _paths)
+    command.add_argument("--quarantine", required=True, help="folder of the other rows")
+    command.add_argument("--report", required=True, help="folder of the daily report")
+    command = add("export-csv", _export_csv, _paths)
+    command.add_argument("--quarantine", required=True, help="folder of rows that CSV cannot hold")
+    add("category-history", _category_history, _paths)
 
     add("query", _query, _paths).add_argument("name", choices=named_queries(), metavar="NAME")
     command = add("show", _show)

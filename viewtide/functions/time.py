@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 MINUTE_S = 60
 HOUR_S = 3_600
 DAY_S = 86_400
+LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 
 # The first and last second of the calendar that Spark's dates cover, the years 1 to 9999.
 _CALENDAR_S = (-62_135_596_800, 253_402_300_799)
@@ -23,9 +24,9 @@ def floor_to(value: Column, step: int) -> Column:
     return F.try_subtract(value, F.pmod(value, F.lit(step)))
 
 
-def clamp(value: Column, limit: int) -> Column:
-    """``value`` held between ``-limit`` and ``limit``; null stays null."""
-    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
+def day_start(seconds: Column) -> Column:
+    """The column ``day_start_s``: the UTC midnight at or before epoch ``seconds``."""
+    return floor_to(seconds, DAY_S).alias("day_start_s")
 
 
 def epoch_seconds_of_wall_time(wall_time: Column) -> Column:

@@ -49,7 +49,7 @@ def score_carts(events: DataFrame, cutoff_s: int = CUTOFF_S) -> DataFrame:
     outcomes, every cart gets their smoothed purchase rate.
     """
     time = F.col("ts_s")
-    is_decided = time + HOUR_S < cutoff_s
+    is_decided = time < cutoff_s - HOUR_S
     carts = Materialized(
         labeled_carts(events).withColumn("hour", floor_div(time, HOUR_S)),
         examples=F.count_if(is_decided),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtide.catalog import query
-from viewtide.functions.time import DAY_S, HOUR_S, MINUTE_S, floor_div, floor_to
+from viewtide.functions.time import DAY_S, HOUR_S, MINUTE_S, floor_div
 from viewtide.models.training import CUTOFF_S, fit_linear
 from viewtide.operators.actions import item_views
 from viewtide.sources import tables
@@ -27,12 +27,13 @@ def hourly_history(events: DataFrame) -> DataFrame:
     """One row per item and hour that follows an hour with views of it.
 
     ``actual_views`` is the outcome. Every other column was known when the hour began. The window
-    functions see one row per hour of an item, however often it was viewed.
+    functions see one row per hour of an item, however often it was viewed. ``hour_start_s`` is
+    null for the hour that would start after the last 64-bit second.
     """
     into_hour = F.pmod("ts_s", F.lit(HOUR_S))
     slot = floor_div(into_hour, 5 * MINUTE_S).cast("int")
     slot_bit = F.call_function("shiftleft", F.lit(1), slot)
-    next_hour = (floor_to(F.col("ts_s"), HOUR_S) + HOUR_S).alias("hour_start_s")
+    next_hour = (floor_div(F.col("ts_s"), HOUR_S) + 1).alias("hour")
     hours = item_views(events).groupBy("item_id", next_hour).agg(
         F.count("*").alias("previous_views"),
         F.bit_count(F.bit_or(slot_bit)).alias("busy_slots"),
@@ -43,12 +44,13 @@ def hourly_history(events: DataFrame) -> DataFrame:
     )
 
     def views_in_hours(first: int, last: int) -> Column:
-        item = Window.partitionBy("item_id").orderBy("hour_start_s")
-        frame = item.rangeBetween(first * HOUR_S, last * HOUR_S)
+        frame = Window.partitionBy("item_id").orderBy("hour").rangeBetween(first, last)
         return F.coalesce(F.sum("previous_views").over(frame), F.lit(0))
 
     earlier = {f"earlier_{span}h": views_in_hours(-span, -1) for span in _EARLIER_HOURS}
-    return hours.withColumns({"actual_views": views_in_hours(1, 1), **earlier})
+    start = F.try_multiply("hour", F.lit(HOUR_S))
+    outcome = {"hour_start_s": start, "actual_views": views_in_hours(1, 1)}
+    return hours.withColumns(outcome | earlier).drop("hour")
 
 
 def forecast_views(events: DataFrame, cutoff_s: int = CUTOFF_S) -> DataFrame:
@@ -57,7 +59,7 @@ def forecast_views(events: DataFrame, cutoff_s: int = CUTOFF_S) -> DataFrame:
     With nothing to learn from, the forecast is the previous hour's views.
     """
     hour = F.col("hour_start_s")
-    has_ended = hour + HOUR_S <= cutoff_s
+    has_ended = hour <= cutoff_s - HOUR_S
     history = Materialized(hourly_history(events), examples=F.count_if(has_ended))
     predicted = F.col("previous_views").cast("double")
     if history.totals["examples"]:
@@ -65,7 +67,7 @@ def forecast_views(events: DataFrame, cutoff_s: int = CUTOFF_S) -> DataFrame:
         examples = history.rows.where(has_ended)
         log_views = fit_linear(ridge, examples, _features(), F.log1p("actual_views"))
         predicted = F.greatest(F.expm1(log_views), F.lit(0.0))
-    return history.rows.where(hour >= cutoff_s).select(
+    return history.rows.where(hour.isNull() | (hour >= cutoff_s)).select(
         "item_id", hour, "previous_views", "actual_views", predicted.alias("predicted_views")
     )
 

@@ -8,20 +8,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.functions.time import clamp
-
 # The logged behaviors: page view, add to cart, mark as favorite, purchase. Compared exactly.
 VIEW, CART, FAVORITE, BUY = "pv", "cart", "fav", "buy"
 BEHAVIORS = (VIEW, CART, FAVORITE, BUY)
 
-# Windows are named by their end in 64-bit epoch milliseconds, so later seconds have no window.
-TIME_LIMIT_S = 9_200_000_000_000_000
-
 
 def has(*columns: str) -> Column:
     """Whether the row has a time and a value in each of ``columns``."""
-    timed = F.col("ts_s").between(-TIME_LIMIT_S, TIME_LIMIT_S)
-    return reduce(and_, (F.col(name).isNotNull() for name in columns), timed)
+    return reduce(and_, (F.col(name).isNotNull() for name in ("ts_s", *columns)))
 
 
 def is_action(*behaviors: str) -> Column:
@@ -41,18 +35,3 @@ def item_views(events: DataFrame) -> DataFrame:
 def viewed_item() -> Column:
     """The item of a page view, and null for any other row."""
     return F.when(is_action(VIEW) & has(), F.col("item_id"))
-
-
-def keep_as_ticks(events: DataFrame, wanted: Column, *columns: str) -> DataFrame:
-    """Every timed row, with ``columns`` set to null unless the row is ``wanted``.
-
-    This is a filter for streams: the other rows count nowhere, but still move event time.
-    """
-    blanked = {name: F.when(wanted & has(), F.col(name)) for name in columns}
-    timed = events.where(F.col("ts_s").isNotNull())
-    return timed.withColumns({**blanked, "ts_s": clamp(F.col("ts_s"), TIME_LIMIT_S)})
-
-
-def views_and_ticks(events: DataFrame) -> DataFrame:
-    """Every timed row, with an ``item_id`` only on page views."""
-    return keep_as_ticks(events, is_action(VIEW), "item_id")

@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtide.session import shuffle_partitions
 from viewtide.storage.scratch import Materialized
 
 # Lookups have a few narrow columns, so this many rows make a broadcast of about 100 MB at most.
 BROADCAST_ROWS = 1_000_000
 # A key with more rows than this is split into shares of about this size.
 SHARE_ROWS = 250_000
+# A key that makes more pairs than this is split into shares of about this many.
+SHARE_PAIRS = 2_000_000
 
 
 def lookup_join(
@@ -54,3 +57,24 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     dealt = with_ways(rows).withColumn("salt", F.spark_partition_id() % ways)
     copied = with_ways(lookup).withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.drop("ways").join(copied.drop("ways"), [*on, "salt"], how).drop("salt")
+
+
+def pair_join(rows: DataFrame, partners: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner join in which a key has many rows on both sides, so that its pairs are the cost.
+
+    The ``rows`` of a key are dealt out by ``spread_by`` in proportion to the pairs that it makes,
+    and its ``partners`` are copied to each share. Both inputs are read twice.
+    """
+    sizes = rows.groupBy(key).count().toDF(key, "size").join(partners.groupBy(key).count(), key)
+    needed = F.least(F.ceil(F.col("size") * F.col("count") / SHARE_PAIRS), "size")
+    heavy = Materialized(sizes.select(key, needed.alias("shares")).where("shares > 1"))
+    shares = F.coalesce("shares", F.lit(1))
+
+    def dealt(side: DataFrame, share: Column) -> DataFrame:
+        salted = lookup_join(side, heavy, [key], "left").withColumn("share", share).drop("shares")
+        # A stated number of tasks keeps Spark from merging shares whose input looks small.
+        return salted.repartition(shuffle_partitions(side.sparkSession), key, "share").hint("merge")
+
+    spread = dealt(rows, F.pmod(F.xxhash64(spread_by), shares))
+    copies = dealt(partners, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return spread.join(copies, [key, "share"]).drop("share")

@@ -26,15 +26,16 @@ _PRECEDING = (Window.unboundedPreceding, -1)
 class Chunks:
     """Cuts through the order of ``keys``, sampled from ``rows`` to give each task one chunk.
 
-    Chunk ``i`` holds the keys above cut ``i - 1``, up to and including cut ``i``.
+    Chunk ``i`` holds the keys above cut ``i - 1``, up to and including cut ``i``. Giving the
+    ``size`` of ``rows`` saves counting them.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], size: int | None = None) -> None:
         wanted = shuffle_partitions(rows.sparkSession)
         sample_size = wanted * _SAMPLES_PER_CHUNK
         key_rows = rows.select(*keys)
         sample = (
-            key_rows.sample(sample_size / max(key_rows.count(), sample_size), seed=0)
+            key_rows.sample(sample_size / max(size or key_rows.count(), sample_size), seed=0)
             .orderBy(*keys)
             .limit(2 * sample_size)
             .select(F.to_json(F.struct(*keys)))
@@ -68,10 +69,15 @@ class Chunks:
 
 
 def with_preceding_max(
-    rows: DataFrame, value: str, order: Sequence[str], name: str, group: Sequence[str] = ()
+    rows: DataFrame,
+    value: str,
+    order: Sequence[str],
+    name: str,
+    group: Sequence[str] = (),
+    size: int | None = None,
 ) -> DataFrame:
     """Add the greatest ``value`` of all earlier rows of the group; null if there is none."""
-    chunked = _with_carry(rows, group, order, F.max(value), F.max)
+    chunked = _with_carry(rows, group, order, F.max(value), F.max, size)
     earlier = _within_chunk(group, order).rowsBetween(*_PRECEDING)
     greatest = F.greatest(F.max(value).over(earlier), "carry")
     return chunked.select(*rows.columns, greatest.alias(name))
@@ -110,9 +116,10 @@ def _with_carry(
     order: Sequence[str],
     summary: Column,
     merge: Callable[[str], Column],
+    size: int | None = None,
 ) -> DataFrame:
     """Add ``chunk``, and as ``carry`` the merged summaries of the group's earlier chunks."""
-    chunked = Chunks(rows, [*group, *order]).assign(rows)
+    chunked = Chunks(rows, [*group, *order], size).assign(rows)
     # This window sees one row per chunk of a group, however many rows the group has. Without a
     # group Spark warns of a single partition, which holds only those few summaries.
     earlier_chunks = Window.partitionBy(*group).orderBy("chunk").rowsBetween(*_PRECEDING)

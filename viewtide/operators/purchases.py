@@ -30,7 +30,7 @@ def with_bought(carts: DataFrame, buys: DataFrame, within_s: int) -> DataFrame:
             F.min(F.when(periods_ahead == 1, time)).alias("next_buy_s"),
         )
     )
-    bought = (F.col("last_buy_s") >= time) | (F.col("next_buy_s") <= time + within_s)
+    bought = (F.col("last_buy_s") >= time) | (F.col("next_buy_s") - time <= within_s)
     return (
         carts.withColumn("period", period)
         .join(purchases, [*PAIR, "period"], "left")
@@ -45,7 +45,8 @@ def with_recent_views(seconds: DataFrame, within_s: int, up_to_s: int = 0) -> Da
     ``up_to_s`` after the row, so -1 leaves the row's own second out. Both sums are running totals,
     which Spark updates row by row, where it would add up a sliding frame anew for each row.
     """
-    in_time = Window.partitionBy(*PAIR).orderBy("ts_s")
+    # As a decimal, even the earliest time has a range before it.
+    in_time = Window.partitionBy(*PAIR).orderBy(F.col("ts_s").cast("decimal(20, 0)"))
     so_far = in_time.rangeBetween(Window.unboundedPreceding, up_to_s)
     too_old = in_time.rangeBetween(Window.unboundedPreceding, -within_s - 1)
     total, expired = (F.zeroifnull(F.sum("views").over(frame)) for frame in (so_far, too_old))

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.functions.time import HOUR_S, MINUTE_S, floor_div
+from viewtide.functions.time import HOUR_S, LONG_MAX, MINUTE_S, floor_div
 
 # Wider rows would drop out of Spark's whole-stage code generation.
 _MAX_BLOCK_WIDTH = 24
@@ -51,9 +51,22 @@ class Windows:
     def block_width(self) -> int:
         return min(self.overlap, _MAX_BLOCK_WIDTH)
 
+    @property
+    def farthest_s(self) -> int:
+        """How far from 1970 a time can be while its windows have a 64-bit ``window_end_ms``."""
+        return LONG_MAX // 1000 - self.size_s
+
+    def can_name(self, seconds: Column) -> Column:
+        return seconds.between(-self.farthest_s, self.farthest_s)
+
     def first(self, seconds: Column) -> Column:
-        """The number of the first window that ends after ``seconds``."""
-        return floor_div(seconds, self.slide_s) + 1
+        """The number of the first window that ends after ``seconds``.
+
+        A time that fails ``can_name`` fails the job, so that no row vanishes unnoticed.
+        """
+        problem = F.format_string("the windows of ts_s %d end beyond 64-bit milliseconds", seconds)
+        number = floor_div(seconds, self.slide_s) + 1
+        return F.when(~self.can_name(seconds), F.raise_error(problem)).otherwise(number)
 
     def last(self, seconds: Column) -> Column:
         """The number of the last window that holds ``seconds``."""
@@ -71,6 +84,11 @@ SLIDING_HOUR = Windows(HOUR_S, 5 * MINUTE_S)
 FIVE_MINUTES = Windows.tumbling(5 * MINUTE_S)
 
 
+def last_second(end_ms: str) -> Column:
+    """The last epoch second of the window that ends at the column ``end_ms``."""
+    return floor_div(F.col(end_ms), 1000) - 1
+
+
 def with_span(rows: DataFrame, windows: Windows) -> DataFrame:
     """Add ``first_window`` and ``last_window``: all the windows that hold the row's ``ts_s``."""
     first, last = windows.first(F.col("ts_s")), windows.last(F.col("ts_s"))

@@ -26,7 +26,7 @@ def browse_steps(events: DataFrame, max_step_s: int = MAX_STEP_S) -> DataFrame:
     return (
         with_previous(_user_views(events), ["ts_s", "item_id"], group=["user_id"])
         .where(previous.item_id != F.col("item_id"))
-        .where(previous.ts_s >= F.col("ts_s") - max_step_s)
+        .where(F.try_subtract("ts_s", previous.ts_s) <= max_step_s)
         .select("user_id", previous.item_id.alias("source"), F.col("item_id").alias("target"))
     )
 

@@ -14,10 +14,16 @@ from viewtide.catalog import query
 from viewtide.operators.joins import lookup_join
 from viewtide.operators.ordered import with_preceding_max
 from viewtide.sources import tables
-from viewtide.sources.behavior_csv import FIELDS, invalid_lines, parse_lines, valid_records
+from viewtide.sources.behavior_csv import (
+    FIELDS,
+    invalid_lines,
+    parse_lines,
+    split_lines,
+    valid_records,
+)
 from viewtide.sources.files import read_lines, unpack_lines
+from viewtide.storage.results import write_table
 from viewtide.storage.scratch import Materialized, scratch_paths
-from viewtide.storage.table import write_table
 
 
 def load_with_quarantine(
@@ -27,8 +33,8 @@ def load_with_quarantine(
 
     Returns the two stored tables. Every line is in exactly one of them.
     """
-    records = parse_lines(lines).where("is_valid").drop("is_valid", "line_text")
-    return write_table(records, output), write_table(invalid_lines(lines), quarantine)
+    with split_lines(lines, keep=lines.drop("line_text").columns) as (records, rejects):
+        return write_table(records, output), write_table(rejects, quarantine)
 
 
 def load_clean_files(lines: DataFrame, output: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtide.catalog import query
-from viewtide.functions.time import DAY_S, HOUR_S, floor_to
-from viewtide.operators.actions import VIEW, actions, has, item_views
+from viewtide.functions.time import HOUR_S, day_start, floor_to
+from viewtide.operators.actions import VIEW, has, is_action, item_views
 from viewtide.operators.ranking import top_n
 from viewtide.operators.sketches import FrequentValues, distinct_sketch
 from viewtide.operators.windows import SLIDING_HOUR, Windows, each_window, with_span
@@ -17,8 +17,10 @@ from viewtide.plans.hot_items import TOP
 from viewtide.plans.words import line_words
 from viewtide.session import shuffle_partitions
 from viewtide.sources import tables
-from viewtide.storage.scratch import scratch_paths
-from viewtide.storage.table import Table
+from viewtide.sources.behavior_csv import FIELDS
+from viewtide.storage.increments import Increments
+from viewtide.storage.scratch import Materialized, scratch_paths
+from viewtide.storage.table import Batch
 
 _SPAN = ["first_window", "last_window"]
 _DELAY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -72,20 +74,25 @@ def estimate_window_reach(events: DataFrame, windows: Windows = SLIDING_HOUR) ->
     )
 
 
-def store_viewer_summaries(events: DataFrame, path: str) -> DataFrame:
-    """Store one sketch of viewers per category and day, and return all stored summaries.
+def store_viewer_summaries(events: DataFrame, path: str, load_id: str | None = None) -> DataFrame:
+    """Add new ``events`` to one sketch of viewers per category and day, and return all summaries.
 
-    The days that ``events`` cover are replaced and the others kept, so a daily run needs only that
-    day's log.
+    A load may hold rows of any day, such as late ones: its sketches are united with the stored
+    ones and its counts added. A load that is already in changes nothing. It is recognized by
+    ``load_id``, or without one by a checksum of its views.
     """
-    summaries = (
-        actions(events, VIEW, "category_id", "user_id")
-        .groupBy("category_id", floor_to(F.col("ts_s"), DAY_S).alias("day_start_s"))
-        .agg(F.count("*").alias("view_count"), distinct_sketch("user_id").alias("viewers"))
+    views = events.where(is_action(VIEW) & has("category_id", "user_id"))
+    summaries = views.groupBy("category_id", day_start(F.col("ts_s"))).agg(
+        F.count("*").alias("view_count"),
+        distinct_sketch("user_id").alias("viewers"),
+        F.sum(F.xxhash64(*FIELDS).cast("decimal(38, 0)")).alias("checksum"),
     )
-    table = Table(events.sparkSession, path, partition=F.col("day_start_s"))
-    table.merge(summaries, lambda stored, new: new)
-    return table.read()
+    load = Materialized(summaries, checksum=F.sum("checksum"))
+    merge = {"view_count": "sum", "viewers": "hll_union_agg"}
+    stored = Increments(events.sparkSession, path, ["category_id", "day_start_s"], merge)
+    stored.add(load.rows.drop("checksum"), Batch(load_id or str(load.totals["checksum"]), 0))
+    load.discard()
+    return stored.read()
 
 
 def running_reach(summaries: DataFrame) -> DataFrame:

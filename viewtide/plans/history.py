@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide import sql
 from viewtide.catalog import query
-from viewtide.functions.time import DAY_S, floor_div, floor_to
+from viewtide.functions.time import DAY_S, day_start
 from viewtide.operators.actions import item_views
 from viewtide.operators.ranking import leaderboard
 from viewtide.operators.windows import (
     IN_SPAN,
     SLIDING_HOUR,
     Windows,
+    each_window,
+    last_second,
     not_before,
     span_sums,
     with_span,
 )
 from viewtide.plans.hot_items import TOP, rank_hot_items
 from viewtide.sources import tables
+from viewtide.storage.results import ResultFolder
 from viewtide.storage.scratch import Materialized, scratch_paths
-from viewtide.storage.table import Table
 
 _PLACE = ["window_end_ms", "rank"]
 
@@ -32,7 +36,7 @@ class RankingHistory:
     def __init__(
         self, spark: SparkSession, path: str, windows: Windows = SLIDING_HOUR, top: int = TOP
     ) -> None:
-        self.table = Table(spark, path, partition=F.col("day_start_s"))
+        self.table = ResultFolder(spark, path, "day_start_s")
         self._windows = windows
         self._top = top
 
@@ -49,8 +53,17 @@ class RankingHistory:
             raise ValueError("give the UTC midnights of the first and the last day, in that order")
         time = F.col("ts_s")
         needed = events.where(time.between(first_day_s - self._windows.size_s, last_day_s + DAY_S))
-        rankings = self._rank(needed).where(F.col("day_start_s").between(first_day_s, last_day_s))
-        self.table.replace_partitions(rankings, range(first_day_s, last_day_s + 1, DAY_S))
+        self.rebuild_days(needed, range(first_day_s, last_day_s + 1, DAY_S))
+
+    def rebuild_days(self, events: DataFrame, days: Sequence[int]) -> None:
+        """Replace the given days. ``events`` must include all those in their windows."""
+        self.table.replace(self._rank(events).where(F.col("day_start_s").isin(*days)), days)
+
+    def days_holding(self, events: DataFrame) -> list[int]:
+        """The days that have a window with any of ``events`` in it."""
+        spans = with_span(events, self._windows).select("first_window", "last_window").distinct()
+        days = _with_day(each_window(spans, self._windows)).agg(F.collect_set("day_start_s"))
+        return sorted(days.first()[0])
 
     def publish_on_time(self, feed: DataFrame) -> None:
         """Replace the history with what was known of each window at the moment it ended."""
@@ -71,18 +84,20 @@ class RankingHistory:
             F.col("view_count").alias("old_view_count"),
         )
         compared = self._rank(feed).join(stored, _PLACE, "left").withColumn("outcome", _outcome())
-        comparison = Materialized(compared).rows
-        changes = comparison.where(F.col("outcome") != "kept").select(*self.table.read().columns)
-        self.table.upsert(changes, _PLACE)
-        return comparison.drop("day_start_s")
+        differs, day = F.col("outcome") != "kept", F.col("day_start_s")
+        comparison = Materialized(compared, days=F.collect_set(F.when(differs, day)))
+        if days := comparison.totals["days"]:
+            old = self.table.read().where(day.isin(days))
+            changes = comparison.rows.where(differs).select(*old.columns)
+            self.table.replace(changes.unionByName(old.join(changes, _PLACE, "left_anti")), days)
+        return comparison.rows.drop("day_start_s")
 
     def _rank(self, events: DataFrame) -> DataFrame:
         return _with_day(rank_hot_items(events, self._windows, self._top))
 
 
 def _with_day(rankings: DataFrame) -> DataFrame:
-    last_second = floor_div(F.col("window_end_ms"), 1000) - 1
-    return rankings.select(floor_to(last_second, DAY_S).alias("day_start_s"), "*")
+    return rankings.select(day_start(last_second("window_end_ms")), "*")
 
 
 def _outcome() -> Column:

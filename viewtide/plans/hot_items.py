@@ -11,14 +11,14 @@ from viewtide.catalog import query
 from viewtide.functions.json_fields import integer_field
 from viewtide.functions.reports import ranking_report, window_time
 from viewtide.functions.time import epoch_seconds_of_wall_time
-from viewtide.operators.actions import VIEW, actions
+from viewtide.operators.actions import VIEW, actions, is_action
 from viewtide.operators.ranking import leaderboard
 from viewtide.operators.windows import SLIDING_HOUR, Windows, window_counts
 from viewtide.sources import tables
-from viewtide.sources.behavior_csv import invalid_lines, valid_records
+from viewtide.sources.behavior_csv import split_lines, valid_records
 from viewtide.sources.files import read_lines, unpack_lines
+from viewtide.storage.results import write_table
 from viewtide.storage.scratch import scratch_paths, scratch_scope
-from viewtide.storage.table import write_table
 
 TOP = 3
 
@@ -58,14 +58,18 @@ def write_hot_items(
 ) -> DataFrame:
     """Rank the items in a folder of behavior CSV and replace the table at ``output``.
 
-    Invalid lines are set aside in the table at ``quarantine``. Without one the job is strict: an
-    invalid line fails it, and ``output`` stays as it was.
+    Invalid lines, and views whose clock is so far off that their windows cannot be named, are set
+    aside at ``quarantine``. Without one the job is strict: such a line fails it, and ``output``
+    stays as it was. The files are read once either way.
     """
     lines = read_lines(spark, csv_folder)
-    if quarantine is not None:
-        write_table(invalid_lines(lines), quarantine)
-    records = valid_records(lines, strict=quarantine is None)
-    return write_table(rank_hot_items(records, windows, top, behavior), output)
+    if quarantine is None:
+        records = valid_records(lines, strict=True)
+        return write_table(rank_hot_items(records, windows, top, behavior), output)
+    usable = ~is_action(behavior) | windows.can_name(F.col("ts_s"))
+    with split_lines(lines, usable) as (records, rejects):
+        write_table(rejects, quarantine)
+        return write_table(rank_hot_items(records, windows, top, behavior), output)
 
 
 def json_events_as_behavior(

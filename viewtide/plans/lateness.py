@@ -28,8 +28,8 @@ from viewtide.operators.windows import (
 )
 from viewtide.plans.hot_items import TOP
 from viewtide.sources import tables
-from viewtide.storage.scratch import scratch_paths
-from viewtide.storage.table import write_table
+from viewtide.storage.results import write_table
+from viewtide.storage.scratch import Materialized, scratch_paths
 
 # The waiting times, in seconds, that are compared by default.
 CANDIDATE_DELAYS_S = (0, 5, 30, 60, 300, 600, 1800, 3600)
@@ -39,7 +39,8 @@ _SLOTS_PER_STRETCH = 64
 def clocked_views(feed: DataFrame, windows: Windows = SLIDING_HOUR) -> DataFrame:
     """The feed's views with their span and ``clock_s``, the event time when each arrived.
 
-    The clock is the greatest ``ts_s`` of all rows that arrived earlier, views or not.
+    The clock is the greatest ``ts_s`` of all rows that arrived earlier, views or not. The feed is
+    read once, and the passes that find the clock work on a copy of four numbers per row.
     """
     rows = feed.where(F.col("ts_s").isNotNull()).select(
         F.unix_micros("arrival_time").alias("arrival_us"),
@@ -47,7 +48,8 @@ def clocked_views(feed: DataFrame, windows: Windows = SLIDING_HOUR) -> DataFrame
         viewed_item().alias("item_id"),
         "ts_s",
     )
-    clocked = with_preceding_max(rows, "ts_s", ["arrival_us", "record_id"], "clock_s")
+    narrow, order = Materialized(rows), ["arrival_us", "record_id"]
+    clocked = with_preceding_max(narrow.rows, "ts_s", order, "clock_s", size=narrow.count)
     return with_span(clocked.where(F.col("item_id").isNotNull()), windows)
 
 

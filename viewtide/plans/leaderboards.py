@@ -27,8 +27,8 @@ from viewtide.operators.windows import (
 )
 from viewtide.plans.hot_items import TOP, rank_hot_items
 from viewtide.sources import tables
+from viewtide.storage.results import write_table
 from viewtide.storage.scratch import scratch_paths
-from viewtide.storage.table import write_table
 
 # The five-minute, hourly and daily boards, each with its number of places.
 BOARDS = {Windows(5 * MINUTE_S, MINUTE_S): 3, SLIDING_HOUR: 10, Windows(DAY_S, HOUR_S): 100}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewtide import sql
 from viewtide.catalog import query
 from viewtide.operators.actions import BUY, CART, FAVORITE, VIEW, actions, has, is_action
-from viewtide.operators.joins import lookup_join
+from viewtide.operators.joins import lookup_join, pair_join
 from viewtide.operators.ranking import top_n
 from viewtide.operators.windows import SLIDING_HOUR, Windows, window_counts
 from viewtide.plans.hot_items import rank_hot_items
@@ -83,7 +83,8 @@ def also_viewed(rankings: DataFrame, events: DataFrame, top: int = 5) -> DataFra
     Only pairs with a leader are considered, and most of those are never counted. Each leader is
     first compared with the few most viewed items, which sets a bar that its last place must reach.
     An item with fewer viewers than that in all cannot qualify, so skipping it keeps the result
-    exact while sparing the long tail, which a crawler would pair with every leader.
+    exact while sparing the long tail, which a crawler would pair with every leader. The pairs
+    that remain of such a user are spread over many tasks.
     """
     seen = Materialized(actions(events, VIEW, "user_id", "item_id").drop("ts_s").distinct()).rows
     leaders = rankings.select("item_id").distinct()
@@ -99,11 +100,11 @@ def also_viewed(rankings: DataFrame, events: DataFrame, top: int = 5) -> DataFra
         .where(F.col("rank") == top)
         .select("item_id", F.col("shared_viewers").alias("bar"))
     )
-    pairs = lookup_join(
-        lookup_join(others_seen, audiences, ["other_item_id"]),
-        lookup_join(leaders_seen, bars, ["item_id"], "left").fillna(1, "bar"),
-        ["user_id"],
-    )
+    barred = lookup_join(leaders_seen, bars, ["item_id"], "left").fillna(1, "bar")
+    lowest_bars = barred.groupBy("user_id").agg(F.min("bar").alias("lowest_bar"))
+    sized = lookup_join(others_seen, audiences, ["other_item_id"])
+    hopeful = lookup_join(sized, lowest_bars, ["user_id"]).where("viewers >= lowest_bar")
+    pairs = pair_join(Materialized(hopeful).rows, barred, "user_id", "other_item_id")
     return _most_shared(pairs.where(F.col("viewers") >= F.col("bar")), top)
 
 

@@ -13,8 +13,8 @@ from viewtide.operators.ordered import with_position
 from viewtide.operators.ranking import top_n
 from viewtide.operators.windows import SLIDING_HOUR, Windows, window_counts
 from viewtide.sources import tables
+from viewtide.storage.results import write_table
 from viewtide.storage.scratch import Materialized, scratch_paths
-from viewtide.storage.table import write_table
 
 # 2025-03-17 00:00 UTC, the default moment at which popularity is scored.
 SCORING_MOMENT_S = 1_742_169_600
@@ -59,7 +59,7 @@ def decayed_popularity(
     events: DataFrame, moment_s: int = SCORING_MOMENT_S, half_life_s: int = 6 * HOUR_S
 ) -> DataFrame:
     """Per item, its views before ``moment_s`` and a ``score`` in which each fades with age."""
-    age_s = moment_s - F.col("ts_s")
+    age_s = moment_s - F.col("ts_s").cast("double")
     weight = F.pow(F.lit(0.5), age_s / half_life_s)
     return (
         item_views(events)
@@ -92,12 +92,14 @@ BEHAVIOR_FILTER_SQL = "FROM user_behavior WHERE behavior = 'pv'"
 
 @query
 def keyed_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's views over the whole archive."""
-    views = item_views(tables.user_behavior(spark, data_dir))
+    """Each item's views over the whole archive, with or without a time."""
+    views = behavior_filter(spark, data_dir).where(F.col("item_id").isNotNull())
     return views.groupBy("item_id").agg(F.count("*").alias("view_count"))
 
 
-KEYED_COUNT_SQL = f"SELECT item_id, count(*) AS view_count FROM {sql.views()} GROUP BY ALL"
+KEYED_COUNT_SQL = f"""
+    SELECT item_id, count(*) AS view_count {BEHAVIOR_FILTER_SQL} AND item_id IS NOT NULL
+    GROUP BY ALL"""
 
 
 @query
@@ -161,8 +163,10 @@ def item_peak_window(spark: SparkSession, data_dir: str) -> DataFrame:
 _PEAKS = sql.top(f"({SLIDING_WINDOW_COUNT_SQL})", "view_count DESC, window_end_ms", "item_id", 1)
 ITEM_PEAK_WINDOW_SQL = f"""
     SELECT item_id, window_end_ms, peak.view_count AS peak_view_count,
-           total.view_count AS total_views, peak.view_count / total.view_count AS peak_share
-    FROM {_PEAKS} peak JOIN ({KEYED_COUNT_SQL}) total USING (item_id)"""
+           total_views, peak.view_count / total_views AS peak_share
+    FROM {_PEAKS} peak
+    JOIN (SELECT item_id, count(*) AS total_views FROM {sql.views()} GROUP BY ALL)
+    USING (item_id)"""
 
 
 @query

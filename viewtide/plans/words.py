@@ -13,8 +13,8 @@ from viewtide.functions.time import MINUTE_S
 from viewtide.operators.ranking import top_n
 from viewtide.operators.windows import Windows
 from viewtide.sources import tables
+from viewtide.storage.results import write_table
 from viewtide.storage.scratch import scratch_paths
-from viewtide.storage.table import write_table
 
 WORD_WINDOW_S = 5
 

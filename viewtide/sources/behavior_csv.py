@@ -10,9 +10,14 @@ blank lines, and ignores errors in the columns that a query does not select.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtide.session import cached, shuffle_partitions
+
 # The fields of a line in file order, with their types.
 FIELDS = {
     "user_id": "bigint",
@@ -54,7 +59,42 @@ def valid_records(lines: DataFrame, strict: bool = False) -> DataFrame:
     return parse_lines(lines, strict).where("is_valid").select(*FIELDS)
 
 
+@contextmanager
+def split_lines(
+    lines: DataFrame, usable: Column | None = None, keep: Sequence[str] = ()
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Records and rejected lines that, inside the ``with`` block, come from one read of ``lines``.
+
+    Records have the ``keep`` columns and the five fields. A line is rejected, unchanged, if it is
+    invalid or if its fields do not meet the condition ``usable``.
+    """
+    good = F.col("is_valid") if usable is None else F.col("is_valid") & usable
+    with cached(parse_lines(lines).select(*keep, *FIELDS, _rejected(lines, good))) as parsed:
+        yield _records_and_rejects(parsed)
+
+
+def split_line_stream(lines: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Records and rejects that, within one streaming query, come from one read of ``lines``.
+
+    A stream cannot be cached, but its branches can share a shuffle. Packing each row keeps Spark
+    from moving a branch's filter below that shuffle, which would make it two.
+    """
+    row = F.struct(*FIELDS, _rejected(lines, F.col("is_valid")))
+    packed = parse_lines(lines, strict).select(F.array(row).alias("packed"))
+    shared = packed.repartition(shuffle_partitions(lines.sparkSession))
+    return _records_and_rejects(shared.select(F.inline("packed")))
+
+
 def invalid_lines(lines: DataFrame) -> DataFrame:
     """The rows whose line is not valid, unchanged."""
     doubtful = lines.where(~F.col("line_text").rlike(_SURELY_VALID))
     return parse_lines(doubtful).where(~F.col("is_valid")).select(*lines.columns)
+
+
+def _rejected(lines: DataFrame, good: Column) -> Column:
+    return F.when(~good, F.struct(*lines.columns)).alias("rejected")
+
+
+def _records_and_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_good = F.col("rejected").isNull()
+    return parsed.where(is_good).drop("rejected"), parsed.where(~is_good).select("rejected.*")

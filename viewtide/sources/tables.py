@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 BEHAVIOR_SCHEMA = "user_id bigint, item_id bigint, category_id int, behavior string, ts_s bigint"
 FEED_SCHEMA = f"record_id bigint, arrival_time timestamp, collector string, {BEHAVIOR_SCHEMA}"
 CSV_LINES_SCHEMA = "line_id bigint, file_name string, line_text string"
+CORRECTIONS_SCHEMA = "correction_id bigint, line_id bigint, line_text string"
 TEXT_LINES_SCHEMA = "line_id bigint, arrival_time timestamp, line_text string"
 
 # The order in which the rows of the feed were received.
@@ -30,6 +31,11 @@ def behavior_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CSV_LINES_SCHEMA).parquet(f"{data_dir}/behavior_csv.parquet")
 
 
+def csv_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unchecked replacements for CSV lines; ``correction_id`` ascends in order of submission."""
+    return spark.read.schema(CORRECTIONS_SCHEMA).parquet(f"{data_dir}/csv_corrections.parquet")
+
+
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of a text stream with the time at which each was received."""
     return spark.read.schema(TEXT_LINES_SCHEMA).parquet(f"{data_dir}/text_lines.parquet")

@@ -44,9 +44,12 @@ def hot_items(view_rows: str) -> str:
 ARRIVAL_MS = f"({floor_to('epoch_us(arrival_time)', 1000)} // 1000)"
 ARRIVAL_S = f"({floor_to('epoch_us(arrival_time)', 1000000)} // 1000000)"
 
-CSV_LINES = r"""(
+
+def parsed_lines(table: str, columns: str) -> str:
+    """Some columns of a table of behavior CSV lines, ``is_valid`` and the five typed fields."""
+    return rf"""(
     WITH cut AS (
-        SELECT *, string_split(rtrim(line_text, chr(13)), ',') AS f FROM behavior_csv
+        SELECT *, string_split(rtrim(line_text, chr(13)), ',') AS f FROM {table}
     ), checked AS (
         SELECT *, regexp_full_match(line_text, '-?[0-9]+,-?[0-9]+,-?[0-9]+,[^,]*,-?[0-9]+\r?')
               AND try_cast(f[1] AS BIGINT) IS NOT NULL AND try_cast(f[2] AS BIGINT) IS NOT NULL
@@ -54,7 +57,7 @@ CSV_LINES = r"""(
               AS is_valid
         FROM cut
     )
-    SELECT line_id, file_name, is_valid,
+    SELECT {columns}, is_valid,
            CAST(if(is_valid, f[1], NULL) AS BIGINT) AS user_id,
            CAST(if(is_valid, f[2], NULL) AS BIGINT) AS item_id,
            CAST(if(is_valid, f[3], NULL) AS INTEGER) AS category_id,
@@ -62,6 +65,8 @@ CSV_LINES = r"""(
            CAST(if(is_valid, f[5], NULL) AS BIGINT) AS ts_s
     FROM checked)"""
 
+
+CSV_LINES = parsed_lines("behavior_csv", "line_id, file_name")
 CSV_RECORDS = f"(SELECT * EXCLUDE (line_id, file_name, is_valid) FROM {CSV_LINES} WHERE is_valid)"
 
 LINE_WORDS = r"""(

@@ -1,32 +1,25 @@
-"""Parquet result tables that can be replaced or merged into safely.
+"""Parquet tables that a stream changes exactly once per micro-batch.
 
-Overwriting a Parquet folder in place destroys the old rows before the new ones exist, and cannot
-read the folder that it rewrites. So every change here goes to a new folder, and then one small
-note, renamed into ``_versions``, names the folders that make up the table from now on. A job that
-dies halfway leaves the table as it was. A table has one writer at a time.
+Every change goes to a new folder. Then one small note, renamed into ``_versions``, names the
+folders that make up the table from now on and the batch that it has taken in. A job that dies
+halfway leaves the table as it was. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 from collections import deque
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from viewtide.storage.folders import Created, FreshFolder, Location
-from viewtide.storage.scratch import Materialized
 
 _NOTE = "version-"
 _DATA = "data"
-_PART = "part"
-_BATCH = "batch"
-# A table without a partition expression is this one partition.
-_WHOLE_TABLE = 0
 # A replaced folder stays for this many further changes, for readers that are still scanning it.
 _READER_GRACE = 10
 
@@ -48,12 +41,11 @@ class _Version:
 
 
 class Table:
-    """A result table at ``path``, optionally partitioned by an integer expression."""
+    """The table at ``path``, which consists of numbered parts."""
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._root = Location(spark, path)
-        self._partition = partition
         self._versions = self._root / "_versions"
         self._current = self._load_current()
         self._written: dict[FreshFolder, int] = {}
@@ -69,94 +61,42 @@ class Table:
         return self._current.notes
 
     @property
-    def partitions(self) -> list[int]:
+    def parts(self) -> list[int]:
         return sorted(map(int, self._current.folders))
 
     def has_applied(self, batch: Batch) -> bool:
         return batch.number <= self._current.last_batches.get(batch.stream, -1)
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of the whole table or only of some partitions."""
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of the whole table or only of some parts."""
         if not self.exists:
             raise FileNotFoundError(f"no table at {self._root.path}")
-        paths = [
-            f"{self._root.path}/{folder}"
-            for key, folder in self._current.folders.items()
-            if partitions is None or int(key) in partitions
-        ]
+        chosen = self.parts if parts is None else parts
+        paths = [f"{self._root.path}/{self._current.folders[str(part)]}" for part in chosen]
         return self._spark.read.schema(StructType.fromJson(self._current.schema)).parquet(*paths)
 
-    def plus(self, rows: DataFrame) -> DataFrame:
-        """``rows`` together with the stored rows, if there are any yet."""
-        return rows.unionByName(self.read()) if self.exists else rows
+    def plus(self, rows: DataFrame, parts: Collection[int] | None = None) -> DataFrame:
+        """``rows`` together with the stored rows of all or some parts, if there are any."""
+        chosen = self.parts if parts is None else parts
+        return rows.unionByName(self.read(chosen)) if chosen else rows
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
+    def replace(self, rows: DataFrame, batch: Batch, **notes: Any) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(rows, {}, batch, notes)
+        self.put(rows, 0, self.parts, batch, **notes)
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[int], batch: Batch | None = None
-    ) -> None:
-        """Make ``rows`` the content of ``partitions``; the files of the others are not touched."""
-        folders = self._current.folders
-        kept = {key: folder for key, folder in folders.items() if int(key) not in partitions}
-        self._commit(rows, kept, batch, self.notes)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: Batch | None = None,
-    ) -> None:
-        """Rewrite the partitions that ``changes`` fall in as ``combine(stored, changes)``.
-
-        A ``batch`` that the table has already seen is skipped, so retries are harmless.
-        """
-        if batch is not None and self.has_applied(batch):
-            return
-        partition = F.lit(_WHOLE_TABLE) if self._partition is None else self._partition
-        new = Materialized(changes, touched=F.collect_set(partition))
-        touched = set(new.totals["touched"])
-        if not self.exists:
-            self.replace(new.rows, batch)
-        elif touched:
-            self.replace_partitions(combine(self.read(touched), new.rows), touched, batch)
-        new.discard()
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
-        """Insert ``changes``, replacing all stored rows that have the same keys."""
-
-        def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return new.unionByName(stored.join(new, list(keys), "left_anti"))
-
-        self.merge(changes, newest, batch)
-
-    def unused_folders(self) -> list[str]:
-        """The data folders of replaced versions and failed runs, for whoever tidies up."""
-        unused = set(self._root.names(f"{_DATA}-")) - self._folders_in_use()
-        return sorted(f"{self._root.path}/{name}" for name in unused)
-
-    def _folders_in_use(self) -> set[str]:
-        return {path.split("/")[0] for path in self._current.folders.values()}
-
-    def _load_current(self) -> _Version:
-        numbers = [int(name.removeprefix(_NOTE)) for name in self._versions.names(_NOTE)]
-        if not numbers:
-            return _Version()
-        return _Version(**json.loads((self._versions / f"{_NOTE}{max(numbers)}").read_note()))
-
-    def _commit(
-        self, rows: DataFrame, kept: dict[str, str], batch: Batch | None, notes: dict[str, Any]
+    def put(
+        self, rows: DataFrame, part: int, dropping: Collection[int], batch: Batch, **notes: Any
     ) -> None:
+        """Store ``rows`` as ``part`` and drop some other parts. The rest are not touched."""
         folder = FreshFolder(self._root, _DATA)
-        written = self._write(rows, folder)
-        if strays := written.keys() & kept.keys():
-            raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
+        rows.write.mode("append").parquet(folder.path)
+        folders = self._current.folders
+        kept = {key: name for key, name in folders.items() if int(key) not in dropping}
         version = _Version(
             number=self._current.number + 1,
             schema=rows.schema.jsonValue(),
-            folders=kept | written,
-            last_batches=self._current.last_batches | dict([batch] if batch else []),
+            folders=kept | {str(part): folder.name},
+            last_batches=self._current.last_batches | dict([batch]),
             notes=notes,
         )
         note = self._versions / f"{_NOTE}{version.number}"
@@ -165,54 +105,24 @@ class Table:
         self._written[folder] = version.number
         self._discard_own_old_versions()
 
-    def _write(self, rows: DataFrame, folder: FreshFolder) -> dict[str, str]:
-        if self._partition is None:
-            rows.write.mode("append").parquet(folder.path)
-            return {str(_WHOLE_TABLE): folder.name}
-        # Rebalancing gathers small partitions into few files and splits large ones over tasks.
-        parted = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
-        parted.write.mode("append").partitionBy(_PART).parquet(folder.path)
-        prefix = f"{_PART}="
-        return {name.removeprefix(prefix): f"{folder.name}/{name}" for name in folder.names(prefix)}
+    def unused_folders(self) -> list[str]:
+        """The data folders of replaced versions and failed runs, for whoever tidies up."""
+        unused = set(self._root.names(f"{_DATA}-")) - set(self._current.folders.values())
+        return sorted(f"{self._root.path}/{name}" for name in unused)
+
+    def _load_current(self) -> _Version:
+        numbers = [int(name.removeprefix(_NOTE)) for name in self._versions.names(_NOTE)]
+        if not numbers:
+            return _Version()
+        return _Version(**json.loads((self._versions / f"{_NOTE}{max(numbers)}").read_note()))
 
     def _discard_own_old_versions(self) -> None:
         """Keep a long-running stream from piling up data. Earlier runs' files are left alone."""
         if len(self._written_notes) > _READER_GRACE:
             self._written_notes.popleft().discard()
-        in_use = self._folders_in_use()
         for folder, last_used in list(self._written.items()):
-            if folder.name in in_use:
+            if folder.name in self._current.folders.values():
                 self._written[folder] = self._current.number
             elif self._current.number - last_used > _READER_GRACE:
                 folder.discard()
                 del self._written[folder]
-
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``rows`` and return what it now holds."""
-    table = Table(rows.sparkSession, path)
-    table.replace(rows)
-    return table.read()
-
-
-def append_once(rows: DataFrame, output: str, batch: Batch) -> None:
-    """Add ``rows`` to a plain Parquet folder, unless that batch is already there.
-
-    The rows are computed even then, because a stream's state is only saved when they are.
-    """
-    root = Location(rows.sparkSession, output)
-    draft = FreshFolder(root, "_draft")
-    rows.write.mode("append").parquet(draft.path)
-    try:
-        draft.move_to(root / f"{_BATCH}={batch.stream}-{batch.number:08d}")
-    except FileExistsError:
-        draft.discard()
-
-
-def read_result(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read what any job wrote: a result table, or the plain Parquet folder of a stream.
-
-    ``schema`` is needed only for a plain folder that holds no file yet.
-    """
-    table = Table(spark, path)
-    return table.read() if table.exists else spark.read.load(path, "parquet", schema).drop(_BATCH)

@@ -1,9 +1,10 @@
-"""Watermarks and watermark-closed windows for clocks given in epoch seconds.
+"""Watermarks and watermark-closed windows for clocks given in 64-bit epoch seconds.
 
-Spark's watermark starts at 1970 and silently drops anything older, and logs do contain zero and
-negative times. So the watermarked column, ``stream_time``, runs 100,000 years ahead of the real
-clock. Progress reports show the right day and hour, in the year 102025 for 2025. Results carry
-real times.
+Spark's watermark is a timestamp from 1970 on, but logs hold negative times and clocks that were
+sent in microseconds or nanoseconds. So the watermarked column, ``stream_time``, only stands for the
+clock: it starts in the middle of Spark's range and takes a millisecond for each second. That is
+exact for 126 million years either way. Further out it slows down, so that a group may be released
+some hours of event time late, but never early. Keys and results always come from the real clock.
 """
 
 from __future__ import annotations
@@ -11,22 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.functions.time import DAY_S, clamp
 from viewtide.operators.windows import Windows
 
 STREAM_TIME = "stream_time"
+# Within this many seconds of 1970, each has a millisecond of stream time to itself.
+EXACT_S = 4 * 10**15
 
-_DAYS_IN_400_YEARS = 146_097
-_SHIFT_S = 250 * _DAYS_IN_400_YEARS * DAY_S
-# Clocks more than about 95,000 years off are held at this distance, where timestamps still fit.
-_RANGE_S = 3 * 10**12
-_END_OF_TIME_S = 5 * 10**12
+_SLOWDOWN_BITS = 14
+_ORIGIN_MS = 46 * 10**14
 
 
 def watermarked(
     rows: DataFrame, seconds: Column, delay_s: int = 0, end_signal: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``stream_time`` with a watermark that trails the greatest ``seconds`` by ``delay_s``.
+    """Add ``seconds`` as ``clock_s``, and a watermark that trails their greatest by ``delay_s``.
 
     A row in the stream ``end_signal`` moves the watermark past everything. Its other columns are
     null, so the keys of the state must be nullable columns.
@@ -34,22 +33,31 @@ def watermarked(
     Spark pushes filters below a watermark, where they would hide rows from the clock. So do not
     filter between here and the aggregation: set the key of a row that should not count to null.
     """
-    timed = rows.withColumn(STREAM_TIME, _shifted(clamp(seconds, _RANGE_S)))
+    timed = rows.withColumn("clock_s", seconds)
+    timed = timed.withColumn(STREAM_TIME, F.timestamp_millis(_stream_ms("clock_s")))
     if end_signal is not None:
-        end = end_signal.select(_shifted(F.lit(_END_OF_TIME_S)).alias(STREAM_TIME))
+        end = end_signal.select(F.timestamp_millis(F.lit(2 * _ORIGIN_MS)).alias(STREAM_TIME))
         timed = timed.unionByName(end, allowMissingColumns=True)
-    return timed.withWatermark(STREAM_TIME, f"{delay_s} seconds")
+    return timed.withWatermark(STREAM_TIME, f"{delay_s} milliseconds")
 
 
-def released_at(timed: DataFrame, seconds: Column) -> DataFrame:
+def released_after(timed: DataFrame, last_second: Column) -> DataFrame:
     """Point ``stream_time`` at the moment when the row's group is complete.
 
-    State keyed by ``stream_time`` is then kept until the watermark reaches ``seconds``. This is
-    what ``F.window`` does with a window's end, for deadlines that are not the end of a window.
+    State keyed by ``stream_time`` is then kept until the watermark has passed ``last_second``.
+    This is what ``F.window`` does with a window's end, for any deadline.
     """
-    moment = _shifted(clamp(seconds - 1, _RANGE_S) + 1)
-    watermark_tag = timed.schema[STREAM_TIME].metadata
-    return timed.withColumn(STREAM_TIME, moment).withMetadata(STREAM_TIME, watermark_tag)
+    return (
+        timed.withColumn("last_second", last_second)
+        .withColumn(STREAM_TIME, F.timestamp_millis(_stream_ms("last_second") + 1))
+        .withMetadata(STREAM_TIME, timed.schema[STREAM_TIME].metadata)
+        .drop("last_second")
+    )
+
+
+def gap_window(gap_s: int) -> Column:
+    """Groups the rows that are at most ``gap_s`` apart, and beyond ``EXACT_S`` possibly more."""
+    return F.session_window(STREAM_TIME, f"{gap_s * 1000 + 1} microseconds")
 
 
 def closed_counts(timed: DataFrame, key: str, windows: Windows, name: str) -> DataFrame:
@@ -57,18 +65,16 @@ def closed_counts(timed: DataFrame, key: str, windows: Windows, name: str) -> Da
 
     The watermark is shared by all tasks, so all rows of a window come out in the same micro-batch.
     """
-    size, slide, offset = (
-        f"{seconds} seconds"
-        for seconds in (windows.size_s, windows.slide_s, _SHIFT_S % windows.slide_s)
-    )
-    end_ms = F.unix_millis("window.end") - _SHIFT_S * 1000
+    seconds = F.when(F.col(key).isNotNull(), F.col("clock_s"))
+    numbers = F.explode(F.sequence(windows.first(seconds), windows.last(seconds)))
     return (
-        timed.groupBy(F.window(STREAM_TIME, size, slide, offset), key)
-        .agg(F.count(key).alias(name))
-        .where(F.col(name) > 0)
-        .select(end_ms.alias("window_end_ms"), key, name)
+        released_after(timed.withColumn("window", numbers), F.col("window") * windows.slide_s - 1)
+        .groupBy(STREAM_TIME, "window", key)
+        .agg(F.count("*").alias(name))
+        .select(windows.end_ms(F.col("window")).alias("window_end_ms"), key, name)
     )
 
 
-def _shifted(seconds: Column) -> Column:
-    return F.timestamp_seconds(seconds + _SHIFT_S)
+def _stream_ms(seconds: str) -> Column:
+    exact = f"greatest(least({seconds}, {EXACT_S}), -{EXACT_S})"
+    return F.expr(f"{_ORIGIN_MS} + {exact} + shiftright({seconds} - {exact}, {_SLOWDOWN_BITS})")

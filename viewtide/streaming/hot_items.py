@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 
 from viewtide import sql
 from viewtide.catalog import query
-from viewtide.functions.time import MINUTE_S, floor_div
-from viewtide.operators.actions import has, viewed_item, views_and_ticks
-from viewtide.operators.windows import SLIDING_HOUR, Windows, with_span
+from viewtide.functions.time import MINUTE_S
+from viewtide.operators.actions import item_views, viewed_item
+from viewtide.operators.windows import SLIDING_HOUR, Windows, last_second
 from viewtide.plans.hot_items import REPORT_COLUMNS_SQL, render_reports
 from viewtide.sources import tables
-from viewtide.sources.behavior_csv import FIELDS, invalid_lines, parse_lines, valid_records
+from viewtide.sources.behavior_csv import FIELDS, parse_lines, split_line_stream
 from viewtide.sources.replay import replay
+from viewtide.storage.results import read_result
 from viewtide.storage.scratch import scratch_paths
-from viewtide.storage.table import read_result
 from viewtide.streaming.clock import closed_counts
 from viewtide.streaming.job import StreamJob
 from viewtide.streaming.leaderboard import Ranking, leaderboard_job
+from viewtide.streaming.missed import countable_views, views_and_ticks
 from viewtide.streaming.reprocess import reprocess
 
 HOURLY_TOP = Ranking()
@@ -39,9 +40,9 @@ def merged_sources_job(
     streams: Sequence[DataFrame], output: str, checkpoint: str, ranking: Ranking = HOURLY_TOP
 ) -> StreamJob:
     """Hot items over several streams; a window closes only when all of them have passed its end."""
-    sources = [_on_event_time(events, ranking.windows) for events in streams]
     columns = ["item_id", "first_window", "last_window", "clock_s"]
-    return leaderboard_job([rows.select(*columns) for rows in sources], output, checkpoint, ranking)
+    sources = [_on_event_time(events, ranking.windows).select(*columns) for events in streams]
+    return leaderboard_job(sources, list(map(item_views, streams)), output, checkpoint, ranking)
 
 
 def report_job(
@@ -55,17 +56,20 @@ def report_job(
 
     Invalid lines are appended to ``quarantine``. Without one the job is strict and fails on them.
     """
-    source = _on_event_time(valid_records(lines, strict=quarantine is None), ranking.windows)
-    job = leaderboard_job([source], output, checkpoint, ranking, present=render_reports)
-    return job if quarantine is None else job.append(invalid_lines(lines), quarantine, "quarantine")
+    records, invalid = split_line_stream(lines, strict=quarantine is None)
+    inputs = [_on_event_time(records, ranking.windows)], [item_views(records)]
+    rejects = None if quarantine is None else (invalid, quarantine)
+    return leaderboard_job(
+        *inputs, output, checkpoint, ranking, present=render_reports, rejects=rejects
+    )
 
 
 def deduplicated_job(
     events: DataFrame, output: str, checkpoint: str, ranking: Ranking = HOURLY_TOP
 ) -> StreamJob:
     """Hot items on an at-least-once feed: rows equal in all five action fields count once."""
-    source = _on_event_time(events, ranking.windows)
-    return leaderboard_job([source], output, checkpoint, ranking, identity=list(FIELDS))
+    inputs = [_on_event_time(events, ranking.windows)], [item_views(events)]
+    return leaderboard_job(*inputs, output, checkpoint, ranking, identity=list(FIELDS))
 
 
 def arrival_time_job(
@@ -92,7 +96,8 @@ def early_results_job(
     if windows.slide_s % every_s:
         raise ValueError("the slide must be a whole number of snapshot intervals")
     snapshots, per_slide = Windows(windows.size_s, every_s), windows.slide_s // every_s
-    arrival_s, view_s = F.unix_seconds("arrival_time"), F.when(has(), F.col("ts_s"))
+    arrival_s = F.unix_seconds("arrival_time")
+    view_s = F.when(windows.can_name(F.col("ts_s")), F.col("ts_s"))
     next_snapshot = snapshots.first(arrival_s)
     first = F.greatest(next_snapshot, (windows.first(view_s) - 1) * per_slide + 1)
     last = windows.last(view_s) * per_slide
@@ -104,13 +109,12 @@ def early_results_job(
     )
 
     def with_window(rankings: DataFrame) -> DataFrame:
-        last_second = floor_div(F.col("as_of_ms"), 1000) - 1
         return rankings.withColumnRenamed("window_end_ms", "as_of_ms").select(
-            windows.first_end_ms(last_second).alias("window_end_ms"), "*"
+            windows.first_end_ms(last_second("as_of_ms")).alias("window_end_ms"), "*"
         )
 
-    per_snapshot = replace(ranking, windows=snapshots)
-    return leaderboard_job([source], output, checkpoint, per_snapshot, present=with_window)
+    inputs, per_snapshot = ([source], [item_views(feed)]), replace(ranking, windows=snapshots)
+    return leaderboard_job(*inputs, output, checkpoint, per_snapshot, present=with_window)
 
 
 def closed_counts_job(
@@ -123,13 +127,16 @@ def closed_counts_job(
     """Append every item's view count for each window as event time closes it."""
     job = StreamJob(events.sparkSession, checkpoint)
     job.pin(windows=windows)
-    timed = job.timed(views_and_ticks(events), F.col("ts_s"), delay_s)
+    timed = job.timed(countable_views(job, events, windows), F.col("ts_s"), delay_s)
     return job.append(closed_counts(timed, "item_id", windows, "view_count"), output)
 
 
 def _on_event_time(events: DataFrame, windows: Windows) -> DataFrame:
     """A leaderboard source in which views count and every timed row moves the clock."""
-    return with_span(views_and_ticks(events), windows).withColumn("clock_s", F.col("ts_s"))
+    # A row that is too far off for windows counts nowhere, but needs a span to carry its clock.
+    carrier_s = F.expr(f"greatest(least(ts_s, {windows.farthest_s}), -{windows.farthest_s})")
+    span = {"first_window": windows.first(carrier_s), "last_window": windows.last(carrier_s)}
+    return views_and_ticks(events, windows).withColumns({**span, "clock_s": F.col("ts_s")})
 
 
 _FEED_VIEWS = sql.views("behavior_feed")

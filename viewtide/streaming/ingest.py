@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from viewtide import sql
 from viewtide.catalog import query
 from viewtide.functions.time import HOUR_S, event_time, floor_to, utc_date
-from viewtide.operators.actions import item_views
+from viewtide.operators.actions import VIEW, is_action
 from viewtide.sources import tables
-from viewtide.sources.behavior_csv import invalid_lines, valid_records
+from viewtide.sources.behavior_csv import split_lines, valid_records
+from viewtide.storage.results import EVENT_DATE, append_once, declare_result
 from viewtide.storage.scratch import scratch_paths
+from viewtide.storage.table import Batch
 from viewtide.streaming.job import StreamJob
 from viewtide.streaming.reprocess import reprocess
 
-INGESTED_SCHEMA = f"{tables.BEHAVIOR_SCHEMA}, event_time timestamp, event_date date"
 _FILE_ORDER = ("file_name", "line_id")
 
 
@@ -28,14 +29,15 @@ def ingest_job(lines: DataFrame, output: str, checkpoint: str, quarantine: str)
     Invalid lines are appended unchanged to ``quarantine``, with the name of their file.
     """
     seconds = F.col("ts_s")
-    records = valid_records(lines).withColumns(
-        {"event_time": event_time(seconds), "event_date": utc_date(seconds)}
-    )
-    return (
-        StreamJob(lines.sparkSession, checkpoint)
-        .append(records, output, partition_by=["event_date"])
-        .append(invalid_lines(lines), quarantine, "quarantine")
-    )
+    times = {"event_time": event_time(seconds), EVENT_DATE: utc_date(seconds)}
+
+    def store(new_lines: DataFrame, batch: Batch) -> None:
+        with split_lines(new_lines) as (records, rejects):
+            append_once(records.withColumns(times), output, batch, seconds)
+            append_once(rejects, quarantine, batch)
+
+    declare_result(valid_records(lines).withColumns(times), output)
+    return StreamJob(lines.sparkSession, checkpoint).each_batch(lines, store)
 
 
 def append_job(
@@ -65,7 +67,6 @@ def behavior_csv_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(ingest_job, quarantine=quarantine),
         as_text=True,
         restart=True,
-        schema=INGESTED_SCHEMA,
     )
     return hourly_totals(stored)
 
@@ -99,8 +100,8 @@ TEXT_LINE_STREAM_SQL = "SELECT line_text FROM text_lines"
 @query
 def result_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's page views to a result folder as they arrive, each exactly once."""
-    build_job = partial(append_job, step=item_views)
+    build_job = partial(append_job, step=lambda feed: feed.where(is_action(VIEW)))
     return reprocess(tables.behavior_feed(spark, data_dir), tables.ARRIVAL_ORDER, build_job)
 
 
-RESULT_SINK_SQL = f"FROM {sql.views('behavior_feed')}"
+RESULT_SINK_SQL = "FROM behavior_feed WHERE behavior = 'pv'"

@@ -8,58 +8,76 @@ So a window's top N after a micro-batch is the top N of its previous top N and t
   releases a block when its last window has closed. Update mode passes on the changed rows.
 - A small table in the checkpoint holds the current top N of each open window, and the clock.
 - A window is published once, in the batch in which the clock passes its end by the delay. A view
-  that comes later still counts in those of its windows that are open.
+  that comes later still counts in those of its windows that are open, and is logged and appended
+  to a side folder with the number of windows that it missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtide.functions.time import LONG_MAX, LONG_MIN
 from viewtide.operators.ranking import leaderboard, top_n
 from viewtide.operators.windows import (
     IN_SPAN,
     SLIDING_HOUR,
     Windows,
     block_sums,
+    last_second,
     to_blocks,
     to_windows,
 )
 from viewtide.plans.hot_items import TOP
-from viewtide.storage.table import Batch, Table, append_once
-from viewtide.streaming.clock import STREAM_TIME, released_at, watermarked
+from viewtide.session import cached
+from viewtide.storage.results import append_once, declare_result
+from viewtide.storage.table import Batch, Table
+from viewtide.streaming.clock import STREAM_TIME, released_after, watermarked
 from viewtide.streaming.job import NO_IDLE_BATCHES, StreamJob
+from viewtide.streaming.missed import MISSED_VIEWS, missed_windows
 
-_BEFORE_ALL_MS, _AFTER_ALL_MS = -(2**63), 2**63 - 1
 _SLOWEST_SOURCE_DECIDES = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
 
+_log = logging.getLogger(__name__)
+_union = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
+
 
 @dataclass(frozen=True)
 class Ranking:
-    """What to publish: ``top`` items per window, once the clock is ``delay_s`` past its end."""
+    """What to publish: ``top`` items per window, once the clock is ``delay_s`` past its end.
+
+    Missed views go to the folder ``missed``, by default one inside the checkpoint.
+    """
 
     windows: Windows = SLIDING_HOUR
     top: int = TOP
     delay_s: int = 0
+    missed: str | None = None
 
 
 def leaderboard_job(
     sources: Sequence[DataFrame],
+    views: Sequence[DataFrame],
     output: str,
     checkpoint: str,
     ranking: Ranking,
     identity: Sequence[str] = (),
     present: Callable[[DataFrame], DataFrame] = lambda rankings: rankings,
+    rejects: tuple[DataFrame, str] | None = None,
 ) -> StreamJob:
     """Append each closed window's ranking, passed through ``present``, to ``output``.
 
     Each source has ``item_id``, a non-empty span of windows and ``clock_s``. A row with a null item
     only moves the clock. The slowest source's clock closes windows. Rows that are equal in the
     ``identity`` columns, if any are given, count once.
+
+    ``views`` are the sources' page views as they came, from which the missed ones are picked.
+    ``rejects`` is a further stream and its folder, stored by the same query to share its read.
     """
     windows = ranking.windows
     timed = reduce(
@@ -74,15 +92,21 @@ def leaderboard_job(
     block_end_s = (F.col("block") + windows.block_width - 1) * windows.slide_s
     clocks = [F.max(F.when(F.col("source") == n, F.col("clock_s"))) for n in range(len(sources))]
     counters = (
-        released_at(to_blocks(timed, windows), block_end_s)
+        released_after(to_blocks(timed, windows), block_end_s - 1)
         .groupBy(STREAM_TIME, "block", "item_id")
         .agg(block_sums(IN_SPAN, windows).alias("view_count"), F.array(*clocks).alias("clocks"))
         .drop(STREAM_TIME)
     )
     job = StreamJob(timed.sparkSession, checkpoint, NO_IDLE_BATCHES | _SLOWEST_SOURCE_DECIDES)
     job.pin(windows=windows, top=ranking.top, sources=len(sources))
-    publisher = _Publisher(job, output, ranking, len(sources), present)
-    return job.each_batch(counters, publisher.update, "update").on_finish(publisher.close_all)
+    sides = {"view": (_union(views), ranking.missed or job.state_path(MISSED_VIEWS))}
+    if rejects is not None:
+        sides["reject"] = rejects
+    packed = [rows.select(F.struct("*").alias(name)) for name, (rows, _) in sides.items()]
+    folders = {name: folder for name, (_, folder) in sides.items()}
+    publisher = _Publisher(job, output, folders, ranking, len(sources), present)
+    job.each_batch(_union([counters, *packed]), publisher.update, "update")
+    return job.on_finish(publisher.close_all)
 
 
 def _first_deliveries(timed: DataFrame, identity: Sequence[str], windows: Windows) -> DataFrame:
@@ -91,7 +115,7 @@ def _first_deliveries(timed: DataFrame, identity: Sequence[str], windows: Window
     Streaming deduplication does not combine rows before its shuffle. A first pass per input
     partition keeps an endlessly repeated event from landing on a single task.
     """
-    remembered = released_at(timed, F.col("last_window") * windows.slide_s)
+    remembered = released_after(timed, F.col("last_window") * windows.slide_s - 1)
     return (
         remembered.withColumn("origin", F.spark_partition_id())
         .dropDuplicates([STREAM_TIME, *identity, "origin"])
@@ -106,6 +130,7 @@ class _Publisher:
         self,
         job: StreamJob,
         output: str,
+        side_folders: Mapping[str, str],
         ranking: Ranking,
         source_count: int,
         present: Callable[[DataFrame], DataFrame],
@@ -113,19 +138,20 @@ class _Publisher:
         self._leaders = Table(job.spark, job.state_path("leaders"))
         self._stream_id = job.stream_id
         self._output = output
+        self._side_folders = side_folders
         self._ranking = ranking
         self._source_count = source_count
         self._present = present
 
-    def update(self, changed: DataFrame, batch: Batch) -> None:
-        changed.persist()
-        try:
+    def update(self, rows: DataFrame, batch: Batch) -> None:
+        with cached(self._without_timely_views(rows)) as changed:
             # Reading the clocks also runs a retried batch, which Spark needs to save its state.
-            clocks = list(changed.agg(*self._clocks()).first())
+            totals = F.array(self._clocks()), *map(F.count, self._side_folders)
+            clocks, *sizes = changed.agg(*totals).first()
             if not self._leaders.has_applied(batch):
+                for name, size in zip(self._side_folders, sizes):
+                    self._set_aside(changed, name, size, batch)
                 self._save_leaders(changed, clocks, batch)
-        finally:
-            changed.unpersist()
         notes = self._leaders.notes
         if notes["closed_ms"] > notes["published_ms"] or batch.number == 0:
             self._publish(notes["published_ms"], notes["closed_ms"], batch)
@@ -133,7 +159,22 @@ class _Publisher:
     def close_all(self) -> None:
         if self._leaders.exists:
             last_batch = Batch(f"{self._stream_id}-end", 0)
-            self._publish(self._leaders.notes["closed_ms"], _AFTER_ALL_MS, last_batch)
+            self._publish(self._leaders.notes["closed_ms"], LONG_MAX, last_batch)
+
+    def _without_timely_views(self, rows: DataFrame) -> DataFrame:
+        windows, view = self._ranking.windows, F.col("view")
+        closed = F.lit(self._leaders.notes.get("closed_ms", LONG_MIN) // (windows.slide_s * 1000))
+        counted = view.withField("missed_windows", missed_windows(view["ts_s"], closed, windows))
+        return rows.withColumn("view", counted).where("view IS NULL OR view.missed_windows > 0")
+
+    def _set_aside(self, rows: DataFrame, name: str, size: int, batch: Batch) -> None:
+        aside = rows.where(F.col(name).isNotNull()).select(f"{name}.*")
+        folder = self._side_folders[name]
+        if size:
+            append_once(aside, folder, batch, F.col("ts_s") if "ts_s" in aside.columns else None)
+            _log.warning("batch %d: %d rows set aside in %s", batch.number, size, folder)
+        elif batch.number == 0:
+            declare_result(aside, folder)
 
     def _clocks(self) -> list[Column]:
         before = self._leaders.notes.get("clocks", [None] * self._source_count)
@@ -142,10 +183,11 @@ class _Publisher:
     def _save_leaders(self, changed: DataFrame, clocks: list[int | None], batch: Batch) -> None:
         """Store the unpublished windows' leaders, and up to which end the windows have closed."""
         windows, top = self._ranking.windows, self._ranking.top
-        published_ms = closed_ms = self._leaders.notes.get("closed_ms", _BEFORE_ALL_MS)
+        published_ms = closed_ms = self._leaders.notes.get("closed_ms", LONG_MIN)
         if None not in clocks:
             closed_s = min(clocks) - self._ranking.delay_s
-            closed_ms = max(closed_ms, (closed_s - closed_s % windows.slide_s) * 1000)
+            reached_ms = (closed_s - closed_s % windows.slide_s) * 1000
+            closed_ms = min(max(closed_ms, reached_ms), LONG_MAX)
         viewed = changed.where("item_id IS NOT NULL")
         risers = leaderboard(to_windows(viewed, ["item_id"], windows, ["view_count"]), top)
         # A window has at most twice N contenders, so one shuffle serves the merge and the ranking.
@@ -161,5 +203,6 @@ class _Publisher:
         self._leaders.replace(leaders, batch, **notes)
 
     def _publish(self, after_ms: int, through_ms: int, batch: Batch) -> None:
-        due = self._leaders.read().where(F.col("window_end_ms").between(after_ms + 1, through_ms))
-        append_once(self._present(due.repartition("window_end_ms")), self._output, batch)
+        end = F.col("window_end_ms")
+        due = self._leaders.read().where((end > after_ms) & (end <= through_ms)).repartition(end)
+        append_once(self._present(due), self._output, batch, last_second("window_end_ms"))

@@ -1,46 +1,59 @@
-"""Relating the rows that a watermark has just closed to those closed shortly before."""
+"""Relating the rows that a watermark has just released to rows from shortly before."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.storage.table import Batch, Table, append_once
+from viewtide.functions.time import LONG_MIN
+from viewtide.operators.joins import lookup_join
+from viewtide.session import cached
+from viewtide.storage.increments import RecentRows
+from viewtide.storage.results import append_once, declare_result
+from viewtide.storage.table import Batch
 from viewtide.streaming.job import StreamJob
 
+_FLAGS = ("is_released", "is_due", "is_evidence")
+
 
 def publish_with_look_back(
     job: StreamJob,
-    closed: DataFrame,
+    rows: DataFrame,
     output: str,
-    time: str,
-    horizon: int,
-    results: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    horizon_s: int,
+    results: Callable[[DataFrame, DataFrame], DataFrame],
+    result_s: Column,
 ) -> StreamJob:
-    """Append ``results(recent)`` to ``output`` for each micro-batch of ``closed`` rows.
+    """For each micro-batch, append ``results(due, evidence)`` under the date of ``result_s``.
 
-    ``recent`` holds the batch's rows, marked ``is_new``, and the earlier ones whose ``time`` was
-    within ``horizon`` of the newest. It is an ordinary DataFrame, so ``results`` can use window
-    functions and joins that a stream does not allow.
+    ``rows`` have ``ts_s`` and three flags: ``is_released`` if they come from the watermark, and so
+    in time order; ``is_due`` if they now need a result; ``is_evidence`` if results up to
+    ``horizon_s`` later depend on them. ``results`` gets ordinary DataFrames, and of all the
+    evidence only what has the ``keys`` of a due row. A batch stores just its own evidence, and one
+    without due rows reads none.
     """
-    recent = Table(job.spark, job.state_path("recent"))
-
-    def with_recent(new_rows: DataFrame) -> DataFrame:
-        marked = new_rows.withColumn("is_new", F.lit(True))
-        if not recent.exists:
-            return marked
-        newest = recent.read().agg(F.max(time)).scalar()
-        kept = recent.read().where(F.col(time) >= newest - horizon)
-        return marked.unionByName(kept.withColumn("is_new", F.lit(False)))
-
-    def publish(new_rows: DataFrame, batch: Batch) -> None:
-        if recent.has_applied(batch):
-            # Spark saves the state of a retried batch only if its rows are computed again.
-            new_rows.count()
-        else:
-            recent.replace(with_recent(new_rows), batch)
-        append_once(results(recent.read()), output, batch)
-
-    return job.each_batch(closed, publish)
+    recent = RecentRows(job.spark, job.state_path("recent"), "ts_s")
+
+    def publish(new: DataFrame, batch: Batch) -> None:
+        due, evidence = (new.where(flag).drop(*_FLAGS) for flag in ("is_due", "is_evidence"))
+        with cached(new):
+            # This also runs a retried batch, which Spark needs to save its state.
+            times = (F.max(F.when(F.col(flag), F.col("ts_s"))).alias(flag) for flag in _FLAGS)
+            newest = new.agg(*times).first()
+            if recent.table.has_applied(batch):
+                return
+            if newest.is_due is not None:
+                wanted = due.select(*keys).distinct()
+                relevant = lookup_join(recent.table.plus(evidence), wanted, keys, "left_semi")
+                append_once(results(due, relevant), output, batch, result_s)
+            elif batch.number == 0:
+                declare_result(results(due, evidence.limit(0)), output)
+            expired_s = None
+            if newest.is_released is not None and newest.is_released - horizon_s >= LONG_MIN:
+                expired_s = newest.is_released - horizon_s
+            recent.add(evidence, batch, newest.is_evidence, expired_s)
+
+    return job.each_batch(rows, publish)

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide import sql
 from viewtide.catalog import query
-from viewtide.functions.time import HOUR_S
-from viewtide.operators.actions import BUY, CART, VIEW, has, is_action, keep_as_ticks
+from viewtide.functions.time import HOUR_S, LONG_MAX
+from viewtide.operators.actions import BUY, CART, VIEW, actions, has, is_action
 from viewtide.operators.joins import lookup_join
 from viewtide.operators.purchases import PAIR, with_bought, with_recent_views
 from viewtide.sources import tables
-from viewtide.streaming.clock import STREAM_TIME, released_at
+from viewtide.streaming.clock import STREAM_TIME, released_after
 from viewtide.streaming.job import StreamJob
 from viewtide.streaming.look_back import publish_with_look_back
 from viewtide.streaming.reprocess import reprocess
@@ -27,26 +27,24 @@ def view_to_buy_job(
 
     A purchase waits until event time has left its second, since views of that second count too.
     """
-    is_new_purchase = F.col("is_new") & is_action(BUY)
 
-    def link(recent: DataFrame) -> DataFrame:
-        seconds = recent.groupBy(*_SECOND).agg(
-            F.sum(F.when(is_action(VIEW), F.col("copies"))).alias("views"),
-            F.bool_or(is_new_purchase).alias("has_purchase"),
+    def link(buys: DataFrame, views: DataFrame) -> DataFrame:
+        seconds = (
+            views.unionByName(buys)
+            .groupBy(*_SECOND)
+            .agg(F.count_if(is_action(VIEW)).alias("views"), F.max(is_action(BUY)).alias("is_buy"))
         )
         history = (
             with_recent_views(seconds, within_s)
-            .where("has_purchase")
+            .where("is_buy")
             .select(*_SECOND, "view_count", "seconds_since_view")
         )
-        linked = lookup_join(recent.where(is_new_purchase), history, _SECOND)
-        return linked.select("record_id", *history.columns)
+        return lookup_join(buys, history, _SECOND).select("record_id", *history.columns)
 
     job = StreamJob(feed.sparkSession, checkpoint)
     job.pin(within_s=within_s)
-    rows = feed.withColumn("record_id", F.when(is_action(BUY), F.col("record_id")))
-    closed = _closed_actions(job, rows, (VIEW, BUY), ["record_id"], F.lit(0), delay_s)
-    return publish_with_look_back(job, closed, output, "ts_s", within_s, link)
+    rows = _with_evidence(_held(job, feed, BUY, 0, delay_s, "record_id"), feed, VIEW)
+    return publish_with_look_back(job, rows, output, PAIR, within_s, link, F.col("ts_s"))
 
 
 def abandoned_carts_job(
@@ -54,43 +52,49 @@ def abandoned_carts_job(
 ) -> StreamJob:
     """Append each cart without a purchase within ``within_s`` once event time passes its deadline.
 
-    Undecided carts wait in Spark's state store, and the watermark releases them.
+    Undecided carts wait in Spark's state store, and the watermark releases them. A purchase
+    counts however late it is, as long as its cart is undecided.
     """
 
-    def abandoned(recent: DataFrame) -> DataFrame:
-        due = recent.where(F.col("is_new") & is_action(CART)).select(*_SECOND)
-        decided = with_bought(due, recent.where(is_action(BUY)), within_s)
+    def abandoned(carts: DataFrame, buys: DataFrame) -> DataFrame:
+        decided = with_bought(carts.select(*_SECOND), buys, within_s)
         return decided.where(~F.col("bought")).select(
-            *PAIR, F.col("ts_s").alias("cart_s"), (F.col("ts_s") + within_s).alias("deadline_s")
+            *PAIR,
+            F.col("ts_s").alias("cart_s"),
+            F.try_add("ts_s", F.lit(within_s)).alias("deadline_s"),
         )
 
     job = StreamJob(events.sparkSession, checkpoint)
     job.pin(within_s=within_s)
-    hold_s = F.when(is_action(CART), within_s).otherwise(0)
-    closed = _closed_actions(job, events, (CART, BUY), [], hold_s, delay_s)
-    return publish_with_look_back(job, closed, output, "ts_s", within_s, abandoned)
-
-
-def _closed_actions(
-    job: StreamJob,
-    events: DataFrame,
-    behaviors: tuple[str, ...],
-    extra_keys: list[str],
-    hold_s: Column,
-    delay_s: int,
+    rows = _with_evidence(_held(job, events, CART, within_s, delay_s), events, BUY)
+    # A purchase can only settle carts from its own second or before.
+    return publish_with_look_back(job, rows, output, PAIR, 0, abandoned, F.col("cart_s"))
+
+
+def _held(
+    job: StreamJob, events: DataFrame, behavior: str, hold_s: int, delay_s: int, *extra_keys: str
 ) -> DataFrame:
-    """Each distinct action with its ``copies``, once event time is over ``hold_s`` past it."""
-    keys = [*PAIR, "behavior", *extra_keys]
-    rows = keep_as_ticks(events, is_action(*behaviors) & has(*PAIR), *keys)
+    """Each distinct action of ``behavior``, due once event time is over ``hold_s`` past it.
+
+    All other rows of a second come out as one row that is not due, to show how far time has come.
+    """
+    keys, wanted = [*PAIR, "behavior", *extra_keys], is_action(behavior) & has(*PAIR)
+    rows = events.where(has()).select("ts_s", *(F.when(wanted, F.col(k)).alias(k) for k in keys))
+    deadline_s = F.coalesce(F.try_add("ts_s", F.lit(hold_s)), F.lit(LONG_MAX))
     return (
-        released_at(job.timed(rows, F.col("ts_s"), delay_s), F.col("ts_s") + hold_s + 1)
+        released_after(job.timed(rows, F.col("ts_s"), delay_s), deadline_s)
         .groupBy(STREAM_TIME, "ts_s", *keys)
-        .agg(F.count("behavior").alias("copies"))
-        .where(F.col("copies") > 0)
+        .agg((F.count("behavior") > 0).alias("is_due"), F.lit(True).alias("is_released"))
         .drop(STREAM_TIME)
     )
 
 
+def _with_evidence(held: DataFrame, events: DataFrame, behavior: str) -> DataFrame:
+    """Add the actions of ``behavior``, which pass the watermark by and so are never late."""
+    evidence = actions(events, behavior, *PAIR, "behavior").withColumn("is_evidence", F.lit(True))
+    return held.unionByName(evidence, allowMissingColumns=True)
+
+
 @query
 def view_to_buy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each purchase in the feed to the buyer's views of that item in the hour before."""

@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from viewtide.sources.replay import Replay
+from viewtide.storage.results import read_result
 from viewtide.storage.scratch import scratch_paths, scratch_scope
-from viewtide.storage.table import read_result
 from viewtide.streaming.job import StreamJob
 
 # Builds a job from its input stream, output path and checkpoint path.
@@ -23,13 +23,11 @@ def reprocess(
     as_text: bool = False,
     restart: bool = False,
     leave_open: bool = False,
-    schema: str | None = None,
 ) -> DataFrame:
     """Stream ``rows`` through a job in ascending ``order`` and return all that it published.
 
     With ``restart`` the job is stopped partway and built again from its checkpoint. With
-    ``leave_open`` the input is not declared complete, so open windows stay unpublished. Give the
-    output's ``schema`` if the job may write no file at all.
+    ``leave_open`` the input is not declared complete, so open windows stay unpublished.
     """
     output, checkpoint = scratch_paths(rows.sparkSession, "output", "checkpoint")
     with scratch_scope():
@@ -43,4 +41,4 @@ def reprocess(
             job.drain()
         else:
             job.finish()
-    return read_result(rows.sparkSession, output, schema)
+    return read_result(rows.sparkSession, output)

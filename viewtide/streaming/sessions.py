@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.catalog import query
 from viewtide.functions.time import MINUTE_S
 from viewtide.operators.actions import BUY, VIEW, has, is_action
 from viewtide.sources import tables
-from viewtide.streaming.clock import STREAM_TIME
+from viewtide.streaming.clock import EXACT_S, gap_window
 from viewtide.streaming.job import StreamJob
 from viewtide.streaming.reprocess import reprocess
 
@@ -17,6 +17,8 @@ from viewtide.streaming.reprocess import reprocess
 _MERGE_BEFORE_SHUFFLE = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
 }
+_COUNTS = ("action_count", "view_count", "buy_count")
+_VISIT = ("start_s", "end_s", *_COUNTS)
 
 
 def sessions_job(
@@ -25,20 +27,40 @@ def sessions_job(
     """Append each visit's activity once its user has been idle for more than ``gap_s`` seconds."""
     job = StreamJob(events.sparkSession, checkpoint, _MERGE_BEFORE_SHUFFLE)
     job.pin(gap_s=gap_s)
-    # The extra millisecond keeps a visit open for an action that comes exactly one gap later.
-    visit = F.session_window(STREAM_TIME, f"{gap_s * 1000 + 1} milliseconds")
-    sessions = (
-        job.timed(events.where(has("user_id")), F.col("ts_s"), delay_s)
-        .groupBy(visit, "user_id")
-        .agg(
-            F.min("ts_s").alias("start_s"),
-            F.max("ts_s").alias("end_s"),
-            F.count("*").alias("action_count"),
-            F.count_if(is_action(VIEW)).alias("view_count"),
-            F.count_if(is_action(BUY)).alias("buy_count"),
-        )
+    time, events = F.col("ts_s"), events.where(has("user_id"))
+    is_exact = time.between(-EXACT_S, EXACT_S)
+    kinds = (F.lit(True), is_action(VIEW).eqNullSafe(True), is_action(BUY).eqNullSafe(True))
+    exact_time = F.when(is_exact, time)
+    counts = (F.count_if(is_exact & kind) for kind in kinds)
+    summary = _visit(F.min(exact_time), F.max(exact_time), *counts)
+    # Stream time may lump the actions of wild clocks together, so they are kept to be cut exactly.
+    wild = F.collect_list(F.when(~is_exact, _visit(time, time, *(k.cast("long") for k in kinds))))
+    groups = (
+        job.timed(events, time, delay_s)
+        .groupBy(gap_window(gap_s), "user_id")
+        .agg(F.sort_array(F.array_append(wild, summary)).alias("parts"))
     )
-    return job.append(sessions.drop("session_window"), output)
+    return job.append(groups.select("user_id", F.inline(_joined("parts", gap_s))), output)
+
+
+def _visit(*values: Column) -> Column:
+    return F.struct(*(value.alias(name) for value, name in zip(values, _VISIT, strict=True)))
+
+
+def _joined(parts: str, gap_s: int) -> Column:
+    """Join the ordered parts of visits that are at most ``gap_s`` apart."""
+
+    def add(visits: Column, part: Column) -> Column:
+        last = F.try_element_at(visits, F.lit(-1))
+        longer = _visit(last["start_s"], part["end_s"], *(last[n] + part[n] for n in _COUNTS))
+        extended = F.array_append(F.slice(visits, 1, F.size(visits) - 1), longer)
+        goes_on = F.try_subtract(part["start_s"], last["end_s"]) <= gap_s
+        return F.when(goes_on, extended).otherwise(F.array_append(visits, part))
+
+    filled = F.filter(parts, lambda part: part["action_count"] > 0)
+    fields = ", ".join(f"{name} long" for name in _VISIT)
+    none = F.array().cast(f"array<struct<{fields}>>")
+    return F.aggregate(filled, none, add)
 
 
 @query

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from viewtide import sql
 from viewtide.catalog import query
-from viewtide.operators.actions import views_and_ticks
-from viewtide.operators.windows import FIVE_MINUTES, Windows
+from viewtide.operators.windows import FIVE_MINUTES, Windows, last_second
 from viewtide.sources import tables
 from viewtide.streaming.clock import closed_counts
 from viewtide.streaming.job import StreamJob
 from viewtide.streaming.look_back import publish_with_look_back
+from viewtide.streaming.missed import countable_views
 from viewtide.streaming.reprocess import reprocess
 
 
@@ -31,24 +31,26 @@ def surge_alerts_job(
     That takes ``min_views`` views, and ``factor`` times the item's mean over the ``baseline_slots``
     slots before. Views are counted in the stream's state, so an item has one row per slot.
     """
-    baseline_ms = baseline_slots * slots.slide_s * 1000
-    before = Window.partitionBy("item_id").orderBy("slot_end_ms").rangeBetween(-baseline_ms, -1)
+    baseline_s = baseline_slots * slots.slide_s
+    before = Window.partitionBy("item_id").orderBy("ts_s").rangeBetween(-baseline_s, -1)
     views, baseline = F.col("view_count"), F.col("baseline_count")
+    slot, slot_s = ["slot_end_ms", "item_id"], last_second("slot_end_ms")
 
-    def alerts(recent: DataFrame) -> DataFrame:
+    def alerts(busy: DataFrame, recent: DataFrame) -> DataFrame:
         return (
             recent.withColumn("baseline_count", F.zeroifnull(F.sum(views).over(before)))
-            .where(F.col("is_new") & (views >= min_views))
             .where(views * baseline_slots >= baseline * factor)
-            .drop("is_new")
+            .join(busy, slot, "left_semi")
+            .drop("ts_s")
         )
 
     job = StreamJob(events.sparkSession, checkpoint)
     job.pin(slots=slots, baseline_slots=baseline_slots)
-    timed = job.timed(views_and_ticks(events), F.col("ts_s"), delay_s)
-    counts = closed_counts(timed, "item_id", slots, "view_count")
-    closed = counts.withColumnRenamed("window_end_ms", "slot_end_ms")
-    return publish_with_look_back(job, closed, output, "slot_end_ms", baseline_ms, alerts)
+    timed = job.timed(countable_views(job, events, slots), F.col("ts_s"), delay_s)
+    flags = {"is_released": F.lit(True), "is_due": views >= min_views, "is_evidence": F.lit(True)}
+    closed = closed_counts(timed, "item_id", slots, "view_count").toDF(*slot, "view_count")
+    rows = closed.withColumns({"ts_s": slot_s, **flags})
+    return publish_with_look_back(job, rows, output, ["item_id"], baseline_s, alerts, slot_s)
 
 
 @query

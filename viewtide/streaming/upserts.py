@@ -1,86 +1,72 @@
 """Stored tables that each micro-batch of the feed is merged into.
 
-The table is the state, so no row is ever too late. Each table records the last batch that it took
-in, in the same step as the rows, which makes a repeated batch change nothing.
+The table is the state, so no row is ever too late. A batch writes only the keys that it changes,
+and its number is recorded in the same step, which makes a repeated batch change nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide import sql
 from viewtide.catalog import query
-from viewtide.functions.time import HOUR_S, floor_div
 from viewtide.operators.actions import VIEW, actions, item_views
 from viewtide.operators.joins import lookup_join
 from viewtide.operators.ranking import top_n
-from viewtide.operators.windows import FIVE_MINUTES, SLIDING_HOUR, Windows, with_span
+from viewtide.operators.windows import FIVE_MINUTES, SLIDING_HOUR, Windows
 from viewtide.plans.hot_items import TOP
 from viewtide.sources import tables
-from viewtide.storage.table import Batch, Table
+from viewtide.storage.increments import Increments
+from viewtide.storage.scratch import Materialized
+from viewtide.storage.table import Batch
 from viewtide.streaming.job import StreamJob
+from viewtide.streaming.missed import countable_views
 from viewtide.streaming.reprocess import reprocess
 
+_SEED = Batch("seed", 0)
+_SUMMED = {"view_count": "sum"}
+_ENTRY = ["category_id", "item_id"]
 
-class SlotCounts:
-    """A table of views per item and slot, partitioned by hour.
 
-    A merge reads and rewrites only the hours that the new views fall in.
-    """
+class SlotCounts:
+    """A table of views per item and slot."""
 
     def __init__(self, spark: SparkSession, path: str, slots: Windows = FIVE_MINUTES) -> None:
-        hour = floor_div(F.col("slot_end_ms") - 1, HOUR_S * 1000)
-        self.table = Table(spark, path, partition=hour)
+        self._counts = Increments(spark, path, ["slot_end_ms", "item_id"], _SUMMED)
         self._slots = slots
 
     def start_from(self, events: DataFrame) -> None:
-        """Replace the table with the counts of ``events``."""
-        self.table.replace(self._count(events))
+        """Add the counts of the history before the feed. Only the first call ever has an effect."""
+        self.add(events, _SEED)
 
     def add(self, events: DataFrame, batch: Batch) -> None:
         """Add the views of one batch to the existing keys and insert the new keys."""
-
-        def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = stored.unionByName(new).groupBy("slot_end_ms", "item_id")
-            return both.agg(F.sum("view_count").alias("view_count"))
-
-        self.table.merge(self._count(events), add_up, batch)
-
-    def _count(self, events: DataFrame) -> DataFrame:
         slot = self._slots.first_end_ms(F.col("ts_s")).alias("slot_end_ms")
-        return item_views(events).groupBy(slot, "item_id").agg(F.count("*").alias("view_count"))
+        counts = item_views(events).groupBy(slot, "item_id").agg(F.count("*").alias("view_count"))
+        self._counts.add(counts, batch)
 
 
 def slot_counts_job(events: DataFrame, output: str, checkpoint: str) -> StreamJob:
     """Keep the ``SlotCounts`` table at ``output`` current."""
-    spark = events.sparkSession
-    return StreamJob(spark, checkpoint).each_batch(events, SlotCounts(spark, output).add)
+    job = StreamJob(events.sparkSession, checkpoint)
+    views = item_views(countable_views(job, events, FIVE_MINUTES))
+    return job.each_batch(views, SlotCounts(job.spark, output).add)
 
 
-def item_totals_job(
-    events: DataFrame, output: str, checkpoint: str, buckets: int = 16
-) -> StreamJob:
-    """Keep a table of each item's view total and its first and last view current.
-
-    Items are hashed into ``buckets`` partitions, and a batch rewrites those that it changes.
-    """
+def item_totals_job(events: DataFrame, output: str, checkpoint: str) -> StreamJob:
+    """Keep a table of each item's view total and its first and last view current."""
     job = StreamJob(events.sparkSession, checkpoint)
-    job.pin(buckets=buckets)
-    table = Table(job.spark, output, partition=F.pmod(F.xxhash64("item_id"), F.lit(buckets)))
-
-    def totals(rows: DataFrame, count: Column, first: str, last: str) -> DataFrame:
-        return rows.groupBy("item_id").agg(
-            F.sum(count).alias("view_count"),
-            F.min(first).alias("first_view_s"),
-            F.max(last).alias("last_view_s"),
-        )
-
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return totals(stored.unionByName(new), F.col("view_count"), "first_view_s", "last_view_s")
+    merge = _SUMMED | {"first_view_s": "min", "last_view_s": "max"}
+    totals = Increments(job.spark, output, ["item_id"], merge)
 
     def upsert(views: DataFrame, batch: Batch) -> None:
-        table.merge(totals(views, F.lit(1), "ts_s", "ts_s"), add_up, batch)
+        changes = views.groupBy("item_id").agg(
+            F.count("*").alias("view_count"),
+            F.min("ts_s").alias("first_view_s"),
+            F.max("ts_s").alias("last_view_s"),
+        )
+        totals.add(changes, batch)
 
     return job.each_batch(actions(events, VIEW, "item_id"), upsert)
 
@@ -95,58 +81,66 @@ def current_leaderboard_job(
     """Keep a serving table with each category's top items in the window of its latest view."""
     job = StreamJob(events.sparkSession, checkpoint)
     job.pin(windows=windows, top=top)
-    recent, serving = Table(job.spark, job.state_path("recent")), Table(job.spark, output)
-
-    def update(views: DataFrame, batch: Batch) -> None:
-        if not recent.has_applied(batch):
-            counted = {"view_count": F.lit(1), "changed_in": F.lit(batch.number)}
-            new = with_span(views, windows).drop("ts_s").withColumns(counted)
-            recent.replace(_in_current_windows(recent.plus(new)), batch)
-        if not serving.has_applied(batch):
-            boards = _changed_boards(recent.read(), batch.number, windows, top)
-            # Replacing all rows of a category also deletes the ranks that it no longer fills.
-            serving.upsert(boards, ["category_id"], batch)
-
-    return job.each_batch(actions(events, VIEW, "category_id", "item_id"), update)
-
-
-def _in_current_windows(counts: DataFrame) -> DataFrame:
-    """Add up the counts in each category's latest window, which can only move forward."""
-    latest = counts.groupBy("category_id").agg(F.max("first_window").alias("latest"))
-    return (
-        lookup_join(counts, latest, ["category_id"])
-        .where("last_window >= latest")
-        .groupBy("category_id", "item_id", "first_window", "last_window")
-        .agg(F.sum("view_count").alias("view_count"), F.max("changed_in").alias("changed_in"))
-    )
+    recent = Increments(job.spark, job.state_path("recent"), [*_ENTRY, "last_end_ms"], _SUMMED)
+    # A category's new rows replace all its old ones, which deletes the ranks it no longer fills.
+    serving = Increments(job.spark, output, ["category_id"])
+    time = F.col("ts_s")
 
+    def unexpired(counts: DataFrame) -> DataFrame:
+        current = serving.read().where("rank = 1").select("category_id", "window_end_ms")
+        dated = lookup_join(counts, current, ["category_id"], "left")
+        needed = dated.where("window_end_ms IS NULL OR window_end_ms <= last_end_ms")
+        return needed.select(counts.columns)
 
-def _changed_boards(current: DataFrame, batch_number: int, windows: Windows, top: int) -> DataFrame:
-    changed = (
-        current.groupBy("category_id")
-        .agg(
-            windows.end_ms(F.max("first_window")).alias("window_end_ms"),
-            F.max("changed_in").alias("changed_in"),
-        )
-        .where(F.col("changed_in") == batch_number)
+    def update(views: DataFrame, batch: Batch) -> None:
+        if serving.table.has_applied(batch):
+            return
+        new = Materialized(
+            views.groupBy(*_ENTRY, windows.end_ms(windows.last(time)).alias("last_end_ms")).agg(
+                F.count("*").alias("view_count"),
+                F.max(windows.first_end_ms(time)).alias("new_end_ms"),
+            )
+        ).rows
+        recent.add(new.drop("new_end_ms"), batch, unexpired)
+        touched = new.select(*_ENTRY, "new_end_ms", F.lit(None).cast("long").alias("window_end_ms"))
+        if serving.table.exists:
+            touched = touched.unionByName(serving.read(), allowMissingColumns=True)
+        serving.add(_changed_boards(touched, recent.table.read(), top), batch)
+
+    return job.each_batch(actions(countable_views(job, events, windows), VIEW, *_ENTRY), update)
+
+
+def _changed_boards(touched: DataFrame, counts: DataFrame, top: int) -> DataFrame:
+    """The boards of the categories with new views. ``touched`` holds those and the old leaders.
+
+    While a category's window stands still its counts only grow, so only these items can lead.
+    """
+    old_end, new_end = F.max("window_end_ms"), F.max("new_end_ms")
+    changed = touched.groupBy("category_id").agg(
+        F.greatest(old_end, new_end).alias("window_end_ms"),
+        (old_end.isNull() | (new_end > old_end)).alias("has_moved"),
     )
-    counts = current.groupBy("category_id", "item_id").agg(F.sum("view_count").alias("view_count"))
-    return (
-        top_n(counts, ["category_id"], "view_count", "item_id", top)
-        .join(changed, "category_id")
-        .select("category_id", "rank", "window_end_ms", "item_id", "view_count")
+    current = lookup_join(counts, changed.where("has_moved IS NOT NULL"), ["category_id"])
+    contenders = touched.select(*_ENTRY, F.lit(True).alias("may_lead")).distinct()
+    totals = (
+        lookup_join(current.where("window_end_ms <= last_end_ms"), contenders, _ENTRY, "left")
+        .where("has_moved OR may_lead")
+        .groupBy("category_id", "window_end_ms", "item_id")
+        .agg(F.sum("view_count").alias("view_count"))
     )
+    return top_n(totals, ["category_id"], "view_count", "item_id", top)
 
 
 @query
 def slot_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archive's five-minute view counts, then merge the feed in batch by batch."""
+    """Store the archive's five-minute view counts, then merge the feed in, across a restart."""
 
     def seeded_job(feed: DataFrame, output: str, checkpoint: str) -> StreamJob:
         SlotCounts(spark, output).start_from(tables.user_behavior(spark, data_dir))
         return slot_counts_job(feed, output, checkpoint)
 
-    return reprocess(tables.behavior_feed(spark, data_dir), tables.ARRIVAL_ORDER, seeded_job)
+    feed = tables.behavior_feed(spark, data_dir)
+    return reprocess(feed, tables.ARRIVAL_ORDER, seeded_job, restart=True)
 
 
 SLOT_COUNTS_UPSERT_SQL = f"""

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from viewtide import sql
 from viewtide.catalog import query
 from viewtide.operators.ranking import top_n
-from viewtide.operators.windows import Windows
+from viewtide.operators.windows import Windows, last_second
 from viewtide.plans.words import FORMAT_WORD_COUNT_SQL, WORD_WINDOW_S, line_words, with_rendered
 from viewtide.sources import tables
-from viewtide.storage.table import Batch, append_once
+from viewtide.storage.results import append_once
+from viewtide.storage.table import Batch
 from viewtide.streaming.clock import closed_counts, watermarked
 from viewtide.streaming.job import StreamJob
 from viewtide.streaming.reprocess import reprocess
@@ -39,7 +40,8 @@ def top_words_job(
 
     def publish(closed: DataFrame, batch: Batch) -> None:
         words = closed.where(F.col("word") != "")
-        append_once(top_n(words, ["window_end_ms"], "word_count", "word", top), output, batch)
+        leaders = top_n(words, ["window_end_ms"], "word_count", "word", top)
+        append_once(leaders, output, batch, last_second("window_end_ms"))
 
     job = StreamJob(lines.sparkSession, checkpoint)
     return job.each_batch(_closed_word_counts(job, lines, size_s, delay_s), publish)
