@@ -23,7 +23,9 @@ def slices(sizes: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     return [slice(start, end) for start, end in pairwise(cuts) if start < end]
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in runs of about ``limit`` bytes of their column ``text``."""
     for batch in batches:
         for part in slices(pc.binary_length(batch["text"]), limit):

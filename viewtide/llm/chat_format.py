@@ -46,16 +46,22 @@ class ChatTemplate:
     def __post_init__(self) -> None:
         if any(len(control) < 2 or _ESCAPE in control for control in self.control_strings):
             raise ValueError("a control string needs two characters and no backslash")
-        if not all(marker.startswith(tuple(self.control_strings)) for marker in (self.opening, self.closing)):
+        controls = tuple(self.control_strings)
+        if not (self.opening.startswith(controls) and self.closing.startswith(controls)):
             raise ValueError("opening and closing must start with a control string")
         if not self.separator or _ESCAPE in self.separator:
             raise ValueError("the separator needs a character and no backslash")
-        named = {*self.first_roles, *self.last_roles, *self.loss_roles}.union(*self.next_roles.values())
+        halves = [(s[:n], s[n:]) for s in self.control_strings for n in range(1, len(s))]
+        for marker in (self.opening, self.separator, self.closing):
+            if any(marker.endswith(head) or marker.startswith(tail) for head, tail in halves):
+                raise ValueError(f"a text beside {marker!r} could complete a control string")
+        named = {*self.first_roles, *self.last_roles, *self.loss_roles}
+        named.update(*self.next_roles.values())
         if missing := named - self.next_roles.keys():
             raise ValueError(f"next_roles lacks {sorted(missing)}")
 
     def escape(self, text: Column, also: str = "") -> Column:
-        """Put a backslash into each control string, and before itself and the character ``also``."""
+        """Put a backslash into each control string, and before backslashes and ``also``."""
         inside = [f"(?<={re.escape(s[0])})(?={re.escape(s[1:])})" for s in self.control_strings]
         places = "|".join([f"(?=[{re.escape(_ESCAPE + also)}])", *inside])
         return F.regexp_replace(text, places, re.escape(_ESCAPE))
@@ -90,8 +96,8 @@ CHAT_ML = ChatTemplate(
 def format_turns(turns: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. No row is dropped.
 
-    Gives ``conv_id``, the turn's ``position`` from 0, its ``segments`` (``text``, ``loss``), whether
-    the machine ``allowed`` it, and whether the conversation ``may_end`` with it. After a turn that
+    Gives ``conv_id``, the turn's ``position`` from 0, its ``segments`` (``text``, ``loss``), if
+    the machine ``allowed`` it, and if the conversation ``may_end`` with it. After a turn that
     is not allowed, the machine goes on from that role; nothing may follow an unknown role.
 
     A null role or text is empty. Null turns come last, equal turns are ordered by role and text,
@@ -106,7 +112,9 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFram
     ).withColumn("state", _state_after(template))
 
     order = F.struct(F.col("turn").isNull(), "turn", "role")
-    blocks = rows.groupBy("block").agg(F.count("*").alias("size"), F.max_by("state", order).alias("exit"))
+    blocks = rows.groupBy("block").agg(
+        F.count("*").alias("size"), F.max_by("state", order).alias("exit")
+    )
     by_number = Window.partitionBy("block.conv_id").orderBy(F.asc_nulls_last("block.number"))
     entries = blocks.select(
         "block",
@@ -126,7 +134,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFram
 
 
 def check_conversations(formatted: DataFrame) -> DataFrame:
-    """Per ``conv_id``: ``n_turns``, the position of its ``first_error``, and if it is ``complete``."""
+    """Per ``conv_id``: ``n_turns``, where its ``first_error`` is, and if it is ``complete``."""
     return formatted.groupBy("conv_id").agg(
         F.count("*").alias("n_turns"),
         F.min(F.when(~F.col("allowed"), F.col("position"))).alias("first_error"),

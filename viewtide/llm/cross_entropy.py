@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from operator import mul
 from typing import NamedTuple
 
 import numpy as np
@@ -35,12 +36,13 @@ MIN_WORD_SHARE = 2**-20
 _ID_BITS = 21
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _MODELS = ("target", "background")
-_BLOCKS = "doc_id array<long>, n_tokens array<long>, target array<long>, background array<long>, ids binary"
+_BLOCKS = """doc_id array<long>, n_tokens array<long>, target array<long>, background array<long>,
+    ids binary"""
 _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
 
 
 class _Models(NamedTuple):
-    """What tasks need to know of the models. ``documents`` and ``tokens`` have an entry for each."""
+    """What tasks know of the models. ``documents`` and ``tokens`` have an entry for each."""
 
     order: int
     prior: float
@@ -63,7 +65,7 @@ def score_documents(
 
     The models learn from the rows where ``target`` and ``background`` are true; the background is
     all rows by default. Losses are in bits per token, and the score is the first minus the second,
-    so lower is more like the target. ``per_token`` adds each token's difference as ``token_scores``.
+    so lower is more like the target. ``per_token`` adds the differences as ``token_scores``.
 
     Tokens are lower-cased words between whitespace, and an end mark, which is all that a null or
     empty text has. Each order is smoothed toward the one below with ``prior`` counts, and single
@@ -83,11 +85,11 @@ def score_documents(
     blocks = Materialized(
         encoded.withColumn("block", F.monotonically_increasing_id()),
         **{f"{name}_documents": _grand_total(F.col(name)) for name in _MODELS},
-        **{f"{name}_tokens": _grand_total(F.zip_with(name, "n_tokens", lambda a, b: a * b)) for name in _MODELS},
+        **{f"{name}_tokens": _grand_total(F.zip_with(name, "n_tokens", mul)) for name in _MODELS},
         tokens=_grand_total(F.col("n_tokens")),
     )
     shards = max(1, math.ceil(order * blocks.totals["tokens"] / gram_counts.KEYS_PER_SHARD))
-    sizes = ([blocks.totals[f"{name}_{unit}"] for name in _MODELS] for unit in ("documents", "tokens"))
+    sizes = ([blocks.totals[f"{m}_{unit}"] for m in _MODELS] for unit in ("documents", "tokens"))
     models = _Models(order, prior, len(vocabulary) + 2, shards, *sizes)
 
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -144,9 +146,11 @@ def _encode_blocks(
     for batch in text_slices(batches, block_bytes):
         words, sizes = _words(batch["text"])
         ids = pc.add(pc.index_in(words, vocabulary), _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
-        columns = {"doc_id": batch["doc_id"], "n_tokens": sizes + 1, **{m: batch[m] for m in _MODELS}}
-        lists = {name: list_array(offsets([len(batch)]), values) for name, values in columns.items()}
-        yield pa.record_batch({**lists, "ids": [gram_counts.pack(np.insert(ids, np.cumsum(sizes), _BOUNDARY))]})
+        columns = {"doc_id": batch["doc_id"], "n_tokens": sizes + 1}
+        columns |= {name: batch[name] for name in _MODELS}
+        lists = {name: list_array(offsets([len(batch)]), each) for name, each in columns.items()}
+        packed = gram_counts.pack(np.insert(ids, np.cumsum(sizes), _BOUNDARY))
+        yield pa.record_batch({**lists, "ids": [packed]})
 
 
 def _grams(block: dict, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,7 +187,8 @@ def _score_block(models: _Models, block: dict, answers: pa.Table) -> pa.Table:
     for name, total, documents, tokens in zip(_MODELS, totals, models.documents, models.tokens):
         member = np.array(block[name])
         scale = models.tokens[0] / tokens if all(models.tokens) else 1.0
-        chance, prior, context = 1 / models.outcomes, models.outcomes, (tokens - member * sizes)[row]
+        chance, prior = 1 / models.outcomes, models.outcomes
+        context = (tokens - member * sizes)[row]
         for gram, own in zip(grams, own_counts):
             count = total[gram] - own * member[row]
             chance = (scale * count + prior * chance) / (scale * context + prior)

@@ -28,10 +28,10 @@ NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven t
     eighty ninety hundred thousand million billion""".split()
 # Units of length, mass, volume, time, speed, money and proportion.
 UNITS = """mm cm km meter meters metre metres kilometer kilometers inch inches foot feet ft yard
-    yards mile miles mg kg gram grams kilogram kilograms ounce ounces oz pound pounds lb lbs ton tons
-    ml liter liters litre litres cup cups gallon gallons second seconds minute minutes hour hours day
-    days week weeks month months year years mph kph cent cents dollar dollars euro euros yen percent
-    degree degrees""".split()
+    yards mile miles mg kg gram grams kilogram kilograms ounce ounces oz pound pounds lb lbs ton
+    tons ml liter liters litre litres cup cups gallon gallons second seconds minute minutes hour
+    hours day days week weeks month months year years mph kph cent cents dollar dollars euro euros
+    yen percent degree degrees""".split()
 # Words that are capitalized because they open a sentence or a question, and so are no names.
 OPENERS = """a after all an and are as at before but by calculate can compute did do does each every
     find for from given he her his how if in is it its let of on she so solve suppose that the their
@@ -73,7 +73,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, overlap: Overlap = Overlap())
     index = Materialized(
         _windows(templates, [overlap.min_item_tokens, overlap.window])
         .where(F.col("width") == width)
-        .select("key", "item", "at", "width", "literal", length.alias("length"), *_contents("words", "kinds"))
+        .withColumn("length", length)
+        .select("key", "item", "at", "width", "literal", "length", *_contents("words", "kinds"))
         .where(F.col("literal") | (literals >= overlap.min_literals))
         .drop("literal")
         .distinct()
@@ -82,11 +83,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, overlap: Overlap = Overlap())
         entries=F.sum(F.octet_length(F.concat_ws("", "item_words")) / 16),
     )
     widths = sorted(index.totals["widths"]) or [overlap.window]
-    windows = _windows(_templates(docs, document_key()), widths).select("key", "doc", "at", "words")
-    hits = join_stored(windows, index, "key").select(
-        "doc", "item", "at", "item_at", "width", "length", "item_words", "kinds", *_contents("words")
-    )
-    return _consistent_alignments(hits.distinct(), overlap)
+    windows = _windows(_templates(docs, document_key()), widths)
+    hits = join_stored(windows.select("key", "doc", "at", *_contents("words")), index, "key")
+    return _consistent_alignments(hits.drop("key").distinct(), overlap)
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -151,13 +150,14 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
     """
     template = F.zip_with("kinds", "words", lambda kind, word: F.xxhash64(F.coalesce(kind, word)))
     filled = F.transform("words", lambda word: F.xxhash64(word))
-    readings = templates.select("*", F.posexplode(F.array(template, filled)).alias("form", "hashes"))
+    forms = F.posexplode(F.array(template, filled)).alias("form", "hashes")
     key = F.lit(None)
     for width in widths:
         members = (F.col("hashes")[F.col("at") + step] for step in range(width))
         key = F.when(F.col("width") == width, F.xxhash64(*members)).otherwise(key)
     return (
-        readings.withColumn("width", F.explode(F.lit(sorted(set(widths)))))
+        templates.select("*", forms)
+        .withColumn("width", F.explode(F.lit(sorted(set(widths)))))
         .withColumn("at", F.explode(indexes(F.size("hashes") - F.col("width") + 1)))
         .withColumns({"key": F.coalesce(key, F.lit(0)), "literal": F.col("form") == 1})
     )
@@ -173,6 +173,7 @@ def _consistent_alignments(hits: DataFrame, overlap: Overlap) -> DataFrame:
     slot = Window.partitionBy(*alignment, "pair.kinds", "pair.item_words")
     conflict = F.min("pair.words").over(slot) != F.max("pair.words").over(slot)
     share = F.when(F.col("length") < overlap.window, 1.0).otherwise(overlap.min_share)
+    needed = F.least(F.lit(overlap.min_tokens), share * F.col("length"))
     return (
         hits.repartition("doc", "item")
         .select(*alignment[:-1], (F.col("at") - F.col("item_at")).alias("offset"), "at", pairs)
@@ -185,6 +186,6 @@ def _consistent_alignments(hits: DataFrame, overlap: Overlap) -> DataFrame:
             F.count_distinct(F.col("at") + F.col("step")).alias("matched_tokens"),
             F.bool_or(F.col("pair.words") != F.col("pair.item_words")).alias("reparameterized"),
         )
-        .where(F.col("matched_tokens") >= F.least(F.lit(overlap.min_tokens), share * F.col("length")))
+        .where(F.col("matched_tokens") >= needed)
         .select("doc", "item.item_id", "first_token", "matched_tokens", "reparameterized")
     )

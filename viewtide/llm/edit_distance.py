@@ -59,8 +59,8 @@ def banded_distance(left: Column | str, right: Column | str, max_edits: int) ->
             lambda before, equal: advance(given["goal"], before, equal),
         )["distance"]
 
-    too_far = F.lit(max_edits + 1)
-    return F.when(F.abs(surplus) <= max_edits, F.least(let(inputs, sweep), too_far)).otherwise(too_far)
+    in_band = F.abs(surplus) <= max_edits
+    return F.least(F.when(in_band, let(inputs, sweep)), F.lit(max_edits + 1))
 
 
 def gram_parities(chars: Column, size: int) -> Column:

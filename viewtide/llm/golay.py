@@ -39,8 +39,8 @@ TABLES = [
 
 
 def nearby_codewords(word: Column) -> Column:
-    """The indices of the codewords that a word and its one-bit neighbors decode to, its own first."""
-    checks = ([n for n in range(_LENGTH) if _syndrome(1 << n) >> check & 1] for check in range(_CHECK_BITS))
+    """The codeword indices that a word and its one-bit neighbors decode to, its own first."""
+    checks = ([n for n in range(_LENGTH) if _syndrome(1 << n) >> c & 1] for c in range(_CHECK_BITS))
     parities = (F.bit_count(word.bitwiseAND(_mask(bits))) % 2 for bits in checks)
     syndrome = sum(F.shiftleft(parity, check) for check, parity in enumerate(parities))
     corrections = _constant(_index_corrections(), "array<array<long>>")[syndrome]
@@ -92,7 +92,7 @@ def _index_corrections() -> list[list[int]]:
     errors = {_syndrome(error): error for error in _ball(_LENGTH, 3)}
     steps = [(step, _syndrome(step)) for step in _ball(_LENGTH, 1)]
     return [
-        list(dict.fromkeys((step ^ errors[syndrome ^ moved]) >> _CHECK_BITS for step, moved in steps))
+        [*dict.fromkeys((step ^ errors[syndrome ^ moved]) >> _CHECK_BITS for step, moved in steps)]
         for syndrome in range(2**_CHECK_BITS)
     ]
 
@@ -117,7 +117,8 @@ def _keys(fingerprints: DataFrame) -> DataFrame:
         .withColumn("codewords", nearby_codewords(F.col("word")))
         .withColumn("codeword", F.explode_outer("codewords"))
         .where(F.col("codeword") >= own)
-        .select(value, F.xxhash64("table", "exact", "codeword").alias("key"), (F.col("codeword") == own).alias("home"))
+        .withColumn("home", F.col("codeword") == own)
+        .select(value, F.xxhash64("table", "exact", "codeword").alias("key"), "home")
     )
 
 

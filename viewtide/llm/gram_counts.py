@@ -47,8 +47,9 @@ def answer(messages: DataFrame, models: int) -> DataFrame:
     """Replace the counts in each message with their sums over all blocks."""
 
     def add_up(shard: pa.Table) -> pa.Table:
-        parts = [unpack(payload).reshape(1 + models, -1) for payload in shard["payload"].to_pylist()]
-        _, key = np.unique(np.concatenate([np.cumsum(part[0]) for part in parts]), return_inverse=True)
+        parts = [unpack(each).reshape(1 + models, -1) for each in shard["payload"].to_pylist()]
+        keys = np.concatenate([np.cumsum(part[0]) for part in parts])
+        _, key = np.unique(keys, return_inverse=True)
         counts = np.hstack([part[1:] for part in parts])
         totals = np.stack([np.bincount(key, row).astype(np.int64)[key] for row in counts])
         answers = np.hsplit(totals, offsets([part.shape[1] for part in parts])[1:-1])
@@ -61,7 +62,8 @@ def totals(keys: np.ndarray, answers: pa.Table, shards: int, models: int) -> np.
     """A row of corpus-wide counts per model for a block's ``keys``, from the answers to it."""
     payloads = answers.sort_by("shard")["payload"].to_pylist()
     counts = np.empty((models, len(keys)), np.int64)
-    counts[:, _by_shard(keys, shards)[0]] = np.hstack([unpack(p).reshape(models, -1) for p in payloads])
+    order, _ = _by_shard(keys, shards)
+    counts[:, order] = np.hstack([unpack(payload).reshape(models, -1) for payload in payloads])
     return counts
 
 

@@ -7,6 +7,7 @@ language costs a penalty. Labeling is one pass over the texts, without a shuffle
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
@@ -19,7 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.llm import tables
-from viewtide.llm.batches import SLICE_BYTES, list_array, map_texts, offsets, struct_array, text_slices
+from viewtide.llm.batches import (
+    SLICE_BYTES,
+    list_array,
+    map_texts,
+    offsets,
+    struct_array,
+    text_slices,
+)
 from viewtide.llm.scripts import SCRIPT_CODES, ScriptRanges, Words, cut_words, script_ranges
 
 UNDETERMINED = "und"
@@ -43,7 +51,7 @@ _LABELS = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "spans": p
 
 
 class LanguageModel(NamedTuple):
-    """Per language: the ``weights`` of hashed n-grams, and the scripts that it is ``written_in``."""
+    """Per language: the ``weights`` of hashed n-grams, and the scripts it is ``written_in``."""
 
     languages: list[str]
     weights: np.ndarray
@@ -61,7 +69,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 10_000) -> Lang
     sizes = rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    size_of = F.create_map(*(F.lit(value) for row in sizes for value in row)).cast("map<string,long>")
+    size_of = F.from_json(F.lit(json.dumps(dict(sizes))), "map<string, long>")
     drawn = F.pmod(F.xxhash64("text"), size_of[F.col("lang")]) < texts_per_language
     sample = rows.where(drawn).select("lang", F.make_valid_utf8("text").alias("text")).distinct()
     ranges = script_ranges()
@@ -80,7 +88,9 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 10_000) -> Lang
     return LanguageModel(languages, weights, letters >= _MIN_SCRIPT_SHARE, ranges)
 
 
-def language_of(text: Column | str, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> Column:
+def language_of(
+    text: Column | str, model: LanguageModel, penalty: float = SWITCH_PENALTY
+) -> Column:
     """A struct of ``lang_pred``, ``score`` and ``spans`` (``start``, ``end``, ``lang``).
 
     ``lang_pred`` is the language whose spans hold most letters, the first by name in a tie. The
@@ -120,7 +130,9 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("doc_id", "held_out", "labels.*")
 
 
-def best_spans(scores: np.ndarray, counts: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def best_spans(
+    scores: np.ndarray, counts: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the language of each span on the best paths through ``scores``.
 
     ``scores`` has a row per word and a column per language, for consecutive texts of ``counts``
@@ -157,7 +169,9 @@ def _gram_buckets(words: Words) -> Iterator[np.ndarray]:
         context = np.roll(gram * (words.symbols != 0), 1)
 
 
-def _count_features(ranges: ScriptRanges, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(
+    ranges: ScriptRanges, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     totals = defaultdict(lambda: np.zeros(_BUCKETS + SCRIPT_CODES, np.int64))
     for batch in text_slices(batches):
         for lang in batch["lang"].unique().to_pylist():
@@ -167,7 +181,8 @@ def _count_features(ranges: ScriptRanges, batches: Iterator[pa.RecordBatch]) ->
                 totals[lang][:_BUCKETS] += np.bincount(buckets, minlength=_BUCKETS)
     for lang, counts in totals.items():
         seen = np.flatnonzero(counts)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "n": counts[seen]})
+        langs = pa.repeat(lang, len(seen))
+        yield pa.record_batch({"lang": langs, "feature": seen, "n": counts[seen]})
 
 
 def _word_scores(model: LanguageModel, words: Words) -> tuple[np.ndarray, np.ndarray]:

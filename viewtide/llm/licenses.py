@@ -7,7 +7,6 @@ needs no shuffle.
 
 from __future__ import annotations
 
-import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -25,7 +24,7 @@ from viewtide.llm.batches import code_points, map_texts, struct_array
 
 
 class Notice(NamedTuple):
-    """A ``phrase`` of lower-case words that names ``label``, give or take ``max_edits`` characters."""
+    """A ``phrase`` of lower-case words that names ``label``, give or take ``max_edits``."""
 
     phrase: str
     label: str
@@ -62,7 +61,7 @@ NOTICES = (
 
 # Each ASCII character as it is compared: letters in lower case, digits, and a space for the rest.
 _FOLDED = np.array(
-    [ord(char.lower() if char in string.ascii_letters + string.digits else " ") for char in map(chr, range(128))],
+    [ord(char.lower() if char.isalnum() else " ") for char in map(chr, range(128))],
     np.uint32,
 )
 _MATCH = pa.struct(
@@ -198,7 +197,9 @@ class _Scanner:
             span = origins[start - 1] - first, origins[end - 2] - first + 1
             yield *span, word, notice.phrase, notice.label, edits
 
-    def _verify(self, text: str, notice: Notice, expected: int) -> Iterator[tuple[int, int, int, Notice]]:
+    def _verify(
+        self, text: str, notice: Notice, expected: int
+    ) -> Iterator[tuple[int, int, int, Notice]]:
         """The runs of words that match ``notice`` and lie about where its seed puts them."""
         slack, patterns = notice.max_edits, self._patterns[notice]
 
@@ -209,5 +210,5 @@ class _Scanner:
         for before in spaces_near(expected - 1):
             for end in spaces_near(expected + len(notice.phrase)):
                 if patterns[-1].fullmatch(words := text[before + 1 : end]):
-                    edits = next(n for n, pattern in enumerate(patterns) if pattern.fullmatch(words))
+                    edits = next(n for n, each in enumerate(patterns) if each.fullmatch(words))
                     yield edits, before + 1, end, notice

@@ -64,7 +64,8 @@ SELECT doc_id, len(words) AS n_words,
     len(lines) - len(list_distinct(lines)) AS n_dup_lines,
     coalesce(repeats, 0) AS n_repeat_words,
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
-FROM split LEFT JOIN (SELECT id, count(DISTINCT word) AS repeats FROM covered GROUP BY id) USING (id)
+FROM split
+LEFT JOIN (SELECT id, count(DISTINCT word) AS repeats FROM covered GROUP BY id) USING (id)
 """
 
 
@@ -105,7 +106,7 @@ def judge_quality(
     guarantee: Guarantee = Guarantee(),
     rules: Mapping[str, Rule] = RULES,
 ) -> DataFrame:
-    """For each row: ``doc_id``, its base counts, ``base_failed``, ``kept`` and its ``failed_rules``.
+    """For each row: ``doc_id``, its base counts, ``base_failed``, ``kept`` and ``failed_rules``.
 
     A document is good if ``labels`` gives its id the ``quality`` 1 and never 0; null labels and
     null ids say nothing, and an id counts once. The guarantee is about good documents that pass
@@ -116,21 +117,24 @@ def judge_quality(
     stored = Materialized(text_statistics(docs, strata)).rows
     formulas, min_spreads = zip(*rules.values())
     measures = F.when(~F.col("base_failed"), F.array(*map(F.expr, formulas)))
-    measured = stored.withColumn("base_failed", F.expr(BASE_FAILED)).withColumn("measures", measures)
+    measured = stored.withColumn("base_failed", F.expr(BASE_FAILED))
+    measured = measured.withColumn("measures", measures)
 
     rated = labels.where(F.col("quality").isNotNull()).groupBy("doc_id")
     held_out = rated.agg((F.min("quality") == 1).alias("good")).where(
         F.pmod(F.xxhash64("doc_id"), F.lit(_REFERENCE_ONE_IN)) != 0
     )
-    passed = join_stored(measured.where("NOT base_failed"), Materialized(held_out), "doc_id", "left")
-    good = passed.where("good").groupBy("stratum", "doc_id").agg(F.max("measures").alias("measures"))
+    passed = measured.where("NOT base_failed")
+    passed = join_stored(passed, Materialized(held_out), "doc_id", "left")
+    one_per_id = F.max("measures").alias("measures")
+    good = passed.where("good").groupBy("stratum", "doc_id").agg(one_per_id)
     cutoffs = Materialized(calibrate(passed.where("good IS NULL"), good, min_spreads, guarantee))
 
     over = exceeds("measures", "cutoffs")
-    failed = F.array_compact(F.zip_with(over, F.lit(list(rules)), lambda fails, name: F.when(fails, name)))
+    failed = F.filter(F.lit(list(rules)), lambda _, number: over[number])
     return (
         join_stored(measured, cutoffs, "stratum", "left")
-        .withColumn("failed_rules", F.coalesce(failed, F.array()))
+        .withColumn("failed_rules", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
         .select(
             *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),

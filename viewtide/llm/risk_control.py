@@ -27,7 +27,7 @@ _STEPS = 1000
 
 @dataclass(frozen=True)
 class Guarantee:
-    """With ``confidence``, no stratum loses more than ``max_false_rejection`` of its good documents.
+    """With ``confidence``, no stratum loses over ``max_false_rejection`` of its good documents.
 
     ``fences`` are the multiples that may be chosen.
     """
@@ -80,7 +80,7 @@ def calibrate(
     )
     risk = guarantee.max_false_rejection
     level = (1 - guarantee.confidence) / max(scales.count, 1)
-    # A narrower fence rejects no fewer, so the narrowest that passes ends an unbroken run of passes.
+    # A narrower fence rejects no fewer, so the narrowest that passes ends an unbroken run.
     evidence = F.struct("fence", cutoffs.alias("cutoffs"), "n_good", "n_rejected", "p_value")
     return (
         trials.withColumn("p_value", binomial_cdf(F.col("n_rejected"), F.col("n_good"), risk))

@@ -36,16 +36,19 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     shingles = F.greatest(F.size("words") - shingle_words + 1, F.least(F.size("words"), F.lit(1)))
     shingle = F.concat_ws(" ", *(F.get("words", start + step) for step in range(shingle_words)))
     # Each sum counts two bits at once, one in either half of a long.
-    lanes = [F.sum(F.shiftright("hash", n).bitwiseAND(2**32 + 1)).alias(f"lane{n}") for n in range(32)]
-    votes = (f"2 * (shiftright(lane{n % 32}, {n // 32 * 32}) & {2**32 - 1}) > shingles" for n in range(64))
+    pairs = (F.shiftright("hash", n).bitwiseAND(2**32 + 1) for n in range(32))
+    lanes = [F.sum(pair).alias(f"lane{n}") for n, pair in enumerate(pairs)]
+    counts = (f"shiftright(lane{n % 32}, {n // 32 * 32}) & {2**32 - 1}" for n in range(64))
+    votes = (f"2 * ({count}) > shingles" for count in counts)
     bits = (F.expr(f"shiftleft(CAST({vote} AS LONG), {n})") for n, vote in enumerate(votes))
+    opens_row = start.isNull() | (start == 0)
     return (
         docs.select("doc_id", document_key(), matches(lowered, WORD).alias("words"))
         .select("doc_id", "doc.*", "words")
         .withColumn("start", F.explode_outer(indexes(shingles)))
         .withColumn("hash", F.when(start.isNotNull(), F.xxhash64(shingle)).otherwise(0))
         .groupBy("doc_id", "rank", "version")
-        .agg(F.count(start).alias("shingles"), F.count_if(F.nvl(start, F.lit(0)) == 0).alias("rows"), *lanes)
+        .agg(F.count(start).alias("shingles"), F.count_if(opens_row).alias("rows"), *lanes)
         .select(
             "doc_id",
             F.struct("rank", "version").alias("doc"),
@@ -82,13 +85,14 @@ def drop_near_duplicates(
     """
     shared = _grouped(docs, shingle_words, max_distance).where("group_size > 1")
     verdicts = Materialized(
-        shared.where("doc <> first.doc OR rows > 1").select("doc", F.expr("doc = first.doc AS leads")),
+        shared.where("doc <> first.doc OR rows > 1").selectExpr("doc", "doc = first.doc AS leads"),
         repeated_leaders=F.count_if("leads"),
     )
     found = with_findings(docs, verdicts)
     kept = found.where("leads IS NULL").select("row")
     if verdicts.totals["repeated_leaders"]:
-        once = found.where("leads").groupBy("doc").agg(F.min_by("row", F.to_json("row")).alias("row"))
+        first_row = F.min_by("row", F.to_json("row")).alias("row")
+        once = found.where("leads").groupBy("doc").agg(first_row)
         kept = kept.union(once.select("row"))
     return kept.select("row.*")
 
@@ -99,15 +103,19 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """The ``fingerprints``, each with the ``first`` document of its group and the ``group_size``."""
+    """The ``fingerprints``, each with its group's ``first`` document and ``group_size``."""
     printed = Materialized(fingerprints(docs, shingle_words)).rows
     first = F.min(F.struct("doc", "doc_id")).alias("first")
-    distinct = Materialized(printed.groupBy("fingerprint").agg(first, F.sum("rows").alias("rows"))).rows
+    distinct = printed.groupBy("fingerprint").agg(first, F.sum("rows").alias("rows"))
+    distinct = Materialized(distinct).rows
 
     links = Materialized(near_links(distinct, max_distance).distinct()).rows
     components = connected_components(links.union(links.select("target", "source")))
-    labelled = join_stored(distinct, Materialized(components.toDF("fingerprint", "group")), "fingerprint", "left")
+    labels = Materialized(components.toDF("fingerprint", "group"))
+    labelled = join_stored(distinct, labels, "fingerprint", "left")
     members = Materialized(labelled.withColumn("group", F.coalesce("group", "fingerprint"))).rows
-    groups = members.groupBy("group").agg(F.min("first").alias("first"), F.sum("rows").alias("group_size"))
-    by_fingerprint = join_stored(members.select("fingerprint", "group"), Materialized(groups), "group")
-    return join_stored(printed, Materialized(by_fingerprint), "fingerprint")
+    groups = members.groupBy("group").agg(
+        F.min("first").alias("first"), F.sum("rows").alias("group_size")
+    )
+    grouped = join_stored(members.select("fingerprint", "group"), Materialized(groups), "group")
+    return join_stored(printed, Materialized(grouped), "fingerprint")

@@ -33,7 +33,7 @@ _CHUNK = pa.struct({"start": pa.int32(), "length": pa.int32(), "digest": pa.int6
 
 @dataclass(frozen=True)
 class Chunking:
-    """Cuts are more than ``radius`` characters apart, on average twice that, and at most ``longest``."""
+    """Cuts lie about twice ``radius`` characters apart, and never more than ``longest``."""
 
     radius: int = 16
     longest: int = 120
@@ -60,7 +60,7 @@ def dedup_passages(
     """
     chunked = Materialized(docs.select(document_key(), chunks_of("text", chunking).alias("chunks")))
     repeats = later_copies(chunked.rows.select("doc", F.inline("chunks")))
-    # Along a run of adjacent chunks, the number of characters that are left before them is constant.
+    # Along a run of adjacent chunks, the number of characters left before them is constant.
     end = F.col("start") + F.col("length")
     run = end - F.sum("length").over(Window.partitionBy("doc").orderBy("start"))
     passages = (
@@ -116,7 +116,8 @@ def _chunk(chunking: Chunking, texts: pa.Array) -> pa.ListArray:
     cuts = _local_minima(ranks, chunking.radius) + 1
     text = np.searchsorted(bounds, cuts, "right") - 1
     # Near a text's ends, the neighborhood of a cut would take in the texts around it.
-    inner = (cuts - bounds[text] >= chunking.radius + _HASH_BITS) & (bounds[text + 1] - cuts > chunking.radius)
+    inner = cuts - bounds[text] >= chunking.radius + _HASH_BITS
+    inner &= bounds[text + 1] - cuts > chunking.radius
     starts = np.sort(np.concatenate([bounds[:-1], cuts[inner]]))
     ends = np.sort(np.concatenate([bounds[1:] - 1, cuts[inner]]))
 
