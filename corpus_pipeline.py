@@ -26,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier one, drop documents that this empties, recount ``n_chars``.
+    """Remove lines that repeat earlier ones, drop emptied documents and recount ``n_chars``.
 
     Null and blank texts have no lines to lose and stay.
     """
