@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm.edit_distance import banded_distance, common_prefix, gram_parities
-from viewtide.llm.expressions import bit, characters
+from viewtide.llm.expressions import bit, characters, let
 from viewtide.llm.findings import join_stored
 from viewtide.storage.scratch import Materialized
 
@@ -26,23 +26,32 @@ BUCKET_SIZE = 256
 _PARITIES = {"char_parities": 1, "pair_parities": 2}
 
 
-def segment_keys(value: Column, length: Column, max_edits: int) -> tuple[Column, Column]:
-    """The keys of a string's segments, and the other keys with which it probes.
+def segment_keys(value: Column, length: Column, max_edits: int) -> Column:
+    """The keys of a string's ``max_edits`` + 1 segments, then the others with which it probes.
 
     A string has no neighbor unless it shares a key with another, as a segment of one of the two.
     """
 
-    def key(surplus: int, segment: int, shift: int) -> Column:
-        start, width = _segment(length - surplus, F.lit(segment), max_edits)
-        return F.xxhash64(F.lit(segment), F.substring(value, start + shift + 1, width))
+    def keys(surplus: int, cuts: list[tuple[int, int, int]]) -> Column:
+        def key(width: Column, cut: Column) -> Column:
+            start = _start(length - surplus, width, cut["segment"], max_edits) + cut["shift"]
+            return F.xxhash64(cut["segment"], F.substring(value, start + 1, width))
+
+        # A loop keeps the generated code small enough for the JVM to compile.
+        chosen = _cut_array([cut for cut in cuts if cut[0] == surplus])
+        return let(
+            _width(length - surplus, max_edits),
+            lambda width: F.transform(chosen, lambda cut: key(width, cut)),
+        )
 
     own = [(0, segment, 0) for segment in range(max_edits + 1)]
-    segments = F.array(*(key(*cut) for cut in own))
-    probes = F.array(*(key(*cut) for cut in _probes(max_edits) if cut not in own))
-    return segments, F.array_except(probes.cast("array<long>"), segments)
+    others = [cut for cut in _probes(max_edits) if cut not in own]
+    return F.array_distinct(F.concat(*(keys(n, own + others) for n in range(max_edits + 1))))
 
 
-def earlier_neighbors(strings: DataFrame, max_edits: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+def earlier_neighbors(
+    strings: DataFrame, max_edits: int, bucket_size: int = BUCKET_SIZE
+) -> DataFrame:
     """Every string that is within ``max_edits`` of an earlier one, together with one such string.
 
     ``strings`` has distinct non-null ``value``s and their unique ``place`` in any sortable type.
@@ -62,7 +71,7 @@ def earlier_neighbors(strings: DataFrame, max_edits: int, bucket_size: int = BUC
     likeliest = candidates.groupBy("later").agg(F.min_by("earlier", "flips").alias("earlier"))
     tried = Materialized(_measure(likeliest, stored, max_edits)).rows
     unsettled = Materialized(
-        tried.where(F.col("edits") > max_edits).select(F.col("later").alias("id"), F.lit(True).alias("open"))
+        tried.where(F.col("edits") > max_edits).selectExpr("later AS id", "true AS open")
     )
     if unsettled.count:
         others = _candidates(join_stored(cells, unsettled, "id", "left"), max_edits)
@@ -88,28 +97,36 @@ def _probes(max_edits: int) -> list[tuple[int, int, int]]:
     ]
 
 
-def _segment(length: Column, segment: Column, max_edits: int) -> tuple[Column, Column]:
-    """The start and width of a segment in a string of ``length``.
+def _cut_array(cuts: list[tuple[int, int, int]]) -> Column:
+    structs = F.array(*(F.struct(*map(F.lit, cut)) for cut in cuts))
+    return structs.cast("array<struct<for_surplus: int, segment: int, shift: int>>")
+
+
+def _width(length: Column, max_edits: int) -> Column:
+    """The width of the segments of a string of ``length``.
 
-    Widths are rounded down to three significant bits and the last segment ends with the string, so
-    that one substring usually serves as the probe for several lengths.
+    It is rounded down to three significant bits and the last segment ends with the string, so that
+    one substring usually serves as the probe for several lengths.
     """
     even = (length / (max_edits + 1)).cast("int")
-    width = even - even % bit(F.log2(F.greatest(even, F.lit(4))) - 2).cast("int")
-    return F.when(segment < max_edits, segment * width).otherwise(length - width), width
+    return even - even % bit(F.log2(F.greatest(even, F.lit(4))) - 2).cast("int")
+
+
+def _start(length: Column, width: Column, segment: Column, max_edits: int) -> Column:
+    return F.when(segment < max_edits, segment * width).otherwise(length - width)
 
 
 def _cut(level: DataFrame, max_edits: int) -> DataFrame:
-    """Move each row into a bucket for each of its segments or probes, and cut that out of ``rest``."""
-    names = ("for_surplus", "segment", "shift")
-    cuts = [F.struct(*(F.lit(n).alias(name) for n, name in zip(cut, names))) for cut in _probes(max_edits)]
-    start, width = _segment(F.col("length"), F.col("segment"), max_edits)
-    start += F.col("shift")
+    """Move each row to a bucket for each of its segments or probes, and cut that from ``rest``."""
+    width, start = F.col("width"), F.col("start")
     bucket = F.xxhash64("bucket", "length", "segment", F.substring("rest", start + 1, width))
     return (
         level.withColumn("length", F.length("rest") - F.col("surplus"))
-        .select("*", F.inline(F.array(*cuts)))
+        .withColumn("width", _width(F.col("length"), max_edits))
+        .select("*", F.inline(_cut_array(_probes(max_edits))))
         .where("for_surplus = surplus AND (shift = 0 OR NOT indexed)")
+        .withColumn("start", _start(F.col("length"), width, F.col("segment"), max_edits))
+        .withColumn("start", start + F.col("shift"))
         .where((start >= 0) & (start + width <= F.col("length") + F.col("surplus")))
         .withColumns({"bucket": bucket, "rest": F.overlay("rest", F.lit(""), start + 1, width)})
         .select(level.columns)
@@ -151,12 +168,13 @@ def _small_buckets(strings: DataFrame, max_edits: int, bucket_size: int) -> Data
             cells = reduce(DataFrame.unionByName, finished, cells)
             return Materialized(cells.drop("rest", "surplus")).rows
         finished.append(join_stored(cells, crowded, "bucket", "left_anti"))
-        members = join_stored(cells, crowded, "bucket", "left_semi")
-        level = Materialized(_trim(members)).rows
+        members = Materialized(join_stored(cells, crowded, "bucket", "left_semi"))
+        level = Materialized(_trim(members.rows)).rows
+        members.discard()
 
 
 def _candidates(cells: DataFrame, max_edits: int) -> DataFrame:
-    """The ``later`` and ``earlier`` ids that meet in a bucket, where the later is still ``open``."""
+    """The ``later`` and ``earlier`` ids that meet in a bucket, if the later is still ``open``."""
     index, probe = cells.where("indexed").alias("a"), cells.where("NOT indexed").alias("b")
     flips = {n: F.expr(f"bit_count(a.{name} ^ b.{name})") for name, n in _PARITIES.items()}
     conditions = [

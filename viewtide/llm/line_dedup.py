@@ -47,7 +47,8 @@ def drop_repeated_lines(
     found = with_findings(docs, _removals(docs, max_edits, min_near_length))
     worded = F.size(F.filter(F.split("row.text", "\n"), lambda line: line.rlike(WORD)))
     kept = found.where(F.col("removed_lines").isNull() | (F.size("removed_lines") < worded))
-    return kept.select(F.col("row").withField("text", _remaining_text()).alias("row")).select("row.*")
+    rewritten = F.col("row").withField("text", _remaining_text())
+    return kept.select(rewritten.alias("row")).select("row.*")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,14 +69,14 @@ def _removals(docs: DataFrame, max_edits: int, min_near_length: int) -> Material
         .select("*", _digest("value"), F.length("value").alias("length"))
     )
     keys = segment_keys(F.col("value"), F.col("length"), max_edits)
-    segments, probes = (F.when(F.col("length") >= min_near_length, array) for array in keys)
-    summaries = Materialized(
-        lines.select("doc", "start", "digest", segments.alias("segments"), probes.alias("probes"))
-    )
+    keys = F.when(F.col("length") >= min_near_length, keys).alias("keys")
+    summaries = Materialized(lines.select("doc", "start", "digest", keys))
     places = summaries.rows.select("doc", "start", "digest")
 
-    suspects = join_stored(lines, _sharing_a_segment(summaries.rows), "digest", "left_semi")
-    firsts = Materialized(suspects.groupBy("value").agg(F.min(F.struct("doc", "start")).alias("place")))
+    sharing = _sharing_a_segment(summaries.rows, max_edits)
+    suspects = join_stored(lines, sharing, "digest", "left_semi")
+    first = F.min(F.struct("doc", "start")).alias("place")
+    firsts = Materialized(suspects.groupBy("value").agg(first))
     near = earlier_neighbors(firsts.rows, max_edits).select("place.*", F.lit(False).alias("exact"))
     exact = later_copies(places).select("doc", "start", F.lit(True).alias("exact"))
     by_document = exact.unionByName(near).distinct().groupBy("doc").agg(
@@ -88,14 +89,13 @@ def _removals(docs: DataFrame, max_edits: int, min_near_length: int) -> Material
     return removals
 
 
-def _sharing_a_segment(summaries: DataFrame) -> Materialized:
-    """The digests of the lines that have a segment of a different line, or whose segment one has."""
-    each = F.posexplode(F.concat("segments", "probes")).alias("number", "key")
-    keys = summaries.select("digest", F.size("segments").alias("indexed"), each)
+def _sharing_a_segment(summaries: DataFrame, max_edits: int) -> Materialized:
+    """The digests of the lines that hold a segment of a different line, or the other way round."""
+    keys = summaries.select("digest", F.posexplode("keys").alias("number", "key"))
     shared = (
         keys.groupBy("key")
         .agg(
-            F.bool_or(F.col("number") < F.col("indexed")).alias("is_segment"),
+            F.bool_or(F.col("number") <= max_edits).alias("is_segment"),
             (F.min("digest.low") != F.max("digest.low")).alias("lines_differ"),
         )
         .where("is_segment AND lines_differ")
