@@ -10,8 +10,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property
-from itertools import count, pairwise
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -22,12 +21,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from viewtide.llm import tables
-from viewtide.llm.batches import map_texts, offsets, slices, struct_array
+from viewtide.llm.batches import code_points, list_array, map_texts, offsets, slices, struct_array
 from viewtide.llm.piece_lattice import PieceLattice
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
 _PRIVATE_USE = 0xF0000
+# A lone surrogate is in no text and no piece, so reading it commits everything before it.
+_TEXT_END = chr(0xD800)
 _ENCODED = pa.struct({"ids": pa.list_(pa.int32()), "round_trip": pa.bool_()})
 
 
@@ -38,7 +39,8 @@ def encode_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     unknown id. An empty text has no ids, a null text has null ``ids``, and both have 0 tokens.
     Strings like ``<s>`` are ordinary text. The model defaults to one in ``$TOKENIZER_DIR``.
     """
-    encoded = map_texts("text", _Codec(_read_model(model_path)).encode, _ENCODED)
+    codec = _shared_codec(docs.sparkSession, model_path)
+    encoded = map_texts("text", lambda texts: codec().encode(texts), _ENCODED)
     n_tokens = F.coalesce(F.array_size("encoded.ids"), F.lit(0)).cast("long").alias("n_tokens")
     return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", n_tokens, "encoded.*")
 
@@ -49,12 +51,12 @@ def decode_ids(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     Control ids stand for nothing. Null ids, ids outside the vocabulary, the unknown id and bytes
     that are not UTF-8 become U+FFFD.
     """
-    codec = _Codec(_read_model(model_path))
+    codec = _shared_codec(encoded.sparkSession, model_path)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
-            yield from (codec.decode(ids[part]) for part in slices(pc.list_value_length(ids)))
+            yield from (codec().decode(ids[part]) for part in slices(pc.list_value_length(ids)))
 
     return encoded.select("doc_id", decode("ids").alias("text"))
 
@@ -64,21 +66,48 @@ def sentencepiece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_texts(tables.documents(spark, data_dir))
 
 
-def _read_model(path: str | None) -> bytes:
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+def _shared_codec(spark: SparkSession, path: str | None) -> Callable[[], _Codec]:
+    """Gives tasks the codec. A worker builds it once, and keeps it with the broadcast model."""
+    model = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+    shared = spark.sparkContext.broadcast({"model": model})
+
+    def codec() -> _Codec:
+        if "codec" not in shared.value:
+            shared.value["codec"] = _Codec(shared.value["model"])
+        return shared.value["codec"]
+
+    return codec
 
 
 class _Codec:
-    """Travels to the tasks as the model's bytes, and builds its tables there on first use."""
+    def __init__(self, serialized: bytes) -> None:
+        self._model = model = SentencePieceProcessor(model_proto=serialized)
+        ids, byte_ids = _piece_ids(model), _byte_ids(model)
+        packed = {piece: _pack([number]) for piece, number in ids.items()} | {_TEXT_END: b""}
+
+        def ids_of(piece: str) -> bytes:
+            return packed[piece] if piece in packed else _pack(byte_ids[b] for b in piece.encode())
 
-    def __init__(self, model: bytes) -> None:
-        self._bytes = model
+        scores = {piece: model.get_score(number) for piece, number in ids.items()}
+        self._lattice = PieceLattice(scores, _is_merge_model(model), ids_of)
+        surfaces = {number: piece.encode() for piece, number in ids.items()}
+        surfaces |= {number: bytes([byte]) for byte, number in enumerate(byte_ids)}
+        surfaces[model.unk_id()] = "\ufffd".encode()
+        self._surfaces = pa.array([surfaces.get(number, b"") for number in range(len(model))])
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
-        rows = [self._encode_text(self._normalize(text or "")) for text in texts.to_pylist()]
-        bounds = pa.array(offsets([len(row) // 4 for row in rows]), pa.int32())
+        normal = [self._normalize(text or "") for text in texts.to_pylist()]
+        points, bounds = code_points(pa.array(normal))
+        marked = points.copy()
+        marked[bounds[1:] - 1] = ord(_TEXT_END)
+        rows = pc.binary_join(list_array(bounds, self._lattice.commits(marked)), b"").to_pylist()
         values = np.frombuffer(b"".join(rows), np.int32)
-        ids = pa.ListArray.from_arrays(bounds, values, mask=texts.is_null())
+        starts = offsets([len(row) // values.itemsize for row in rows])
+        # In a model without byte fallback, one id stands for a whole run of unknown characters.
+        unknown = values == self._model.unk_id()
+        repeats = np.setdiff1d(np.flatnonzero(unknown & np.roll(unknown, 1)), starts)
+        starts = pa.array(starts - np.searchsorted(repeats, starts), pa.int32())
+        ids = pa.ListArray.from_arrays(starts, np.delete(values, repeats), mask=texts.is_null())
         return struct_array(_ENCODED, ids, pc.equal(self.decode(ids), texts).fill_null(True))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -98,22 +127,6 @@ class _Codec:
         normal = self._model.normalize(text.replace(_SPACE_MARK, stand_in))
         return normal.replace(_SPACE_MARK, " ").replace(stand_in, _SPACE_MARK)
 
-    @cached_property
-    def _model(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self._bytes)
-
-    @cached_property
-    def _encode_text(self) -> Callable[[str], bytes]:
-        return _encoder(self._model)
-
-    @cached_property
-    def _surfaces(self) -> pa.Array:
-        """The bytes that each id stands for."""
-        surfaces = {number: piece.encode() for piece, number in _piece_ids(self._model).items()}
-        surfaces |= {number: bytes([byte]) for byte, number in enumerate(_byte_ids(self._model))}
-        surfaces[self._model.unk_id()] = "�".encode()
-        return pa.array([surfaces.get(number, b"") for number in range(len(self._model))])
-
 
 def _piece_ids(model: SentencePieceProcessor) -> dict[str, int]:
     special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
@@ -134,25 +147,5 @@ def _is_merge_model(model: SentencePieceProcessor) -> bool:
         return True
 
 
-def _encoder(model: SentencePieceProcessor) -> Callable[[str], bytes]:
-    """A function from normalized text to its ids as packed 32-bit integers."""
-    ids, byte_ids, unknown = _piece_ids(model), _byte_ids(model), model.unk_id()
-    packed = {piece: _pack([number]) for piece, number in ids.items()}
-    lattice = PieceLattice(
-        {piece: model.get_score(number) for piece, number in ids.items()},
-        _is_merge_model(model),
-        lambda piece: packed.get(piece) or _pack(byte_ids[byte] for byte in piece.encode()),
-    )
-
-    def encode(text: str) -> bytes:
-        return b"".join(filter(None, lattice.commits(text)))
-
-    def encode_merging_unknowns(text: str) -> bytes:
-        steps = pairwise([None, *array("i", encode(text))])
-        return _pack(number for before, number in steps if not before == number == unknown)
-
-    return encode_merging_unknowns if unknown in byte_ids else encode
-
-
 def _pack(ids: Iterable[int]) -> bytes:
     return array("i", ids).tobytes()

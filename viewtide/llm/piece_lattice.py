@@ -3,21 +3,26 @@
 The search keeps a window of the positions from which a piece can still grow, which the longest
 piece bounds, and the best path to each. Whenever all those paths run through one boundary, the
 pieces before it are final and are committed. What remains depends only on the few uncommitted
-characters, so each step is computed once and then looked up.
+characters, so each step is computed once and then looked up, for many streams at a time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from functools import lru_cache
 from itertools import pairwise, takewhile
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+
 # How many steps are remembered, at about 300 bytes each, before all are forgotten.
 MAX_STEPS = 2**19
 # How far below the rarest piece a unigram model scores a character that it does not know.
 _UNKNOWN_PENALTY = 10.0
+_CHAR_BITS = _SLOT_BITS = 21
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _Path(NamedTuple):
@@ -34,15 +39,6 @@ _EMPTY = _Path("", 0.0, None, "")
 _Window = tuple[tuple[str, _Path], ...]
 
 
-class _State(dict):
-    """A ``window``, and for each character seen after it, what is committed and the next state."""
-
-    __slots__ = ("window",)
-
-    def __init__(self, window: _Window) -> None:
-        self.window = window
-
-
 class PieceLattice:
     """Cuts text into the pieces in ``scores``. A character outside them is a piece of its own.
 
@@ -61,51 +57,77 @@ class PieceLattice:
         self._unknown = min(scores.values()) - _UNKNOWN_PENALTY
         self._best_path = self._merged_path if merges else self._likeliest_path
         self._stay_apart = lru_cache(MAX_STEPS // 4)(self._merging_keeps)
-        self._states = [_State((("", _EMPTY),))]
-        self._steps = 0
-
-    def commits(self, text: Iterable[str]) -> Iterator[bytes]:
-        """After each character, and at the end, the ids that no later character can change."""
-        state = self._states[0]
-        for char in text:
-            ids, state = state.get(char) or self._step(state, char)
-            yield ids
-        yield from map(self._ids_of, _pieces(state.window[-1][1]))
-
-    def _step(self, state: _State, char: str) -> tuple[bytes, _State]:
-        if self._steps >= MAX_STEPS:
+        pairs = [ord(a) << _CHAR_BITS | ord(b) for piece in scores for a, b in pairwise(piece)]
+        self._may_join = np.zeros(2**_SLOT_BITS, bool)
+        self._may_join[_slots(np.array(pairs, np.int64))] = True
+        self._forget()
+
+    def commits(self, points: np.ndarray) -> pa.BinaryArray:
+        """For each code point of a text, the ids that are committed when it is read.
+
+        All paths meet between two characters that no piece holds side by side. So a new stream can
+        start at each such place, and all streams advance together until they reach the next one.
+        """
+        if len(self._steps) > MAX_STEPS:
             self._forget()
-        tails = [(tail + char, path) for tail, path in state.window]
-        best = self._best_path(tails)
-        window = [(self._growing[tail], path) for tail, path in tails if tail in self._growing]
-        if all(path.first == best.first for _, path in window):
-            state[char] = self._commit(best, [path for _, path in window])
-        else:
-            self._states.append(_State((*window, ("", best))))
-            state[char] = b"", self._states[-1]
-        self._steps += 1
-        return state[char]
-
-    def _commit(self, best: _Path, others: list[_Path]) -> tuple[bytes, _State]:
+        points = points.astype(np.int64)
+        apart = ~self._may_join[_slots(points[:-1] << _CHAR_BITS | points[1:])]
+        at, last = np.flatnonzero(np.append(True, apart)), np.append(apart, True)
+        stop = np.minimum(np.flatnonzero(last) + 1, len(points) - 1)
+        state, output = np.zeros_like(at), np.zeros_like(points)
+        while len(at):
+            output[at], state = self._look_up(state << _CHAR_BITS | points[at])
+            running = np.flatnonzero(at < stop)
+            at, stop, state = at[running] + 1, stop[running], state[running]
+        return pa.array(list(self._outputs)).take(output)
+
+    def _forget(self) -> None:
+        """States number the windows seen so far, and outputs the distinct runs of committed ids."""
+        self._windows: list[_Window] = [(("", _EMPTY),)]
+        self._outputs = {b"": 0}
+        self._steps: dict[int, tuple[bytes, int]] = {}
+        self._recent = np.full((2**_SLOT_BITS, 2), -1)
+
+    def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The output and the next state for many steps, through a hashed array of recent ones."""
+        found, results = self._recent.take(_slots(keys), axis=0).T
+        if len(misses := np.flatnonzero(found != keys)):
+            missing, which = np.unique(keys[misses], return_inverse=True)
+            steps, outputs = map(self._step, missing.tolist()), self._outputs
+            new = np.array([outputs.setdefault(ids, len(outputs)) << 32 | to for ids, to in steps])
+            self._recent[_slots(missing)] = np.column_stack([missing, new])
+            results[misses] = new[which]
+        return results >> 32, results & 2**32 - 1
+
+    def _step(self, key: int) -> tuple[bytes, int]:
+        """What is committed, and the next state, when the key's state reads its character."""
+        if key not in self._steps:
+            state, point = divmod(key, 2**_CHAR_BITS)
+            tails = [(tail + chr(point), path) for tail, path in self._windows[state]]
+            best = self._best_path(tails)
+            window = [(self._growing[tail], path) for tail, path in tails if tail in self._growing]
+            if all(path.first == best.first for _, path in window):
+                self._steps[key] = self._commit(best, [path for _, path in window])
+            else:
+                self._steps[key] = b"", len(self._windows)
+                self._windows.append((*window, ("", best)))
+        return self._steps[key]
+
+    def _commit(self, best: _Path, others: list[_Path]) -> tuple[bytes, int]:
         """Emit the pieces that all paths begin with, and start afresh with the text after them."""
         pieces = _pieces(best)
         columns = zip(pieces, *map(_pieces, others))
         agreed = sum(1 for _ in takewhile(lambda column: len(set(column)) == 1, columns))
-        ids, state = list(map(self._ids_of, pieces[:agreed])), self._states[0]
+        ids, state = list(map(self._ids_of, pieces[:agreed])), 0
         for char in "".join(pieces[agreed:]):
-            more, state = state.get(char) or self._step(state, char)
+            more, state = self._step(state << _CHAR_BITS | ord(char))
             ids += [more] if more else []
         return b"".join(ids), state
 
-    def _forget(self) -> None:
-        for state in self._states:
-            state.clear()
-        del self._states[1:]
-        self._steps = 0
-
     def _likeliest_path(self, tails: list[tuple[str, _Path]]) -> _Path:
+        score = self._scores.get
         paths = (
-            _Path(tail, back.score + self._scores.get(tail, self._unknown), back, back.first or tail)
+            _Path(tail, back.score + score(tail, self._unknown), back, back.first or tail)
             for tail, back in tails
             if tail in self._scores or len(tail) == 1
         )
@@ -128,6 +150,10 @@ class PieceLattice:
         return parts[-1] == right
 
 
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (keys.view(np.uint64) * _MULTIPLIER >> 64 - _SLOT_BITS).view(np.int64)
+
+
 def _pieces(path: _Path) -> list[str]:
     pieces = []
     while path.back is not None:
