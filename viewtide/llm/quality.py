@@ -40,7 +40,7 @@ RULES = {
 # Fixed rules that no calibration overrides.
 BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 # One labelled document in this many stays out of the holdout, to help place the fences.
-_REFERENCE_ONE_IN = 10
+_POPULATION_ONE_IN = 10
 
 TEXT_STATISTICS_SQL = r"""
 WITH texts AS MATERIALIZED (
@@ -99,7 +99,7 @@ def text_statistics(docs: DataFrame, strata: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def judge_quality(
+def assess_quality(
     docs: DataFrame,
     labels: DataFrame,
     strata: Sequence[str] = ("lang",),
@@ -122,7 +122,7 @@ def judge_quality(
 
     rated = labels.where(F.col("quality").isNotNull()).groupBy("doc_id")
     held_out = rated.agg((F.min("quality") == 1).alias("good")).where(
-        F.pmod(F.xxhash64("doc_id"), F.lit(_REFERENCE_ONE_IN)) != 0
+        F.pmod(F.xxhash64("doc_id"), F.lit(_POPULATION_ONE_IN)) != 0
     )
     passed = measured.where("NOT base_failed")
     passed = join_stored(passed, Materialized(held_out), "doc_id", "left")
@@ -144,8 +144,8 @@ def judge_quality(
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document by rules that lose at most 3% of each language's good documents."""
-    return judge_quality(tables.documents(spark, data_dir), tables.labels(spark, data_dir))
+    """Assess every document by rules that lose at most 3% of each language's good documents."""
+    return assess_quality(tables.documents(spark, data_dir), tables.labels(spark, data_dir))
 
 
 def _count(character_class: str) -> Column:

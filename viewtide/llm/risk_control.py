@@ -60,15 +60,15 @@ def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
 
 
 def calibrate(
-    reference: DataFrame, holdout: DataFrame, min_spreads: Sequence[float], guarantee: Guarantee
+    population: DataFrame, holdout: DataFrame, min_spreads: Sequence[float], guarantee: Guarantee
 ) -> DataFrame:
     """The ``cutoffs`` of each ``stratum`` whose holdout can vouch for any, with the evidence.
 
     Both inputs have a non-null ``stratum`` and an array of ``measures``, where higher is worse.
-    ``holdout`` holds good documents, each once, and none of them is in ``reference``. The
+    ``holdout`` holds good documents, each once, and none of them is in ``population``. The
     interquartile range of each measure counts as at least its entry in ``min_spreads``.
     """
-    scales = Materialized(_quartiles(reference, min_spreads))
+    scales = Materialized(_quartiles(population, min_spreads))
     fence = F.explode(F.lit([float(multiple) for multiple in guarantee.fences]))
     cutoffs = F.transform("scales", lambda scale: scale["upper"] + F.col("fence") * scale["spread"])
     rejected = F.array_contains(exceeds("measures", cutoffs), True)
