@@ -5,6 +5,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ from viewtide.llm.language_id import drop_unidentified, fit_languages
 from viewtide.llm.line_dedup import drop_repeated_lines
 from viewtide.llm.piece_coding import encode_texts
 from viewtide.llm.simhash import drop_near_duplicates
+from viewtide.session import build_session
+from viewtide.storage.results import write_table
 from viewtide.storage.scratch import scratch_folder, scratch_scope
 
 
@@ -72,3 +77,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = spark.read.schema(kept.schema).parquet(folder.path), folder
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("--input", required=True, help="folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="folder of the result")
+    options = parser.parse_args(arguments)
+    write_table(run(build_session("corpus pipeline"), options.input), options.output)
+
+
+if __name__ == "__main__":
+    main()
