@@ -170,8 +170,11 @@ def test_rank_merged(spark, run, actions, tmp_path):
     assert rows(ranked) == [(172_800_000, 1, 7, 2)]
 
 
-def test_watch_feed(run, actions):
-    assert rows(run("watch-feed item-totals {stream}")) == [(7, 1, 10, 10), (8, 1, 90_000, 90_000)]
+def test_watch_feed_and_a_snapshot_of_its_table(spark, run, actions, output):
+    totals = [(7, 1, 10, 10), (8, 1, 90_000, 90_000)]
+    assert rows(run("watch-feed item-totals {stream}")) == totals
+    cli.main(["snapshot", "--input", output, "--output", f"{output}-plain"])
+    assert rows(spark.read.parquet(f"{output}-plain")) == totals
 
 
 def test_watch_feed_with_a_delay(run, actions):

@@ -246,6 +246,11 @@ def _query(spark: SparkSession, options: Options) -> None:
     write_table(named_queries()[options.name](spark, options.input), options.output)
 
 
+def _snapshot(spark: SparkSession, options: Options) -> None:
+    """Copy what a stream has published or merged so far to a compact, plain Parquet folder."""
+    write_table(read_result(spark, options.input).hint("rebalance"), options.output)
+
+
 def _show(spark: SparkSession, options: Options) -> None:
     """Print the first rows of a result, or their text form where there is one."""
     result = read_result(spark, options.path)
@@ -383,6 +388,7 @@ def _parser() -> argparse.ArgumentParser:
     add("category-history", _category_history, _paths)
 
     add("query", _query, _paths).add_argument("name", choices=named_queries(), metavar="NAME")
+    add("snapshot", _snapshot, _paths)
     command = add("show", _show)
     command.add_argument("path")
     command.add_argument("--rows", type=int, default=20)

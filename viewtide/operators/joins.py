@@ -66,14 +66,15 @@ def pair_join(rows: DataFrame, partners: DataFrame, key: str, spread_by: str) ->
     and its ``partners`` are copied to each share. Both inputs are read twice.
     """
     sizes = rows.groupBy(key).count().toDF(key, "size").join(partners.groupBy(key).count(), key)
-    needed = F.least(F.ceil(F.col("size") * F.col("count") / SHARE_PAIRS), "size")
+    tasks = shuffle_partitions(rows.sparkSession)
+    needed = F.least(F.ceil(F.col("size") * F.col("count") / SHARE_PAIRS), "size", F.lit(8 * tasks))
     heavy = Materialized(sizes.select(key, needed.alias("shares")).where("shares > 1"))
     shares = F.coalesce("shares", F.lit(1))
 
     def dealt(side: DataFrame, share: Column) -> DataFrame:
         salted = lookup_join(side, heavy, [key], "left").withColumn("share", share).drop("shares")
         # A stated number of tasks keeps Spark from merging shares whose input looks small.
-        return salted.repartition(shuffle_partitions(side.sparkSession), key, "share").hint("merge")
+        return salted.repartition(tasks, key, "share").hint("merge")
 
     spread = dealt(rows, F.pmod(F.xxhash64(spread_by), shares))
     copies = dealt(partners, F.explode(F.sequence(F.lit(0), shares - 1)))

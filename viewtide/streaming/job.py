@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from viewtide.session import shuffle_partitions, temporary_settings
 from viewtide.storage.folders import Location
@@ -18,6 +18,7 @@ from viewtide.streaming.clock import watermarked
 # Spark's extra micro-batch without input, which only lets the newest watermark take effect.
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 NO_IDLE_BATCHES = {_IDLE_BATCHES: "false"}
+_POLL_S = 5
 
 _log = logging.getLogger(__name__)
 
@@ -139,8 +140,20 @@ class StreamJob:
                     checkpoint = self.state_path(name)
                     running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
             # Waiting in turns lets the failure of any query surface while the others still run.
-            while not all([query.awaitTermination(1) for query in running]):
-                continue
+            logged, is_over = [-1] * len(running), False
+            while not is_over:
+                is_over = all([query.awaitTermination(_POLL_S) for query in running])
+                logged = list(map(_log_late_rows, running, logged))
         finally:
             for query in running:
                 query.stop()
+
+
+def _log_late_rows(query: StreamingQuery, logged_batch: int) -> int:
+    """Warn of what the watermark has turned away since a batch, and return the newest batch."""
+    for progress in query.recentProgress:
+        if progress.batchId > logged_batch and progress.numInputRows:
+            logged_batch = progress.batchId
+            if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                _log.warning("batch %d: %d updates came after their time", logged_batch, late)
+    return logged_batch
