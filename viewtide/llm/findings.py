@@ -19,17 +19,27 @@ def document_key() -> Column:
     return F.struct(rank.alias("rank"), F.xxhash64("text").alias("version")).alias("doc")
 
 
+def shuffle_join(
+    rows: DataFrame, stored: Materialized, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to stored rows that are as many as the corpus makes them.
+
+    Both sides are shuffled straight into the join, which is the shape in which adaptive execution
+    splits a hot key over many tasks.
+    """
+    return rows.join(stored.rows.hint("merge"), on, how)
+
+
 def join_stored(
     rows: DataFrame, stored: Materialized, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to stored rows, which are broadcast only if they were counted and are few.
+    """``shuffle_join``, unless the stored rows were counted and are few enough to broadcast.
 
-    Stored rows that hold arrays or texts give their further size, in rows' worth, as the total
-    ``entries``. Beyond the bound both sides are shuffled straight into the join, which is the
-    shape in which adaptive execution splits a hot key over many tasks.
+    Rows with arrays or texts give their further size, in rows' worth, as the total ``entries``.
     """
-    size = stored.count + (stored.totals.get("entries") or 0)
-    return rows.join(stored.rows.hint("broadcast" if size <= joins.BROADCAST_ROWS else "merge"), on, how)
+    if stored.count + (stored.totals.get("entries") or 0) > joins.BROADCAST_ROWS:
+        return shuffle_join(rows, stored, on, how)
+    return rows.join(F.broadcast(stored.rows), on, how)
 
 
 def with_findings(docs: DataFrame, findings: Materialized) -> DataFrame:
@@ -45,7 +55,7 @@ def later_copies(parts: DataFrame) -> DataFrame:
     """
     place = F.struct("doc", "start")
     repeated = Materialized(parts.groupBy("digest").count().where("count > 1").select("digest"))
-    copies = Materialized(join_stored(parts, repeated, "digest", "left_semi")).rows
+    copies = Materialized(shuffle_join(parts, repeated, "digest", "left_semi")).rows
     repeated.discard()
     firsts = Materialized(copies.groupBy("digest").agg(F.min(place).alias("first")))
-    return join_stored(copies, firsts, "digest").where(place > F.col("first")).drop("first")
+    return shuffle_join(copies, firsts, "digest").where(place > F.col("first")).drop("first")
