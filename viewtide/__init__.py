@@ -4,4 +4,4 @@
 ``storage`` get rows in and out. ``plans`` (batch), ``streaming`` and ``models`` hold the jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
