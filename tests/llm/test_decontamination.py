@@ -34,8 +34,10 @@ def test_a_slot_must_be_filled_the_same_way_throughout(spark):
     consistent = template.format("Cy", "Di", "Di", "Cy", "Cy", "Di")
     other_story = template.format("Cy", "Di", "Ed", "Flo", "Gus", "Hal")
     two_rewrites = f"{consistent} {template.format('Ed', 'Flo', 'Flo', 'Ed', 'Ed', 'Flo')}"
-    found = flag(spark, [consistent, other_story, two_rewrites], [(1, item)], "contaminated")
-    assert found == [True, False, True]
+    one_person = template.format(*["Cy"] * 6)
+    mostly_verbatim = template.format("Ann", "Ben", "Ben", "Ann", "Ann", "Cy")
+    texts = [consistent, two_rewrites, mostly_verbatim, other_story, one_person]
+    assert flag(spark, texts, [(1, item)], "contaminated") == [True, True, True, False, False]
 
 
 def test_case_punctuation_and_spacing_hide_nothing(spark):

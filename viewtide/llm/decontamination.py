@@ -3,8 +3,8 @@
 Items and documents are both reduced to templates, in which such values are typed placeholders.
 Windows of the templates are hash-joined, and windows that match at the same offset form an
 alignment. A rewrite of an item replaces each value in the same way throughout, so a window counts
-only if none of its slots is filled differently elsewhere in the alignment. Everything is built
-from Spark's own functions.
+only if no value that it changes is treated differently elsewhere in the alignment. Everything is
+built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from viewtide.storage.scratch import Materialized
 
 # A number with its separators, one Han character, or a run of other letters.
 _TOKEN = r"[a-zA-Z\p{L}\p{M}&&[^一-鿿]]++|[0-9]++(?:[.,][0-9]++)*+|[一-鿿]"
+_NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
 
 # English numerals.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
@@ -129,9 +130,9 @@ def _placeholder(token: Column, word: Column) -> Column:
     """The type of slot that a token fills, given its lower-case ``word``, or null for none."""
     mixed_case = (token != word) & (token != F.upper(token))
     return (
-        F.when((word < "a") | word.isin(NUMBER_WORDS), "<number>")
-        .when(word.isin(UNITS), "<unit>")
-        .when(mixed_case & ~word.isin(OPENERS), "<name>")
+        F.when((word < "a") | word.isin(NUMBER_WORDS), _NUMBER)
+        .when(word.isin(UNITS), _UNIT)
+        .when(mixed_case & ~word.isin(OPENERS), _NAME)
     )
 
 
@@ -170,8 +171,15 @@ def _contents(*arrays: str) -> list[Column]:
 def _consistent_alignments(hits: DataFrame, overlap: Overlap) -> DataFrame:
     alignment = ["doc", "item", "length", "offset"]
     pairs = F.posexplode(F.arrays_zip("kinds", "item_words", "words")).alias("step", "pair")
-    slot = Window.partitionBy(*alignment, "pair.kinds", "pair.item_words")
-    conflict = F.min("pair.words").over(slot) != F.max("pair.words").over(slot)
+    old, new = F.col("pair.item_words"), F.col("pair.words")
+
+    def varies(value: Column, given: Column) -> Column:
+        slots = Window.partitionBy(*alignment, "pair.kinds", given)
+        return F.min(value).over(slots) != F.max(value).over(slots)
+
+    # Two numbers may well become the same one, but two people may not.
+    merged = (F.col("pair.kinds") == _NAME) & varies(old, new)
+    conflict = ((old != new) & (varies(new, old) | merged)).eqNullSafe(True)
     share = F.when(F.col("length") < overlap.window, 1.0).otherwise(overlap.min_share)
     needed = F.least(F.lit(overlap.min_tokens), share * F.col("length"))
     return (
@@ -184,7 +192,7 @@ def _consistent_alignments(hits: DataFrame, overlap: Overlap) -> DataFrame:
         .agg(
             F.min("at").alias("first_token"),
             F.count_distinct(F.col("at") + F.col("step")).alias("matched_tokens"),
-            F.bool_or(F.col("pair.words") != F.col("pair.item_words")).alias("reparameterized"),
+            F.bool_or(old != new).alias("reparameterized"),
         )
         .where(F.col("matched_tokens") >= needed)
         .select("doc", "item.item_id", "first_token", "matched_tokens", "reparameterized")
