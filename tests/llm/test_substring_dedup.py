@@ -49,11 +49,15 @@ def test_a_shared_passage_stays_only_where_it_comes_first(spark, rng):
         assert text.startswith(head) and text.endswith(tail) and removed > len(passage) / 3
 
 
-def test_the_sample_corpus_against_a_set_of_seen_chunks(spark, sample_texts):
+@pytest.mark.parametrize("within", [False, True])
+def test_the_sample_corpus_against_a_set_of_seen_chunks(spark, sample_texts, within):
     docs, seen, expected = corpus(spark, [*sample_texts, *ODD_TEXTS[1:], "😀é " * 500]), set(), []
 
     def is_repeat(chunk):
-        return chunk in seen or bool(seen.add(chunk))
+        known = chunk in seen
+        if within:
+            seen.add(chunk)
+        return known
 
     for chunks in cut(docs):
         kept, spans, end = "", [], 0
@@ -65,4 +69,5 @@ def test_the_sample_corpus_against_a_set_of_seen_chunks(spark, sample_texts):
             else:
                 kept += passage
         expected.append((kept, spans))
-    assert by_id(dedup_passages(docs), "text", "removed_spans") == expected
+        seen.update(chunks)
+    assert by_id(dedup_passages(docs, within_documents=within), "text", "removed_spans") == expected

@@ -51,11 +51,12 @@ def with_findings(docs: DataFrame, findings: Materialized) -> DataFrame:
 def later_copies(parts: DataFrame) -> DataFrame:
     """The rows of ``parts`` whose ``digest`` also occurs at an earlier ``doc`` and ``start``.
 
-    Most parts are unique, so a count of bare digests first leaves only the repeated ones.
+    The earliest such place is added as ``first``. Most parts are unique, so a count of bare digests
+    leaves only the repeated ones to compare.
     """
     place = F.struct("doc", "start")
     repeated = Materialized(parts.groupBy("digest").count().where("count > 1").select("digest"))
     copies = Materialized(shuffle_join(parts, repeated, "digest", "left_semi")).rows
     repeated.discard()
     firsts = Materialized(copies.groupBy("digest").agg(F.min(place).alias("first")))
-    return shuffle_join(copies, firsts, "digest").where(place > F.col("first")).drop("first")
+    return shuffle_join(copies, firsts, "digest").where(place > F.col("first"))

@@ -49,17 +49,24 @@ def chunks_of(text: Column | str, chunking: Chunking = Chunking()) -> Column:
 
 
 def dedup_passages(
-    docs: DataFrame, min_chars: int = MIN_PASSAGE_CHARS, chunking: Chunking = Chunking()
+    docs: DataFrame,
+    min_chars: int = MIN_PASSAGE_CHARS,
+    chunking: Chunking = Chunking(),
+    within_documents: bool = False,
 ) -> DataFrame:
     """For each row: ``doc_id``, its ``text`` without repeated passages, and what was removed.
 
-    A passage is a run of at least ``min_chars`` characters whose chunks all occur earlier, in any
-    document or its own. So the first copy stays, and so may a few words at the edges of later ones.
+    A passage is a run of at least ``min_chars`` characters whose chunks all occur in earlier
+    documents. So the first copy stays, and so may a few words at the edges of later ones. What a
+    document repeats of itself, such as a refrain, goes only with ``within_documents``.
+
     ``removed_spans`` (``start``, ``end``) count code points of the old text from 0, end excluded,
     and add up to ``removed_chars``. Null and empty texts stay as they are.
     """
     chunked = Materialized(docs.select(document_key(), chunks_of("text", chunking).alias("chunks")))
     repeats = later_copies(chunked.rows.select("doc", F.inline("chunks")))
+    if not within_documents:
+        repeats = repeats.where("doc <> first.doc")
     # Along a run of adjacent chunks, the number of characters left before them is constant.
     end = F.col("start") + F.col("length")
     run = end - F.sum("length").over(Window.partitionBy("doc").orderBy("start"))
@@ -87,7 +94,7 @@ def dedup_passages(
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages that an earlier place in the corpus already holds."""
+    """Every document without the passages that an earlier document already holds."""
     return dedup_passages(tables.documents(spark, data_dir))
 
 
