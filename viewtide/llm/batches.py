@@ -8,12 +8,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 # Working arrays are some tens of times larger than the text that they describe.
 SLICE_BYTES = 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(sizes: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
@@ -38,7 +39,14 @@ def map_texts(
     result: pa.DataType,
     limit: int = SLICE_BYTES,
 ) -> Column:
-    """A column that ``function`` computes from slices of texts. Broken UTF-8 reads as U+FFFD."""
+    """A column that ``function`` computes from slices of texts. Broken UTF-8 reads as U+FFFD.
+
+    A task holds each Arrow batch several times outside the JVM's heap. So unless the session sets
+    their size, this lowers it from Spark's 64 MB.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 4 * SLICE_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

@@ -98,7 +98,7 @@ def language_of(
     a script that no language uses speak for none. Spans count code points from 0, end excluded.
     A null text, a text without letters and a model without languages give ``und`` and score 0.
     """
-    limit = 16 * SLICE_BYTES // max(len(model.languages), 8)
+    limit = 8 * SLICE_BYTES // max(len(model.languages), 16)
     return map_texts(text, partial(_label, model, penalty), _LABELS, limit)
 
 

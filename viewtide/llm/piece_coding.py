@@ -29,6 +29,7 @@ _SPACE_MARK = "▁"
 _PRIVATE_USE = 0xF0000
 # A lone surrogate is in no text and no piece, so reading it commits everything before it.
 _TEXT_END = chr(0xD800)
+_SLICE_BYTES = 2**18
 _ENCODED = pa.struct({"ids": pa.list_(pa.int32()), "round_trip": pa.bool_()})
 
 
@@ -40,7 +41,7 @@ def encode_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     Strings like ``<s>`` are ordinary text. The model defaults to one in ``$TOKENIZER_DIR``.
     """
     codec = _shared_codec(docs.sparkSession, model_path)
-    encoded = map_texts("text", lambda texts: codec().encode(texts), _ENCODED)
+    encoded = map_texts("text", lambda texts: codec().encode(texts), _ENCODED, _SLICE_BYTES)
     n_tokens = F.coalesce(F.array_size("encoded.ids"), F.lit(0)).cast("long").alias("n_tokens")
     return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", n_tokens, "encoded.*")
 

@@ -11,18 +11,20 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 from functools import lru_cache
-from itertools import pairwise, takewhile
+from itertools import chain, pairwise, takewhile
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-# How many steps are remembered, at about 300 bytes each, before all are forgotten.
+# How many steps are remembered, at about 150 bytes each, before all are forgotten.
 MAX_STEPS = 2**19
 # How far below the rarest piece a unigram model scores a character that it does not know.
 _UNKNOWN_PENALTY = 10.0
-_CHAR_BITS = _SLOT_BITS = 21
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_CHAR_BITS, _SLOT_BITS = 21, 20
+# A step is known by its state and character, and gives its output times this plus the next state.
+_STATES = 2**32
+_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 class _Path(NamedTuple):
@@ -35,8 +37,8 @@ class _Path(NamedTuple):
 
 
 _EMPTY = _Path("", 0.0, None, "")
-# The text since each position in the window, and the best path to that position.
-_Window = tuple[tuple[str, _Path], ...]
+# For each position in the window in turn: the text since then, and the best path to it.
+_Window = tuple[str | _Path, ...]
 
 
 class PieceLattice:
@@ -56,7 +58,7 @@ class PieceLattice:
         self._growing = {piece[:end]: piece[:end] for piece in scores for end in range(len(piece))}
         self._unknown = min(scores.values()) - _UNKNOWN_PENALTY
         self._best_path = self._merged_path if merges else self._likeliest_path
-        self._stay_apart = lru_cache(MAX_STEPS // 4)(self._merging_keeps)
+        self._stay_apart = lru_cache(2**15)(self._merging_keeps)
         pairs = [ord(a) << _CHAR_BITS | ord(b) for piece in scores for a, b in pairwise(piece)]
         self._may_join = np.zeros(2**_SLOT_BITS, bool)
         self._may_join[_slots(np.array(pairs, np.int64))] = True
@@ -68,7 +70,7 @@ class PieceLattice:
         All paths meet between two characters that no piece holds side by side. So a new stream can
         start at each such place, and all streams advance together until they reach the next one.
         """
-        if len(self._steps) > MAX_STEPS:
+        if self._steps > MAX_STEPS:
             self._forget()
         points = points.astype(np.int64)
         apart = ~self._may_join[_slots(points[:-1] << _CHAR_BITS | points[1:])]
@@ -79,50 +81,64 @@ class PieceLattice:
             output[at], state = self._look_up(state << _CHAR_BITS | points[at])
             running = np.flatnonzero(at < stop)
             at, stop, state = at[running] + 1, stop[running], state[running]
-        return pa.array(list(self._outputs)).take(output)
+        return pa.array(self._outputs).take(output)
 
     def _forget(self) -> None:
         """States number the windows seen so far, and outputs the distinct runs of committed ids."""
-        self._windows: list[_Window] = [(("", _EMPTY),)]
-        self._outputs = {b"": 0}
-        self._steps: dict[int, tuple[bytes, int]] = {}
-        self._recent = np.full((2**_SLOT_BITS, 2), -1)
+        self._windows: list[_Window] = [("", _EMPTY)]
+        self._outputs, self._output_numbers = [b""], {b"": 0}
+        # Steps lie in a hashed array of keys and results, or if their slot is taken, beside it.
+        self._table = np.full((2**_SLOT_BITS, 2), -1)
+        self._cells = memoryview(self._table.ravel())
+        self._displaced: dict[int, int] = {}
+        self._steps = 0
 
     def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The output and the next state for many steps, through a hashed array of recent ones."""
-        found, results = self._recent.take(_slots(keys), axis=0).T
+        """The output and the next state of many steps."""
+        found, results = self._table.take(_slots(keys), axis=0).T
         if len(misses := np.flatnonzero(found != keys)):
             missing, which = np.unique(keys[misses], return_inverse=True)
-            steps, outputs = map(self._step, missing.tolist()), self._outputs
-            new = np.array([outputs.setdefault(ids, len(outputs)) << 32 | to for ids, to in steps])
-            self._recent[_slots(missing)] = np.column_stack([missing, new])
-            results[misses] = new[which]
-        return results >> 32, results & 2**32 - 1
-
-    def _step(self, key: int) -> tuple[bytes, int]:
-        """What is committed, and the next state, when the key's state reads its character."""
-        if key not in self._steps:
-            state, point = divmod(key, 2**_CHAR_BITS)
-            tails = [(tail + chr(point), path) for tail, path in self._windows[state]]
-            best = self._best_path(tails)
-            window = [(self._growing[tail], path) for tail, path in tails if tail in self._growing]
-            if all(path.first == best.first for _, path in window):
-                self._steps[key] = self._commit(best, [path for _, path in window])
-            else:
-                self._steps[key] = b"", len(self._windows)
-                self._windows.append((*window, ("", best)))
-        return self._steps[key]
-
-    def _commit(self, best: _Path, others: list[_Path]) -> tuple[bytes, int]:
+            results[misses] = np.array(list(map(self._step, missing.tolist())))[which]
+        return results // _STATES, results & _STATES - 1
+
+    def _step(self, key: int) -> int:
+        if key in self._displaced:
+            return self._displaced[key]
+        cells, at = self._cells, 2 * (key * _MULTIPLIER % 2**64 >> 64 - _SLOT_BITS)
+        if cells[at] == key:
+            return cells[at + 1]
+        result = self._read(*divmod(key, 2**_CHAR_BITS))
+        if cells[at] < 0:
+            cells[at], cells[at + 1] = key, result
+        else:
+            self._displaced[key] = result
+        self._steps += 1
+        return result
+
+    def _read(self, state: int, point: int) -> int:
+        """Extend the paths by a character, and commit if those that survive now begin alike."""
+        window, char = self._windows[state], chr(point)
+        tails = [(tail + char, path) for tail, path in zip(window[::2], window[1::2])]
+        best = self._best_path(tails)
+        alive = [(self._growing[tail], path) for tail, path in tails if tail in self._growing]
+        if all(path.first == best.first for _, path in alive):
+            return self._commit(best, [path for _, path in alive])
+        self._windows.append((*chain.from_iterable(alive), "", best))
+        return len(self._windows) - 1
+
+    def _commit(self, best: _Path, others: list[_Path]) -> int:
         """Emit the pieces that all paths begin with, and start afresh with the text after them."""
         pieces = _pieces(best)
         columns = zip(pieces, *map(_pieces, others))
         agreed = sum(1 for _ in takewhile(lambda column: len(set(column)) == 1, columns))
         ids, state = list(map(self._ids_of, pieces[:agreed])), 0
         for char in "".join(pieces[agreed:]):
-            more, state = self._step(state << _CHAR_BITS | ord(char))
-            ids += [more] if more else []
-        return b"".join(ids), state
+            more, state = divmod(self._step(state << _CHAR_BITS | ord(char)), _STATES)
+            ids.append(self._outputs[more])
+        if (output := b"".join(ids)) not in self._output_numbers:
+            self._output_numbers[output] = len(self._outputs)
+            self._outputs.append(output)
+        return self._output_numbers[output] * _STATES + state
 
     def _likeliest_path(self, tails: list[tuple[str, _Path]]) -> _Path:
         score = self._scores.get
