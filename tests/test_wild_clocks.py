@@ -6,9 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, connect, sql_of
-from tests.helpers import Landing, arrow_table, rows, view
+from tests.helpers import Landing, arrow_table, frame, rows, view
 from tests.odd_tables import MIDNIGHT_S, odd_actions
 from viewtide.catalog import named_queries
+from viewtide.plans.estimates import estimate_delay_quantiles
 from viewtide.sources.tables import BEHAVIOR_SCHEMA, FEED_SCHEMA
 from viewtide.storage.results import read_result
 from viewtide.streaming import hot_items, surges, upserts
@@ -17,7 +18,7 @@ MICROSECONDS, NANOSECONDS = MIDNIGHT_S * 10**6, MIDNIGHT_S * 10**9
 WINDOWED = "checkpoint_resume closed_window_counts_stream stream_top_n view_surge_alerts_stream"
 UNWINDOWED = """abandoned_carts_stream category_purchase_funnel category_traffic_rollup keyed_count
     decayed_item_popularity item_totals_stream result_sink user_sessions_stream
-    view_to_buy_stream"""
+    view_to_buy_stream hot_item_also_viewed late_view_log watermark_delay_losses"""
 CASES = {
     **dict.fromkeys(WINDOWED.split(), MICROSECONDS),
     **dict.fromkeys(UNWINDOWED.split(), NANOSECONDS),
@@ -36,7 +37,11 @@ def test_results_equal_their_sql(spark, tmp_path, name, far_s):
     pq.write_table(arrow_table(feed, FEED_SCHEMA), tmp_path / "behavior_feed.parquet")
 
     query = named_queries()[name]
-    expected = connect(str(tmp_path), ["user_behavior", "behavior_feed"]).sql(sql_of(query))
+    sql = sql_of(query)
+    if far_s == NANOSECONDS:
+        # The SQL names the windows that it uses on the way, which takes more than 64 bits here.
+        sql = sql.replace("* 1000 AS window_end_ms", "* 1000::HUGEINT AS window_end_ms")
+    expected = connect(str(tmp_path), ["user_behavior", "behavior_feed"]).sql(sql)
     assert_same_rows(query(spark, str(tmp_path)).toArrow(), expected.to_arrow_table())
 
 
@@ -55,3 +60,9 @@ def test_a_stream_sets_aside_the_views_without_a_window(spark, tmp_path, output,
     build(landing.stream, output, checkpoint).finish()
     assert set(rows(read_result(spark, output).select("item_id"))) == {(1,)}
     assert rows(read_result(spark, f"{checkpoint}/missed_views")) == [view(2, NANOSECONDS)]
+
+
+def test_a_delay_beyond_64_bits_counts_but_is_never_shown_as_a_number(spark):
+    seconds = [NANOSECONDS, -1, -2, -3, -NANOSECONDS]
+    feed = frame(spark, [(1, 0, "a", *view(1, second)) for second in seconds], FEED_SCHEMA)
+    assert rows(estimate_delay_quantiles(feed)) == [("a", 0, 5, None, 2_000, None, None)]

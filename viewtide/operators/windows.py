@@ -80,7 +80,22 @@ class Windows:
         return self.end_ms(self.first(seconds))
 
 
+class NumberedWindows(Windows):
+    """Windows for results that do not show them: a number stands for the end, so any time fits."""
+
+    def can_name(self, seconds: Column) -> Column:
+        return F.lit(True)
+
+    def last(self, seconds: Column) -> Column:
+        beyond = F.pmod(seconds, F.lit(self.slide_s)) + self.size_s
+        return floor_div(seconds, self.slide_s) + floor_div(beyond, self.slide_s)
+
+    def end_ms(self, number: Column) -> Column:
+        return number
+
+
 SLIDING_HOUR = Windows(HOUR_S, 5 * MINUTE_S)
+NUMBERED_HOUR = NumberedWindows(HOUR_S, 5 * MINUTE_S)
 FIVE_MINUTES = Windows.tumbling(5 * MINUTE_S)
 
 

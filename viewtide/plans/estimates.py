@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtide.catalog import query
-from viewtide.functions.time import HOUR_S, day_start, floor_to
+from viewtide.functions.time import HOUR_S, LONG_MAX, LONG_MIN, day_start, floor_to
 from viewtide.operators.actions import VIEW, has, is_action, item_views
 from viewtide.operators.ranking import top_n
 from viewtide.operators.sketches import FrequentValues, distinct_sketch
@@ -135,14 +135,22 @@ def estimate_frequent_words(
 
 
 def estimate_delay_quantiles(feed: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Per collector and hour of arrival, the worst delivery delay and three estimated quantiles."""
-    delay_ms = F.unix_millis("arrival_time") - F.col("ts_s") * 1000
+    """Per collector and hour of arrival, the worst delivery delay and three estimated quantiles.
+
+    A delay beyond 64 bits still counts as the least or greatest. A figure that hits one is null.
+    """
+
+    def nameable(delay: Column) -> Column:
+        return F.when(~delay.isin(LONG_MIN, LONG_MAX), delay)
+
+    exact_ms = F.try_subtract(F.unix_millis("arrival_time"), F.try_multiply("ts_s", F.lit(1000)))
+    delay_ms = F.coalesce(exact_ms, F.when(F.col("ts_s") > 0, LONG_MIN).otherwise(LONG_MAX))
     quantiles = F.percentile_approx(delay_ms, list(_DELAY_QUANTILES.values()), int(1 / rank_error))
     hour = floor_to(F.unix_seconds("arrival_time"), HOUR_S).alias("hour_start_s")
     return feed.where(has()).groupBy("collector", hour).agg(
         F.count("*").alias("row_count"),
-        F.max(delay_ms).alias("max_delay_ms"),
-        *[quantiles[n].alias(name) for n, name in enumerate(_DELAY_QUANTILES)],
+        nameable(F.max(delay_ms)).alias("max_delay_ms"),
+        *[nameable(quantiles[n]).alias(name) for n, name in enumerate(_DELAY_QUANTILES)],
     )
 
 

@@ -20,6 +20,7 @@ from viewtide.operators.ranking import leaderboard
 from viewtide.operators.windows import (
     FIVE_MINUTES,
     IN_SPAN,
+    NUMBERED_HOUR,
     SLIDING_HOUR,
     Windows,
     not_before,
@@ -61,7 +62,7 @@ def rank_on_time_views(
     return leaderboard(span_sums(still_open, ["item_id"], windows, {"view_count": IN_SPAN}), top)
 
 
-def late_views(feed: DataFrame, windows: Windows = SLIDING_HOUR, delay_s: int = 0) -> DataFrame:
+def late_views(feed: DataFrame, windows: Windows = NUMBERED_HOUR, delay_s: int = 0) -> DataFrame:
     """The views that missed a window, with how far behind they were and how many they missed."""
     return (
         clocked_views(feed, windows)
@@ -85,7 +86,7 @@ def window_losses(feed: DataFrame, windows: Windows = SLIDING_HOUR, delay_s: int
 
 
 def delay_losses(
-    feed: DataFrame, windows: Windows = SLIDING_HOUR, delays_s: Sequence[int] = CANDIDATE_DELAYS_S
+    feed: DataFrame, windows: Windows = NUMBERED_HOUR, delays_s: Sequence[int] = CANDIDATE_DELAYS_S
 ) -> DataFrame:
     """For each waiting time, the views that would miss some or all of their windows."""
 

@@ -10,7 +10,7 @@ from viewtide.catalog import query
 from viewtide.operators.actions import BUY, CART, FAVORITE, VIEW, actions, has, is_action
 from viewtide.operators.joins import lookup_join, pair_join
 from viewtide.operators.ranking import top_n
-from viewtide.operators.windows import SLIDING_HOUR, Windows, window_counts
+from viewtide.operators.windows import NUMBERED_HOUR, SLIDING_HOUR, Windows, window_counts
 from viewtide.plans.hot_items import rank_hot_items
 from viewtide.sources import tables
 from viewtide.storage.scratch import Materialized
@@ -176,7 +176,7 @@ HOT_ITEM_CONVERSION_SQL = f"""
 def hot_item_also_viewed(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every item that was ever hot, the five items that most of its viewers also viewed."""
     events = tables.user_behavior(spark, data_dir)
-    return also_viewed(rank_hot_items(events), events)
+    return also_viewed(rank_hot_items(events, NUMBERED_HOUR), events)
 
 
 _SHARED_VIEWERS = f"""(

@@ -13,7 +13,7 @@ from viewtide import sql
 from viewtide.catalog import query
 from viewtide.functions.time import MINUTE_S
 from viewtide.operators.actions import item_views, viewed_item
-from viewtide.operators.windows import SLIDING_HOUR, Windows, last_second
+from viewtide.operators.windows import SLIDING_HOUR, Windows, last_second, with_span
 from viewtide.plans.hot_items import REPORT_COLUMNS_SQL, render_reports
 from viewtide.sources import tables
 from viewtide.sources.behavior_csv import FIELDS, parse_lines, split_line_stream
@@ -134,9 +134,9 @@ def closed_counts_job(
 def _on_event_time(events: DataFrame, windows: Windows) -> DataFrame:
     """A leaderboard source in which views count and every timed row moves the clock."""
     # A row that is too far off for windows counts nowhere, but needs a span to carry its clock.
-    carrier_s = F.expr(f"greatest(least(ts_s, {windows.farthest_s}), -{windows.farthest_s})")
-    span = {"first_window": windows.first(carrier_s), "last_window": windows.last(carrier_s)}
-    return views_and_ticks(events, windows).withColumns({**span, "clock_s": F.col("ts_s")})
+    nearest_s = F.expr(f"greatest(least(ts_s, {windows.farthest_s}), -{windows.farthest_s})")
+    times = {"clock_s": F.col("ts_s"), "ts_s": nearest_s}
+    return with_span(views_and_ticks(events, windows).withColumns(times), windows)
 
 
 _FEED_VIEWS = sql.views("behavior_feed")

@@ -144,13 +144,17 @@ class _Publisher:
         self._present = present
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(self._without_timely_views(rows)) as changed:
+        windows, seconds = self._ranking.windows, F.col("view.ts_s")
+        closed_s = self._leaders.notes.get("closed_ms", LONG_MIN) // 1000
+        is_missed = (seconds < closed_s) | ~windows.can_name(seconds)
+        with cached(rows.where(seconds.isNull() | is_missed)) as changed:
             # Reading the clocks also runs a retried batch, which Spark needs to save its state.
             totals = F.array(self._clocks()), *map(F.count, self._side_folders)
             clocks, *sizes = changed.agg(*totals).first()
             if not self._leaders.has_applied(batch):
                 for name, size in zip(self._side_folders, sizes):
-                    self._set_aside(changed, name, size, batch)
+                    if size or batch.number == 0:
+                        self._set_aside(changed, name, size, closed_s, batch)
                 self._save_leaders(changed, clocks, batch)
         notes = self._leaders.notes
         if notes["closed_ms"] > notes["published_ms"] or batch.number == 0:
@@ -161,20 +165,18 @@ class _Publisher:
             last_batch = Batch(f"{self._stream_id}-end", 0)
             self._publish(self._leaders.notes["closed_ms"], LONG_MAX, last_batch)
 
-    def _without_timely_views(self, rows: DataFrame) -> DataFrame:
-        windows, view = self._ranking.windows, F.col("view")
-        closed = F.lit(self._leaders.notes.get("closed_ms", LONG_MIN) // (windows.slide_s * 1000))
-        counted = view.withField("missed_windows", missed_windows(view["ts_s"], closed, windows))
-        return rows.withColumn("view", counted).where("view IS NULL OR view.missed_windows > 0")
-
-    def _set_aside(self, rows: DataFrame, name: str, size: int, batch: Batch) -> None:
-        aside = rows.where(F.col(name).isNotNull()).select(f"{name}.*")
-        folder = self._side_folders[name]
+    def _set_aside(
+        self, rows: DataFrame, name: str, size: int, closed_s: int, batch: Batch
+    ) -> None:
+        aside, seconds = rows.where(F.col(name).isNotNull()).select(f"{name}.*"), None
+        if name == "view":
+            windows, seconds = self._ranking.windows, F.col("ts_s")
+            lost = missed_windows(seconds, F.lit(closed_s // windows.slide_s), windows)
+            aside = aside.withColumn("missed_windows", lost)
+        declare_result(aside, folder := self._side_folders[name])
         if size:
-            append_once(aside, folder, batch, F.col("ts_s") if "ts_s" in aside.columns else None)
+            append_once(aside, folder, batch, seconds)
             _log.warning("batch %d: %d rows set aside in %s", batch.number, size, folder)
-        elif batch.number == 0:
-            declare_result(aside, folder)
 
     def _clocks(self) -> list[Column]:
         before = self._leaders.notes.get("clocks", [None] * self._source_count)
