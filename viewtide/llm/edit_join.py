@@ -31,11 +31,13 @@ def segment_keys(value: Column, length: Column, max_edits: int) -> Column:
 
     A string has no neighbor unless it shares a key with another, as a segment of one of the two.
     """
+    own = [(0, segment, 0) for segment in range(max_edits + 1)]
+    cuts = dict.fromkeys(own + _probes(max_edits))
 
-    def keys(surplus: int, cuts: list[tuple[int, int, int]]) -> Column:
+    def keys(fixed: Column, surplus: int) -> Column:
         def key(width: Column, cut: Column) -> Column:
             start = _start(length - surplus, width, cut["segment"], max_edits) + cut["shift"]
-            return F.xxhash64(cut["segment"], F.substring(value, start + 1, width))
+            return F.xxhash64(cut["segment"], F.substring(fixed, 4 * start + 1, 4 * width))
 
         # A loop keeps the generated code small enough for the JVM to compile.
         chosen = _cut_array([cut for cut in cuts if cut[0] == surplus])
@@ -44,9 +46,11 @@ def segment_keys(value: Column, length: Column, max_edits: int) -> Column:
             lambda width: F.transform(chosen, lambda cut: key(width, cut)),
         )
 
-    own = [(0, segment, 0) for segment in range(max_edits + 1)]
-    others = [cut for cut in _probes(max_edits) if cut not in own]
-    return F.array_distinct(F.concat(*(keys(n, own + others) for n in range(max_edits + 1))))
+    # At four bytes per character, a substring is found without walking the string up to it.
+    return let(
+        F.encode(value, "UTF-32"),
+        lambda fixed: F.array_distinct(F.concat(*(keys(fixed, n) for n in range(max_edits + 1)))),
+    )
 
 
 def earlier_neighbors(
