@@ -6,7 +6,7 @@ that could be such a segment (Li, Deng, Wang and Feng, "Pass-Join", 2011).
 
 Strings made from one template share most segments. Their buckets are not compared pair by pair.
 The shared text is cut out, which keeps neighbors within ``k`` edits, and the rest is partitioned
-again until every bucket is small.
+again until every bucket is small. So a probe costs at most in proportion to its length.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from viewtide.llm.edit_distance import banded_distance, common_prefix, gram_parities
 from viewtide.llm.expressions import bit, characters, let
 from viewtide.llm.findings import join_stored
+from viewtide.operators.joins import pair_join
 from viewtide.storage.scratch import Materialized
 
-# A bucket with more indexed strings than this is partitioned again.
-BUCKET_SIZE = 256
+# A bucket is partitioned again if it has more indexed strings than this per character left of them.
+# Longer strings take more passes, and below this bound comparing two parity words is cheaper.
+STRINGS_PER_CHAR = 128
 _PARITIES = {"char_parities": 1, "pair_parities": 2}
 
 
@@ -54,7 +56,7 @@ def segment_keys(value: Column, length: Column, max_edits: int) -> Column:
 
 
 def earlier_neighbors(
-    strings: DataFrame, max_edits: int, bucket_size: int = BUCKET_SIZE
+    strings: DataFrame, max_edits: int, strings_per_char: float = STRINGS_PER_CHAR
 ) -> DataFrame:
     """Every string that is within ``max_edits`` of an earlier one, together with one such string.
 
@@ -68,7 +70,7 @@ def earlier_neighbors(
         .withColumns({name: gram_parities(F.col("chars"), n) for name, n in _PARITIES.items()})
         .drop("chars")
     ).rows
-    cells = _small_buckets(stored, max_edits, bucket_size)
+    cells = _small_buckets(stored, max_edits, strings_per_char)
 
     # In a dense family nearly every string is settled by its likeliest candidate alone.
     candidates = _candidates(cells.withColumn("open", F.lit(True)), max_edits)
@@ -151,7 +153,7 @@ def _trim(members: DataFrame) -> DataFrame:
     return trimmed.select(members.columns)
 
 
-def _small_buckets(strings: DataFrame, max_edits: int, bucket_size: int) -> DataFrame:
+def _small_buckets(strings: DataFrame, max_edits: int, strings_per_char: float) -> DataFrame:
     """Rows that put each ``id`` in a ``bucket``, as ``indexed`` or as a probe."""
     role = F.explode(F.sequence(F.lit(-1), F.least(F.lit(max_edits), F.length("value"))))
     level = strings.withColumn("role", role).select(
@@ -166,8 +168,9 @@ def _small_buckets(strings: DataFrame, max_edits: int, bucket_size: int) -> Data
     while True:
         cells = _cut(level, max_edits)
         divisible = cells.where(F.col("indexed") & (F.length("rest") > max_edits))
-        sizes = divisible.groupBy("bucket").count()
-        crowded = Materialized(sizes.where(F.col("count") > bucket_size).select("bucket"))
+        limit = (strings_per_char * F.length("rest")).alias("limit")
+        sizes = divisible.groupBy("bucket", limit).count()
+        crowded = Materialized(sizes.where("count > limit").select("bucket"))
         if not crowded.count:
             cells = reduce(DataFrame.unionByName, finished, cells)
             return Materialized(cells.drop("rest", "surplus")).rows
@@ -179,16 +182,18 @@ def _small_buckets(strings: DataFrame, max_edits: int, bucket_size: int) -> Data
 
 def _candidates(cells: DataFrame, max_edits: int) -> DataFrame:
     """The ``later`` and ``earlier`` ids that meet in a bucket, if the later is still ``open``."""
-    index, probe = cells.where("indexed").alias("a"), cells.where("NOT indexed").alias("b")
-    flips = {n: F.expr(f"bit_count(a.{name} ^ b.{name})") for name, n in _PARITIES.items()}
-    conditions = [
-        F.expr("a.bucket = b.bucket"),
-        *(count <= 2 * n * max_edits for n, count in flips.items()),
-        F.expr("a.id > b.id AND a.open OR b.id > a.id AND b.open"),
-    ]
-    return index.hint("merge").join(probe, conditions).select(
-        F.greatest("a.id", "b.id").alias("later"),
-        F.least("a.id", "b.id").alias("earlier"),
+    columns = ["id", "open", *_PARITIES]
+    index, probes = (
+        cells.where(role).select("bucket", *(F.col(name).alias(side + name) for name in columns))
+        for side, role in (("a_", "indexed"), ("b_", "NOT indexed"))
+    )
+    pairs = pair_join(probes, index, "bucket", "b_id")
+    flips = {n: F.expr(f"bit_count(a_{name} ^ b_{name})") for name, n in _PARITIES.items()}
+    for size, count in flips.items():
+        pairs = pairs.where(count <= 2 * size * max_edits)
+    return pairs.where("a_id > b_id AND a_open OR b_id > a_id AND b_open").select(
+        F.greatest("a_id", "b_id").alias("later"),
+        F.least("a_id", "b_id").alias("earlier"),
         sum(flips.values()).alias("flips"),
     )
 

@@ -90,7 +90,7 @@ def _removals(docs: DataFrame, max_edits: int, min_near_length: int) -> Material
 
 
 def _sharing_a_segment(summaries: DataFrame, max_edits: int) -> Materialized:
-    """The digests of the lines that hold a segment of a different line, or the other way round."""
+    """The digests of the lines that share a key with a different line, as a segment of either."""
     keys = summaries.select("digest", F.posexplode("keys").alias("number", "key"))
     shared = (
         keys.groupBy("key")
