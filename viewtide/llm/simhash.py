@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from viewtide.llm import tables
 from viewtide.llm.expressions import WORD, indexes, matches
-from viewtide.llm.findings import document_key, join_stored, with_findings
+from viewtide.llm.findings import document_key, shuffle_join, with_findings
 from viewtide.llm.golay import MAX_DISTANCE, near_links
 from viewtide.operators.graph import connected_components
 from viewtide.storage.scratch import Materialized
@@ -23,7 +23,7 @@ SHINGLE_WORDS = 3
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """For each document: ``doc_id``, ``doc``, its ``fingerprint``, and its number of ``rows``.
+    """For each row: ``doc_id``, its key ``doc`` and its ``fingerprint``.
 
     A-Z are lower-cased and words are separated by ASCII whitespace. A bit is set if it is set in
     the XXH64 of more than half of the shingles, repeats included. A text with fewer words than a
@@ -41,13 +41,14 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     counts = (f"shiftright(lane{n % 32}, {n // 32 * 32}) & {2**32 - 1}" for n in range(64))
     votes = (f"2 * ({count}) > shingles" for count in counts)
     bits = (F.expr(f"shiftleft(CAST({vote} AS LONG), {n})") for n, vote in enumerate(votes))
+    # Repeated rows of one partition are summed together, which leaves every majority as it is.
     opens_row = start.isNull() | (start == 0)
     return (
         docs.select("doc_id", document_key(), matches(lowered, WORD).alias("words"))
-        .select("doc_id", "doc.*", "words")
+        .select("doc_id", "doc.*", "words", F.spark_partition_id().alias("origin"))
         .withColumn("start", F.explode_outer(indexes(shingles)))
         .withColumn("hash", F.when(start.isNotNull(), F.xxhash64(shingle)).otherwise(0))
-        .groupBy("doc_id", "rank", "version")
+        .groupBy("doc_id", "rank", "version", "origin")
         .agg(F.count(start).alias("shingles"), F.count_if(opens_row).alias("rows"), *lanes)
         .select(
             "doc_id",
@@ -55,6 +56,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             reduce(Column.bitwiseOR, bits).alias("fingerprint"),
             "rows",
         )
+        .withColumn("rows", F.explode(indexes(F.col("rows"))))
+        .drop("rows")
     )
 
 
@@ -67,8 +70,7 @@ def group_near_duplicates(
     and ``component_id`` is its smallest id, or null if it has none. Null, empty and blank texts
     share the fingerprint zero, which links like any other.
     """
-    grouped = _grouped(docs, shingle_words, max_distance)
-    return grouped.withColumn("row", F.explode(indexes(F.col("rows")))).select(
+    return _grouped(docs, shingle_words, max_distance).select(
         "doc_id",
         F.format_string("%016x", "fingerprint").alias("fingerprint"),
         F.col("first.doc_id").alias("component_id"),
@@ -84,13 +86,12 @@ def drop_near_duplicates(
     If several rows have that id and text, the one that comes first as JSON stays.
     """
     shared = _grouped(docs, shingle_words, max_distance).where("group_size > 1")
-    verdicts = Materialized(
-        shared.where("doc <> first.doc OR rows > 1").selectExpr("doc", "doc = first.doc AS leads"),
-        repeated_leaders=F.count_if("leads"),
-    )
-    found = with_findings(docs, verdicts)
+    rows = shared.groupBy("doc", F.expr("doc = first.doc AS leads")).count()
+    surplus = rows.where("NOT leads OR count > 1").drop("count")
+    decisions = Materialized(surplus, repeated_leaders=F.count_if("leads"))
+    found = with_findings(docs, decisions)
     kept = found.where("leads IS NULL").select("row")
-    if verdicts.totals["repeated_leaders"]:
+    if decisions.totals["repeated_leaders"]:
         first_row = F.min_by("row", F.to_json("row")).alias("row")
         once = found.where("leads").groupBy("doc").agg(first_row)
         kept = kept.union(once.select("row"))
@@ -106,16 +107,16 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     """The ``fingerprints``, each with its group's ``first`` document and ``group_size``."""
     printed = Materialized(fingerprints(docs, shingle_words)).rows
     first = F.min(F.struct("doc", "doc_id")).alias("first")
-    distinct = printed.groupBy("fingerprint").agg(first, F.sum("rows").alias("rows"))
+    distinct = printed.groupBy("fingerprint").agg(first, F.count("*").alias("rows"))
     distinct = Materialized(distinct).rows
 
     links = Materialized(near_links(distinct, max_distance).distinct()).rows
     components = connected_components(links.union(links.select("target", "source")))
     labels = Materialized(components.toDF("fingerprint", "group"))
-    labelled = join_stored(distinct, labels, "fingerprint", "left")
+    labelled = shuffle_join(distinct, labels, "fingerprint", "left")
     members = Materialized(labelled.withColumn("group", F.coalesce("group", "fingerprint"))).rows
     groups = members.groupBy("group").agg(
         F.min("first").alias("first"), F.sum("rows").alias("group_size")
     )
-    grouped = join_stored(members.select("fingerprint", "group"), Materialized(groups), "group")
-    return join_stored(printed, Materialized(grouped), "fingerprint")
+    grouped = shuffle_join(members.select("fingerprint", "group"), Materialized(groups), "group")
+    return shuffle_join(printed, Materialized(grouped), "fingerprint")
