@@ -51,7 +51,9 @@ def test_a_shared_passage_stays_only_where_it_comes_first(spark, rng):
 
 @pytest.mark.parametrize("within", [False, True])
 def test_the_sample_corpus_against_a_set_of_seen_chunks(spark, sample_texts, within):
-    docs, seen, expected = corpus(spark, [*sample_texts, *ODD_TEXTS[1:], "😀é " * 500]), set(), []
+    marked = f"\ufeff😀 {max(sample_texts, key=len)}"
+    docs = corpus(spark, [*sample_texts, *ODD_TEXTS[1:], "😀é " * 500, marked])
+    seen, expected = set(), []
 
     def is_repeat(chunk):
         known = chunk in seen

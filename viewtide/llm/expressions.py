@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -24,6 +25,21 @@ def characters(text: Column | str) -> Column:
     return F.transform(F.slice(F.split(text, ""), 1, F.length(text)), lambda char: F.ascii(char))
 
 
+def fixed_width(text: Column | str) -> Column:
+    """A text at four bytes per code point, where a part is found without walking up to it."""
+    return F.encode(text, "UTF-32")
+
+
+def fixed_part(fixed: Column, start: Column, length: Column | int) -> Column:
+    """The bytes of ``length`` code points from ``start``, counted from 0."""
+    return F.substring(fixed, 4 * start + 1, 4 * length)
+
+
+def fixed_as_text(fixed: Column) -> Column:
+    """The decoder drops a leading byte order mark, so it is given one that is not the text's."""
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), fixed), "UTF-32")
+
+
 def indexes(count: Column) -> Column:
     """The array 0, 1, ..., ``count`` - 1, which is empty unless ``count`` is positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from viewtide.llm import tables
 from viewtide.llm.batches import code_points, list_array, map_texts, offsets, struct_array
+from viewtide.llm.expressions import fixed_as_text, fixed_part, fixed_width, let
 from viewtide.llm.findings import document_key, later_copies, with_findings
 from viewtide.storage.scratch import Materialized
 
@@ -144,5 +145,8 @@ def _chunk(chunking: Chunking, texts: pa.Array) -> pa.ListArray:
 def _without(text: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans["end"], 0)
     ends = F.array_append(spans["start"], F.length(text))
-    kept = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
-    return F.when(spans.isNull(), text).otherwise(F.array_join(kept, ""))
+
+    def kept(fixed: Column) -> Column:
+        return F.zip_with(starts, ends, lambda a, b: fixed_as_text(fixed_part(fixed, a, b - a)))
+
+    return F.when(spans.isNull(), text).otherwise(F.array_join(let(fixed_width(text), kept), ""))
