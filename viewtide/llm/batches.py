@@ -52,6 +52,9 @@ def map_texts(
         for texts in batches:
             for part in slices(pc.binary_length(texts), limit):
                 yield function(texts[part])
+            # A worker outlives its tasks, and would otherwise stay as large as it ever was.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
     return F.arrow_udf(apply, from_arrow_type(result))(F.make_valid_utf8(text))
 

@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain, pairwise, takewhile
+from sys import intern
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-# How many steps are remembered, at about 150 bytes each, before all are forgotten.
+# How many steps are remembered, at about 120 bytes each, before all are forgotten.
 MAX_STEPS = 2**19
 # How far below the rarest piece a unigram model scores a character that it does not know.
 _UNKNOWN_PENALTY = 10.0
@@ -55,13 +56,13 @@ class PieceLattice:
     ) -> None:
         self._scores = scores
         self._ids_of = ids_of
-        self._growing = {piece[:end]: piece[:end] for piece in scores for end in range(len(piece))}
+        self._growing = {piece[:end] for piece in scores for end in range(len(piece))}
         self._unknown = min(scores.values()) - _UNKNOWN_PENALTY
-        self._best_path = self._merged_path if merges else self._likeliest_path
-        self._stay_apart = lru_cache(2**15)(self._merging_keeps)
-        pairs = [ord(a) << _CHAR_BITS | ord(b) for piece in scores for a, b in pairwise(piece)]
+        self._merges = merges
+        self._stay_apart = lru_cache(2**14)(partial(_merging_keeps, scores))
+        pairs = (ord(a) << _CHAR_BITS | ord(b) for piece in scores for a, b in pairwise(piece))
         self._may_join = np.zeros(2**_SLOT_BITS, bool)
-        self._may_join[_slots(np.array(pairs, np.int64))] = True
+        self._may_join[_slots(np.fromiter(pairs, np.int64))] = True
         self._forget()
 
     def commits(self, points: np.ndarray) -> pa.BinaryArray:
@@ -118,9 +119,9 @@ class PieceLattice:
     def _read(self, state: int, point: int) -> int:
         """Extend the paths by a character, and commit if those that survive now begin alike."""
         window, char = self._windows[state], chr(point)
-        tails = [(tail + char, path) for tail, path in zip(window[::2], window[1::2])]
-        best = self._best_path(tails)
-        alive = [(self._growing[tail], path) for tail, path in tails if tail in self._growing]
+        tails = [(intern(tail + char), path) for tail, path in zip(window[::2], window[1::2])]
+        best = self._merged_path(tails) if self._merges else self._likeliest_path(tails)
+        alive = [(tail, path) for tail, path in tails if tail in self._growing]
         if all(path.first == best.first for _, path in alive):
             return self._commit(best, [path for _, path in alive])
         self._windows.append((*chain.from_iterable(alive), "", best))
@@ -155,15 +156,17 @@ class PieceLattice:
                 break
         return _Path(tail, 0.0, back, back.first or tail)
 
-    def _merging_keeps(self, left: str, right: str) -> bool:
-        parts, score = list(left + right), self._scores.get
-        while len(parts) > 1:
-            ranks = [score(a + b, -math.inf) for a, b in pairwise(parts)]
-            if (best := max(ranks)) == -math.inf:
-                break
-            at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts[-1] == right
+
+def _merging_keeps(scores: Mapping[str, float], left: str, right: str) -> bool:
+    """Whether merging the characters of two pieces, best score first, ends with ``right`` again."""
+    parts = list(left + right)
+    while len(parts) > 1:
+        ranks = [scores.get(a + b, -math.inf) for a, b in pairwise(parts)]
+        if (best := max(ranks)) == -math.inf:
+            break
+        at = ranks.index(best)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts[-1] == right
 
 
 def _slots(keys: np.ndarray) -> np.ndarray:
