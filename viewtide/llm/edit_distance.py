@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from viewtide.llm.expressions import bit, characters, indexes, let
+from viewtide.llm.expressions import bit, characters, fixed_part, fixed_width, indexes, let
 
 # The band has 2 * edits + 1 bits and must leave room for a carry in a long.
 MAX_EDITS = 30
@@ -63,16 +63,19 @@ def banded_distance(left: Column | str, right: Column | str, max_edits: int) ->
     return F.least(F.when(in_band, let(inputs, sweep)), F.lit(max_edits + 1))
 
 
-def gram_parities(chars: Column, size: int) -> Column:
-    """A bit for each of 64 classes of n-grams, set if ``chars`` holds an odd number of them.
+def gram_parities(text: Column | str, size: int) -> Column:
+    """A bit for each of 64 classes of n-grams, set if ``text`` holds an odd number of them.
 
     An edit removes and adds at most ``size`` n-grams each, so it flips at most twice as many bits.
     """
 
-    def flip(parities: Column, at: Column) -> Column:
-        return parities.bitwiseXOR(bit(F.hash(*(chars[at + step] for step in range(size)))))
+    def fold(fixed: Column) -> Column:
+        def flip(parities: Column, at: Column) -> Column:
+            return parities.bitwiseXOR(bit(F.hash(fixed_part(fixed, at, size))))
 
-    return F.aggregate(indexes(F.size(chars) - size + 1), F.lit(0).cast("long"), flip)
+        return F.aggregate(indexes(F.length(text) - size + 1), F.lit(0).cast("long"), flip)
+
+    return let(fixed_width(text), fold)
 
 
 def common_prefix(left: Column, right: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm.edit_distance import banded_distance, common_prefix, gram_parities
-from viewtide.llm.expressions import bit, characters, let
+from viewtide.llm.expressions import bit, fixed_part, fixed_width, let
 from viewtide.llm.findings import join_stored
 from viewtide.operators.joins import pair_join
 from viewtide.storage.scratch import Materialized
@@ -39,7 +39,7 @@ def segment_keys(value: Column, length: Column, max_edits: int) -> Column:
     def keys(fixed: Column, surplus: int) -> Column:
         def key(width: Column, cut: Column) -> Column:
             start = _start(length - surplus, width, cut["segment"], max_edits) + cut["shift"]
-            return F.xxhash64(cut["segment"], F.substring(fixed, 4 * start + 1, 4 * width))
+            return F.xxhash64(cut["segment"], fixed_part(fixed, start, width))
 
         # A loop keeps the generated code small enough for the JVM to compile.
         chosen = _cut_array([cut for cut in cuts if cut[0] == surplus])
@@ -48,9 +48,8 @@ def segment_keys(value: Column, length: Column, max_edits: int) -> Column:
             lambda width: F.transform(chosen, lambda cut: key(width, cut)),
         )
 
-    # At four bytes per character, a substring is found without walking the string up to it.
     return let(
-        F.encode(value, "UTF-32"),
+        fixed_width(value),
         lambda fixed: F.array_distinct(F.concat(*(keys(fixed, n) for n in range(max_edits + 1)))),
     )
 
@@ -65,10 +64,8 @@ def earlier_neighbors(
     """
     stored = Materialized(
         strings.orderBy("place")
-        .select("place", "value", characters("value").alias("chars"))
-        .withColumn("id", F.monotonically_increasing_id())
-        .withColumns({name: gram_parities(F.col("chars"), n) for name, n in _PARITIES.items()})
-        .drop("chars")
+        .select("place", "value", F.monotonically_increasing_id().alias("id"))
+        .withColumns({name: gram_parities("value", n) for name, n in _PARITIES.items()})
     ).rows
     cells = _small_buckets(stored, max_edits, strings_per_char)
 
