@@ -1,10 +1,18 @@
-from itertools import groupby
+import re
+import string
+from itertools import accumulate, groupby, takewhile
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, corpus, prose
-from viewtide.llm.substring_dedup import Chunking, chunks_of, dedup_passages, gear_hashes
+from viewtide.llm.substring_dedup import (
+    MARGIN_CHARS,
+    Chunking,
+    chunks_of,
+    dedup_passages,
+    gear_hashes,
+)
 
 
 def cut(docs):
@@ -46,30 +54,46 @@ def test_a_shared_passage_stays_only_where_it_comes_first(spark, rng):
     found = by_id(dedup_passages(corpus(spark, map(" ".join, parts))), "text", "removed_chars")
     assert found[:100] == [(" ".join(part), 0) for part in parts[:100]]
     for (head, passage, tail), (text, removed) in zip(parts[100:], found[100:]):
-        assert text.startswith(head) and text.endswith(tail) and removed > len(passage) / 3
+        assert (text, removed) == (f"{head} {tail}", len(passage) + 1)
 
 
+def test_of_a_near_copy_only_the_new_words_stay(spark, rng):
+    first, second = prose(rng, 120), prose(rng, 120)
+    texts = [f"{first} old {second}", f"{first} older words {second}", f"{first} {second}"]
+    found = by_id(dedup_passages(corpus(spark, texts)), "text", "removed_spans")
+    assert [text for text, _ in found] == [texts[0], "older words ", ""]
+    assert found[2][1] == [{"start": 0, "end": len(texts[2])}]
+
+
+def shared_words(one, other):
+    """The whole words and the whitespace with which both texts start."""
+    pairs = zip(*(re.findall(r"\s|\S+", text, re.ASCII) for text in (one, other)))
+    return "".join(word for word, _ in takewhile(lambda pair: pair[0] == pair[1], pairs))
+
+
+@pytest.mark.parametrize("margin", [0, MARGIN_CHARS])
 @pytest.mark.parametrize("within", [False, True])
-def test_the_sample_corpus_against_a_set_of_seen_chunks(spark, sample_texts, within):
+def test_the_sample_corpus_against_a_set_of_seen_chunks(spark, sample_texts, within, margin):
     marked = f"\ufeff😀 {max(sample_texts, key=len)}"
     docs = corpus(spark, [*sample_texts, *ODD_TEXTS[1:], "😀é " * 500, marked])
-    seen, expected = set(), []
-
-    def is_repeat(chunk):
-        known = chunk in seen
-        if within:
-            seen.add(chunk)
-        return known
-
+    first_margins, expected = {}, []
     for chunks in cut(docs):
-        kept, spans, end = "", [], 0
-        for repeated, run in groupby(chunks, is_repeat):
-            passage = "".join(run)
-            end += len(passage)
-            if repeated and len(passage) >= 128:
-                spans.append({"start": end - len(passage), "end": end})
-            else:
-                kept += passage
-        expected.append((kept, spans))
-        seen.update(chunks)
-    assert by_id(dedup_passages(docs, within_documents=within), "text", "removed_spans") == expected
+        text, own, repeats = "".join(chunks), {}, []
+        for chunk, end in zip(chunks, accumulate(map(len, chunks))):
+            start = end - len(chunk)
+            margins = text[max(start - margin, 0) : start][::-1], text[end : end + margin]
+            shared = list(map(shared_words, margins, first_margins.get(chunk, [])))
+            repeats.append((start, end, *shared) if shared else None)
+            (first_margins if within else own).setdefault(chunk, margins)
+        first_margins = own | first_margins
+
+        removed = np.zeros(len(text), bool)
+        for run in (list(run) for repeated, run in groupby(repeats, bool) if repeated):
+            (start, _, before, _), (_, end, _, after) = run[0], run[-1]
+            if end - start >= 128:
+                removed[start - len(before.rstrip(string.whitespace)) : end + len(after)] = True
+        bounds = np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2)
+        kept = "".join(char for char, gone in zip(text, removed) if not gone)
+        expected.append((kept, [{"start": start, "end": end} for start, end in bounds.tolist()]))
+    found = dedup_passages(docs, within_documents=within, margin_chars=margin)
+    assert by_id(found, "text", "removed_spans") == expected

@@ -3,7 +3,8 @@
 A gear hash rolls over each text, and a chunk ends wherever the hash is the least in its
 neighborhood (Bjørner, Blass and Gurevich, "Content-dependent chunking for differential
 compression", 2010). Cuts depend on nearby characters only, so a passage is cut alike wherever it
-stands, and an insertion disturbs only the chunks around it. Only digests of chunks are shuffled.
+stands, and an insertion disturbs only the chunks around it. Passages are found on the digests of
+chunks alone. As they rarely end on a cut, the words just beyond their ends are compared as well.
 """
 
 from __future__ import annotations
@@ -19,16 +20,26 @@ from pyspark.sql import functions as F
 
 from viewtide.llm import tables
 from viewtide.llm.batches import code_points, list_array, map_texts, offsets, struct_array
-from viewtide.llm.expressions import fixed_as_text, fixed_part, fixed_width, let
-from viewtide.llm.findings import document_key, later_copies, with_findings
+from viewtide.llm.expressions import fixed_as_text, fixed_part, fixed_width, let, matches
+from viewtide.llm.findings import (
+    document_key,
+    join_stored,
+    later_copies,
+    shuffle_join,
+    with_findings,
+)
 from viewtide.storage.scratch import Materialized
 
 # A repeat shorter than this many characters is a stock phrase, not a copied passage.
 MIN_PASSAGE_CHARS = 128
+# How far beyond its outermost repeated chunk a passage is followed: the longest chunk, and the
+# characters that decide a cut.
+MARGIN_CHARS = 152
 
 # The hash has this many bits and shifts by one per character, so it forgets after as many.
 _HASH_BITS = 16
 _GEARS = np.array([xxhash.xxh32_intdigest(str(n).encode()) for n in range(4096)]).astype(np.uint16)
+_SPACES = " \t\n\x0b\x0c\r"
 _CHUNK = pa.struct({"start": pa.int32(), "length": pa.int32(), "digest": pa.int64()})
 
 
@@ -54,38 +65,33 @@ def dedup_passages(
     min_chars: int = MIN_PASSAGE_CHARS,
     chunking: Chunking = Chunking(),
     within_documents: bool = False,
+    margin_chars: int = MARGIN_CHARS,
 ) -> DataFrame:
     """For each row: ``doc_id``, its ``text`` without repeated passages, and what was removed.
 
     A passage is a run of at least ``min_chars`` characters whose chunks all occur in earlier
-    documents. So the first copy stays, and so may a few words at the edges of later ones. What a
-    document repeats of itself, such as a refrain, goes only with ``within_documents``.
+    documents, so the first copy stays. At each end it takes in the words, up to ``margin_chars``,
+    that also stand beside the first copy of its outermost chunk. The whitespace before it stays.
+    What a document repeats of itself, such as a refrain, goes only with ``within_documents``.
 
     ``removed_spans`` (``start``, ``end``) count code points of the old text from 0, end excluded,
     and add up to ``removed_chars``. Null and empty texts stay as they are.
     """
+    if margin_chars < 0:
+        raise ValueError("margin_chars must not be negative")
     chunked = Materialized(docs.select(document_key(), chunks_of("text", chunking).alias("chunks")))
     repeats = later_copies(chunked.rows.select("doc", F.inline("chunks")))
     if not within_documents:
         repeats = repeats.where("doc <> first.doc")
-    # Along a run of adjacent chunks, the number of characters left before them is constant.
-    end = F.col("start") + F.col("length")
-    run = end - F.sum("length").over(Window.partitionBy("doc").orderBy("start"))
-    passages = (
-        repeats.select("doc", "start", "length")
-        .distinct()
-        .withColumn("run", run)
-        .groupBy("doc", "run")
-        .agg(F.min("start").alias("start"), F.max(end).alias("end"))
-        .where(F.col("end") - F.col("start") >= min_chars)
-        .groupBy("doc")
-        .agg(
-            F.sum(F.col("end") - F.col("start")).alias("removed_chars"),
-            F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
-        )
+    edges = Materialized(_edges(repeats, min_chars))
+    chunked.discard()
+    margins = _margins(docs, edges.rows, margin_chars)
+    passages = _merged(_widened(edges.rows, margins)).groupBy("doc").agg(
+        F.sum(F.col("end") - F.col("start")).alias("removed_chars"),
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
     )
     found = with_findings(docs, Materialized(passages, entries=F.sum(F.size("spans"))))
-    chunked.discard()
+    margins.discard()
     return found.select(
         "row.doc_id",
         _without(F.col("row.text"), F.col("spans")).alias("text"),
@@ -142,6 +148,89 @@ def _chunk(chunking: Chunking, texts: pa.Array) -> pa.ListArray:
     return list_array(firsts, struct_array(_CHUNK, in_text, ends - starts, signed))
 
 
+def _edges(repeats: DataFrame, min_chars: int) -> DataFrame:
+    """Both ends of each long ``run`` of repeated chunks, with the two ``places`` to compare.
+
+    A place looks outward from ``at``, ``forward`` or back: one in the run's ``doc``, and one beside
+    the first copy of its outermost chunk.
+    """
+    start, length = F.col("start"), F.col("length")
+
+    def edge(forward: bool) -> Column:
+        step, way = (length if forward else F.lit(0)), F.lit(forward).alias("forward")
+        here = F.struct("doc", (start + step).alias("at"), way)
+        there = F.struct("first.doc", (F.col("first.start") + step).alias("at"), way)
+        return (F.max_by if forward else F.min_by)(F.array(here, there), start)
+
+    # Along a run of adjacent chunks, the number of characters left before them is constant.
+    run = start + length - F.sum(length).over(Window.partitionBy("doc").orderBy(start))
+    return (
+        repeats.select("doc", "start", "length", "first")
+        .distinct()
+        .withColumn("run", run)
+        .groupBy("doc", "run")
+        .agg(F.sum(length).alias("size"), F.array(edge(False), edge(True)).alias("edges"))
+        .where(F.col("size") >= min_chars)
+        .select("doc", "run", F.explode("edges").alias("places"))
+    )
+
+
+def _margins(docs: DataFrame, edges: DataFrame, margin_chars: int) -> Materialized:
+    """The ``margin`` of text seen from each ``place``, once however many passages ask for it."""
+    asked = edges.select(F.inline("places")).distinct().groupBy("doc")
+    asked = asked.agg(F.collect_list(F.struct("at", "forward")).alias("asked"))
+
+    def look(fixed: Column, place: Column) -> Column:
+        at, behind = place["at"], F.least(place["at"], F.lit(margin_chars))
+        after = fixed_as_text(fixed_part(fixed, at, margin_chars))
+        before = F.reverse(fixed_as_text(fixed_part(fixed, at - behind, behind)))
+        return place.withField("margin", F.when(place["forward"], after).otherwise(before))
+
+    seen = let(fixed_width("text"), lambda fixed: F.transform("asked", lambda at: look(fixed, at)))
+    stored = Materialized(asked, entries=F.sum(F.size("asked") / 4))
+    return Materialized(
+        join_stored(docs.select(document_key(), "text"), stored, "doc")
+        .select("doc", F.inline(seen))
+        .distinct()
+        .select(F.struct("doc", "at", "forward").alias("place"), "margin")
+    )
+
+
+def _widened(edges: DataFrame, margins: Materialized) -> DataFrame:
+    """Each run's ``start`` and ``end``, moved outward over the words that both margins share."""
+    own = F.col("places")[0].alias("own")
+    places = edges.select(own, "run", F.explode("places").alias("place"))
+    sides = (matches(pick("margin"), r"\s|\S+") for pick in (F.min, F.max))
+    agreed = F.zip_with(*sides, lambda one, other: F.when(one == other, one).otherwise(""))
+    count = F.array_position(F.array_append("agreed", ""), "").cast("int") - 1
+    shared = F.array_join(F.slice("agreed", 1, count), "")
+    forward, at = F.col("forward"), F.col("at")
+    return (
+        shuffle_join(places.select("own.*", "run", "place"), margins, "place")
+        .drop("place")
+        .repartition("doc")
+        .groupBy("doc", "run", "at", "forward")
+        .agg(agreed.alias("agreed"))
+        .groupBy("doc", "run")
+        .agg(
+            F.min(F.when(~forward, at - F.length(F.rtrim(shared, F.lit(_SPACES))))).alias("start"),
+            F.max(F.when(forward, at + F.length(shared))).alias("end"),
+        )
+    )
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """The spans of each ``doc``, with those that touch or overlap joined."""
+    in_order = Window.partitionBy("doc").orderBy("start", "run")
+    covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("after_gap", F.col("start") > covered_to)
+        .withColumn("gaps", F.count_if("after_gap").over(in_order))
+        .groupBy("doc", "gaps")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    )
+
+
 def _without(text: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans["end"], 0)
     ends = F.array_append(spans["start"], F.length(text))
