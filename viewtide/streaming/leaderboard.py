@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.time import LONG_MAX, LONG_MIN
-from viewtide.operators.ranking import leaderboard, top_n
+from viewtide.operators.ranking import top_n
 from viewtide.operators.windows import (
     IN_SPAN,
     SLIDING_HOUR,
@@ -191,12 +191,13 @@ class _Publisher:
             reached_ms = (closed_s - closed_s % windows.slide_s) * 1000
             closed_ms = min(max(closed_ms, reached_ms), LONG_MAX)
         viewed = changed.where("item_id IS NOT NULL")
-        risers = leaderboard(to_windows(viewed, ["item_id"], windows, ["view_count"]), top)
-        # A window has at most twice N contenders, so one shuffle serves the merge and the ranking.
+        risers = to_windows(viewed, ["item_id"], windows, ["view_count"])
+        counts = self._leaders.plus(risers.withColumn("rank", F.lit(None))).drop("rank")
+        unpublished = counts.where(F.col("window_end_ms") > published_ms)
+        # At most N of a window's rows are outdated, so its best 2N hold the new leaders. Tasks keep
+        # no more than those, and one shuffle serves both the merge and the ranking.
         contenders = (
-            self._leaders.plus(risers)
-            .where(F.col("window_end_ms") > published_ms)
-            .repartition("window_end_ms")
+            top_n(unpublished, ["window_end_ms"], "view_count", "item_id", 2 * top)
             .groupBy("window_end_ms", "item_id")
             .agg(F.max("view_count").alias("view_count"))
         )
