@@ -29,6 +29,7 @@ def test_on_sample_tables_with_odd_rows(spark, odd_dir, name):
         "item_browse_clusters",
         "item_totals_stream",
         "item_views_forecast",
+        "missed_views_repair",
         "personal_hot_items",
         "window_rank",
     ],

@@ -30,6 +30,7 @@ from viewtide.streaming.idle_sources import IDLE_S, idle_sources_job
 from viewtide.streaming.ingest import ingest_job
 from viewtide.streaming.job import StreamJob
 from viewtide.streaming.leaderboard import Ranking
+from viewtide.streaming.repair import repair_rankings
 
 Command = argparse.ArgumentParser
 Options = argparse.Namespace
@@ -111,6 +112,13 @@ def _rank_feed(spark: SparkSession, options: Options) -> None:
     _run(job, options)
 
 
+def _rank_guarded(spark: SparkSession, options: Options) -> None:
+    """Like "rank-feed", but set aside the rows whose clock runs ahead of their arrival."""
+    feed = stream_parquet(spark, options.input, FEED_SCHEMA, options.max_files)
+    paths = options.output, options.checkpoint, options.quarantine
+    _run(hot_items.clock_guarded_job(feed, *paths, _ranking(options), options.max_ahead), options)
+
+
 def _rank_merged(spark: SparkSession, options: Options) -> None:
     """Rank several streams of actions together, at the pace of the slowest."""
     folders = [options.input, *options.other_input]
@@ -222,6 +230,13 @@ def _repair(spark: SparkSession, options: Options) -> None:
     write_table(history.repair(read_result(spark, options.input)), options.report)
 
 
+def _repair_missed(spark: SparkSession, options: Options) -> None:
+    """Copy the rankings that "rank-feed" published, correcting the windows that missed a view."""
+    folders = options.published, options.missed, options.input
+    inputs = (read_result(spark, folder) for folder in folders)
+    write_table(repair_rankings(*inputs, _windows(options), options.top), options.output)
+
+
 def _rank_people(spark: SparkSession, options: Options) -> None:
     """Rank a table of actions without the views of crawlers, and list the crawlers."""
     events = read_result(spark, options.input)
@@ -348,6 +363,11 @@ def _parser() -> argparse.ArgumentParser:
     add("hot-items-report", _hot_items_report, _paths, _ranked_live, _checked, _waiting)
     command = add("rank-feed", _rank_feed, _paths, _ranked_live, _waiting)
     command.add_argument("--by", choices=_RANKING_JOBS, default="event-time")
+    command = add("rank-guarded", _rank_guarded, _paths, _ranked_live, _waiting)
+    command.add_argument("--quarantine", required=True, help="folder of the rows from the future")
+    command.add_argument(
+        "--max-ahead", type=duration, default=hot_items.MAX_AHEAD_S, help="default 1m"
+    )
     command = add("rank-merged", _rank_merged, _paths, _ranked_live, _waiting)
     command.add_argument("--other-input", nargs="+", required=True, help="further folders to read")
     command = add("rank-collectors", _rank_collectors, _paths, _ranked_live)
@@ -358,6 +378,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--days", nargs=2, type=day, metavar=("FIRST", "LAST"), help="UTC dates")
     command = add("repair", _repair, _paths, _ranked)
     command.add_argument("--report", required=True, help="folder of the list of changes")
+    command = add("repair-missed", _repair_missed, _paths, _ranked)
+    command.add_argument("--published", required=True, help="output folder of the live job")
+    command.add_argument("--missed", required=True, help="its folder of missed views")
 
     command = add("watch-feed", _watch_feed, _paths, _waiting, _streamed)
     command.add_argument("job", choices=[*_WATERMARKED_JOBS, *_MERGING_JOBS])

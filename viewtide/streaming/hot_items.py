@@ -27,6 +27,8 @@ from viewtide.streaming.missed import countable_views, views_and_ticks
 from viewtide.streaming.reprocess import reprocess
 
 HOURLY_TOP = Ranking()
+# How far a sender's clock may run ahead of the receiver's before its rows are not believed.
+MAX_AHEAD_S = MINUTE_S
 
 
 def hot_items_job(
@@ -72,6 +74,26 @@ def deduplicated_job(
     return leaderboard_job(*inputs, output, checkpoint, ranking, identity=list(FIELDS))
 
 
+def clock_guarded_job(
+    feed: DataFrame,
+    output: str,
+    checkpoint: str,
+    quarantine: str,
+    ranking: Ranking = HOURLY_TOP,
+    max_ahead_s: int = MAX_AHEAD_S,
+) -> StreamJob:
+    """Hot items on event time, where one clock from the future cannot close every open window.
+
+    A timed row that is more than ``max_ahead_s`` ahead of its ``arrival_time``, or has none to be
+    checked against, is appended to ``quarantine``. It neither counts nor moves event time.
+    """
+    is_plausible = F.col("ts_s") <= F.unix_seconds("arrival_time") + max_ahead_s
+    believed = feed.where(is_plausible)
+    doubted = feed.where(F.col("ts_s").isNotNull() & ~is_plausible.eqNullSafe(True))
+    inputs = [_on_event_time(believed, ranking.windows)], [item_views(believed)]
+    return leaderboard_job(*inputs, output, checkpoint, ranking, rejects=(doubted, quarantine))
+
+
 def arrival_time_job(
     feed: DataFrame, output: str, checkpoint: str, ranking: Ranking = HOURLY_TOP
 ) -> StreamJob:
