@@ -59,6 +59,23 @@ def test_scores_equal_models_trained_without_each_document(spark, rng, monkeypat
         assert differences == pytest.approx(target - background)
 
 
+@pytest.mark.parametrize("word, filler", [("rare", 2**21), ("long" * 20, 32)], ids=["rare", "long"])
+def test_a_word_seen_twice_is_known_whatever_the_size_of_word_and_target(spark, word, filler):
+    texts = [word, "unseen", "once", f"{word} {word} once", *["a " * (filler // 32)] * 32]
+    scored = score_documents(corpus(spark, texts), F.col("doc_id") > 2, order=1)
+    chances = np.array([2 + 1, 1 + 1, 1 + 1, 33 + 1]) / (filler + 3 + 33 + 4)
+    losses = -(np.log2(chances[:3]) + np.log2(chances[3])) / 2
+    assert by_id(scored, "target_loss")[:3] == pytest.approx(losses)
+
+
+def test_the_vocabulary_grows_beyond_a_million_words(spark):
+    size = 2**20 + 2**10
+    texts = [" ".join(f"w{n}" for n in range(part, size, 8)) for part in range(8)]
+    scored = score_documents(corpus(spark, ["w0", *texts, *texts]), F.col("doc_id") > 0, order=1)
+    chances = np.array([2 + 1, 16 + 1]) / (2 * size + 16 + size + 2)
+    assert by_id(scored, "target_loss")[0] == pytest.approx(-np.log2(chances).mean(), rel=1e-12)
+
+
 def test_without_a_target_every_document_still_gets_a_score(spark):
     scored = score_documents(corpus(spark, ["a b", "a", None]), F.lit(None))
     assert np.isfinite(by_id(scored, "score")).sum() == 3

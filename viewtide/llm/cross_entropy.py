@@ -3,7 +3,8 @@
 This is the selection criterion of Moore and Lewis, "Intelligent selection of language model
 training data" (2010). The two n-gram models are matched: they share the target's vocabulary, the
 order and the smoothing, and the background's counts are scaled to the target's size. Both are
-counted exactly over all their documents and stay distributed.
+counted over all their documents and stay distributed, as does the vocabulary, which has no size
+limit. Words and n-grams are told apart by 64-bit keys.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,16 +30,15 @@ from viewtide.storage.scratch import Materialized
 
 # How much text is counted and scored at a time.
 BLOCK_BYTES = 3 * 2**20
-# A word is in the vocabulary if it is this short and makes up this share of the target. That bounds
-# the vocabulary, which every task holds, at 48 MB. All other words count as one unknown word.
-MAX_WORD_BYTES = 48
-MIN_WORD_SHARE = 2**-20
 
-_ID_BITS = 21
+_MAX_ORDER = 3
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _MODELS = ("target", "background")
-_BLOCKS = """doc_id array<long>, n_tokens array<long>, target array<long>, background array<long>,
-    ids binary"""
+_ROWS = "doc_id array<long>, n_tokens array<long>, target array<long>, background array<long>"
+# Each of the ``tokens`` is a position in ``words``, the hashes of the block's distinct words.
+_SPLIT_BLOCKS = f"{_ROWS}, n_words long, words binary, tokens binary"
+# Each word of the vocabulary is counted in the ``n_known`` of one block.
+_BLOCKS = f"{_ROWS}, block long, n_known long, last_id long, ids binary"
 _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
 
 
@@ -47,6 +48,7 @@ class _Models(NamedTuple):
     order: int
     prior: float
     outcomes: int
+    last_id: int
     shards: int
     documents: list[int]
     tokens: list[int]
@@ -70,27 +72,31 @@ def score_documents(
     Tokens are lower-cased words between whitespace, and an end mark, which is all that a null or
     empty text has. Each order is smoothed toward the one below with ``prior`` counts, and single
     words by adding one. A row is scored without its own counts, so being learned from earns it
-    nothing, but repeated rows all count. Without any target row, all words are unknown.
+    nothing, but repeated rows all count. Words that the target has fewer than ``min_count`` times
+    count as one unknown word, so without any target row, all words do.
     """
-    if not 1 <= order <= 63 // _ID_BITS:
-        raise ValueError(f"order must lie between 1 and {63 // _ID_BITS}")
+    if not 1 <= order <= _MAX_ORDER:
+        raise ValueError(f"order must lie between 1 and {_MAX_ORDER}")
     flags = zip(_MODELS, (target, F.lit(True) if background is None else background))
     rows = docs.select(
         F.col("doc_id").cast("long"),
         F.make_valid_utf8(or_empty("text")).alias("text"),
         *(flag.eqNullSafe(True).cast("long").alias(name) for name, flag in flags),
     )
-    vocabulary = _vocabulary(rows.where("target = 1").select("text"), min_count)
-    encoded = rows.mapInArrow(partial(_encode_blocks, vocabulary, BLOCK_BYTES), _BLOCKS)
-    blocks = Materialized(
-        encoded.withColumn("block", F.monotonically_increasing_id()),
+    split = rows.mapInArrow(partial(_split_blocks, BLOCK_BYTES), _SPLIT_BLOCKS)
+    counted = Materialized(
+        split.withColumn("block", F.monotonically_increasing_id()),
         **{f"{name}_documents": _grand_total(F.col(name)) for name in _MODELS},
         **{f"{name}_tokens": _grand_total(F.zip_with(name, "n_tokens", mul)) for name in _MODELS},
         tokens=_grand_total(F.col("n_tokens")),
+        words=F.sum("n_words"),
     )
-    shards = max(1, math.ceil(order * blocks.totals["tokens"] / gram_counts.KEYS_PER_SHARD))
-    sizes = ([blocks.totals[f"{m}_{unit}"] for m in _MODELS] for unit in ("documents", "tokens"))
-    models = _Models(order, prior, len(vocabulary) + 2, shards, *sizes)
+    blocks = _encoded(counted, max(min_count, 1))
+    counted.discard()
+    known, last_id = (blocks.totals[name] or 0 for name in ("known", "last_id"))
+    sizes = ([counted.totals[f"{m}_{unit}"] for m in _MODELS] for unit in ("documents", "tokens"))
+    shards = _shards(order * counted.totals["tokens"])
+    models = _Models(order, prior, known + 2, last_id, shards, *sizes)
 
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         scores = _score_block(models, block.to_pylist()[0], answers)
@@ -116,6 +122,10 @@ def _grand_total(numbers: Column) -> Column:
     return F.coalesce(F.sum(F.aggregate(numbers, zero, lambda total, n: total + n)), zero)
 
 
+def _shards(keys: int) -> int:
+    return max(1, math.ceil(keys / gram_counts.KEYS_PER_SHARD))
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and how many each text has."""
     lists = pc.utf8_split_whitespace(pc.utf8_lower(texts))
@@ -124,57 +134,80 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten().filter(real), np.bincount(owners, minlength=len(texts))
 
 
-def _vocabulary(target: DataFrame, min_count: int) -> pa.Array:
-    """The target's words, most frequent first, so that most ids are small."""
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 4 * BLOCK_BYTES):
-            yield pa.record_batch(_words(batch["text"])[0].value_counts().flatten(), ["word", "n"])
-
-    counted = target.mapInArrow(count_words, "word string, n long").groupBy("word")
-    counts = Materialized(counted.agg(F.sum("n").alias("n")), words=F.sum("n"))
-    floor = max(min_count, (counts.totals["words"] or 0) * MIN_WORD_SHARE)
-    chosen = counts.rows.where((F.col("n") >= floor) & (F.octet_length("word") <= MAX_WORD_BYTES))
-    words = chosen.toArrow().sort_by([("n", "descending"), ("word", "ascending")])["word"]
-    counts.discard()
-    return words.combine_chunks()
-
-
-def _encode_blocks(
-    vocabulary: pa.Array, block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _split_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, block_bytes):
         words, sizes = _words(batch["text"])
-        ids = pc.add(pc.index_in(words, vocabulary), _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), "<u8")
         columns = {"doc_id": batch["doc_id"], "n_tokens": sizes + 1}
         columns |= {name: batch[name] for name in _MODELS}
         lists = {name: list_array(offsets([len(batch)]), each) for name, each in columns.items()}
-        packed = gram_counts.pack(np.insert(ids, np.cumsum(sizes), _BOUNDARY))
-        yield pa.record_batch({**lists, "ids": [packed]})
-
-
-def _grams(block: dict, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's distinct n-gram keys, the one of each order at each token, and each token's row."""
+        tokens = gram_counts.pack(coded.indices.to_numpy())
+        yield pa.record_batch(
+            {**lists, "n_words": [len(hashes)], "words": [hashes.tobytes()], "tokens": [tokens]}
+        )
+
+
+def _word_keys(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct word hashes in ascending order, and which of them each word has."""
+    keys, key = np.unique(np.frombuffer(block["words"], "<i8"), return_inverse=True)
+    return keys, key[gram_counts.unpack(block["tokens"])]
+
+
+def _encoded(split: Materialized, min_count: int) -> Materialized:
+    """The blocks with their tokens as ids. A block learns the ids of its own words only."""
+    shards = _shards(split.totals["words"] or 0)
+
+    def request_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+            keys, word = _word_keys(block)
+            in_target = np.repeat(np.array(block["target"], bool), np.array(block["n_tokens"]) - 1)
+            counts = np.bincount(word[in_target], minlength=len(keys))
+            yield gram_counts.requests(block["block"], keys, counts[None], shards)
+
+    def encode(row: pa.Table, answers: pa.Table) -> pa.Table:
+        block = row.to_pylist()[0]
+        keys, word = _word_keys(block)
+        numbers, once = gram_counts.totals(keys, answers, shards, 2) if len(keys) else (keys, keys)
+        ids = np.where(numbers > 0, numbers - 1 + _FIRST_WORD, _UNKNOWN)[word]
+        ids = np.insert(ids, np.cumsum(np.array(block["n_tokens"]) - 1), _BOUNDARY)
+        kept = {name: row[name] for name in ("doc_id", "n_tokens", *_MODELS, "block")}
+        packed = gram_counts.pack(ids)
+        return pa.table({**kept, "n_known": [once.sum()], "last_id": [ids.max()], "ids": [packed]})
+
+    requests = split.rows.where("n_words > 0").mapInArrow(request_ids, gram_counts.MESSAGES)
+    answers = gram_counts.number(requests, min_count, shards).groupBy("block")
+    blocks = split.rows.groupBy("block").cogroup(answers).applyInArrow(encode, _BLOCKS)
+    return Materialized(blocks, known=F.sum("n_known"), last_id=F.max("last_id"))
+
+
+def _grams(block: dict, order: int, last_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct n-gram keys, the one of each order at each token, and each token's row.
+
+    A key has the ids as its digits. The base is odd, so a key that outgrows 64 bits, as those of
+    trigrams can from 2.6 million ids on, wraps around into a hash of all its digits.
+    """
     ids, starts = gram_counts.unpack(block["ids"]), offsets(block["n_tokens"])[:-1]
-    grams, padding = [ids], 0
+    grams, padding, base = [ids], 0, (last_id + 1) | 1
     while len(grams) < order:
-        context, padding = np.roll(grams[-1], 1), padding << _ID_BITS | _BOUNDARY
+        context, padding = np.roll(grams[-1], 1), padding * base + _BOUNDARY
         context[starts] = padding
-        grams.append(context << _ID_BITS | ids)
+        grams.append(context * base + ids)
     keys, gram = np.unique(np.concatenate(grams), return_inverse=True)
     return keys, gram.reshape(order, -1), np.repeat(np.arange(len(starts)), block["n_tokens"])
 
 
 def _request_counts(models: _Models, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-        keys, grams, row = _grams(block, models.order)
+        keys, grams, row = _grams(block, models.order, models.last_id)
         members = (np.array(block[name], bool)[row] for name in _MODELS)
         counts = [np.bincount(grams[:, member].ravel(), minlength=len(keys)) for member in members]
         yield gram_counts.requests(block["block"], keys, np.stack(counts), models.shards)
 
 
 def _score_block(models: _Models, block: dict, answers: pa.Table) -> pa.Table:
-    keys, grams, row = _grams(block, models.order)
+    keys, grams, row = _grams(block, models.order, models.last_id)
     totals = gram_counts.totals(keys, answers, models.shards, len(_MODELS))
     sizes = np.array(block["n_tokens"])
     bounds = offsets(sizes)

@@ -8,6 +8,8 @@ travels once per block, and the counts are never gathered in one place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -46,16 +48,28 @@ def requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> p
 def answer(messages: DataFrame, models: int) -> DataFrame:
     """Replace the counts in each message with their sums over all blocks."""
 
-    def add_up(shard: pa.Table) -> pa.Table:
-        parts = [unpack(each).reshape(1 + models, -1) for each in shard["payload"].to_pylist()]
-        keys = np.concatenate([np.cumsum(part[0]) for part in parts])
-        _, key = np.unique(keys, return_inverse=True)
-        counts = np.hstack([part[1:] for part in parts])
-        totals = np.stack([np.bincount(key, row).astype(np.int64)[key] for row in counts])
-        answers = np.hsplit(totals, offsets([part.shape[1] for part in parts])[1:-1])
-        return shard.drop_columns("payload").append_column("payload", [list(map(pack, answers))])
+    def add_up(shard: int, key: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return np.stack([np.bincount(key, row).astype(np.int64)[key] for row in counts])
+
+    return _replies(messages, models, add_up)
+
+
+def number(messages: DataFrame, min_count: int, shards: int) -> DataFrame:
+    """Number the keys that all blocks together count ``min_count`` times, from 1 and with gaps.
+
+    Messages have one row of counts and answers two: each key's number, or 0 if it is too rare, and
+    a 1 for just one of the blocks that sent a numbered key. Frequent keys get small numbers.
+    """
 
-    return messages.groupBy("shard").applyInArrow(add_up, MESSAGES)
+    def hand_out(shard: int, key: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        total = np.bincount(key, counts[0])
+        rank = np.argsort(np.argsort(-total, kind="stable"))
+        numbers = np.where(total >= min_count, rank * shards + shard + 1, 0)
+        once = np.zeros(len(key), np.int64)
+        once[np.unique(key, return_index=True)[1]] = numbers > 0
+        return np.stack([numbers[key], once])
+
+    return _replies(messages, 1, hand_out)
 
 
 def totals(keys: np.ndarray, answers: pa.Table, shards: int, models: int) -> np.ndarray:
@@ -67,6 +81,22 @@ def totals(keys: np.ndarray, answers: pa.Table, shards: int, models: int) -> np.
     return counts
 
 
+def _replies(
+    messages: DataFrame, models: int, reply: Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Answer with ``reply`` of a shard, each sent key's rank among its keys, and their counts."""
+
+    def answer_shard(shard: pa.Table) -> pa.Table:
+        parts = [unpack(each).reshape(1 + models, -1) for each in shard["payload"].to_pylist()]
+        keys = np.concatenate([np.cumsum(part[0]) for part in parts])
+        _, key = np.unique(keys, return_inverse=True)
+        replies = reply(shard["shard"][0].as_py(), key, np.hstack([part[1:] for part in parts]))
+        answers = np.hsplit(replies, offsets([part.shape[1] for part in parts])[1:-1])
+        return shard.drop_columns("payload").append_column("payload", [list(map(pack, answers))])
+
+    return messages.groupBy("shard").applyInArrow(answer_shard, MESSAGES)
+
+
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that groups ``keys`` by shard, and their shards in that order."""
     shard = ((keys.view(np.uint64) * _MULTIPLIER >> 32) % shards).astype(np.min_scalar_type(shards))
