@@ -1,18 +1,10 @@
-import re
 import string
-from itertools import accumulate, groupby, takewhile
 
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, by_id, corpus, prose
-from viewtide.llm.substring_dedup import (
-    MARGIN_CHARS,
-    Chunking,
-    chunks_of,
-    dedup_passages,
-    gear_hashes,
-)
+from tests.llm.corpus import ODD_TEXTS, by_id, corpus, edited, prose
+from viewtide.llm.substring_dedup import Chunking, chunks_of, dedup_passages, gear_hashes
 
 
 def cut(docs):
@@ -65,35 +57,63 @@ def test_of_a_near_copy_only_the_new_words_stay(spark, rng):
     assert found[2][1] == [{"start": 0, "end": len(texts[2])}]
 
 
-def shared_words(one, other):
-    """The whole words and the whitespace with which both texts start."""
-    pairs = zip(*(re.findall(r"\s|\S+", text, re.ASCII) for text in (one, other)))
-    return "".join(word for word, _ in takewhile(lambda pair: pair[0] == pair[1], pairs))
+def test_the_minimum_length_holds_to_the_character(spark, rng):
+    sizes = [127, 128, 130, 160, 200] * 20
+    passages = [f"{prose(rng, 60)[: size - 3]}x" for size in sizes]
+    texts = [f"{n:03}< {passage} >" for n, passage in enumerate(passages)]
+    texts += [f"{prose(rng, rng.randint(1, 30))} {passage} end" for passage in passages]
+    removed = by_id(dedup_passages(corpus(spark, texts)), "removed_chars")
+    assert removed == [0] * 100 + [size - 1 if size >= 128 else 0 for size in sizes]
 
 
-@pytest.mark.parametrize("margin", [0, MARGIN_CHARS])
+def test_periodic_text_is_found_wherever_it_starts(spark):
+    runs = [unit * (140 // len(unit)) for unit in ("=", "ab", "la ", "1234567")]
+    texts = [f"< {run} >" for run in runs] + [f"some other words {run} end" for run in runs]
+    found = by_id(dedup_passages(corpus(spark, texts), within_documents=False), "text")
+    assert found == texts[:4] + ["some other words end"] * 4
+
+
+def repeated_spans(texts, size, within):
+    """For each text, the spans of all windows seen before, without the words that they split."""
+    seen, found = {}, []
+    for doc, text in enumerate(texts):
+        covered = np.zeros(len(text), bool)
+        for at in range(len(text) - size + 1):
+            if seen.setdefault(text[at : at + size], (doc, at)) < (doc, at if within else 0):
+                covered[at : at + size] = True
+        bounds = np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2)
+        spans = (whole_words(text, *span) for span in bounds.tolist())
+        found.append([{"start": start, "end": end} for start, end in spans if start < end])
+    return found
+
+
+def whole_words(text, start, end):
+    def spaces(first, last):
+        near = range(max(first, 0), min(last + 1, len(text)))
+        return [at for at in near if text[at] in string.whitespace]
+
+    if start and (ahead := spaces(start - 1, start + 32)):
+        start = next(at + 1 for at in ahead if at + 1 not in ahead)
+    if end < len(text) and (behind := spaces(end - 33, end)):
+        end = min(end, behind[-1] + 1)
+    return start, end
+
+
+def without(text, spans):
+    for span in reversed(spans):
+        text = text[: span["start"]] + text[span["end"] :]
+    return text
+
+
+@pytest.mark.parametrize("size", [24, 128])
 @pytest.mark.parametrize("within", [False, True])
-def test_the_sample_corpus_against_a_set_of_seen_chunks(spark, sample_texts, within, margin):
+def test_the_sample_corpus_against_a_search_of_all_windows(spark, rng, sample_texts, within, size):
     marked = f"\ufeff😀 {max(sample_texts, key=len)}"
-    docs = corpus(spark, [*sample_texts, *ODD_TEXTS[1:], "😀é " * 500, marked])
-    first_margins, expected = {}, []
-    for chunks in cut(docs):
-        text, own, repeats = "".join(chunks), {}, []
-        for chunk, end in zip(chunks, accumulate(map(len, chunks))):
-            start = end - len(chunk)
-            margins = text[max(start - margin, 0) : start][::-1], text[end : end + margin]
-            shared = list(map(shared_words, margins, first_margins.get(chunk, [])))
-            repeats.append((start, end, *shared) if shared else None)
-            (first_margins if within else own).setdefault(chunk, margins)
-        first_margins = own | first_margins
-
-        removed = np.zeros(len(text), bool)
-        for run in (list(run) for repeated, run in groupby(repeats, bool) if repeated):
-            (start, _, before, _), (_, end, _, after) = run[0], run[-1]
-            if end - start >= 128:
-                removed[start - len(before.rstrip(string.whitespace)) : end + len(after)] = True
-        bounds = np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2)
-        kept = "".join(char for char, gone in zip(text, removed) if not gone)
-        expected.append((kept, [{"start": start, "end": end} for start, end in bounds.tolist()]))
-    found = dedup_passages(docs, within_documents=within, margin_chars=margin)
-    assert by_id(found, "text", "removed_spans") == expected
+    # Made up for the test: a refrain whose copies are corrupted in different places.
+    refrain = f"{prose(rng, 45)} " * 4
+    variants = [edited(rng, refrain, 6) for _ in range(20)]
+    variants += [variant.replace(" ", "") for variant in variants]
+    texts = [*sample_texts, *ODD_TEXTS[1:], "😀é " * 500, marked, *variants]
+    spans = repeated_spans(texts, size, within)
+    found = dedup_passages(corpus(spark, texts), size, within_documents=within)
+    assert by_id(found, "text", "removed_spans") == list(zip(map(without, texts, spans), spans))

@@ -1,10 +1,10 @@
 """Removing passages that occur earlier in the corpus, by content-defined chunking.
 
-A gear hash rolls over each text, and a chunk ends wherever the hash is the least in its
-neighborhood (Bjørner, Blass and Gurevich, "Content-dependent chunking for differential
-compression", 2010). Cuts depend on nearby characters only, so a passage is cut alike wherever it
-stands, and an insertion disturbs only the chunks around it. Passages are found on the digests of
-chunks alone. As they rarely end on a cut, the words just beyond their ends are compared as well.
+A passage is made of *windows*: stretches of the minimum length that also occur earlier. A gear hash
+rolls over each text, and each window picks the cut where the hash is least, the first on a tie
+(Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Equal windows pick the same cut wherever they
+stand, also in periodic text, so none is missed by comparing only the chunks that end alike. Those
+whose digests agree too are settled as a whole; the others are compared window by window.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from viewtide.llm import tables
 from viewtide.llm.batches import code_points, list_array, map_texts, offsets, struct_array
-from viewtide.llm.expressions import fixed_as_text, fixed_part, fixed_width, let, matches
+from viewtide.llm.expressions import fixed_as_text, fixed_part, fixed_width, let
 from viewtide.llm.findings import (
     document_key,
     join_stored,
@@ -32,15 +32,17 @@ from viewtide.storage.scratch import Materialized
 
 # A repeat shorter than this many characters is a stock phrase, not a copied passage.
 MIN_PASSAGE_CHARS = 128
-# How far beyond its outermost repeated chunk a passage is followed: the longest chunk, and the
-# characters that decide a cut.
-MARGIN_CHARS = 152
+# A word is kept whole if it reaches at most this far into a passage. Text without spaces is cut at
+# the character.
+_WORD_CHARS = 32
 
 # The hash has this many bits and shifts by one per character, so it forgets after as many.
 _HASH_BITS = 16
 _GEARS = np.array([xxhash.xxh32_intdigest(str(n).encode()) for n in range(4096)]).astype(np.uint16)
-_SPACES = " \t\n\x0b\x0c\r"
-_CHUNK = pa.struct({"start": pa.int32(), "length": pa.int32(), "digest": pa.int64()})
+_CHUNK = pa.struct(
+    dict.fromkeys(["start", "length", "first_window", "windows"], pa.int32())
+    | dict.fromkeys(["ending", "digest"], pa.int64())
+)
 
 
 @dataclass(frozen=True)
@@ -55,9 +57,16 @@ class Chunking:
             raise ValueError("radius must lie between 0 and longest")
 
 
-def chunks_of(text: Column | str, chunking: Chunking = Chunking()) -> Column:
-    """The chunks that make up a text: ``start`` and ``length`` in code points, and a ``digest``."""
-    return map_texts(text, partial(_chunk, chunking), pa.list_(_CHUNK))
+def chunks_of(
+    text: Column | str, chunking: Chunking = Chunking(), min_chars: int = MIN_PASSAGE_CHARS
+) -> Column:
+    """The chunks that make up a text, with ``start`` and ``length`` in code points.
+
+    A chunk stands for the ``windows`` of ``min_chars`` that picked its end, which start one after
+    the other from ``first_window``. ``digest`` covers all their text, and ``ending`` the part
+    before the cut that each of them holds. Both mean nothing for a chunk without windows.
+    """
+    return map_texts(text, partial(_chunk, chunking, min_chars), pa.list_(_CHUNK))
 
 
 def dedup_passages(
@@ -65,37 +74,31 @@ def dedup_passages(
     min_chars: int = MIN_PASSAGE_CHARS,
     chunking: Chunking = Chunking(),
     within_documents: bool = False,
-    margin_chars: int = MARGIN_CHARS,
 ) -> DataFrame:
     """For each row: ``doc_id``, its ``text`` without repeated passages, and what was removed.
 
-    A passage is a run of at least ``min_chars`` characters whose chunks all occur in earlier
-    documents, so the first copy stays. At each end it takes in the words, up to ``margin_chars``,
-    that also stand beside the first copy of its outermost chunk. The whitespace before it stays.
+    Every stretch of at least ``min_chars`` characters that occurs in an earlier document goes, so
+    the first copy stays. So do the whitespace before it and words that it holds only in part.
+    ``chunking`` decides the cost, never the result.
     What a document repeats of itself, such as a refrain, goes only with ``within_documents``.
 
     ``removed_spans`` (``start``, ``end``) count code points of the old text from 0, end excluded,
     and add up to ``removed_chars``. Null and empty texts stay as they are.
     """
-    if margin_chars < 0:
-        raise ValueError("margin_chars must not be negative")
-    chunked = Materialized(docs.select(document_key(), chunks_of("text", chunking).alias("chunks")))
-    repeats = later_copies(chunked.rows.select("doc", F.inline("chunks")))
+    if min_chars < 1:
+        raise ValueError("min_chars must be positive")
+    repeats = _repeats(docs, min_chars, chunking)
     if not within_documents:
-        repeats = repeats.where("doc <> first.doc")
-    edges = Materialized(_edges(repeats, min_chars))
-    chunked.discard()
-    margins = _margins(docs, edges.rows, margin_chars)
-    passages = _merged(_widened(edges.rows, margins)).groupBy("doc").agg(
-        F.sum(F.col("end") - F.col("start")).alias("removed_chars"),
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
+        repeats = repeats.where("copied")
+    passages = _merged(repeats).groupBy("doc").agg(
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     )
     found = with_findings(docs, Materialized(passages, entries=F.sum(F.size("spans"))))
-    margins.discard()
-    return found.select(
+    text = F.col("row.text")
+    return found.withColumn("spans", _between_words(text, F.col("spans"))).select(
         "row.doc_id",
-        _without(F.col("row.text"), F.col("spans")).alias("text"),
-        F.coalesce("removed_chars", F.lit(0)).alias("removed_chars"),
+        _without(text, F.col("spans")).alias("text"),
+        _size(F.col("spans")).alias("removed_chars"),
         F.coalesce("spans", F.array()).alias("removed_spans"),
     )
 
@@ -114,114 +117,127 @@ def gear_hashes(points: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _local_minima(values: np.ndarray, radius: int) -> np.ndarray:
-    """The positions whose value is below that of all ``radius`` neighbors on either side."""
-    least, width = np.pad(values, radius), 1
-    while width < radius:
-        step = min(width, radius - width)
+def _least_positions(values: np.ndarray, count: int) -> np.ndarray:
+    """Where the first least value stands, for each run of ``count`` values."""
+    least, width = values.astype(np.int64) << 32 | np.arange(len(values)), 1
+    while width < count:
+        step = min(width, count - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
-    return np.flatnonzero((values < least[: len(values)]) & (values < least[radius + 1 :]))
+    return least.astype(np.int32)
 
 
-def _chunk(chunking: Chunking, texts: pa.Array) -> pa.ListArray:
-    points, bounds = code_points(texts)
+def _cuts(
+    points: np.ndarray, bounds: np.ndarray, radius: int, min_chars: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """The cuts, the first window and number of windows for each, and the length of an ending."""
     # Whitespace outranks everything else, so that cuts fall between words where there are any.
     ranks = gear_hashes(points) >> 1 | (points > ord(" ")).astype(np.uint16) << _HASH_BITS - 1
-    cuts = _local_minima(ranks, chunking.radius) + 1
-    text = np.searchsorted(bounds, cuts, "right") - 1
-    # Near a text's ends, the neighborhood of a cut would take in the texts around it.
-    inner = cuts - bounds[text] >= chunking.radius + _HASH_BITS
-    inner &= bounds[text + 1] - cuts > chunking.radius
-    starts = np.sort(np.concatenate([bounds[:-1], cuts[inner]]))
-    ends = np.sort(np.concatenate([bounds[1:] - 1, cuts[inner]]))
+    # A window picks among its last characters, where the hash has forgotten what lies before it.
+    choices = max(1, min(4 * radius, min_chars // 2, min_chars - _HASH_BITS))
+    ending = min_chars - choices + 1
+    counts = np.maximum(np.diff(bounds) - min_chars, 0)
+    windows = np.arange(counts.sum()) + np.repeat(bounds[:-1] - offsets(counts)[:-1], counts)
+    picked = _least_positions(ranks[ending - 1 :], choices)[windows]
+    new = np.flatnonzero(np.diff(picked, prepend=-1))
+    return picked[new] + ending, windows[new], np.diff(new, append=len(windows)), ending
+
+
+def _chunk(chunking: Chunking, min_chars: int, texts: pa.Array) -> pa.ListArray:
+    points, bounds = code_points(texts)
+    cuts, *picked_by, ending = _cuts(points, bounds, chunking.radius, min_chars)
+    starts = np.sort(np.concatenate([bounds[:-1], cuts]))
+    ends = np.sort(np.concatenate([bounds[1:] - 1, cuts]))
 
     parts = -((starts - ends) // chunking.longest)
     part = np.arange(parts.sum()) - np.repeat(offsets(parts)[:-1], parts)
     starts = np.repeat(starts, parts) + part * chunking.longest
     ends = np.minimum(np.repeat(ends, parts), starts + chunking.longest)
 
-    data, digest = points.tobytes(), xxhash.xxh3_64_intdigest
-    digests = [digest(data[a:b]) for a, b in zip((4 * starts).tolist(), (4 * ends).tolist())]
+    first, windows, at_cut = starts.copy(), np.zeros_like(starts), np.searchsorted(ends, cuts)
+    first[at_cut], windows[at_cut] = picked_by
+    data = points.tobytes()
+    endings = _digests(data, np.maximum(ends - ending, 0), ends)
+    digests = _digests(data, first, first + windows + min_chars - 1)
     firsts = np.searchsorted(starts, bounds)
-    in_text = starts - np.repeat(bounds[:-1], np.diff(firsts))
-    signed = np.array(digests, np.uint64).view(np.int64)
-    return list_array(firsts, struct_array(_CHUNK, in_text, ends - starts, signed))
-
-
-def _edges(repeats: DataFrame, min_chars: int) -> DataFrame:
-    """Both ends of each long ``run`` of repeated chunks, with the two ``places`` to compare.
-
-    A place looks outward from ``at``, ``forward`` or back: one in the run's ``doc``, and one beside
-    the first copy of its outermost chunk.
+    text_start = np.repeat(bounds[:-1], np.diff(firsts))
+    columns = starts - text_start, ends - starts, first - text_start, windows, endings, digests
+    return list_array(firsts, struct_array(_CHUNK, *columns))
+
+
+def _digests(fixed: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    digest, spans = xxhash.xxh3_64_intdigest, zip((4 * starts).tolist(), (4 * ends).tolist())
+    return np.array([digest(fixed[a:b]) for a, b in spans], np.uint64).view(np.int64)
+
+
+def _repeats(docs: DataFrame, min_chars: int, chunking: Chunking) -> DataFrame:
+    """Spans that cover just the windows that occur earlier: if ``copied``, in another ``doc``."""
+    chunks, firsts = _chunks_that_end_alike(docs, min_chars, chunking)
+    is_later, copied = F.struct("doc", "start") > F.col("first"), F.col("doc") != F.col("first.doc")
+    endings = firsts.rows.groupBy("ending")
+    endings = endings.agg(F.count("*").alias("variants"), F.min("first.doc").alias("oldest"))
+    mixed = Materialized(endings.where("variants > 1").drop("variants"))
+    firsts.discard()
+    # Variants of an ending may share some of their windows. Even for a document's repeat of its own
+    # chunk, that decides whether an earlier document holds them.
+    unsure = shuffle_join(chunks.rows.where(~copied), mixed, "ending")
+    unsure = unsure.where(~is_later | (F.col("doc") > F.col("oldest")))
+    windows = _windows(docs, unsure, min_chars)
+    mixed.discard()
+    single = later_copies(windows.rows).withColumn("windows", F.lit(1))
+    windows.discard()
+    repeats = chunks.rows.where(is_later).unionByName(single, allowMissingColumns=True)
+    end = F.col("start") + F.col("windows") + min_chars - 1
+    return repeats.select("doc", "start", end.alias("end"), copied.alias("copied"))
+
+
+def _chunks_that_end_alike(
+    docs: DataFrame, min_chars: int, chunking: Chunking
+) -> tuple[Materialized, Materialized]:
+    """The chunks whose ``ending`` repeats, each with its ``first`` copy, and those first copies.
+
+    From here on, a chunk's ``start`` is that of its first window.
     """
-    start, length = F.col("start"), F.col("length")
-
-    def edge(forward: bool) -> Column:
-        step, way = (length if forward else F.lit(0)), F.lit(forward).alias("forward")
-        here = F.struct("doc", (start + step).alias("at"), way)
-        there = F.struct("first.doc", (F.col("first.start") + step).alias("at"), way)
-        return (F.max_by if forward else F.min_by)(F.array(here, there), start)
-
-    # Along a run of adjacent chunks, the number of characters left before them is constant.
-    run = start + length - F.sum(length).over(Window.partitionBy("doc").orderBy(start))
-    return (
-        repeats.select("doc", "start", "length", "first")
-        .distinct()
-        .withColumn("run", run)
-        .groupBy("doc", "run")
-        .agg(F.sum(length).alias("size"), F.array(edge(False), edge(True)).alias("edges"))
-        .where(F.col("size") >= min_chars)
-        .select("doc", "run", F.explode("edges").alias("places"))
+    cut = docs.select(document_key(), chunks_of("text", chunking, min_chars).alias("chunks"))
+    chunks = Materialized(
+        cut.select("doc", F.inline_outer("chunks"))
+        .where("windows > 0")
+        .select("doc", F.col("first_window").alias("start"), "windows", "ending", "digest")
     )
+    repeated = Materialized(chunks.rows.groupBy("ending").count().where("count > 1").drop("count"))
+    alike = Materialized(shuffle_join(chunks.rows, repeated, "ending", "left_semi"))
+    chunks.discard()
+    repeated.discard()
+    keys, first = ["ending", "digest"], F.min(F.struct("doc", "start")).alias("first")
+    firsts = Materialized(alike.rows.groupBy(*keys).agg(first))
+    placed = Materialized(shuffle_join(alike.rows, firsts, keys).drop("digest"))
+    alike.discard()
+    return placed, firsts
+
+
+def _windows(docs: DataFrame, chunks: DataFrame, min_chars: int) -> Materialized:
+    """The ``doc``, ``start`` and ``digest`` of each window of ``chunks``."""
+    asked = chunks.groupBy("doc").agg(F.collect_set(F.struct("start", "windows")).alias("asked"))
+    stored = Materialized(asked, entries=F.sum(F.size("asked") / 4))
 
+    def read(fixed: Column, chunk: Column) -> Column:
+        size = chunk["windows"] + min_chars - 1
+        return chunk.withField("fixed", fixed_part(fixed, chunk["start"], size))
 
-def _margins(docs: DataFrame, edges: DataFrame, margin_chars: int) -> Materialized:
-    """The ``margin`` of text seen from each ``place``, once however many passages ask for it."""
-    asked = edges.select(F.inline("places")).distinct().groupBy("doc")
-    asked = asked.agg(F.collect_list(F.struct("at", "forward")).alias("asked"))
-
-    def look(fixed: Column, place: Column) -> Column:
-        at, behind = place["at"], F.least(place["at"], F.lit(margin_chars))
-        after = fixed_as_text(fixed_part(fixed, at, margin_chars))
-        before = F.reverse(fixed_as_text(fixed_part(fixed, at - behind, behind)))
-        return place.withField("margin", F.when(place["forward"], after).otherwise(before))
-
-    seen = let(fixed_width("text"), lambda fixed: F.transform("asked", lambda at: look(fixed, at)))
-    stored = Materialized(asked, entries=F.sum(F.size("asked") / 4))
+    text = fixed_width(F.make_valid_utf8("text"))
+    parts = let(text, lambda fixed: F.transform("asked", lambda chunk: read(fixed, chunk)))
+    steps = F.explode(F.sequence(F.lit(0), F.col("windows") - 1)).alias("step")
+    digest = F.xxhash64(fixed_part(F.col("fixed"), F.col("step"), min_chars))
     return Materialized(
         join_stored(docs.select(document_key(), "text"), stored, "doc")
-        .select("doc", F.inline(seen))
-        .distinct()
-        .select(F.struct("doc", "at", "forward").alias("place"), "margin")
-    )
-
-
-def _widened(edges: DataFrame, margins: Materialized) -> DataFrame:
-    """Each run's ``start`` and ``end``, moved outward over the words that both margins share."""
-    own = F.col("places")[0].alias("own")
-    places = edges.select(own, "run", F.explode("places").alias("place"))
-    sides = (matches(pick("margin"), r"\s|\S+") for pick in (F.min, F.max))
-    agreed = F.zip_with(*sides, lambda one, other: F.when(one == other, one).otherwise(""))
-    count = F.array_position(F.array_append("agreed", ""), "").cast("int") - 1
-    shared = F.array_join(F.slice("agreed", 1, count), "")
-    forward, at = F.col("forward"), F.col("at")
-    return (
-        shuffle_join(places.select("own.*", "run", "place"), margins, "place")
-        .drop("place")
-        .repartition("doc")
-        .groupBy("doc", "run", "at", "forward")
-        .agg(agreed.alias("agreed"))
-        .groupBy("doc", "run")
-        .agg(
-            F.min(F.when(~forward, at - F.length(F.rtrim(shared, F.lit(_SPACES))))).alias("start"),
-            F.max(F.when(forward, at + F.length(shared))).alias("end"),
-        )
+        .select("doc", F.inline(parts))
+        .select("doc", "start", "fixed", steps)
+        .select("doc", (F.col("start") + F.col("step")).alias("start"), digest.alias("digest"))
     )
 
 
 def _merged(spans: DataFrame) -> DataFrame:
     """The spans of each ``doc``, with those that touch or overlap joined."""
-    in_order = Window.partitionBy("doc").orderBy("start", "run")
+    in_order = Window.partitionBy("doc").orderBy("start")
     covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("after_gap", F.col("start") > covered_to)
@@ -231,6 +247,31 @@ def _merged(spans: DataFrame) -> DataFrame:
     )
 
 
+def _between_words(text: Column, spans: Column) -> Column:
+    """``spans`` without the words that they hold in part and the whitespace that they start on."""
+
+    def narrowed(fixed: Column, span: Column) -> Column:
+        start, end = span["start"], span["end"]
+        # Both ends are read inward, from the first character outside the span.
+        head = fixed_as_text(fixed_part(fixed, start - 1, _WORD_CHARS + 2))
+        back = F.least(end, F.lit(_WORD_CHARS + 1))
+        tail = F.reverse(fixed_as_text(fixed_part(fixed, end - back, back + 1)))
+        before = F.greatest(F.length(F.regexp_extract(head, r"^\S*\s+", 0)) - 1, F.lit(0))
+        after = F.length(F.regexp_extract(tail, r"^\S(\S*)\s", 1))
+        return F.struct(
+            F.when(start > 0, start + before).otherwise(start).alias("start"),
+            F.when(4 * end < F.length(fixed), end - after).otherwise(end).alias("end"),
+        )
+
+    each = let(fixed_width(text), lambda fixed: F.transform(spans, lambda at: narrowed(fixed, at)))
+    return F.when(spans.isNotNull(), F.filter(each, lambda span: span["start"] < span["end"]))
+
+
+def _size(spans: Column) -> Column:
+    zero = F.lit(0).cast("long")
+    return F.coalesce(F.aggregate(spans, zero, lambda n, at: n + at["end"] - at["start"]), zero)
+
+
 def _without(text: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans["end"], 0)
     ends = F.array_append(spans["start"], F.length(text))
