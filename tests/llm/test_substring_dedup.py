@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, corpus, edited, prose
-from viewtide.llm.substring_dedup import Chunking, chunks_of, dedup_passages, gear_hashes
+from viewtide.llm.substring_dedup import (
+    Chunking,
+    chunks_of,
+    dedup_passages,
+    gear_hashes,
+    substring_dedup,
+)
 
 
 def cut(docs):
@@ -73,6 +79,19 @@ def test_periodic_text_is_found_wherever_it_starts(spark):
     assert found == texts[:4] + ["some other words end"] * 4
 
 
+def test_the_job_removes_and_reports_what_a_document_repeats_of_itself(spark, rng, tmp_path):
+    shared, own = prose(rng, 60), prose(rng, 70)
+    texts = [f"1 {shared} 2 {shared} 3", f"4 {shared} 5 {own} 6 {shared} 7 {own} 8", None]
+    corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = substring_dedup(spark, str(tmp_path))
+    assert by_id(found, "text") == [f"1 {shared} 2 3", f"4 5 {own} 6 7 8", None]
+    assert by_id(found, "removed_chars", "self_repeat_chars") == [
+        (len(shared) + 1, len(shared) + 1),
+        (2 * len(shared) + len(own) + 3, len(own) + 1),
+        (0, 0),
+    ]
+
+
 def repeated_spans(texts, size, within):
     """For each text, the spans of all windows seen before, without the words that they split."""
     seen, found = {}, []
@@ -117,3 +136,9 @@ def test_the_sample_corpus_against_a_search_of_all_windows(spark, rng, sample_te
     spans = repeated_spans(texts, size, within)
     found = dedup_passages(corpus(spark, texts), size, within_documents=within)
     assert by_id(found, "text", "removed_spans") == list(zip(map(without, texts, spans), spans))
+    removed, copied = (
+        np.array([sum(span["end"] - span["start"] for span in text) for text in each])
+        for each in (spans, repeated_spans(texts, size, False))
+    )
+    sizes = by_id(found, "removed_chars", "self_repeat_chars")
+    assert sizes == list(zip(removed, removed - copied))

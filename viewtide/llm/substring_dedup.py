@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtide.llm import tables
@@ -83,7 +83,8 @@ def dedup_passages(
     What a document repeats of itself, such as a refrain, goes only with ``within_documents``.
 
     ``removed_spans`` (``start``, ``end``) count code points of the old text from 0, end excluded,
-    and add up to ``removed_chars``. Null and empty texts stay as they are.
+    and add up to ``removed_chars``. Of those, ``self_repeat_chars`` go only because the document
+    repeats itself; earlier documents hold the rest. Null and empty texts stay as they are.
     """
     if min_chars < 1:
         raise ValueError("min_chars must be positive")
@@ -91,21 +92,24 @@ def dedup_passages(
     if not within_documents:
         repeats = repeats.where("copied")
     passages = _merged(repeats).groupBy("doc").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
+        F.flatten(F.collect_list("copies")).alias("copies"),
     )
-    found = with_findings(docs, Materialized(passages, entries=F.sum(F.size("spans"))))
-    text = F.col("row.text")
+    stored = Materialized(passages, entries=F.sum(F.size("spans") + F.size("copies")))
+    found, text = with_findings(docs, stored), F.col("row.text")
+    copied_chars = _size(_between_words(text, F.col("copies")))
     return found.withColumn("spans", _between_words(text, F.col("spans"))).select(
         "row.doc_id",
         _without(text, F.col("spans")).alias("text"),
         _size(F.col("spans")).alias("removed_chars"),
         F.coalesce("spans", F.array()).alias("removed_spans"),
+        (_size(F.col("spans")) - copied_chars).alias("self_repeat_chars"),
     )
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages that an earlier document already holds."""
-    return dedup_passages(tables.documents(spark, data_dir))
+    """Every document without the passages that it or an earlier document already holds."""
+    return dedup_passages(tables.documents(spark, data_dir), within_documents=True)
 
 
 def gear_hashes(points: np.ndarray) -> np.ndarray:
@@ -235,15 +239,22 @@ def _windows(docs: DataFrame, chunks: DataFrame, min_chars: int) -> Materialized
     )
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """The spans of each ``doc``, with those that touch or overlap joined."""
-    in_order = Window.partitionBy("doc").orderBy("start")
+def _merged(repeats: DataFrame) -> DataFrame:
+    """The joined spans of each ``doc``, with the parts that were ``copied`` as ``copies``."""
+    bounds = F.min("start").alias("start"), F.max("end").alias("end")
+    by_origin = _touching(repeats.repartition("doc"), "doc", "copied").agg(*bounds)
+    copies = F.collect_list(F.when(F.col("copied"), F.struct("start", "end")))
+    return _touching(by_origin, "doc").agg(*bounds, copies.alias("copies"))
+
+
+def _touching(spans: DataFrame, *keys: str) -> GroupedData:
+    """The spans with equal ``keys``, in groups that touch or overlap."""
+    in_order = Window.partitionBy(*keys).orderBy("start")
     covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("after_gap", F.col("start") > covered_to)
         .withColumn("gaps", F.count_if("after_gap").over(in_order))
-        .groupBy("doc", "gaps")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy(*keys, "gaps")
     )
 
 
