@@ -28,6 +28,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return min(configured, context.defaultParallelism) if is_local(spark) else configured
 
 
+def parallel_tasks(spark: SparkSession) -> int:
+    """How many tasks of a shuffle run at the same time."""
+    return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

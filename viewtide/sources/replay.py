@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.session import shuffle_partitions
+from viewtide.session import parallel_tasks
 from viewtide.sources.files import ONE_FILE_PER_PARTITION, stream_lines, stream_parquet, write_lines
 from viewtide.storage.scratch import scratch_folder
 
 _MIN_ROWS_PER_FILE = 5_000
-# A micro-batch brings each task at most about this many rows, which bounds the state it builds.
-_BATCH_ROWS_PER_TASK = 500_000
+# A micro-batch brings each core at most about this many rows. Executors hold the state of all their
+# partitions at once, so more partitions make no room for a larger batch.
+_BATCH_ROWS_PER_CORE = 250_000
 # Beyond this many files, they grow in size instead, which keeps the shuffle and listings in bounds.
 _MAX_FILES = 100_000
 
@@ -32,8 +33,8 @@ class Replay:
         self, rows: DataFrame, order: Sequence[str], min_batches: int = 3, as_text: bool = False
     ) -> None:
         spark = rows.sparkSession
-        size, tasks = rows.count(), shuffle_partitions(spark)
-        batches = max(min_batches, math.ceil(size / (tasks * _BATCH_ROWS_PER_TASK)))
+        size, tasks = rows.count(), parallel_tasks(spark)
+        batches = max(min_batches, math.ceil(size / (tasks * _BATCH_ROWS_PER_CORE)))
         per_batch = min(tasks, min(size // _MIN_ROWS_PER_FILE, _MAX_FILES) // batches + 1)
         # The input partition breaks ties, so that rows with equal keys can fill several files.
         ranges = (

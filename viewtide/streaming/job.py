@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from viewtide.session import shuffle_partitions, temporary_settings
+from viewtide.session import parallel_tasks, shuffle_partitions, temporary_settings
 from viewtide.storage.folders import Location
 from viewtide.storage.scratch import scratch_scope
 from viewtide.storage.table import Batch
@@ -94,6 +94,14 @@ class StreamJob:
         self._closing_steps.append(step)
         return self
 
+    def sized_for_replay(self) -> StreamJob:
+        """Keep one state partition per core, which suits the batches of a replay.
+
+        Every batch commits every partition, and a replay never moves to a larger cluster.
+        """
+        self._settings["spark.sql.shuffle.partitions"] = str(parallel_tasks(self.spark))
+        return self
+
     def drain(self) -> None:
         """Process everything that has landed, then stop. Open windows stay in the checkpoint."""
         self._require_open()

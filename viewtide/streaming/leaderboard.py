@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.time import LONG_MAX, LONG_MIN
-from viewtide.operators.ranking import top_n
+from viewtide.operators.ranking import leaderboard, top_n
 from viewtide.operators.windows import (
     IN_SPAN,
     SLIDING_HOUR,
@@ -197,7 +197,7 @@ class _Publisher:
         # At most N of a window's rows are outdated, so its best 2N hold the new leaders. Tasks keep
         # no more than those, and one shuffle serves both the merge and the ranking.
         contenders = (
-            top_n(unpublished, ["window_end_ms"], "view_count", "item_id", 2 * top)
+            leaderboard(unpublished, 2 * top)
             .groupBy("window_end_ms", "item_id")
             .agg(F.max("view_count").alias("view_count"))
         )

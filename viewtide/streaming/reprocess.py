@@ -34,9 +34,9 @@ def reprocess(
         source = Replay(rows, order, as_text=as_text)
         if restart:
             source.deliver(0.5)
-            build_job(source.stream, output, checkpoint).drain()
+            build_job(source.stream, output, checkpoint).sized_for_replay().drain()
         source.deliver()
-        job = build_job(source.stream, output, checkpoint)
+        job = build_job(source.stream, output, checkpoint).sized_for_replay()
         if leave_open:
             job.drain()
         else:
