@@ -1,8 +1,12 @@
 """What a replayed stream holds at once depends on the cores, not on the length of its input."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import log, view
 from viewtide import session
+from viewtide.sources import replay
+from viewtide.streaming import hot_items
 from viewtide.streaming.job import StreamJob
 from viewtide.streaming.reprocess import reprocess
 
@@ -25,3 +29,28 @@ def test_many_shuffle_partitions_do_not_make_a_replays_batches_larger(spark, mon
     assert sum(sizes) == cores * 1_250_000
     assert max(sizes) < cores * 330_000
     assert partitions == {cores}
+
+
+@pytest.mark.parametrize("feed_times", [range(0, 600, 6), range(450, 550), range(0)])
+def test_the_feed_never_runs_far_ahead_of_the_archive(spark, tmp_path, monkeypatch, feed_times):
+    monkeypatch.setattr(replay, "_BATCH_ROWS_PER_CORE", 34)
+    times, batches = {"user_behavior": range(600), "behavior_feed": feed_times}, []
+    for item, (table, seconds) in enumerate(times.items()):
+        events = log(spark, [view(item, second) for second in seconds])
+        events.write.parquet(f"{tmp_path}/{table}.parquet")
+
+    def noting_job(streams, output, checkpoint):
+        spark.range(0).write.parquet(output)
+        archive, feed = (stream.select("item_id", "ts_s") for stream in streams)
+        job = StreamJob(spark, checkpoint)
+        return job.each_batch(archive.union(feed), lambda rows, _: batches.append(rows.collect()))
+
+    monkeypatch.setattr(hot_items, "merged_sources_job", noting_job)
+    hot_items.hot_items_merged_sources_stream(spark, str(tmp_path))
+    delivered, leads = [[], []], []
+    for batch in batches:
+        for item, second in sorted(batch):
+            delivered[item].append(second)
+        leads.append(max(delivered[1], default=0) - max(delivered[0]))
+    assert delivered == [list(seconds) for seconds in times.values()]
+    assert max(leads) <= 110

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from viewtide.session import parallel_tasks
 from viewtide.sources.files import ONE_FILE_PER_PARTITION, stream_lines, stream_parquet, write_lines
+from viewtide.storage.folders import Location
 from viewtide.storage.scratch import scratch_folder
 
 _MIN_ROWS_PER_FILE = 5_000
@@ -21,38 +22,12 @@ _BATCH_ROWS_PER_CORE = 250_000
 _MAX_FILES = 100_000
 
 
-class Replay:
-    """``rows`` laid out as files that ``stream`` reads in ascending ``order``.
-
-    Each file holds one range of the order, and a micro-batch takes the next few files. A larger
-    table makes more batches, not larger ones. With ``as_text`` the files are plain text made of
-    the ``line_text`` column. The stream sees nothing until ``deliver`` is called.
-    """
+class _Delivery:
+    """Batches of ``waiting`` files, to be moved into the folder that a stream watches."""
 
-    def __init__(
-        self, rows: DataFrame, order: Sequence[str], min_batches: int = 3, as_text: bool = False
-    ) -> None:
-        spark = rows.sparkSession
-        size, tasks = rows.count(), parallel_tasks(spark)
-        batches = max(min_batches, math.ceil(size / (tasks * _BATCH_ROWS_PER_CORE)))
-        per_batch = min(tasks, min(size // _MIN_ROWS_PER_FILE, _MAX_FILES) // batches + 1)
-        # The input partition breaks ties, so that rows with equal keys can fill several files.
-        ranges = (
-            rows.withColumn("origin", F.spark_partition_id())
-            .repartitionByRange(batches * per_batch, *order, "origin")
-            .drop("origin")
-        )
-        folder = scratch_folder(spark, "replay")
-        self._waiting, self._landing = folder / "waiting", folder / "landing"
-        self._landing.make_folder()
-        if as_text:
-            write_lines(ranges, self._waiting.path)
-            self.stream = stream_lines(spark, self._landing.path, per_batch)
-        else:
-            ranges.write.options(**ONE_FILE_PER_PARTITION).parquet(self._waiting.path)
-            self.stream = stream_parquet(spark, self._landing.path, rows.schema, per_batch)
-        names = sorted(self._waiting.names("part-"), key=lambda name: int(name.split("-")[1]))
-        self._batches = [names[n : n + per_batch] for n in range(0, len(names), per_batch)]
+    def __init__(self, waiting: Location, landing: Location, batches: list[list[str]]) -> None:
+        self._waiting, self._landing, self._batches = waiting, landing, batches
+        landing.make_folder()
         self._delivered = 0
         self._newest_ms = (int(time.time()) - len(self._batches)) * 1000
 
@@ -78,6 +53,34 @@ class Replay:
             time.sleep(1)
 
 
+class Replay(_Delivery):
+    """``rows`` laid out as files that ``stream`` reads in ascending ``order``.
+
+    Each file holds one range of the order, and a micro-batch takes the next few files. A larger
+    table makes more batches, not larger ones. With ``as_text`` the files are plain text made of
+    the ``line_text`` column. The stream sees nothing until ``deliver`` is called.
+    """
+
+    def __init__(
+        self, rows: DataFrame, order: Sequence[str], min_batches: int = 3, as_text: bool = False
+    ) -> None:
+        spark = rows.sparkSession
+        ranges, _, per_batch = _ranges(rows, order, min_batches)
+        folder = scratch_folder(spark, "replay")
+        waiting, landing = folder / "waiting", folder / "landing"
+        if as_text:
+            write_lines(ranges, waiting.path)
+        else:
+            ranges.write.options(**ONE_FILE_PER_PARTITION).parquet(waiting.path)
+        names = sorted(waiting.names("part-"), key=_range_number)
+        batches = [names[n : n + per_batch] for n in range(0, len(names), per_batch)]
+        super().__init__(waiting, landing, batches)
+        if as_text:
+            self.stream = stream_lines(spark, landing.path, per_batch)
+        else:
+            self.stream = stream_parquet(spark, landing.path, rows.schema, per_batch)
+
+
 def replay(
     rows: DataFrame, order: Sequence[str], min_batches: int = 3, as_text: bool = False
 ) -> DataFrame:
@@ -85,3 +88,62 @@ def replay(
     source = Replay(rows, order, min_batches, as_text)
     source.deliver()
     return source.stream
+
+
+def replay_pair(
+    slower: DataFrame, faster: DataFrame, order: Sequence[str], min_batches: int = 3
+) -> list[DataFrame]:
+    """Two tables as two streams in ascending ``order``, of which ``faster`` ends a batch earlier.
+
+    A job keeps in its state all that one source delivers ahead of the other. So both tables are cut
+    at the same keys, and the lead grows to one batch, whatever their sizes and the times they span.
+    Columns of the same name must have the same type.
+    """
+    spark, sources = slower.sparkSession, [slower, faster]
+    first, second = (rows.withColumn("replayed", F.lit(n)) for n, rows in enumerate(sources))
+    both = first.unionByName(second, allowMissingColumns=True)
+    ranges, batches, per_batch = _ranges(both, order, max(min_batches, 2))
+    folder = scratch_folder(spark, "replay")
+    writer = ranges.write.options(**ONE_FILE_PER_PARTITION).partitionBy("replayed")
+    writer.parquet((folder / "waiting").path)
+    streams = []
+    for n, rows in enumerate(sources):
+        waiting, landing = folder / f"waiting/replayed={n}", folder / f"landing-{n}"
+        names = _equal_batches(waiting, batches * per_batch, batches - n)
+        _Delivery(waiting, landing, names).deliver()
+        streams.append(stream_parquet(spark, landing.path, rows.schema, len(names[0])))
+    return streams
+
+
+def _ranges(rows: DataFrame, order: Sequence[str], min_batches: int) -> tuple[DataFrame, int, int]:
+    """``rows`` with a partition per range of the order, the batches, and the ranges in each."""
+    size, tasks = rows.count(), parallel_tasks(rows.sparkSession)
+    batches = max(min_batches, math.ceil(size / (tasks * _BATCH_ROWS_PER_CORE)))
+    per_batch = min(tasks, min(size // _MIN_ROWS_PER_FILE, _MAX_FILES) // batches + 1)
+    # The input partition breaks ties, so that rows with equal keys can fill several files.
+    ranges = (
+        rows.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(batches * per_batch, *order, "origin")
+        .drop("origin")
+    )
+    return ranges, batches, per_batch
+
+
+def _range_number(name: str) -> int:
+    return int(name.split("-")[1])
+
+
+def _equal_batches(waiting: Location, ranges: int, count: int) -> list[list[str]]:
+    """The files of ``count`` batches that each cover an equal share of all ``ranges``.
+
+    A stream takes a fixed number of files at a time, so empty ones stand for ranges without rows.
+    """
+    batches: list[list[str]] = [[] for _ in range(count)]
+    for name in waiting.names("part-"):
+        batches[_range_number(name) * count // ranges].append(name)
+    size = max(1, *map(len, batches))
+    for number, names in enumerate(batches):
+        while len(names) < size:
+            names.append(f"gap-{number}-{len(names)}")
+            (waiting / names[-1]).write_note("")
+    return batches

@@ -17,7 +17,7 @@ from viewtide.operators.windows import SLIDING_HOUR, Windows, last_second, with_
 from viewtide.plans.hot_items import REPORT_COLUMNS_SQL, render_reports
 from viewtide.sources import tables
 from viewtide.sources.behavior_csv import FIELDS, parse_lines, split_line_stream
-from viewtide.sources.replay import replay
+from viewtide.sources.replay import replay, replay_pair
 from viewtide.storage.results import read_result
 from viewtide.storage.scratch import scratch_paths
 from viewtide.streaming.clock import closed_counts
@@ -257,9 +257,9 @@ HOT_ITEMS_ARRIVAL_TIME_STREAM_SQL = f"FROM {sql.hot_items(sql.views(_RETIMED_FEE
 def hot_items_merged_sources_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot items over the replayed archive and the faster-moving feed together."""
     output, checkpoint = scratch_paths(spark, "rankings", "checkpoint")
-    archive = replay(tables.user_behavior(spark, data_dir), tables.EVENT_ORDER)
-    feed = replay(tables.behavior_feed(spark, data_dir), tables.EVENT_ORDER, min_batches=2)
-    merged_sources_job([archive, feed], output, checkpoint).finish()
+    archive, feed = tables.user_behavior(spark, data_dir), tables.behavior_feed(spark, data_dir)
+    streams = replay_pair(archive, feed, tables.EVENT_ORDER)
+    merged_sources_job(streams, output, checkpoint).sized_for_replay().finish()
     return read_result(spark, output)
 
 
