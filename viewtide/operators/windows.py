@@ -7,11 +7,12 @@ numbered ``end / slide``, so the windows of a row are a *span* of numbers, ``fir
 Grouping by window directly would copy each row once per window, twelve times for an hour that
 slides by five minutes, and shuffle all the copies. Here consecutive windows form a *block* with
 one counter per window. A row touches two blocks, so a sixth as many rows are hashed, shuffled or
-held in stream state. The counters are plain sums, so a hot key is combined before the shuffle.
+held in stream state. Equal spans are merged first, so a hot key brings few rows to its block.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -19,9 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.time import HOUR_S, LONG_MAX, MINUTE_S, floor_div
+from viewtide.operators.grouping import combine, spread
 
 # Wider rows would drop out of Spark's whole-stage code generation.
 _MAX_BLOCK_WIDTH = 24
+_SPAN = ("first_window", "last_window")
 
 # A *measure* is SQL for what a row adds to the window numbered {window}. This is the usual one.
 IN_SPAN = "if(first_window <= {window} AND {window} <= last_window, 1, 0)"
@@ -130,8 +133,12 @@ def span_sums(
     spans: DataFrame, keys: Sequence[str], windows: Windows, measures: Mapping[str, str]
 ) -> DataFrame:
     """Sum each measure per window and key, wherever the first measure is above zero."""
-    sums = [block_sums(measure, windows).alias(name) for name, measure in measures.items()]
-    blocks = to_blocks(spans, windows).groupBy("block", *keys).agg(*sums)
+    measured = re.findall(r"\w+", " ".join(measures.values()).lower())
+    used = [name for name in spans.columns if name.lower() in measured]
+    spans = combine(spans, list(dict.fromkeys([*keys, *_SPAN, *used])))
+    sums = [block_sums(f"({sql}) * copies", windows).alias(name) for name, sql in measures.items()]
+    placed = spread(to_blocks(spans, windows), ["block", *keys])
+    blocks = placed.groupBy("block", *keys).agg(*sums)
     return to_windows(blocks, keys, windows, list(measures))
 
 
