@@ -17,6 +17,7 @@ from viewtide.session import build_session, temporary_settings
 SIZES = (10_000, 60_000)
 QUERIES = [
     "sliding_window_count",
+    "window_result_project",
 ]
 
 
