@@ -18,6 +18,7 @@ SIZES = (10_000, 60_000)
 QUERIES = [
     "sliding_window_count",
     "window_result_project",
+    "hot_items_multi_window",
 ]
 
 

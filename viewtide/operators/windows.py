@@ -130,12 +130,20 @@ def window_counts(
 
 
 def span_sums(
-    spans: DataFrame, keys: Sequence[str], windows: Windows, measures: Mapping[str, str]
+    spans: DataFrame,
+    keys: Sequence[str],
+    windows: Windows,
+    measures: Mapping[str, str],
+    combined: bool = False,
 ) -> DataFrame:
-    """Sum each measure per window and key, wherever the first measure is above zero."""
-    measured = re.findall(r"\w+", " ".join(measures.values()).lower())
-    used = [name for name in spans.columns if name.lower() in measured]
-    spans = combine(spans, list(dict.fromkeys([*keys, *_SPAN, *used])))
+    """Sum each measure per window and key, wherever the first measure is above zero.
+
+    Spans that are already ``combined`` count as often as their ``copies`` say.
+    """
+    if not combined:
+        measured = re.findall(r"\w+", " ".join(measures.values()).lower())
+        used = [name for name in spans.columns if name.lower() in measured]
+        spans = combine(spans, list(dict.fromkeys([*keys, *_SPAN, *used])))
     sums = [block_sums(f"({sql}) * copies", windows).alias(name) for name, sql in measures.items()]
     placed = spread(to_blocks(spans, windows), ["block", *keys])
     blocks = placed.groupBy("block", *keys).agg(*sums)

@@ -13,6 +13,7 @@ from viewtide import sql
 from viewtide.catalog import query
 from viewtide.functions.time import DAY_S, HOUR_S, MINUTE_S, floor_to
 from viewtide.operators.actions import BEHAVIORS, VIEW, actions, has, is_action, item_views
+from viewtide.operators.grouping import combine
 from viewtide.operators.joins import lookup_join
 from viewtide.operators.ranking import leaderboard, top_n
 from viewtide.operators.windows import (
@@ -78,11 +79,11 @@ def rank_on_boards(events: DataFrame, boards: Mapping[Windows, int] = BOARDS) ->
     """
     slot_s = math.gcd(*(math.gcd(windows.size_s, windows.slide_s) for windows in boards))
     slot_start = floor_to(F.col("ts_s"), slot_s).alias("ts_s")
-    slots = item_views(events).groupBy("item_id", slot_start).count()
+    slots = combine(item_views(events).select("item_id", slot_start), ["item_id", "ts_s"])
 
     def board(windows: Windows, top: int) -> DataFrame:
-        measures = {"view_count": f"{IN_SPAN} * count"}
-        counts = span_sums(with_span(slots, windows), ["item_id"], windows, measures)
+        measures = {"view_count": IN_SPAN}
+        counts = span_sums(with_span(slots, windows), ["item_id"], windows, measures, combined=True)
         size = F.lit(windows.size_s).cast("long").alias("size_s")
         return leaderboard(counts, top).select(size, "*")
 
