@@ -19,6 +19,7 @@ QUERIES = [
     "sliding_window_count",
     "window_result_project",
     "hot_items_multi_window",
+    "category_purchase_funnel",
 ]
 
 

@@ -18,6 +18,7 @@ from viewtide.operators.actions import (
     has,
     is_action,
 )
+from viewtide.operators.grouping import combine, spread, summarize
 from viewtide.operators.windows import SLIDING_HOUR, Windows, window_counts
 from viewtide.plans.hot_items import TOP
 from viewtide.plans.view_counts import item_window_counts
@@ -93,16 +94,12 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
     """
     pair = ["category_id", "user_id", "item_id"]
     complete, time = events.where(has(*pair)), F.col("ts_s")
-    viewed = (
-        complete.where(is_action(VIEW, BUY))
-        .groupBy(*pair)
-        .agg(
-            F.min(F.when(is_action(VIEW), time)).alias("first_view"),
-            F.max(F.when(is_action(BUY), time)).alias("last_buy"),
-        )
-        .where(F.col("first_view").isNotNull())
+    ends = complete.where(is_action(VIEW, BUY)).withColumns(
+        {"first_view": F.when(is_action(VIEW), time), "last_buy": F.when(is_action(BUY), time)}
     )
-    wishes = complete.where(is_action(CART, FAVORITE)).select(*pair, "ts_s").distinct()
+    viewed = summarize(ends, pair, first_view=F.min, last_buy=F.max).where("first_view IS NOT NULL")
+    wished = combine(complete.where(is_action(CART, FAVORITE)), [*pair, "ts_s"])
+    wishes = spread(wished.drop("copies"), pair).distinct()
     return (
         viewed.join(wishes, pair, "left")
         .groupBy(*pair, "last_buy")
