@@ -76,3 +76,29 @@ def test_a_long_chain_is_one_component(spark):
     for node, component in rows(graph.connected_components(both_ways)):
         members[component].add(node)
     assert sorted(members.values(), key=len) == [{-1, -2}, set(chain)]
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_a_rank_step_moves_a_row_per_pair_of_parts_not_per_node(spark, monkeypatch, kind):
+    stored, sizes = graph.Materialized, []
+
+    class Noted(stored):
+        def __init__(self, rows, **aggregates):
+            super().__init__(rows, **aggregates)
+            if aggregates:
+                sizes.append(self.count)
+
+    monkeypatch.setattr(graph, "Materialized", Noted)
+    ring = spark.range(500).selectExpr(
+        f"cast(id AS {kind}) AS source", f"cast((id + 1) % 500 AS {kind}) AS target", "2 AS weight"
+    )
+    scores = graph.page_rank(ring.select("source").toDF("node"), ring, iterations=2)
+    assert [score for _, score in rows(scores)] == pytest.approx([1 / 500] * 500)
+    assert len(sizes) == 2
+    assert max(sizes) <= 3 * 3
+
+
+def test_nodes_without_any_links_share_the_score_equally(spark):
+    nodes = frame(spark, [(1,), (2,)], "node long")
+    links = frame(spark, [], "source long, target long, weight long")
+    assert rows(graph.page_rank(nodes, links, iterations=2)) == [(1, 0.5), (2, 0.5)]

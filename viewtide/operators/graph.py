@@ -6,15 +6,21 @@ one step at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from viewtide.operators import link_parts
 from viewtide.operators.joins import lookup_join
+from viewtide.session import cached, parallel_tasks
 from viewtide.storage.scratch import Materialized
 
 # A node's outgoing links are cut into shards of about this many.
 LINKS_PER_SHARD = 5_000
-_SHARD = ["node", "shard"]
+# A task works on about this many links at a time.
+LINKS_PER_PART = 1_000_000
 
 
 def page_rank(
@@ -23,30 +29,44 @@ def page_rank(
     """``node`` and ``score`` after a fixed number of steps over distinct links with a ``weight``.
 
     A node without links hands its score to all nodes alike. So a score is what the node receives
-    over links plus an equal share of whatever is left of the total of 1. The links are partitioned
-    once, in shards that spread a hub over many tasks, and only scores move in each iteration.
+    over links plus an equal share of whatever is left of the total of 1. The links are packed once
+    into parts, in shards that spread a hub over many tasks. Only summed scores move in each
+    iteration, as one row per pair of parts rather than one per link.
     """
-    members = Materialized(nodes)
-    size = max(members.count, 1)
-    shards = _link_shards(Materialized(links).rows).persist()
-    to_each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    inflow = F.sum(F.col("weight") * F.col("per_weight")).alias("received")
-
-    received = members.rows.withColumns({"shards": F.lit(1), "received": F.lit(0.0)}).limit(0)
-    score, step = F.lit(1 / size), None
-    for _ in range(iterations):
-        inflows = (
-            shards.join(received.select("node", to_each_shard, "received"), _SHARD, "left")
-            .select(F.inline("links"), (damping * score / F.col("out_weight")).alias("per_weight"))
-            .groupBy("node", "shards")
-            .agg(inflow)
+    if not isinstance(nodes.schema["node"].dataType, IntegralType):
+        return _page_rank_by_number(nodes, links, iterations, damping)
+    members, stored = Materialized(nodes), Materialized(links)
+    size, part = max(members.count, 1), F.col("part")
+    parts = max(parallel_tasks(nodes.sparkSession), math.ceil(stored.count / LINKS_PER_PART))
+    packed = (
+        _placed_links(stored.rows, parts)
+        .repartitionById(parts, part)
+        .groupBy("part")
+        .applyInArrow(lambda rows: link_parts.pack(parts, rows), link_parts.PARTS)
+        .repartitionById(parts, part)
+        .sortWithinPartitions("part")
+    )
+
+    def handed_out(messages: DataFrame, even_share: float) -> DataFrame:
+        inboxes = messages.repartitionById(parts, part).groupBy("part")
+        paired = packed.groupBy("part").cogroup(inboxes)
+        return paired.applyInArrow(
+            lambda own, inbox: link_parts.hand_out(damping, even_share, own, inbox),
+            link_parts.MESSAGES,
         )
-        previous, step = step, Materialized(inflows, total=F.sum("received"))
-        if previous is not None:
-            previous.discard()
-        received = step.rows
-        score = F.coalesce("received", F.lit(0.0)) + (1 - (step.totals["total"] or 0)) / size
-    shards.unpersist()
+
+    messages = nodes.sparkSession.createDataFrame([], link_parts.MESSAGES)
+    even_share, step = 1 / size, None
+    with cached(packed):
+        for _ in range(iterations):
+            outgoing = handed_out(messages, even_share)
+            previous, step = step, Materialized(outgoing, sent=F.sum("sent"))
+            if previous is not None:
+                previous.discard()
+            messages, even_share = step.rows, (1 - (step.totals["sent"] or 0)) / size
+    inflows = messages.groupBy("part").applyInArrow(link_parts.inflows, link_parts.INFLOWS)
+    received = inflows.where(part == _home("node", parts))
+    score = F.coalesce("received", F.lit(0.0)) + even_share
     return members.rows.join(received, "node", "left").select("node", score.alias("score"))
 
 
@@ -72,25 +92,45 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _link_shards(links: DataFrame) -> DataFrame:
-    """One row per ``node`` and ``shard`` of its links; each link knows its target's ``shards``."""
+def _page_rank_by_number(
+    nodes: DataFrame, links: DataFrame, iterations: int, damping: float
+) -> DataFrame:
+    """``page_rank`` for ids that are not integers, which get a number for the time being."""
+    numbers = Materialized(nodes.select("node", F.monotonically_increasing_id().alias("number")))
+    for end in ("source", "target"):
+        numbered = lookup_join(links.withColumnRenamed(end, "node"), numbers, ["node"])
+        links = numbered.drop("node").withColumnRenamed("number", end)
+    scores = page_rank(numbers.rows.select("number").toDF("node"), links, iterations, damping)
+    return numbers.rows.join(scores.toDF("number", "score"), "number").drop("number")
+
+
+def _home(node: str, parts: int) -> Column:
+    """The part that holds a node's first shard of links. Its others lie in the parts after it."""
+    return F.pmod(F.xxhash64(F.col(node).cast("long")), F.lit(parts))
+
+
+def _placed_links(links: DataFrame, parts: int) -> DataFrame:
+    """Each link with its ``part``, where its target's links are, and a hub's ``total`` weight."""
+    needed = F.least(F.ceil(F.count("*") / LINKS_PER_SHARD), F.lit(parts))
     hubs = Materialized(
         links.groupBy(F.col("source").alias("node"))
-        .agg(F.ceil(F.count("*") / LINKS_PER_SHARD).alias("shards"), F.sum("weight").alias("total"))
+        .agg(needed.alias("shards"), F.sum("weight").alias("total"))
         .where(F.col("shards") > 1)
     )
     shards = F.coalesce("shards", F.lit(1))
-    by_target = lookup_join(links.withColumnRenamed("target", "node"), hubs, ["node"], "left")
-    link = F.struct("node", shards.alias("shards"), "weight").alias("link")
-    by_source = by_target.select(F.col("source").alias("node"), link)
-    return (
-        lookup_join(by_source, hubs, ["node"], "left")
-        .groupBy("node", F.pmod(F.xxhash64("link.node"), shards).alias("shard"))
-        .agg(
-            F.collect_list("link").alias("links"),
-            F.coalesce(F.max("total"), F.sum("link.weight")).alias("out_weight"),
-        )
-        .sortWithinPartitions(*_SHARD)
+    by_target = lookup_join(links.withColumn("node", F.col("target")), hubs, ["node"], "left")
+    by_source = by_target.select(
+        F.col("source").alias("node"), "target", "weight", shards.alias("target_shards")
+    )
+    shard = F.pmod(F.xxhash64("target"), shards)
+    return lookup_join(by_source, hubs, ["node"], "left").select(
+        ((_home("node", parts) + shard) % parts).cast("int").alias("part"),
+        F.col("node").cast("long").alias("source"),
+        F.col("target").cast("long"),
+        F.col("weight").cast("double"),
+        F.col("total").cast("double"),
+        _home("target", parts).alias("home"),
+        F.col("target_shards").alias("shards"),
     )
 
 

@@ -64,6 +64,10 @@ class Chunks:
         """The last key before the row's chunk, as a struct; null in the first chunk."""
         return F.get(self._array(self._cuts), F.col("chunk") - 1)
 
+    def cuts(self, spark: SparkSession) -> DataFrame:
+        """The keys at which the order is cut, each once."""
+        return spark.range(1, numPartitions=1).select(F.inline(self._array(self._cuts)))
+
     def _array(self, cuts: Sequence[str]) -> Column:
         return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self._key_type))
 
@@ -95,15 +99,19 @@ def with_position(
 def with_previous(rows: DataFrame, order: Sequence[str], group: Sequence[str]) -> DataFrame:
     """The distinct keys of ``rows``, each with its group's preceding key as ``previous``.
 
-    A cut is itself a key, so it is the one before the first key of the next chunk.
+    A cut is itself a key, so it is the one before the first key of the next chunk. A key with
+    enough copies to overload a chunk is sampled as a cut, so each cut stands in for all its copies.
     """
     keys = [*group, *order]
     chunks = Chunks(rows, keys)
     in_chunk = F.lag(F.struct(*keys)).over(_within_chunk(group, order))
     cut = chunks.cut_before()
     previous = F.coalesce(in_chunk, F.when(cut.dropFields(*order) == F.struct(*group), cut))
-    chunked = _dealt(chunks.assign(rows.select(*keys).distinct()))
-    return chunked.select(*keys, previous.alias("previous"))
+    cuts = chunks.cuts(rows.sparkSession)
+    others = rows.select(*keys).join(F.broadcast(cuts), keys, "left_anti")
+    chunked = _dealt(chunks.assign(others.unionByName(cuts)))
+    paired = chunked.select(*keys, previous.alias("previous"))
+    return paired.where(~F.col("previous").eqNullSafe(F.struct(*keys)))
 
 
 def _within_chunk(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
