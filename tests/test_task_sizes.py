@@ -20,6 +20,7 @@ QUERIES = [
     "window_result_project",
     "hot_items_multi_window",
     "category_purchase_funnel",
+    "hot_item_also_viewed",
 ]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewtide import sql
 from viewtide.catalog import query
 from viewtide.operators.actions import BUY, CART, FAVORITE, VIEW, actions, has, is_action
+from viewtide.operators.grouping import summarize
 from viewtide.operators.joins import lookup_join, pair_join
 from viewtide.operators.ranking import top_n
 from viewtide.operators.windows import NUMBERED_HOUR, SLIDING_HOUR, Windows, window_counts
@@ -86,7 +87,8 @@ def also_viewed(rankings: DataFrame, events: DataFrame, top: int = 5) -> DataFra
     exact while sparing the long tail, which a crawler would pair with every leader. The pairs
     that remain of such a user are spread over many tasks.
     """
-    seen = Materialized(actions(events, VIEW, "user_id", "item_id").drop("ts_s").distinct()).rows
+    visit = ["user_id", "item_id"]
+    seen = Materialized(summarize(actions(events, VIEW, *visit), visit).select(*visit)).rows
     leaders = rankings.select("item_id").distinct()
     leaders_seen = lookup_join(seen, leaders, ["item_id"], "left_semi")
     others_seen = seen.withColumnRenamed("item_id", "other_item_id")
