@@ -21,6 +21,7 @@ QUERIES = [
     "hot_items_multi_window",
     "category_purchase_funnel",
     "hot_item_also_viewed",
+    "top_n_report",
 ]
 
 
