@@ -22,6 +22,7 @@ QUERIES = [
     "category_purchase_funnel",
     "hot_item_also_viewed",
     "top_n_report",
+    "window_top_n",
 ]
 
 
