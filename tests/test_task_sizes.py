@@ -23,6 +23,7 @@ QUERIES = [
     "hot_item_also_viewed",
     "top_n_report",
     "window_top_n",
+    "hot_item_conversion",
 ]
 
 
