@@ -24,6 +24,7 @@ QUERIES = [
     "top_n_report",
     "window_top_n",
     "hot_item_conversion",
+    "hot_item_streaks",
 ]
 
 
