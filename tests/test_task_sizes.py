@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows
 from viewtide.catalog import named_queries
-from viewtide.operators import grouping
+from viewtide.operators import grouping, ordered
 from viewtide.session import build_session, temporary_settings
 
 SIZES = (10_000, 60_000)
@@ -26,6 +26,7 @@ QUERIES = [
     "hot_item_conversion",
     "hot_item_streaks",
     "hot_items_daily_backfill",
+    "window_rank",
 ]
 
 
@@ -71,6 +72,7 @@ def run_queries(folder: str) -> None:
         ).write.parquet(f"{folder}/{size}/user_behavior.parquet")
     files = Path(folder).glob(f"{SIZES[0]}/*/part-*")
     grouping.INPUT_BYTES_PER_TASK = max(file.stat().st_size for file in files)
+    ordered.ROWS_PER_CHUNK = 5 * SIZES[0]
     for name in QUERIES:
         for size in SIZES:
             spark.sparkContext.setLocalProperty("run", f"{name} {size}")

@@ -11,6 +11,7 @@ Group and order columns must not be null.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,6 +20,8 @@ from pyspark.sql.types import ArrayType
 
 from viewtide.session import shuffle_partitions
 
+# One task sorts a chunk, so more rows make more chunks once they would exceed about this size.
+ROWS_PER_CHUNK = 2_000_000
 _SAMPLES_PER_CHUNK = 50
 _PRECEDING = (Window.unboundedPreceding, -1)
 
@@ -31,11 +34,12 @@ class Chunks:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], size: int | None = None) -> None:
-        wanted = shuffle_partitions(rows.sparkSession)
-        sample_size = wanted * _SAMPLES_PER_CHUNK
         key_rows = rows.select(*keys)
+        size = size or key_rows.count()
+        wanted = max(shuffle_partitions(rows.sparkSession), math.ceil(size / ROWS_PER_CHUNK))
+        sample_size = wanted * _SAMPLES_PER_CHUNK
         sample = (
-            key_rows.sample(sample_size / max(size or key_rows.count(), sample_size), seed=0)
+            key_rows.sample(sample_size / max(size, sample_size), seed=0)
             .orderBy(*keys)
             .limit(2 * sample_size)
             .select(F.to_json(F.struct(*keys)))
@@ -43,6 +47,7 @@ class Chunks:
         )
         evenly_spaced = (sample[n * len(sample) // wanted][0] for n in range(1, wanted) if sample)
         self._cuts = list(dict.fromkeys(evenly_spaced))
+        self._tasks = wanted
         self._key = F.struct(*keys)
         self._key_type = key_rows.schema
 
@@ -60,6 +65,10 @@ class Chunks:
             searched = searched.withColumn("chunk", chunk * 2 + is_above)
         return searched.drop("sort_key")
 
+    def deal(self, chunked: DataFrame) -> DataFrame:
+        """Give each chunk its own task. Hashing would hand some tasks several and others none."""
+        return chunked.repartitionById(self._tasks, F.col("chunk"))
+
     def cut_before(self) -> Column:
         """The last key before the row's chunk, as a struct; null in the first chunk."""
         return F.get(self._array(self._cuts), F.col("chunk") - 1)
@@ -109,7 +118,7 @@ def with_previous(rows: DataFrame, order: Sequence[str], group: Sequence[str]) -
     previous = F.coalesce(in_chunk, F.when(cut.dropFields(*order) == F.struct(*group), cut))
     cuts = chunks.cuts(rows.sparkSession)
     others = rows.select(*keys).join(F.broadcast(cuts), keys, "left_anti")
-    chunked = _dealt(chunks.assign(others.unionByName(cuts)))
+    chunked = chunks.deal(chunks.assign(others.unionByName(cuts)))
     paired = chunked.select(*keys, previous.alias("previous"))
     return paired.where(~F.col("previous").eqNullSafe(F.struct(*keys)))
 
@@ -127,7 +136,8 @@ def _with_carry(
     size: int | None = None,
 ) -> DataFrame:
     """Add ``chunk``, and as ``carry`` the merged summaries of the group's earlier chunks."""
-    chunked = Chunks(rows, [*group, *order], size).assign(rows)
+    chunks = Chunks(rows, [*group, *order], size)
+    chunked = chunks.assign(rows)
     # This window sees one row per chunk of a group, however many rows the group has. Without a
     # group Spark warns of a single partition, which holds only those few summaries.
     earlier_chunks = Window.partitionBy(*group).orderBy("chunk").rowsBetween(*_PRECEDING)
@@ -137,9 +147,4 @@ def _with_carry(
         .select("chunk", *group, merge("summary").over(earlier_chunks).alias("carry"))
         .where(F.col("carry").isNotNull())
     )
-    return _dealt(chunked).join(F.broadcast(carries), ["chunk", *group], "left")
-
-
-def _dealt(chunked: DataFrame) -> DataFrame:
-    """Give each chunk its own task. Hashing would hand some tasks several and others none."""
-    return chunked.repartitionById(shuffle_partitions(chunked.sparkSession), F.col("chunk"))
+    return chunks.deal(chunked).join(F.broadcast(carries), ["chunk", *group], "left")
