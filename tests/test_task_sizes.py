@@ -27,6 +27,7 @@ QUERIES = [
     "hot_item_streaks",
     "hot_items_daily_backfill",
     "window_rank",
+    "hot_items_per_category",
 ]
 
 

@@ -123,10 +123,14 @@ def not_before(spans: DataFrame, window: Column) -> DataFrame:
 
 
 def window_counts(
-    events: DataFrame, keys: Sequence[str], windows: Windows, name: str = "view_count"
+    events: DataFrame,
+    keys: Sequence[str],
+    windows: Windows,
+    name: str = "view_count",
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """The number of events per window and key: ``window_end_ms``, the keys and ``name``."""
-    return span_sums(with_span(events, windows), keys, windows, {name: IN_SPAN})
+    return span_sums(with_span(events, windows), keys, windows, {name: IN_SPAN}, together=together)
 
 
 def span_sums(
@@ -135,17 +139,19 @@ def span_sums(
     windows: Windows,
     measures: Mapping[str, str],
     combined: bool = False,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """Sum each measure per window and key, wherever the first measure is above zero.
 
-    Spans that are already ``combined`` count as often as their ``copies`` say.
+    Spans that are already ``combined`` count as often as their ``copies`` say. If ``together``
+    names some of the keys, a window's sums that agree in those come out of the same task.
     """
     if not combined:
         measured = re.findall(r"\w+", " ".join(measures.values()).lower())
         used = [name for name in spans.columns if name.lower() in measured]
         spans = combine(spans, list(dict.fromkeys([*keys, *_SPAN, *used])))
     sums = [block_sums(f"({sql}) * copies", windows).alias(name) for name, sql in measures.items()]
-    placed = spread(to_blocks(spans, windows), ["block", *keys])
+    placed = spread(to_blocks(spans, windows), ["block", *(together or keys)])
     blocks = placed.groupBy("block", *keys).agg(*sums)
     return to_windows(blocks, keys, windows, list(measures))
 

@@ -27,6 +27,7 @@ from viewtide.operators.windows import (
     with_span,
 )
 from viewtide.plans.hot_items import TOP, rank_hot_items
+from viewtide.session import parallel_tasks
 from viewtide.sources import tables
 from viewtide.storage.results import write_table
 from viewtide.storage.scratch import scratch_paths
@@ -48,8 +49,12 @@ def rank_within_categories(
     events: DataFrame, windows: Windows = SLIDING_HOUR, top: int = TOP
 ) -> DataFrame:
     """The most viewed items per window and category; a view counts under its own row's category."""
-    keys = ["category_id", "item_id"]
-    counts = window_counts(actions(events, VIEW, *keys), keys, windows)
+    # A task passes on its best items of each category. Keeping a category in a few slices, rather
+    # than in every task, leaves most of its items behind and still shares out a large one.
+    item_slice = F.pmod(F.xxhash64("item_id"), F.lit(parallel_tasks(events.sparkSession)))
+    views = actions(events, VIEW, "category_id", "item_id").withColumn("slice", item_slice)
+    shelf = ["category_id", "slice"]
+    counts = window_counts(views, [*shelf, "item_id"], windows, together=shelf).drop("slice")
     return top_n(counts, ["window_end_ms", "category_id"], "view_count", "item_id", top)
 
 
