@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows
+from tests.odd_tables import LONG_MAX, LONG_MIN
 from viewtide.catalog import named_queries
 from viewtide.operators import grouping, ordered
+from viewtide.plans.view_counts import in_reading_order
 from viewtide.session import build_session, temporary_settings
 
 SIZES = (10_000, 60_000)
@@ -28,6 +30,7 @@ QUERIES = [
     "hot_items_daily_backfill",
     "window_rank",
     "hot_items_per_category",
+    "window_sort",
 ]
 
 
@@ -105,5 +108,17 @@ def test_the_copies_of_one_row_are_combined_by_many_tasks(spark, monkeypatch):
         assert max(size for _, size in per_task.collect()) < 4_800 / 4
 
 
+def test_the_reading_order_is_exact_for_extreme_windows_counts_and_items(spark):
+    farthest = LONG_MAX // 300_000
+    expected = [
+        (number * 300_000, item, views)
+        for number in (-farthest, 1 - farthest, -1, 0, 1, 5_806_000, farthest - 1, farthest)
+        for views in (2**50 + 1, 2**50, 3, 2, 1)
+        for item in (LONG_MIN, LONG_MIN + 1, -1, 0, 1, 2, 2**53, 2**53 + 1, LONG_MAX)
+    ]
+    counts = frame(spark, reversed(expected), "window_end_ms long, item_id long, view_count long")
+    assert list(map(tuple, in_reading_order(counts).collect())) == expected
+
+
 if __name__ == "__main__":
     run_queries(sys.argv[1])

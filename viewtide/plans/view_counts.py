@@ -9,6 +9,7 @@ from viewtide import sql
 from viewtide.catalog import query
 from viewtide.functions.time import HOUR_S, event_time, floor_div
 from viewtide.operators.actions import VIEW, is_action, item_views
+from viewtide.operators.grouping import tasks_for
 from viewtide.operators.ordered import with_position
 from viewtide.operators.ranking import top_n
 from viewtide.operators.windows import SLIDING_HOUR, Windows, window_counts
@@ -19,6 +20,8 @@ from viewtide.storage.scratch import Materialized, scratch_paths
 # 2025-03-17 00:00 UTC, the default moment at which popularity is scored.
 SCORING_MOMENT_S = 1_742_169_600
 _NEGLIGIBLE_WEIGHT = 1e-300
+# The views that one task counts unfold into several times as many rows to sort.
+_SORTS_PER_TASK = 2
 
 
 def item_window_counts(events: DataFrame, windows: Windows = SLIDING_HOUR) -> DataFrame:
@@ -33,6 +36,25 @@ def rank_all_items(counts: DataFrame) -> DataFrame:
     return ranked.drop("fewer_views")
 
 
+def in_reading_order(counts: DataFrame, windows: Windows = SLIDING_HOUR) -> DataFrame:
+    """Sort counts by window, then most views, then item, in ranges of bounded size.
+
+    A sort is fast where its first column tells two rows apart, which the window alone seldom does.
+    So a ``place`` leads, which never falls along the order, and the columns themselves settle ties.
+    """
+    order = ["window_end_ms", F.desc("view_count"), "item_id"]
+    item = F.col("item_id").cast("double")
+    # This lies between -0.5 and 0.5 for any 64-bit id, so it never outweighs a view.
+    item_share = F.signum(item) * F.sqrt(F.sqrt(F.abs(item))) / 2**17
+    window = floor_div(F.col("window_end_ms"), windows.slide_s * 1000)
+    return (
+        counts.repartitionByRange(_SORTS_PER_TASK * tasks_for(counts), *order)
+        .withColumn("place", window + 0.5 / (F.col("view_count") - item_share))
+        .sortWithinPartitions("place", *order)
+        .drop("place")
+    )
+
+
 def peak_windows(events: DataFrame, windows: Windows = SLIDING_HOUR) -> DataFrame:
     """Each item's earliest window with most views, and the share of its views that fell in it.
 
@@ -147,8 +169,7 @@ WINDOW_RANK_SQL = f"""
 @query
 def window_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """All counts in reading order for export: by window, and the most viewed item first."""
-    counts = item_window_counts(tables.user_behavior(spark, data_dir))
-    return counts.orderBy("window_end_ms", F.desc("view_count"), "item_id")
+    return in_reading_order(item_window_counts(tables.user_behavior(spark, data_dir)))
 
 
 WINDOW_SORT_SQL = f"{SLIDING_WINDOW_COUNT_SQL} ORDER BY window_end_ms, view_count DESC, item_id"
