@@ -31,6 +31,7 @@ QUERIES = [
     "window_rank",
     "hot_items_per_category",
     "window_sort",
+    "behavior_archive_clean",
 ]
 
 

@@ -9,6 +9,7 @@ from viewtide import sql
 from viewtide.catalog import query
 from viewtide.functions.time import DAY_S, day_start
 from viewtide.operators.actions import BEHAVIORS, has, is_action
+from viewtide.operators.grouping import summarize
 from viewtide.operators.ordered import with_position
 from viewtide.session import shuffle_partitions
 from viewtide.sources import tables
@@ -29,11 +30,11 @@ def clean_archive(events: DataFrame, output: str, quarantine: str) -> DataFrame:
     Returns, from the two stored tables, each day's rows by outcome and their share of the day.
     """
     fault = F.when(~has(*FIELDS), "missing_field").when(~is_action(*BEHAVIORS), "unknown_behavior")
-    distinct = Materialized(events.groupBy(*FIELDS).count())
+    distinct = Materialized(summarize(events, list(FIELDS)))
     rejects = distinct.rows.select(
         *FIELDS,
         F.coalesce(fault, F.lit("repeat")).alias("outcome"),
-        (F.col("count") - fault.isNull().cast("long")).alias("copies"),
+        (F.col("copies") - fault.isNull().cast("long")).alias("copies"),
     )
     clean = write_table(distinct.rows.where(fault.isNull()).select(*FIELDS), output)
     set_aside = write_table(_each_copy(rejects), quarantine)
