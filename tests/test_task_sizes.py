@@ -32,6 +32,7 @@ QUERIES = [
     "hot_items_per_category",
     "window_sort",
     "behavior_archive_clean",
+    "category_traffic_rollup",
 ]
 
 

@@ -65,24 +65,37 @@ def window_summary(events: DataFrame, windows: Windows = SLIDING_HOUR, top: int
 def category_rollup(events: DataFrame) -> DataFrame:
     """Actions and distinct users by day and category, with subtotals named in ``grain``.
 
-    The log is first reduced to one row per day, category and user, and only that is copied to the
-    four grains.
+    The log is first combined per day, category and user, and only that is copied to the four
+    grains. A user's rows meet in one task, so each task can count its own users.
     """
     counters = {"view_count": VIEW, "cart_count": CART, "fav_count": FAVORITE, "buy_count": BUY}
-    per_user = (
-        events.where(is_action(*BEHAVIORS) & has("category_id"))
-        .groupBy(floor_to(F.col("ts_s"), DAY_S).alias("day_start_s"), "category_id", "user_id")
-        .agg(*[F.count_if(is_action(kind)).alias(name) for name, kind in counters.items()])
+    day, category, left_out = F.col("day_start_s"), F.col("category_id"), F.lit(None)
+    grains = {
+        "day_category": (day, category),
+        "day": (day, left_out),
+        "category": (left_out, category),
+        "all": (left_out, left_out),
+    }
+    group = ["grain", "day_start_s", "category_id"]
+    groups = [
+        F.struct(*[value.alias(name) for name, value in zip(group, (F.lit(grain), *values))])
+        for grain, values in grains.items()
+    ]
+    counted = events.where(is_action(*BEHAVIORS) & has("category_id")).select(
+        floor_to(F.col("ts_s"), DAY_S).alias("day_start_s"),
+        "category_id",
+        "user_id",
+        *[is_action(kind).cast("long").alias(name) for name, kind in counters.items()],
     )
-    grain = F.lit(["day_category", "day", "category", "all"])[F.grouping_id()]
+    visit = ["day_start_s", "category_id", "user_id"]
+    sums = [F.sum(name).alias(name) for name in counters]
     return (
-        per_user.cube("day_start_s", "category_id")
-        .agg(
-            grain.alias("grain"),
-            *[F.sum(name).alias(name) for name in counters],
-            F.count_distinct("user_id").alias("user_count"),
-        )
-        .select("grain", "day_start_s", "category_id", *counters, "user_count")
+        spread(combine(counted, visit, **dict.fromkeys(counters, F.sum)), ["user_id"])
+        .select(F.inline(F.array(*groups)), "user_id", *counters)
+        .groupBy(*group, "user_id")
+        .agg(*sums)
+        .groupBy(*group)
+        .agg(*sums, F.count("user_id").alias("user_count"))
     )
 
 
