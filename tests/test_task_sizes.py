@@ -33,6 +33,7 @@ QUERIES = [
     "window_sort",
     "behavior_archive_clean",
     "category_traffic_rollup",
+    "hot_items_by_viewers",
 ]
 
 

@@ -16,7 +16,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.time import HOUR_S, LONG_MAX, MINUTE_S, floor_div
@@ -161,19 +161,19 @@ def window_distinct_counts(
 ) -> DataFrame:
     """Per window and key, ``view_count`` and as ``name`` the exact number of non-null members.
 
-    The first shuffle is keyed by the member too, so the members of a hot key are spread out.
+    A span counts its member only in the windows that the member's span before it did not reach, so
+    the number is a plain sum. That is found per member, so the members of a hot key are spread out.
     """
-    per_member = (
-        to_blocks(with_span(events, windows), windows)
-        .groupBy("block", *keys, member)
-        .agg(block_sums(IN_SPAN, windows).alias("counters"))
-    )
-    is_present = f"if({member} IS NOT NULL AND counters[{{offset}}] > 0, 1, 0)"
-    per_key = per_member.groupBy("block", *keys).agg(
-        block_sums("counters[{offset}]", windows).alias("view_count"),
-        block_sums(is_present, windows).alias(name),
-    )
-    return to_windows(per_key, keys, windows, ["view_count", name])
+    owner = [*keys, member]
+    spans = spread(combine(with_span(events, windows), [*owner, *_SPAN]), owner)
+    reached = F.lag("last_window").over(Window.partitionBy(*owner).orderBy(*_SPAN))
+    new_after = F.when(F.col(member).isNotNull(), F.greatest(reached, F.col("first_window") - 1))
+    marked = spans.withColumn("new_after", new_after).withColumnRenamed("copies", "repeats")
+    measures = {
+        "view_count": f"{IN_SPAN} * repeats",
+        name: "if(new_after < {window} AND {window} <= last_window, 1, 0)",
+    }
+    return span_sums(marked, keys, windows, measures)
 
 
 def to_blocks(spans: DataFrame, windows: Windows) -> DataFrame:
