@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +91,11 @@ def test_junk_scores_higher_than_good_text(spark, medium_dir):
     scored = lm_scoring(spark, medium_dir).join(tables.labels(spark, medium_dir), "doc_id")
     score, quality = np.array(by_id(scored, "score", "quality")).T
     assert np.greater.outer(score[quality == 0], score[quality == 1]).mean() > 0.75
+
+
+def test_a_trailing_space_is_no_part_of_a_word_whatever_follows_it_in_memory(monkeypatch):
+    # The bytes after the text are made up for the test, and lowering must not copy it away.
+    buffers = [None, pa.py_buffer(np.array([0, 2], np.int32)), pa.py_buffer(b"a " + b"\xff" * 8)]
+    monkeypatch.setattr(cross_entropy.pc, "utf8_lower", lambda texts: texts)
+    words, _ = cross_entropy._words(pa.Array.from_buffers(pa.string(), 1, buffers))
+    assert words.to_pylist() == ["a"]

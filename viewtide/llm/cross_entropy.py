@@ -128,7 +128,8 @@ def _shards(keys: int) -> int:
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and how many each text has."""
-    lists = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    # After trailing whitespace, Arrow's split reads a byte too far and may then not split there.
+    lists = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(pc.utf8_lower(texts)))
     real = pc.not_equal(lists.flatten(), "")
     owners = lists.value_parent_indices().filter(real).to_numpy()
     return lists.flatten().filter(real), np.bincount(owners, minlength=len(texts))
