@@ -35,6 +35,9 @@ QUERIES = [
     "category_traffic_rollup",
     "hot_items_by_viewers",
 ]
+PACKED_QUERIES = [
+    "window_result_project",
+]
 
 
 @pytest.fixture(scope="module")
@@ -85,15 +88,54 @@ def run_queries(folder: str) -> None:
             spark.sparkContext.setLocalProperty("run", f"{name} {size}")
             result = named_queries()[name](spark, f"{folder}/{size}")
             result.write.format("noop").mode("overwrite").save()
+    run_packed_queries(spark, folder)
     spark.stop()
 
 
+def run_packed_queries(spark, folder: str) -> None:
+    """Run queries on made-up logs so orderly that their files hardly grow with their rows."""
+    packing = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+    grouping.INPUT_ROWS_PER_TASK = SIZES[0] // 2
+    for size in SIZES:
+        spark.range(size).selectExpr(
+            "id AS user_id",
+            "id AS item_id",
+            "1 AS category_id",
+            f"if(id < {size // 10}, 'cart', 'pv') AS behavior",
+            f"id * 20000 DIV {size} AS ts_s",
+        ).write.options(**packing).parquet(f"{folder}/packed-{size}/user_behavior.parquet")
+        for name in PACKED_QUERIES:
+            spark.sparkContext.setLocalProperty("run", f"{name} packed {size}")
+            result = named_queries()[name](spark, f"{folder}/packed-{size}")
+            result.write.format("noop").mode("overwrite").save()
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_six_times_the_log_takes_under_twice_the_memory_per_task(task_memory, name):
     short, long = (task_memory[f"{name} {size}"] for size in SIZES)
     assert 0 < long < 2 * short
 
 
+@pytest.mark.parametrize("name", PACKED_QUERIES)
+def test_tasks_stay_as_small_when_the_log_compresses_well(task_memory, name):
+    short, long = (task_memory[f"{name} packed {size}"] for size in SIZES)
+    assert 0 < long < 2 * short
+
+
+@pytest.mark.parametrize("name", ["plain", "day=1", "a b+c%20é", "[a]{b,c}*?"])
+def test_tasks_follow_the_rows_of_parquet_files_in_any_folder(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(grouping, "INPUT_ROWS_PER_TASK", 100)
+    spark.range(2_000).write.parquet(str(tmp_path / name))
+    stored = spark.read.schema("id long").parquet(str(tmp_path), recursiveFileLookup=True)
+    assert grouping.tasks_for(stored.where(F.assert_true(F.col("id") < 0).isNull())) == 20
+
+
+def test_a_text_file_named_like_parquet_is_still_grouped(spark, tmp_path):
+    (tmp_path / "lines.parquet").write_text("a\nb\na\n")
+    lines = spark.read.text(str(tmp_path))
+    assert rows(grouping.summarize(lines, ["value"])) == [("a", 2), ("b", 1)]
+
+
 def test_a_summary_equals_a_plain_grouping(spark):
     values = [(key, n % 7 or None) for n, key in enumerate([1] * 50 + [None] * 30 + [2, 3])]
     keyed = frame(spark, values, "key long, value long").repartition(7)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.time import HOUR_S, LONG_MAX, MINUTE_S, floor_div
-from viewtide.operators.grouping import combine, spread
+from viewtide.operators.grouping import combine, spread, tasks_for
 
 # Wider rows would drop out of Spark's whole-stage code generation.
 _MAX_BLOCK_WIDTH = 24
@@ -146,12 +146,13 @@ def span_sums(
     Spans that are already ``combined`` count as often as their ``copies`` say. If ``together``
     names some of the keys, a window's sums that agree in those come out of the same task.
     """
+    tasks = tasks_for(spans)
     if not combined:
         measured = re.findall(r"\w+", " ".join(measures.values()).lower())
         used = [name for name in spans.columns if name.lower() in measured]
-        spans = combine(spans, list(dict.fromkeys([*keys, *_SPAN, *used])))
+        spans = combine(spans, list(dict.fromkeys([*keys, *_SPAN, *used])), tasks)
     sums = [block_sums(f"({sql}) * copies", windows).alias(name) for name, sql in measures.items()]
-    placed = spread(to_blocks(spans, windows), ["block", *(together or keys)])
+    placed = spread(to_blocks(spans, windows), ["block", *(together or keys)], tasks)
     blocks = placed.groupBy("block", *keys).agg(*sums)
     return to_windows(blocks, keys, windows, list(measures))
 
