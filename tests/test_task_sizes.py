@@ -37,6 +37,7 @@ QUERIES = [
 ]
 PACKED_QUERIES = [
     "window_result_project",
+    "top_n_report",
 ]
 
 
