@@ -38,6 +38,7 @@ QUERIES = [
 PACKED_QUERIES = [
     "window_result_project",
     "top_n_report",
+    "window_top_n",
 ]
 
 
