@@ -40,6 +40,7 @@ PACKED_QUERIES = [
     "top_n_report",
     "window_top_n",
     "hot_item_conversion",
+    "hot_item_streaks",
 ]
 
 
