@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewtide.sources.splits import in_small_splits
+
 BEHAVIOR_SCHEMA = "user_id bigint, item_id bigint, category_id int, behavior string, ts_s bigint"
 FEED_SCHEMA = f"record_id bigint, arrival_time timestamp, collector string, {BEHAVIOR_SCHEMA}"
 CSV_LINES_SCHEMA = "line_id bigint, file_name string, line_text string"
@@ -18,7 +20,8 @@ EVENT_ORDER = ("ts_s",)
 
 def user_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of user actions, timed by ``ts_s`` in epoch seconds."""
-    return spark.read.schema(BEHAVIOR_SCHEMA).parquet(f"{data_dir}/user_behavior.parquet")
+    archive = spark.read.schema(BEHAVIOR_SCHEMA).parquet(f"{data_dir}/user_behavior.parquet")
+    return in_small_splits(archive)
 
 
 def behavior_feed(spark: SparkSession, data_dir: str) -> DataFrame:
