@@ -18,6 +18,7 @@ from viewtide.sources import splits, tables
 SPLIT_ROWS = 200
 QUERIES = [
     "top_n_report",
+    "window_top_n",
 ]
 
 
