@@ -20,6 +20,7 @@ QUERIES = [
     "top_n_report",
     "window_top_n",
     "hot_item_conversion",
+    "hot_item_streaks",
 ]
 
 
