@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, connect, sql_of
-from tests.helpers import action, arrow_table
+from tests.helpers import action, arrow_table, count_views, rank_counts, rows
+from viewtide import cli
 from viewtide.catalog import named_queries
 from viewtide.sources import splits, tables
+from viewtide.storage.results import declare_result, read_result
 
 SPLIT_ROWS = 200
 QUERIES = [
@@ -21,6 +23,7 @@ QUERIES = [
     "window_top_n",
     "hot_item_conversion",
     "hot_item_streaks",
+    "hot_items_daily_backfill",
 ]
 
 
@@ -80,3 +83,14 @@ def test_rankings_read_a_long_log_in_small_splits_and_match_their_sql(spark, tmp
     expected = connect(str(tmp_path), ["user_behavior"]).sql(sql_of(function)).to_arrow_table()
     assert_same_rows(found, expected)
     assert max(tasks) >= len(written) / SPLIT_ROWS
+
+
+@pytest.mark.parametrize("declared", [False, True])
+def test_the_backfill_command_reads_a_long_log_in_small_splits(spark, tmp_path, output, declared):
+    written, table = write_log(tmp_path, [SPLIT_ROWS] * 24), f"{tmp_path}/user_behavior.parquet"
+    if declared:
+        declare_result(spark.read.parquet(table), table)
+    with tasks_per_stage(spark) as tasks:
+        cli.main(["backfill", "--input", table, "--output", output])
+    assert rows(read_result(spark, output).drop("day_start_s")) == rank_counts(count_views(written))
+    assert max(tasks) >= len(written) / SPLIT_ROWS

@@ -23,6 +23,7 @@ from viewtide.plans.reload import CorrectableLog
 from viewtide.plans.words import WORD_WINDOW_S, word_counts
 from viewtide.session import build_session, temporary_settings
 from viewtide.sources.files import read_lines, read_numbered_lines, stream_lines, stream_parquet
+from viewtide.sources.splits import in_small_splits
 from viewtide.sources.tables import FEED_SCHEMA, TEXT_LINES_SCHEMA
 from viewtide.storage.results import read_result, write_table
 from viewtide.streaming import hot_items, purchases, sessions, surges, upserts, words
@@ -217,7 +218,7 @@ def _category_history(spark: SparkSession, options: Options) -> None:
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Build the ranking history from a table of actions, or rebuild a range of its days."""
     history = RankingHistory(spark, options.output, _windows(options), options.top)
-    events = read_result(spark, options.input)
+    events = in_small_splits(read_result(spark, options.input))
     if options.days is None:
         history.build(events)
     else:
