@@ -7,12 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewtide.operators.grouping import spread, tasks_for
 from viewtide.session import shuffle_partitions
 
 # The most entry scores that are broadcast: a few megabytes, and about a year of five-minute steps.
 MAX_ENTRY_SCORES = 100_000
 # The possible entry scores, highest first. Few rows of any group are above the highest.
 _BARS = [2**power for power in range(16, 0, -1)]
+# A group with more contenders than this is ranked in shares of about this size first.
+SHARE_CONTENDERS = 100_000
+# Of the rows below every entry score, one in this many is enough to tell a group's size.
+_TAIL_STEP = 16
 
 
 def top_n(rows: DataFrame, group: Sequence[str], score: str, tie: str, n: int) -> DataFrame:
@@ -43,6 +48,7 @@ def leaderboard(
     score: str = "view_count",
     tie: str = "item_id",
     group: Sequence[str] = ("window_end_ms",),
+    gather: bool = True,
 ) -> DataFrame:
     """``top_n`` for counts in few, large groups, such as all items per window.
 
@@ -50,18 +56,40 @@ def leaderboard(
     group's entry score is the highest power of two that ``n`` of its rows reach. The entry scores
     of the largest groups are broadcast, and any other group is ranked unfiltered, so the result is
     exact either way. ``counts`` is read twice and should come from a shuffle, a cache or files.
+
+    What remains of a group is then brought together, in shares if it is much. Otherwise every
+    counting task would send ``n`` rows per group to the last sort, which would grow with the log.
+    Counts from a fixed number of tasks, such as a stream's state, need not ``gather``.
+    """
+    contenders = (
+        counts.join(F.broadcast(_entry_scores(counts, group, score, tie, n)), list(group), "left")
+        .where(f"entry_score IS NULL OR {score} >= entry_score")
+        .select(*counts.columns, F.pmod(F.xxhash64(tie), F.col("shares")).alias("share"))
+    )
+    if gather:
+        contenders = spread(contenders, [*group, "share"], tasks_for(counts))
+    return top_n(contenders.drop("share"), group, score, tie, n)
+
+
+def _entry_scores(
+    counts: DataFrame, group: Sequence[str], score: str, tie: str, n: int
+) -> DataFrame:
+    """The largest groups with their ``entry_score``, if any, and their number of ``shares``.
+
+    Entry scores are exact. Sizes are estimated, which decides only the balance, never the result.
     """
-    reached = (f"WHEN sum(if({score} >= {bar}, 1, 0)) >= {n} THEN {bar}" for bar in _BARS)
-    entry_scores = (
-        counts.where(f"{score} >= {min(_BARS)}")
+    in_head = F.col(score) >= min(_BARS)
+    size = F.sum(F.when(in_head, 1).otherwise(_TAIL_STEP))
+    reaching = {bar: f"sum(if({score} >= {bar}, 1, 0))" for bar in _BARS}
+    highest = " ".join(f"WHEN {rows} >= {n} THEN {bar}" for bar, rows in reaching.items())
+    entering = " ".join(f"WHEN {rows} >= {n} THEN {rows}" for rows in reaching.values())
+    shares = F.ceil(F.coalesce(F.expr(f"CASE {entering} END"), size) / SHARE_CONTENDERS)
+    return (
+        counts.where(in_head | (F.xxhash64(tie) % _TAIL_STEP == 0))
         .groupBy(*group)
-        .agg(F.expr(f"CASE {' '.join(reached)} END AS entry_score"), F.count("*").alias("size"))
+        .agg(
+            F.expr(f"CASE {highest} END AS entry_score"), shares.alias("shares"), size.alias("size")
+        )
         .orderBy(F.desc("size"))
         .limit(MAX_ENTRY_SCORES)
     )
-    contenders = (
-        counts.join(F.broadcast(entry_scores), list(group), "left")
-        .where(f"entry_score IS NULL OR {score} >= entry_score")
-        .select(*counts.columns)
-    )
-    return top_n(contenders, group, score, tie, n)

@@ -197,7 +197,7 @@ class _Publisher:
         # At most N of a window's rows are outdated, so its best 2N hold the new leaders. Tasks keep
         # no more than those, and one shuffle serves both the merge and the ranking.
         contenders = (
-            leaderboard(unpublished, 2 * top)
+            leaderboard(unpublished, 2 * top, gather=False)
             .groupBy("window_end_ms", "item_id")
             .agg(F.max("view_count").alias("view_count"))
         )
