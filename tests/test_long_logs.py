@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, connect, sql_of
 from tests.helpers import frame, rows
 from viewtide.catalog import named_queries
-from viewtide.operators import grouping, ranking
+from viewtide.operators import grouping, joins, ranking
 from viewtide.session import build_session
 
 SIZES = (10_000, 60_000)
-QUERIES = ["window_top_n"]
+QUERIES = ["window_top_n", "hot_item_conversion"]
 
 
 def split_finely(patch: pytest.MonkeyPatch) -> None:
     """Treat a week of actions as a cluster would treat years of them."""
     patch.setattr(grouping, "INPUT_ROWS_PER_TASK", SIZES[0] // 4)
     patch.setattr(ranking, "MAX_ENTRY_SCORES", 20)
+    patch.setattr(joins, "BROADCAST_ROWS", 200)
 
 
 def write_log(spark, folder: str, size: int) -> None:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtide.operators import grouping
 from viewtide.session import shuffle_partitions
 from viewtide.storage.scratch import Materialized
 
@@ -16,6 +17,7 @@ BROADCAST_ROWS = 1_000_000
 SHARE_ROWS = 250_000
 # A key that makes more pairs than this is split into shares of about this many.
 SHARE_PAIRS = 2_000_000
+_SAMPLES_PER_SHARE = 100
 
 
 def lookup_join(
@@ -38,11 +40,16 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     The heaviest keys, as many as may be broadcast, are split in proportion to their rows, and their
     lookup rows are copied to each share. All other keys are joined as they are. The salt is the
     input partition rather than a hash of the row, so that identical rows are spread as well.
+
+    Counting every key would take as much memory as the join, so the heavy ones are found in a
+    sample, which decides only the balance. All rows are joined, in as many tasks as they need.
     """
-    key = F.struct(*on)
+    key, fraction = F.struct(*on), min(1.0, _SAMPLES_PER_SHARE / SHARE_ROWS)
     heavy = Materialized(
-        rows.groupBy(*on)
-        .count()
+        rows.select(*on)
+        .sample(fraction, seed=0)
+        .groupBy(*on)
+        .agg((F.count("*") / fraction).alias("count"))
         .where(F.col("count") > SHARE_ROWS)
         .orderBy(F.desc("count"))
         .limit(BROADCAST_ROWS)
@@ -56,7 +63,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     ways = F.coalesce("ways", F.lit(1))
     dealt = with_ways(rows).withColumn("salt", F.spark_partition_id() % ways)
     copied = with_ways(lookup).withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.drop("ways").join(copied.drop("ways"), [*on, "salt"], how).drop("salt")
+    salted = [*on, "salt"]
+    tasks = max(shuffle_partitions(rows.sparkSession), *map(grouping.tasks_for, (rows, lookup)))
+    left, right = (grouping.spread(side.drop("ways"), salted, tasks) for side in (dealt, copied))
+    return left.join(right.hint("merge"), salted, how).drop("salt")
 
 
 def pair_join(rows: DataFrame, partners: DataFrame, key: str, spread_by: str) -> DataFrame:
