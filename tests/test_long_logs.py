@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, connect, sql_of
 from tests.helpers import frame, rows
+from tests.odd_tables import LONG_MAX
 from viewtide.catalog import named_queries
 from viewtide.operators import grouping, joins, ranking
+from viewtide.plans import leaders
 from viewtide.session import build_session
 
 SIZES = (10_000, 60_000)
-QUERIES = ["window_top_n", "hot_item_conversion"]
+QUERIES = ["window_top_n", "hot_item_conversion", "hot_item_streaks"]
 
 
 def split_finely(patch: pytest.MonkeyPatch) -> None:
@@ -86,6 +88,13 @@ def run_jobs(folder: str) -> None:
     log = spark.read.parquet(f"{folder}/{SIZES[1]}/user_behavior.parquet")
     tied = log.selectExpr("category_id AS window_end_ms", "user_id AS item_id", "1 AS view_count")
     run("one tied window", ranking.leaderboard, tied, 3)
+    steady = log.selectExpr(
+        "user_id * 300000 AS window_end_ms",
+        "1 AS rank",
+        "category_id AS item_id",
+        "1 AS view_count",
+    )
+    run("one steady leader", leaders.streaks, steady)
     spark.stop()
 
 
@@ -99,6 +108,10 @@ def test_a_window_in_which_all_items_tie_is_ranked_by_many_tasks(task_rows):
     assert 0 < task_rows["one tied window"] < SIZES[1] / 4
 
 
+def test_the_history_of_a_steady_leader_is_searched_by_many_tasks(task_rows):
+    assert 0 < task_rows["one steady leader"] < SIZES[1] / 4
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_finely_split_jobs_match_their_sql(spark, tmp_path, monkeypatch, name):
     split_finely(monkeypatch)
@@ -122,5 +135,21 @@ def test_a_leaderboard_in_shares_equals_a_plain_ranking(spark, monkeypatch, plac
     assert rows(found) == rows(plain.select(*found.columns))
 
 
+@pytest.mark.parametrize("stretch", [1, 2, 5, 1_000])
+def test_streaks_are_whole_wherever_the_stretches_end(spark, monkeypatch, stretch):
+    monkeypatch.setattr(leaders, "WINDOWS_PER_STRETCH", stretch)
+    far = LONG_MAX // 300_000
+    runs = [(1, -far, 1 - far), (1, -7, 3), (1, 5, 9), (1, 11, 11), (1, 13, 31), (1, far - 2, far)]
+    runs += [(2, 0, 4), (2, 6, 8), (2, 10, 14), (2, 20, 24), (2, 999, 1_000)]
+    board, expected = [], []
+    for item, first, last in runs:
+        places = [(n * 300_000, n % 3 + 1, item, n % 11 + 1) for n in range(first, last + 1)]
+        ends, ranks, _, views = zip(*places, strict=True)
+        board += places
+        expected.append((item, ends[0], ends[-1], len(ends), min(ranks), max(views)))
+    rankings = frame(spark, board, "window_end_ms long, rank long, item_id long, view_count long")
+    assert sorted(rows(leaders.streaks(rankings))) == expected
+
+
 if __name__ == "__main__":
     run_jobs(sys.argv[1])

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtide import sql
 from viewtide.catalog import query
+from viewtide.functions.time import floor_div
 from viewtide.operators.actions import BUY, CART, FAVORITE, VIEW, actions, has, is_action
 from viewtide.operators.grouping import summarize
 from viewtide.operators.joins import lookup_join, pair_join
@@ -16,6 +17,9 @@ from viewtide.plans.hot_items import rank_hot_items
 from viewtide.sources import tables
 from viewtide.storage.scratch import Materialized
 
+# How many consecutive windows are searched for an item's streaks together.
+WINDOWS_PER_STRETCH = 1_000
+
 
 def rank_moves(rankings: DataFrame, windows: Windows = SLIDING_HOUR) -> DataFrame:
     """Each leader's rank now and one step earlier, and the ``movement`` between the two."""
@@ -40,21 +44,48 @@ def rank_moves(rankings: DataFrame, windows: Windows = SLIDING_HOUR) -> DataFram
 
 
 def streaks(rankings: DataFrame, windows: Windows = SLIDING_HOUR) -> DataFrame:
-    """Each unbroken run of windows that an item spends on the leaderboard."""
-    appearance = F.row_number().over(Window.partitionBy("item_id").orderBy("window_end_ms"))
-    # Window and appearance advance in step until a window is missed.
-    run = F.col("window_end_ms") - windows.end_ms(appearance.cast("long"))
+    """Each unbroken run of windows that an item spends on the leaderboard.
+
+    Runs are first found within stretches of time, so that no task gets a steady leader's whole
+    history. Only those that touch an end of their stretch then meet per item.
+    """
+    number = F.call_function("div", F.col("window_end_ms"), windows.end_ms(F.lit(1)))
+    appearances = rankings.select(
+        "item_id",
+        F.col("window_end_ms").alias("first_window_end_ms"),
+        F.col("window_end_ms").alias("last_window_end_ms"),
+        F.lit(1).alias("window_count"),
+        F.col("rank").alias("best_rank"),
+        F.col("view_count").alias("peak_view_count"),
+        number.alias("last_window"),
+    )
+    last = F.col("last_window")
+    before, stretch, after = (
+        floor_div(window, WINDOWS_PER_STRETCH)
+        for window in (last - F.col("window_count"), last, last + 1)
+    )
+    pieces = _joined_runs(appearances, stretch)
+    return _joined_runs(pieces, F.when(before == after, stretch)).drop("last_window")
+
+
+def _joined_runs(runs: DataFrame, part: Column) -> DataFrame:
+    """Join the runs of an item that agree in ``part`` and follow each other without a gap."""
+    in_order = Window.partitionBy("item_id", "part").orderBy("last_window")
+    # Window and appearances advance in step until a window is missed.
+    missed = F.col("last_window") - F.sum("window_count").over(in_order)
     return (
-        rankings.withColumn("run", run)
-        .groupBy("item_id", "run")
+        runs.withColumn("part", part)
+        .withColumn("missed", missed)
+        .groupBy("item_id", "part", "missed")
         .agg(
-            F.min("window_end_ms").alias("first_window_end_ms"),
-            F.max("window_end_ms").alias("last_window_end_ms"),
-            F.count("*").alias("window_count"),
-            F.min("rank").alias("best_rank"),
-            F.max("view_count").alias("peak_view_count"),
+            F.min("first_window_end_ms").alias("first_window_end_ms"),
+            F.max("last_window_end_ms").alias("last_window_end_ms"),
+            F.sum("window_count").alias("window_count"),
+            F.min("best_rank").alias("best_rank"),
+            F.max("peak_view_count").alias("peak_view_count"),
+            F.max("last_window").alias("last_window"),
         )
-        .drop("run")
+        .drop("part", "missed")
     )
 
 
